@@ -6,7 +6,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.fhir.fields import Field, bronze_columns, bronze_schema, parse_wire, wire_members
+from vitalstrata.fhir.fields import Field, bronze_columns, parse_wire, wire_members
+from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
 from vitalstrata.operators.frames import computed_once
 
 RECURSION_DEPTH = 3
@@ -90,28 +91,25 @@ TIME_COLUMNS = {
 
 def declared_schema(resource_type: str) -> str:
     """The Bronze schema of a study type. ``batch_no`` is null in rows that came with an extract."""
-    columns = {**bronze_schema(STUDY_FIELDS[resource_type]), "batch_no": "bigint", "last_updated": "timestamp_ntz"}
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    columns = bronze_columns("wire", STUDY_FIELDS[resource_type])
+    fields = [f"{sql_name(name)} {column.type}" for name, column in columns.items()]
+    return ", ".join([*fields, "batch_no bigint", "last_updated timestamp_ntz"])
 
 
 def to_bronze(resources: DataFrame, resource_type: str, fields: Sequence[Field] | None = None) -> DataFrame:
     """The Bronze table of one type's resources. A missing or badly typed field costs only its own value."""
     fields = STUDY_FIELDS[resource_type] if fields is None else fields
-    wire = parse_wire(F.try_parse_json("resource_json"), fields)
-    parsed = computed_once(resources.where(F.col("resource_type") == resource_type), _wire=wire)
-    columns = {
-        **bronze_columns(F.col("_wire"), fields),
-        "id": F.col("resource_id"),
-        "batch_no": F.col("batch_no"),
-        "last_updated": F.col("landed_at"),
-    }
-    return parsed.select(*(column.alias(name) for name, column in columns.items()))
+    wire = F.expr(parse_wire("try_parse_json(resource_json)", fields))
+    parsed = computed_once(resources.where(F.col("resource_type") == resource_type), wire=wire)
+    columns = bronze_columns("wire", fields)
+    content = (f"{column.sql} AS {sql_name(name)}" for name, column in columns.items() if name != "id")
+    return parsed.selectExpr("resource_id AS id", *content, "batch_no", "landed_at AS last_updated")
 
 
 def to_wire_lines(bronze: DataFrame, resource_type: str) -> DataFrame:
     """One ``line_text`` of FHIR JSON per Bronze row of a study type, without null members."""
-    members = wire_members(F.struct(*bronze.columns), STUDY_FIELDS[resource_type])
-    resource = F.struct(F.lit(resource_type).alias("resourceType"), *members)
+    members = {"resourceType": sql_text(resource_type), **wire_members("", STUDY_FIELDS[resource_type])}
+    resource = F.expr(sql_struct(members.items()))
     return bronze.select(F.to_json(resource, {"ignoreNullFields": "true"}).alias("line_text"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.fhir.bronze import RECURSION_DEPTH
-from vitalstrata.fhir.fields import JSON_TYPES, Field
+from vitalstrata.fhir.fields import Field
 from vitalstrata.fhir.standard import ANY_RESOURCE, PRIMITIVES, Member, Standard, built_in_standard
 from vitalstrata.functions.json_values import convert, items, json_type, members
 from vitalstrata.operators.frames import computed_once
@@ -25,6 +25,8 @@ _VALUE = (
 _BLANKED = "$1$2$3$4$5$6"
 _LEVELS_PER_PASS = 6
 
+_JSON_TYPES = {"string": "string", "double": "number", "bigint": "number", "boolean": "boolean", "object": "object"}
+
 # Stems of FHIR R4 choice elements, and the type names that can follow them, for members without a definition.
 _CHOICE_STEMS = """abatement allowed amount asNeeded author born bounds collected content deceased defaultValue
     diagnosis dose doseNumber effective item location medication multipleBirth occurred occurrence onset
@@ -176,7 +178,7 @@ class _Shaper:
                 targets = tuple(dict.fromkeys([*(rule.targets if rule else ()), *sorted(seen.targets)]))
             if not children:
                 return Field(name, "json", choice=choice, present=bool(seen.forms)) if self.complete else None
-        misfits = [form for form in seen.forms if form[0] != repeats or form[1] != JSON_TYPES.get(kind, form[1])]
+        misfits = [form for form in seen.forms if form[0] != repeats or form[1] != _JSON_TYPES.get(kind, form[1])]
         mixed = self.complete and bool(misfits)
         return Field(name, kind, children, repeats, targets, choice, present=bool(seen.forms), mixed=mixed)
 

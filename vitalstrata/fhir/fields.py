@@ -3,31 +3,30 @@
 Bronze differs from the wire in three ways. Names are in lower case. The members of a choice element share a
 struct, so ``valueQuantity`` becomes ``value.quantity``. And a reference has one id column per target type,
 so ``"Patient/x"`` becomes ``patientid = "x"``. A tree of :class:`Field` describes one resource type, and the
-functions here turn it into Spark types and column expressions.
+functions here turn it into Spark types and SQL expressions.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from vitalstrata.functions.fhir import referenced_id_sql
+from vitalstrata.functions.numbers import finite_sql
+from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
 
-from vitalstrata.functions.fhir import referenced_id
-from vitalstrata.functions.json_values import convert, json_type
-from vitalstrata.functions.numbers import finite
-
-# The JSON type that each kind of field holds. The kind "json" takes any value and keeps it as JSON text.
-JSON_TYPES = {"string": "string", "double": "number", "bigint": "number", "boolean": "boolean", "object": "object"}
+_LINEAGE_COLUMNS = ("batch_no", "last_updated")
+_MISFIT_SUFFIX = "_json"
 
 
 @dataclass(frozen=True)
 class Field:
     """One JSON member.
 
-    ``targets`` makes an object a reference, and ``choice`` is the stem of the choice element that the member
-    belongs to. A field known not to be ``present`` in the data becomes a null column without being parsed.
-    One known to be ``mixed`` gets a companion ``<name>_json`` for the values that don't fit its type.
+    Its ``kind`` is ``string``, ``double``, ``bigint``, ``boolean``, ``object``, or ``json`` for any value
+    kept as JSON text. ``targets`` makes an object a reference, and ``choice`` is the stem of the choice
+    element that the member belongs to. A field known not to be ``present`` in the data becomes a null column
+    without being parsed. One known to be ``mixed`` gets a companion ``<name>_json`` for values of other types.
     """
 
     member: str
@@ -40,106 +39,64 @@ class Field:
     mixed: bool = False
 
 
-def bronze_schema(fields: Sequence[Field]) -> dict[str, str]:
-    """The Bronze columns of the fields, with their Spark types."""
-    columns = {}
-    for name, field in _named(fields).items():
-        columns[name] = (field, _bronze_type(field))
-        if field.mixed:
-            columns[f"{name}_json"] = (field, "string")
-    return _group_choices(columns, _struct_type)
+class BronzeColumn(NamedTuple):
+    """A Bronze column's Spark type, and the SQL that computes it."""
 
+    type: str
+    sql: str
 
-def parse_wire(document: Column, fields: Sequence[Field]) -> Column:
-    """Read the fields out of a VARIANT, as the struct that :func:`bronze_columns` takes.
 
-    JSON names are case-sensitive and Spark's are not, so the struct is renamed by position.
-    """
-    root = Field("", "object", tuple(fields))
-    return convert(document, _wire_type(root, renamed=False)).cast(_wire_type(root, renamed=True))
+def parse_wire(document: str, fields: Sequence[Field]) -> str:
+    """SQL that reads the fields out of a VARIANT, as the struct that :func:`bronze_columns` takes."""
+    return _parse(document, Field("", "object", tuple(fields)))
 
 
-def bronze_columns(wire: Column, fields: Sequence[Field]) -> dict[str, Column]:
-    """The Bronze columns of a struct from :func:`parse_wire`."""
+def bronze_columns(wire: str, fields: Sequence[Field]) -> dict[str, BronzeColumn]:
+    """The Bronze columns of the struct ``wire``, which came from :func:`parse_wire`."""
+    named = _named(fields)
     columns = {}
-    for name, field in _named(fields).items():
-        if not field.present:
-            columns[name] = (field, (F.lit(None).cast(_bronze_type(field)), None))
-        elif field.mixed:
-            typed = _to_bronze(convert(wire[name], _wire_type(field, False)).cast(_wire_type(field, True)), field)
-            fits = F.forall(typed, F.isnotnull) if field.repeats else typed.isNotNull()
-            columns[name] = (field, (typed, wire[name]))
-            columns[f"{name}_json"] = (field, (F.when(fits, None).otherwise(F.to_json(wire[name])), None))
-        else:
-            columns[name] = (field, (_to_bronze(wire[name], field), wire[name]))
-    return {name: value for name, (value, _) in _group_choices(columns, _choice_struct).items()}
-
-
-def wire_members(bronze: Column, fields: Sequence[Field]) -> list[Column]:
-    """The wire members of a Bronze struct, named and ready for ``to_json``."""
-    columns = []
-    for name, field in _named(fields).items():
-        value = bronze[field.choice.lower()][name[len(field.choice) :]] if field.choice else bronze[name]
-        columns.append(_each(value, field, _one_to_wire).alias(field.member))
+    for name, field in named.items():
+        if not field.choice:
+            columns |= _field_columns(f"{wire}.{sql_name(name)}", name, field)
+        elif field.choice.lower() not in columns:
+            options = {other: option for other, option in named.items() if option.choice == field.choice}
+            columns[field.choice.lower()] = _choice_column(wire, options)
     return columns
 
 
+def wire_members(prefix: str, fields: Sequence[Field]) -> dict[str, str]:
+    """SQL for the wire members of the Bronze columns under ``prefix``, which is empty or ends with a dot."""
+    members = {}
+    for name, field in _named(fields).items():
+        path = [field.choice.lower(), name[len(field.choice) :]] if field.choice else [name]
+        members[field.member] = _each(prefix + ".".join(map(sql_name, path)), field, _one_to_wire)
+    return members
+
+
 def _named(fields: Sequence[Field]) -> dict[str, Field]:
     """The fields by column name: the member in lower case, made safe for Parquet and unique."""
-    taken = {field.choice.lower() for field in fields if field.choice}
+    taken = {*_LINEAGE_COLUMNS, *(field.choice.lower() for field in fields if field.choice)}
     named = {}
     for field in fields:
         name = re.sub(r"[^a-z0-9]", "_", field.member.lower())
-        while not name or name in taken or name.endswith("_json") or name in ("last_updated", "batch_no"):
+        while not name or name in taken or name.endswith(_MISFIT_SUFFIX):
             name += "_"
         taken.add(name)
         named[name] = field
     return named
 
 
-def _group_choices(columns: dict[str, tuple], make_struct) -> dict:
-    """Given ``{name: (field, item)}``, gather the items of each choice under its stem."""
-    grouped = {}
-    for name, (field, item) in columns.items():
-        if field.choice:
-            grouped.setdefault(field.choice.lower(), {})[name[len(field.choice) :]] = item
-        else:
-            grouped[name] = item
-    return {name: make_struct(item) if isinstance(item, dict) else item for name, item in grouped.items()}
-
-
-def _choice_struct(options: dict[str, tuple[Column, Column | None]]) -> tuple[Column, None]:
-    given = F.lit(False)
-    for _, wire in options.values():
-        given = given if wire is None else given | wire.isNotNull()
-    return F.when(given, _struct({name: value for name, (value, _) in options.items()})), None
-
-
-def _struct(columns: dict[str, Column]) -> Column:
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
-
-
-def _struct_type(types: dict[str, str]) -> str:
-    return "struct<" + ",".join(f"`{name.replace('`', '``')}`:{kind}" for name, kind in types.items()) + ">"
-
-
-def _id_column(target: str) -> str:
-    return f"{target.lower()}id"
-
-
-def _bronze_type(field: Field) -> str:
-    single = "string" if field.kind == "json" else field.kind
-    if field.kind == "object":
-        ids = {_id_column(target): "string" for target in field.targets}
-        single = _struct_type({**ids, **bronze_schema(field.children)})
-    return f"array<{single}>" if field.repeats else single
+def _parse(variant: str, field: Field) -> str:
+    """JSON names are case-sensitive and Spark's are not, so the parsed structs are renamed by position."""
+    parsed = f"try_variant_get({variant}, '$', {sql_text(_wire_type(field, renamed=False))})"
+    return f"cast({parsed} AS {_wire_type(field, renamed=True)})"
 
 
 def _wire_type(field: Field, renamed: bool) -> str:
-    """Numbers and booleans are read as VARIANT, so that their JSON type can be checked afterwards."""
+    """Numbers and booleans stay VARIANT, since Spark would also read them out of a JSON string."""
     single = "string" if field.kind == "string" else "variant"
     if field.kind == "object":
-        types = {"reference": "string"} if field.targets or not field.children else {}
+        types = {"reference": "string"} if field.targets else {}
         for name, child in _named(field.children).items():
             if child.present:
                 types[name if renamed else child.member] = "variant" if child.mixed else _wire_type(child, renamed)
@@ -147,35 +104,78 @@ def _wire_type(field: Field, renamed: bool) -> str:
     return f"array<{single}>" if field.repeats else single
 
 
-def _needs_no_reshaping(field: Field) -> bool:
-    plain_children = all(
-        child.present and not child.mixed and not child.choice and _needs_no_reshaping(child)
-        for child in field.children
-    )
-    return field.kind in ("string", "object") and not field.targets and plain_children
-
-
-def _each(value: Column, field: Field, convert_one) -> Column:
-    return F.transform(value, lambda item: convert_one(item, field)) if field.repeats else convert_one(value, field)
+def _field_columns(wire: str, name: str, field: Field) -> dict[str, BronzeColumn]:
+    single_type = _one_to_bronze(wire, field).type
+    data_type = f"array<{single_type}>" if field.repeats else single_type
+    if not field.present:
+        return {name: BronzeColumn(data_type, f"cast(NULL AS {data_type})")}
+    value = _parse(wire, field) if field.mixed else wire
+    if _needs_reshaping(field):
+        value = _each(value, field, lambda item, _: _one_to_bronze(item, field).sql)
+    columns = {name: BronzeColumn(data_type, value)}
+    if field.mixed:
+        fits = f"forall({value}, item -> item IS NOT NULL)" if field.repeats else f"{value} IS NOT NULL"
+        columns[name + _MISFIT_SUFFIX] = BronzeColumn("string", f"if({fits}, NULL, to_json({wire}))")
+    return columns
 
 
-def _to_bronze(wire: Column, field: Field) -> Column:
-    return wire if _needs_no_reshaping(field) else _each(wire, field, _one_to_bronze)
+def _choice_column(wire: str, options: dict[str, Field]) -> BronzeColumn:
+    columns, given = {}, ["false"]
+    for name, option in options.items():
+        value = f"{wire}.{sql_name(name)}"
+        columns |= _field_columns(value, name[len(option.choice) :], option)
+        if option.present:
+            given.append(f"{value} IS NOT NULL")
+    return _struct_column(" OR ".join(given), columns)
 
 
-def _one_to_bronze(wire: Column, field: Field) -> Column:
+def _one_to_bronze(wire: str, field: Field) -> BronzeColumn:
+    if field.kind == "string":
+        return BronzeColumn("string", wire)
     if field.kind == "json":
-        return F.to_json(wire)
+        return BronzeColumn("string", f"to_json({wire})")
+    if field.kind == "boolean":
+        return BronzeColumn("boolean", f"map('true', true, 'false', false)[to_json({wire})]")
     if field.kind != "object":
-        return F.when(json_type(wire) == JSON_TYPES[field.kind], convert(wire, field.kind))
-    ids = {_id_column(target): referenced_id(wire["reference"].cast("string"), target) for target in field.targets}
-    return F.when(wire.isNotNull(), _struct({**ids, **bronze_columns(wire, field.children)}))
+        # In JSON text a string keeps its quotes, so "12" is not taken for a number.
+        return BronzeColumn(field.kind, f"try_cast(to_json({wire}) AS {field.kind})")
+    text = f"string({wire}.reference)"
+    ids = {_id_column(target): BronzeColumn("string", referenced_id_sql(text, target)) for target in field.targets}
+    return _struct_column(f"{wire} IS NOT NULL", ids | bronze_columns(wire, field.children))
 
 
-def _one_to_wire(bronze: Column, field: Field) -> Column:
+def _one_to_wire(bronze: str, field: Field) -> str:
+    if field.kind == "double":
+        return finite_sql(bronze)
     if field.kind != "object":
-        return finite(bronze) if field.kind == "double" else bronze
+        return bronze
     if field.targets:
-        text = F.coalesce(*(F.concat(F.lit(f"{target}/"), bronze[_id_column(target)]) for target in field.targets))
-        return F.when(text.isNotNull(), F.struct(text.alias("reference")))
-    return F.when(bronze.isNotNull(), F.struct(*wire_members(bronze, field.children)))
+        forms = (f"concat({sql_text(target + '/')}, {bronze}.{_id_column(target)})" for target in field.targets)
+        text = f"coalesce({', '.join(forms)})"
+        return f"if({text} IS NULL, NULL, named_struct('reference', {text}))"
+    return f"if({bronze} IS NULL, NULL, {sql_struct(wire_members(bronze + '.', field.children).items())})"
+
+
+def _needs_reshaping(field: Field) -> bool:
+    """Trees of plain strings come out of the parse in their final form."""
+    if field.kind not in ("string", "object") or field.targets:
+        return True
+    return any(not child.present or child.mixed or child.choice or _needs_reshaping(child) for child in field.children)
+
+
+def _each(value: str, field: Field, convert_one: Callable[[str, Field], str]) -> str:
+    return f"transform({value}, item -> {convert_one('item', field)})" if field.repeats else convert_one(value, field)
+
+
+def _struct_column(condition: str, columns: dict[str, BronzeColumn]) -> BronzeColumn:
+    struct = sql_struct((name, column.sql) for name, column in columns.items())
+    data_type = _struct_type({name: column.type for name, column in columns.items()})
+    return BronzeColumn(data_type, f"if({condition}, {struct}, NULL)")
+
+
+def _struct_type(types: dict[str, str]) -> str:
+    return "struct<" + ", ".join(f"{sql_name(name)}: {data_type}" for name, data_type in types.items()) + ">"
+
+
+def _id_column(target: str) -> str:
+    return f"{target.lower()}id"

@@ -100,12 +100,11 @@ def bronze_condition_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_medication_request_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the Bronze MedicationRequest table, and return its main fields."""
-    drug = F.col("medication.codeableconcept")
     return _exported(spark, folder, "MedicationRequest").select(
         *_event_ids(),
         "authoredon",
-        first_coding(drug)["code"].alias("medication_code"),
-        drug["text"].alias("medication_text"),
+        first_coding("medication.codeableconcept").alias("medication_code"),
+        F.col("medication.codeableconcept.text").alias("medication_text"),
     )
 
 
@@ -119,10 +118,9 @@ def _event_ids() -> list[Column]:
 
 
 def _code_columns() -> list[Column]:
-    coding = first_coding(F.col("code"))
     return [
-        coding["system"].alias("code_system"),
-        coding["code"].alias("code"),
-        coding["display"].alias("code_display"),
+        first_coding("code", "system").alias("code_system"),
+        first_coding("code").alias("code"),
+        first_coding("code", "display").alias("code_display"),
         F.coalesce(F.array_size("code.coding"), F.lit(0)).cast("bigint").alias("n_codings"),
     ]

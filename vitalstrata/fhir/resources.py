@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstrata.functions.fhir import referenced_id
+from vitalstrata.functions.fhir import referenced_id_sql
 from vitalstrata.functions.json_values import as_string, member, parse_whole
 from vitalstrata.operators.frames import computed_once
 
@@ -96,5 +96,5 @@ def patient_links(resources: DataFrame) -> DataFrame:
     parsed = computed_once(resources, _document=F.try_parse_json("resource_json"))
     text = F.coalesce(*(as_string(member(document, f"$.{name}.reference")) for name in ("subject", "patient")))
     linked = computed_once(parsed, reference_text=text).where(F.col("reference_text").isNotNull())
-    patient_id = referenced_id(F.col("reference_text"), "Patient")
+    patient_id = F.expr(referenced_id_sql("reference_text", "Patient"))
     return linked.select(*RESOURCE_KEY, "reference_text", patient_id.alias("patient_id"))

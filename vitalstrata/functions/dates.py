@@ -3,40 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTIAL_DATE = r"^(?!0000)\d{4}(-\d\d(-\d\d)?)?\z"
-_ZONED_TIME = (
-    r"^(?!0000)\d{4}-\d\d-\d\d"
-    r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
-)
-_MINUTES_PER_DAY = 24 * 60
+_PARTIAL_DATE = r"if({text} RLIKE r'^(?!0000)\d{{4}}(-\d\d(-\d\d)?)?\z', try_cast({text} AS date), NULL)"
 
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_ZONED_TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_CLOCK})\z"
 
-def partial_date(text: Column) -> Column:
-    """The first day of ``YYYY``, ``YYYY-MM`` or ``YYYY-MM-DD``; null for impossible or other text."""
-    return F.when(text.rlike(_PARTIAL_DATE), text.try_cast("date"))
 
+def partial_date(text: str) -> Column:
+    """The first day of a column of ``YYYY``, ``YYYY-MM`` or ``YYYY-MM-DD``; null for impossible or other text."""
+    return F.expr(_PARTIAL_DATE.format(text=text))
 
-def event_date(text: Column) -> Column:
-    """The UTC day of a time with a zone, or else the :func:`partial_date` of the text."""
-    offset = (
-        F.when(text.endswith("Z"), 0)
-        .when(F.substring(text, -6, 1) == "+", _clock_minutes(text, -5))
-        .otherwise(-_clock_minutes(text, -5))
-    )
-    days_off = F.floor((_clock_minutes(text, 12) - offset) / _MINUTES_PER_DAY).cast("int")
-    utc_day = F.date_add(F.substring(text, 1, 10).try_cast("date"), days_off)
-    return F.when(text.rlike(_ZONED_TIME), utc_day).otherwise(partial_date(text))
 
+def event_date(text: str) -> Column:
+    """The UTC day of a column of times with a zone, or else the :func:`partial_date` of its text."""
+    offset = f"if(endswith({text}, 'Z'), 0, if(substr({text}, -6, 1) = '+', 1, -1) * {_minutes_at(text, -5)})"
+    days_off = f"int(floor(({_minutes_at(text, 12)} - {offset}) / (24 * 60)))"
+    utc_day = f"date_add(try_cast(left({text}, 10) AS date), {days_off})"
+    return F.expr(f"if({text} RLIKE r'{_ZONED_TIME}', {utc_day}, {_PARTIAL_DATE.format(text=text)})")
 
-def birth_year(birthdate: Column) -> Column:
-    """The number in the year's place of a birth date, plausible or not."""
-    return F.substring(birthdate, 1, 4).try_cast("bigint")
 
+def birth_year(birthdate: str) -> Column:
+    """The number in the year's place of a column of birth dates, plausible or not."""
+    return F.expr(f"try_cast(substr({birthdate}, 1, 4) AS bigint)")
 
-def birth_month(birthdate: Column) -> Column:
-    """The number in the month's place of a birth date, plausible or not."""
-    return F.substring(birthdate, 6, 2).try_cast("bigint")
+
+def birth_month(birthdate: str) -> Column:
+    """The number in the month's place of a column of birth dates, plausible or not."""
+    return F.expr(f"try_cast(substr({birthdate}, 6, 2) AS bigint)")
 
 
 def birthday(born: Column, age: Column) -> Column:
@@ -50,6 +43,7 @@ def age_on(born: Column, day: Column) -> Column:
     return (years - (day < birthday(born, years)).cast("int")).cast("bigint")
 
 
-def _clock_minutes(text: Column, position: int) -> Column:
-    hours = F.substring(text, position, 2).try_cast("int")
-    return hours * 60 + F.substring(text, position + 3, 2).try_cast("int")
+def _minutes_at(text: str, position: int) -> str:
+    """The minutes in the ``hh:mm`` that starts at ``position``."""
+    hours, minutes = (f"try_cast(substr({text}, {start}, 2) AS int)" for start in (position, position + 3))
+    return f"({hours} * 60 + {minutes})"

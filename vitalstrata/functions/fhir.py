@@ -3,26 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalstrata.functions.quoting import sql_text
 
-def first_coding(concept: Column) -> Column:
-    """The first coding of a codeable concept; null if it has none."""
-    return F.get(concept["coding"], 0)
 
+def first_coding(concept: str, part: str = "code") -> Column:
+    """The ``code``, ``system`` or ``display`` of a codeable concept's first coding; null if it has none."""
+    return F.expr(f"get({concept}.coding, 0).{part}")
 
-def quantity_value(value: Column) -> Column:
+
+def quantity_value(value: str = "value") -> Column:
     """The number in a Bronze ``value`` choice. NaN becomes null, as Spark ranks it above every cutoff."""
-    number = value["quantity"]["value"]
-    return F.when(~F.isnan(number), number)
+    return F.expr(f"nanvl({value}.quantity.value, NULL)")
 
 
-def has_quantity(value: Column) -> Column:
+def has_quantity(value: str = "value") -> Column:
     """Whether :func:`quantity_value` is present, in a form whose null test reaches the Parquet scan."""
-    number = value["quantity"]["value"]
-    return number.isNotNull() & ~F.isnan(number)
+    return F.expr(f"{value}.quantity.value IS NOT NULL AND NOT isnan({value}.quantity.value)")
 
 
-def referenced_id(reference: Column, resource_type: str) -> Column:
-    """``x`` for the text ``<resource_type>/x``; null for other targets, URLs and versioned references."""
+def referenced_id_sql(reference: str, resource_type: str) -> str:
+    """SQL for the ``x`` in ``<resource_type>/x``; null for other targets, URLs and versioned references."""
     prefix = f"{resource_type}/"
-    rest = F.substr(reference, F.lit(len(prefix) + 1))
-    return F.when(reference.startswith(prefix) & (rest != "") & ~rest.contains("/"), rest)
+    rest = f"substr({reference}, {len(prefix) + 1})"
+    is_plain = f"startswith({reference}, {sql_text(prefix)}) AND {rest} != '' AND NOT contains({rest}, '/')"
+    return f"if({is_plain}, {rest}, NULL)"

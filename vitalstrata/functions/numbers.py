@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalstrata.functions.quoting import sql_name
+
 _MANTISSA_BITS = 53
 
 
@@ -15,17 +17,17 @@ def indicator(condition: Column) -> Column:
 
 def big_literal(number: int) -> Column:
     """A 64-bit constant; a plain literal would be 32 bits wide."""
-    return F.lit(number).cast("bigint")
+    return F.expr(f"{number:d}L")
 
 
 def binary_number(bits: Sequence[str]) -> Column:
     """The number whose binary digits, lowest first, are the named 0/1 columns."""
-    return sum(F.col(name) * 2**position for position, name in enumerate(bits))
+    return F.expr(" + ".join(f"{sql_name(name)} * {2**position}" for position, name in enumerate(bits)))
 
 
-def finite(number: Column) -> Column:
-    """The number, or null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+def finite_sql(number: str) -> str:
+    """SQL for the number as a double, with null in place of NaN and the infinities."""
+    return f"if(abs(double({number})) < double('inf'), double({number}), NULL)"
 
 
 def total(number: Column | str) -> Column:

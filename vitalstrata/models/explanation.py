@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from vitalstrata.functions.quoting import sql_double, sql_name, sql_text
 from vitalstrata.models.logistic import LogisticModel
 from vitalstrata.models.registry import StoredModel
-from vitalstrata.operators.frames import rows_of, stack
+from vitalstrata.operators.frames import stack
 
 
 def attributions(models: Sequence[StoredModel]) -> DataFrame:
@@ -22,26 +22,26 @@ def attributions(models: Sequence[StoredModel]) -> DataFrame:
 
 def personal_contributions(features: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Per person, binary model and input, its contribution. With the baseline they add up to the log-odds."""
-    parts = rows_of(
-        {
-            "model": F.lit(model.spec.name),
-            "feature": F.lit(name),
-            "feature_value": F.col(name).cast("double"),
-            "contribution": model.contribution(name),
-            "baseline": F.lit(model.baselines[0]),
-        }
+    parts = [
+        f"""named_struct(
+            'model', {sql_text(model.spec.name)},
+            'feature', {sql_text(name)},
+            'feature_value', double({sql_name(name)}),
+            'contribution', {model.contribution_sql(name)} + 0D,
+            'baseline', {sql_double(model.baselines[0])})"""
         for model in models
         for name in model.spec.inputs
-    )
-    return features.select("person_id", parts)
+    ]
+    return features.selectExpr("person_id", f"inline(array({', '.join(parts)}))")
 
 
 def _mean_contributions(stored: StoredModel) -> DataFrame:
     model = stored.model
     sizes = (
-        (F.avg(F.abs(model.scaling.centered(name))) * _steepness(model, name)).alias(name) for name in model.spec.inputs
+        f"avg(abs({model.scaling.centered_sql(name)})) * {sql_double(_steepness(model, name))} AS {sql_name(name)}"
+        for name in model.spec.inputs
     )
-    return stored.holdout.agg(*sizes).unpivot([], model.spec.inputs, "feature", "attribution")
+    return stored.holdout.selectExpr(*sizes).unpivot([], model.spec.inputs, "feature", "attribution")
 
 
 def _steepness(model: LogisticModel, name: str) -> float:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalstrata.concurrency import run_together
 from vitalstrata.functions.numbers import big_literal, indicator
+from vitalstrata.functions.quoting import sql_double
 from vitalstrata.models.preparation import ModelSpec, Scaling, class_weights
 from vitalstrata.study.spec import Study
 
@@ -25,7 +26,7 @@ class TooFewClasses(ValueError):
 class Solver:
     """Settings of the optimiser. The iteration limit ends fits on separable data, which have no optimum."""
 
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
     max_iterations: int = 300
     l2_penalty: float = 0.0
 
@@ -62,13 +63,14 @@ class LogisticModel:
         at_the_means = sum(slope * self.scaling.means[name] for name, slope in slopes.items())
         return {**slopes, "intercept": self.baselines[equation] - at_the_means}
 
-    def contribution(self, name: str, equation: int = 0) -> Column:
-        """How far one input moves the log-odds from the baseline."""
-        return self.scaling.centered(name) * self.coefficients[equation][name]
+    def contribution_sql(self, name: str, equation: int = 0) -> str:
+        """SQL for how far one input moves the log-odds from the baseline."""
+        return f"{self.scaling.centered_sql(name)} * {sql_double(self.coefficients[equation][name])}"
 
     def log_odds(self, equation: int = 0) -> Column:
         """The value of one equation."""
-        return sum((self.contribution(name, equation) for name in self.spec.inputs), F.lit(self.baselines[equation]))
+        contributions = (self.contribution_sql(name, equation) for name in self.spec.inputs)
+        return F.expr(" + ".join([sql_double(self.baselines[equation]), *contributions]))
 
     def risk(self) -> Column:
         """A binary model's probability of label 1."""

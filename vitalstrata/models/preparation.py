@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstrata.functions.numbers import binary_number, finite, keyed_uniform
+from vitalstrata.functions.numbers import binary_number, finite_sql, keyed_uniform
+from vitalstrata.functions.quoting import sql_double, sql_name
 from vitalstrata.operators.frames import rows_of
 from vitalstrata.study.spec import Study
 
@@ -95,19 +96,16 @@ class Scaling:
         """The scaling of some of the inputs."""
         return Scaling({name: self.means[name] for name in inputs}, {name: self.deviations[name] for name in inputs})
 
-    def centered(self, name: str) -> Column:
-        """An input's distance from its training mean."""
-        return F.coalesce(_usable(name) - self.means[name], F.lit(0.0))
+    def centered_sql(self, name: str) -> str:
+        """SQL for an input's distance from its training mean."""
+        return f"coalesce({finite_sql(sql_name(name))} - {sql_double(self.means[name])}, 0D)"
 
     def z_score(self, name: str) -> Column:
         """That distance in standard deviations; 0 for an input that never varied."""
-        return self.centered(name) / self.deviations[name] if self.deviations[name] else F.lit(0.0)
-
-
-def _usable(name: str) -> Column:
-    return finite(F.col(name).cast("double"))
+        deviation = self.deviations[name]
+        return F.expr(f"{self.centered_sql(name)} / {sql_double(deviation)}" if deviation else "0D")
 
 
 def _summary(name: str) -> Column:
-    value = _usable(name)
-    return F.struct(F.count(value), F.avg(value), F.var_pop(value), F.min(value) < F.max(value))
+    value = finite_sql(sql_name(name))
+    return F.expr(f"struct(count({value}), avg({value}), var_pop({value}), min({value}) < max({value}))")

@@ -22,7 +22,7 @@ def code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> D
 
 def monthly_code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> DataFrame:
     """The volume and mean value of each code per month of measurement. It also works on a stream."""
-    month = F.trunc(event_date(F.col("time")), "month")
+    month = F.trunc(event_date("measured"), "month")
     dated = _with_codes(observations, codes).withColumn("month_start", month).dropna(subset="month_start")
     return dated.groupBy("loinc", "month_start").agg(F.count("*").alias("n"), F.avg("number").alias("avg_val"))
 
@@ -62,9 +62,9 @@ def people_per_code(tables: Mapping[EventTable, DataFrame], sketch_bits: int = 1
 
 def _with_codes(observations: DataFrame, codes: Sequence[str]) -> DataFrame:
     return observations.select(
-        first_coding(F.col("code"))["code"].alias("loinc"),
-        quantity_value(F.col("value")).alias("number"),
-        F.col("effective.datetime").alias("time"),
+        first_coding("code").alias("loinc"),
+        quantity_value().alias("number"),
+        F.col("effective.datetime").alias("measured"),
     ).where(F.col("loinc").isin(*codes))
 
 

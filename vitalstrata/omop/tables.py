@@ -21,18 +21,18 @@ PERIOD_COVERING_ENCOUNTERS = 44814724
 
 def person(patients: DataFrame) -> DataFrame:
     """One person per Bronze patient."""
-    birthdate, gender = F.col("birthdate"), F.col("gender")
-    gender_concept = F.when(gender == "male", MALE).when(gender == "female", FEMALE).otherwise(NO_CONCEPT)
-    return patients.select(
-        F.col("id").alias("person_id"),
-        birth_year(birthdate).alias("year_of_birth"),
-        birth_month(birthdate).alias("month_of_birth"),
-        birthdate.alias("birth_datetime"),
-        gender_concept.cast("bigint").alias("gender_concept_id"),
-        gender.alias("gender_source_value"),
-        big_literal(NO_CONCEPT).alias("race_concept_id"),
-        big_literal(NO_CONCEPT).alias("ethnicity_concept_id"),
-    )
+    gender_concept = f"CASE gender WHEN 'male' THEN {MALE}L WHEN 'female' THEN {FEMALE}L ELSE {NO_CONCEPT}L END"
+    columns = {
+        "person_id": "id",
+        "year_of_birth": birth_year("birthdate"),
+        "month_of_birth": birth_month("birthdate"),
+        "birth_datetime": "birthdate",
+        "gender_concept_id": F.expr(gender_concept),
+        "gender_source_value": "gender",
+        "race_concept_id": big_literal(NO_CONCEPT),
+        "ethnicity_concept_id": big_literal(NO_CONCEPT),
+    }
+    return patients.select(*columns.values()).toDF(*columns)
 
 
 def period_bounds() -> tuple[Column, Column]:
@@ -78,7 +78,7 @@ class EventTable:
     def is_loaded(self) -> Column:
         """Whether a Bronze row belongs in this table."""
         has_patient = F.col("subject.patientid").isNotNull()
-        return has_patient & has_quantity(F.col("value")) if self.needs_quantity else has_patient
+        return has_patient & has_quantity() if self.needs_quantity else has_patient
 
     def projection(self) -> list[Column]:
         """The table's columns, but for the row id, as expressions over a Bronze row."""
@@ -96,42 +96,39 @@ class EventTable:
 
 def _visit_columns() -> dict[str, Column]:
     return {
-        "visit_start_date": event_date(F.col("period.start")),
-        "visit_end_date": event_date(F.col("period.end")),
+        "visit_start_date": event_date("period.start"),
+        "visit_end_date": event_date("period.end"),
         "visit_concept_id": big_literal(OUTPATIENT_VISIT),
         "visit_source_value": F.col("class.code"),
     }
 
 
 def _condition_columns() -> dict[str, Column]:
-    diagnosis = first_coding(F.col("code"))
     return {
-        "condition_start_date": event_date(F.col("onset.datetime")),
+        "condition_start_date": event_date("onset.datetime"),
         "condition_concept_id": big_literal(NO_CONCEPT),
-        "condition_source_value": diagnosis["code"],
-        "condition_source_name": diagnosis["display"],
+        "condition_source_value": first_coding("code"),
+        "condition_source_name": first_coding("code", "display"),
     }
 
 
 def _measurement_columns() -> dict[str, Column]:
-    test, quantity = first_coding(F.col("code")), F.col("value.quantity")
     return {
-        "measurement_date": event_date(F.col("effective.datetime")),
+        "measurement_date": event_date("effective.datetime"),
         "measurement_concept_id": big_literal(NO_CONCEPT),
-        "measurement_source_value": test["code"],
-        "measurement_source_name": test["display"],
-        "value_as_number": quantity["value"],
-        "unit_source_value": quantity["unit"],
+        "measurement_source_value": first_coding("code"),
+        "measurement_source_name": first_coding("code", "display"),
+        "value_as_number": F.col("value.quantity.value"),
+        "unit_source_value": F.col("value.quantity.unit"),
     }
 
 
 def _drug_columns() -> dict[str, Column]:
-    drug = F.col("medication.codeableconcept")
     return {
-        "drug_exposure_start_date": event_date(F.col("authoredon")),
+        "drug_exposure_start_date": event_date("authoredon"),
         "drug_concept_id": big_literal(NO_CONCEPT),
-        "drug_source_value": first_coding(drug)["code"],
-        "drug_source_name": drug["text"],
+        "drug_source_value": first_coding("medication.codeableconcept"),
+        "drug_source_name": F.col("medication.codeableconcept.text"),
     }
 
 

@@ -68,7 +68,7 @@ def ndjson_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("resource_id"),
         F.col("subject.reference").alias("subject_reference"),
         F.coalesce("birthDate", "period.start", "effectiveDateTime", "onsetDateTime", "authoredOn").alias("time_text"),
-        first_coding(F.coalesce("code", "medicationCodeableConcept"))["code"].alias("first_code"),
+        F.coalesce(first_coding("code"), first_coding("medicationCodeableConcept")).alias("first_code"),
         F.col("valueQuantity.value").alias("quantity_value"),
         F.col("line_text").alias("resource_json"),
     )

@@ -61,7 +61,7 @@ def attendance(patients: DataFrame, measurements: DataFrame, programme: Programm
 
 
 def _births(patients: DataFrame) -> DataFrame:
-    return patients.select(F.col("id").alias("person_id"), partial_date(F.col("birthdate")).alias("born"))
+    return patients.select(F.col("id").alias("person_id"), partial_date("birthdate").alias("born"))
 
 
 def _birthdays(patients: DataFrame, programme: Programme) -> DataFrame:

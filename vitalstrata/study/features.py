@@ -1,11 +1,13 @@
 """From measurements to one wide row per person: the pivot, the cohort and the feature table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata import loinc
 from vitalstrata.functions.fhir import first_coding, quantity_value
-from vitalstrata.functions.numbers import indicator
+from vitalstrata.functions.quoting import sql_double, sql_name, sql_text
 from vitalstrata.omop.tables import MEASUREMENT, person
 from vitalstrata.study.spec import Study
 
@@ -17,20 +19,21 @@ def pivot(measurements: DataFrame, study: Study) -> DataFrame:
     each map task, so a person with a third of all rows adds one row per task to it.
     """
 
-    def values_of(codes) -> Column:
-        return F.when(F.col("measurement_source_value").isin(*codes), F.col("value_as_number"))
+    def over(aggregate: str, name: str, codes: Sequence[str]) -> Column:
+        values = f"if(measurement_source_value IN ({sql_text(*codes)}), value_as_number, NULL)"
+        return F.expr(f"{aggregate}({values}) AS {sql_name(name)}")
 
     return measurements.groupBy("person_id").agg(
-        *(F.max(values_of(codes)).alias(name) for name, codes in study.label_sources.items()),
-        *(F.avg(values_of(codes)).alias(name) for name, codes in study.variables.items()),
+        *(over("max", name, codes) for name, codes in study.label_sources.items()),
+        *(over("avg", name, codes) for name, codes in study.variables.items()),
         F.count("*").alias(study.count_column),
     )
 
 
 def demographics(people: DataFrame, study: Study) -> DataFrame:
     """Each OMOP person's gender, and the age they reach in the study year."""
-    age = study.year - F.col("year_of_birth")
-    return people.select("person_id", F.col("gender_source_value").alias("gender"), age.alias("age_years"))
+    age = f"{study.year:d} - year_of_birth AS age_years"
+    return people.selectExpr("person_id", "gender_source_value AS gender", age)
 
 
 def in_age_range(study: Study) -> Column:
@@ -56,8 +59,9 @@ def cohort_table(members: DataFrame, study: Study) -> DataFrame:
 
 def labelled(members: DataFrame, study: Study) -> DataFrame:
     """Add ``gender_male`` and the labels. A person who was never tested for an outcome counts as negative."""
-    labels = {name: indicator(F.col(label.source) >= label.cutoff) for name, label in study.labels.items()}
-    return members.withColumns({"gender_male": indicator(F.col("gender") == "male"), **labels})
+    tests = {name: f"{sql_name(source)} >= {sql_double(cutoff)}" for name, (source, cutoff) in study.labels.items()}
+    tests["gender_male"] = "gender = 'male'"
+    return members.selectExpr("*", *(f"if({test}, 1L, 0L) AS {sql_name(name)}" for name, test in tests.items()))
 
 
 def feature_table(members: DataFrame, study: Study) -> DataFrame:
@@ -72,11 +76,10 @@ def members_from_bronze(patients: DataFrame, observations: DataFrame, study: Stu
 
 def loinc_observations(observations: DataFrame, system: str = loinc.LOINC_SYSTEM) -> DataFrame:
     """The observations whose first coding is LOINC, valued or not, in the columns that :func:`pivot` reads."""
-    coding = first_coding(F.col("code"))
-    return observations.where(coding["system"] == system).select(
+    return observations.where(first_coding("code", "system") == system).select(
         F.col("subject.patientid").alias("person_id"),
-        coding["code"].alias("measurement_source_value"),
-        quantity_value(F.col("value")).alias("value_as_number"),
+        first_coding("code").alias("measurement_source_value"),
+        quantity_value().alias("value_as_number"),
     )
 
 
@@ -93,7 +96,7 @@ def direct_features(
 
 def blood_pressure(observations: DataFrame) -> DataFrame:
     """Each person's mean blood pressure, from single readings and from the components of panels alike."""
-    own = F.struct(first_coding(F.col("code"))["code"].alias("code"), quantity_value(F.col("value")).alias("number"))
+    own = F.struct(first_coding("code").alias("code"), quantity_value().alias("number"))
     # Naming the two leaves, rather than whole components, lets Spark skip the others in the scan.
     parts = F.zip_with(
         "component.code.coding",
