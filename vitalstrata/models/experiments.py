@@ -2,12 +2,15 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstrata.concurrency import run_together
 from vitalstrata.models.evaluation import evaluate
-from vitalstrata.models.logistic import Solver, fit_models
+from vitalstrata.models.logistic import LogisticModel, fit_models
 from vitalstrata.models.preparation import Holdout, ModelSpec, binary_specs
 from vitalstrata.models.registry import fit_with_holdout
 from vitalstrata.operators.frames import literal_table
@@ -15,28 +18,32 @@ from vitalstrata.study.spec import Study
 
 logger = logging.getLogger(__name__)
 
-PUBLICATION_SOLVER = Solver(tolerance=1e-14, max_iterations=500)
+# A fit has converged if a Newton step would move no coefficient of the scaled inputs further than this.
+_CONVERGED_STEP = 1e-3
 
 
-def final_coefficients(features: DataFrame, study: Study, solver: Solver = PUBLICATION_SOLVER) -> DataFrame:
-    """The terms of each binary model fitted on everyone, and whether the fit ``converged``.
+def final_coefficients(features: DataFrame, study: Study) -> DataFrame:
+    """The terms of each binary model fitted on everyone, and whether the fit ``converged`` to an optimum.
 
     A model whose label is the same for everyone gets null coefficients.
     """
-    specs = binary_specs(study)
-    n_people, *positives = features.agg(F.count("*"), *(F.count_if(spec.true_class() == 1) for spec in specs)).first()
-    trainable = [spec for spec, n_positive in zip(specs, positives, strict=True) if 0 < n_positive < n_people]
-    fitted = {model.spec.name: model for model in fit_models(features, trainable, study, solver)} if trainable else {}
+    spark, specs = features.sparkSession, binary_specs(study)
+    n_people, *counts = features.agg(F.count("*"), *(F.count_if(spec.true_class() == 1) for spec in specs)).first()
+    positives = {spec.name: count for spec, count in zip(specs, counts, strict=True)}
+    trainable = [spec for spec in specs if 0 < positives[spec.name] < n_people]
+    models = fit_models(features, trainable, study) if trainable else []
+    steps = [partial(_settle, model, features, positives[model.spec.name] / n_people) for model in models]
+    settled = {model.spec.name: model for model in run_together(spark, steps)}
 
     rows = []
-    for spec, n_positive in zip(specs, positives, strict=True):
-        model = fitted.get(spec.name)
+    for spec in specs:
+        model = settled.get(spec.name)
         converged = bool(model and model.converged)
         logger.log(logging.INFO if converged else logging.WARNING, "fit of %s converged: %s", spec.name, converged)
         terms = model.terms() if model else dict.fromkeys([*spec.inputs, "intercept"])
-        rows += [(spec.name, term, value, n_people, n_positive, converged) for term, value in terms.items()]
+        rows += [(spec.name, term, value, n_people, positives[spec.name], converged) for term, value in terms.items()]
     schema = "model string, term string, coefficient double, n_people bigint, n_positive bigint, converged boolean"
-    return literal_table(features.sparkSession, rows, schema)
+    return literal_table(spark, rows, schema)
 
 
 def ablation(features: DataFrame, study: Study, outcome: str, candidate: str, holdout: Holdout = Holdout()) -> DataFrame:
@@ -53,3 +60,30 @@ def ablation(features: DataFrame, study: Study, outcome: str, candidate: str, ho
     return fits.join(evaluate(variants), "model").select(
         F.col("model").alias("variant"), "n_inputs", "n_people", "n_eval", "train_log_loss", "roc_auc", "f1_score"
     )
+
+
+def _settle(model: LogisticModel, features: DataFrame, prevalence: float) -> LogisticModel:
+    """Check a binary fit with one Newton step, whose gradient and curvature take a single aggregation.
+
+    Close to an optimum the step is tiny and doubles the number of correct digits. On separable classes it
+    stays large however far the optimiser got, and the model is returned as not converged.
+    """
+    inputs, deviations = model.spec.inputs, model.scaling.deviations
+    rows = features.select(
+        F.array(*map(model.scaling.z_score, inputs), F.lit(1.0)).alias("x"),
+        model.spec.true_class().alias("y"),
+        model.risk().alias("p"),
+        F.when(model.spec.true_class() == 1, 1 / prevalence).otherwise(1 / (1 - prevalence)).alias("weight"),
+    )
+    terms = range(len(inputs) + 1)
+    slopes = ", ".join(f"sum(weight * (y - p) * x[{i}])" for i in terms)
+    bends = ", ".join(f"sum(weight * p * (1 - p) * x[{min(i, j)}] * x[{max(i, j)}])" for i in terms for j in terms)
+    gradient, curvature = rows.selectExpr(f"array({slopes})", f"array({bends})").first()
+    *moves, lift = step = np.linalg.lstsq(np.reshape(curvature, (len(terms), -1)), gradient, rcond=1e-12)[0].tolist()
+    if max(map(abs, step)) > _CONVERGED_STEP:
+        return replace(model, converged=False)
+    coefficients = {
+        name: model.coefficients[0][name] + (move / deviations[name] if deviations[name] else 0.0)
+        for name, move in zip(inputs, moves, strict=True)
+    }
+    return replace(model, baselines=[model.baselines[0] + lift], coefficients=[coefficients], converged=True)

@@ -69,8 +69,9 @@ def train_combined_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refit_on_whole_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """The coefficients to publish: both binary models fitted on everyone. Convergence is logged."""
-    return experiments.final_coefficients(_stored_features(spark, folder), STUDY).drop("converged")
+    """The coefficients to publish: both binary models fitted on everyone. Convergence is logged and stored."""
+    coefficients = experiments.final_coefficients(_stored_features(spark, folder), STUDY)
+    return Warehouse.temporary(spark).models.write("final_coefficients", coefficients).drop("converged")
 
 
 def bmi_ratio_ablation(spark: SparkSession, folder: str) -> DataFrame:

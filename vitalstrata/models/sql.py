@@ -1,6 +1,8 @@
 """The results of the queries that train nothing, in DuckDB SQL over an extract's tables, for the tests."""
 
-from vitalstrata.study.sql import FEATURES
+from vitalstrata.fhir.sql import IMPORTED_OBSERVATIONS, IMPORTED_PATIENTS
+from vitalstrata.omop.sql import measurements_of, people_of
+from vitalstrata.study.sql import FEATURES, features_of
 
 _INPUTS = ("gender_male", "age_years", "weight_kg", "height_cm", "fasting_glucose", "n_measurements")
 
@@ -18,3 +20,5 @@ _CENTERED = ", ".join(f"coalesce({name} - avg({name}) OVER (), 0) AS {name}" for
 _SCALED = ", ".join(f"coalesce({name} / nullif(stddev_samp({name}) OVER (), 0), 0) AS z_{name}" for name in _INPUTS)
 
 SCALED_INPUTS = f"SELECT person_id, {_SCALED} FROM (SELECT person_id, {_CENTERED} FROM ({FEATURES}))"
+
+NEW_PATIENT_FEATURES = features_of(people_of(IMPORTED_PATIENTS), measurements_of(IMPORTED_OBSERVATIONS))

@@ -30,7 +30,8 @@ def people_of(patients: str) -> str:
     """
 
 
-def _measurements_of(observations: str) -> str:
+def measurements_of(observations: str) -> str:
+    """SQL for the ``measurement`` table of a query shaped like ``FLAT_OBSERVATIONS``."""
     return f"""
     SELECT id AS source_id, patient_id AS person_id, {event_day("effective_datetime")} AS measurement_date,
            0::BIGINT AS measurement_concept_id, code AS measurement_source_value,
@@ -49,9 +50,9 @@ FROM fhir_observation AS o
 
 PEOPLE = people_of("SELECT * FROM fhir_patient")
 
-MEASUREMENTS = _measurements_of(FLAT_OBSERVATIONS)
+MEASUREMENTS = measurements_of(FLAT_OBSERVATIONS)
 
-MERGED_MEASUREMENTS = _measurements_of(f"""
+MERGED_MEASUREMENTS = measurements_of(f"""
 WITH imported AS ({IMPORTED_OBSERVATIONS})
 SELECT * FROM imported
 UNION ALL BY NAME

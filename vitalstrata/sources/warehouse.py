@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.concurrency import run_together
+from vitalstrata.functions.quoting import sql_name
 from vitalstrata.sources.files import Folder, folder_name
 from vitalstrata.sources.scratch import scratch_folder
 from vitalstrata.sources.tables import Table
@@ -50,6 +51,18 @@ class Layer:
         stored = run_together(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, stored, strict=True))
 
+    def publish(self) -> None:
+        """Make the tables, as they are now, readable in SQL as ``<layer>.<table>``.
+
+        Each becomes a view in a database of the session's catalog, which is created if it is missing. A view
+        needs one plain folder, so a table with pending changes is compacted first.
+        """
+        database = sql_name(self.name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in self.table_names():
+            files = f"parquet.{sql_name(self.table(name).compact())}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{sql_name(name)} AS SELECT * FROM {files}")
+
 
 @dataclass(frozen=True)
 class LayerNames:
