@@ -6,9 +6,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.fhir.fields import Field, bronze_columns, parse_wire, wire_members
+from vitalstrata.fhir.fields import Field, bronze_columns, wire_members, with_wire
 from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
-from vitalstrata.operators.frames import computed_once
 
 RECURSION_DEPTH = 3
 
@@ -99,8 +98,7 @@ def declared_schema(resource_type: str) -> str:
 def to_bronze(resources: DataFrame, resource_type: str, fields: Sequence[Field] | None = None) -> DataFrame:
     """The Bronze table of one type's resources. A missing or badly typed field costs only its own value."""
     fields = STUDY_FIELDS[resource_type] if fields is None else fields
-    wire = F.expr(parse_wire("try_parse_json(resource_json)", fields))
-    parsed = computed_once(resources.where(F.col("resource_type") == resource_type), wire=wire)
+    parsed = with_wire(resources.where(F.col("resource_type") == resource_type), "resource_json", fields)
     columns = bronze_columns("wire", fields)
     content = (f"{column.sql} AS {sql_name(name)}" for name, column in columns.items() if name != "id")
     return parsed.selectExpr("resource_id AS id", *content, "batch_no", "landed_at AS last_updated")

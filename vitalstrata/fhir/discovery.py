@@ -16,13 +16,17 @@ from vitalstrata.operators.unfolding import unfold
 
 MAX_PATHS = 200_000
 
-# Blanks the values of a JSON text. Kept are the target type of a reference, the member names, the quotes of
-# a string and the first digit of a number.
-_TEXT = r'(?:[^"\\]++|\\.)*+'
-_VALUE = (
-    rf'("reference"\s*+:\s*+"[A-Z][A-Za-z]*+\\?/){_TEXT}(")|("{_TEXT}"\s*+:)|("){_TEXT}(")|-?(\d)[\d.eE+-]*+'
-)
-_BLANKED = "$1$2$3$4$5$6"
+# Blanks the common kinds of value in JSON text. A match starts at the end of a member's name, since a quote
+# after a word character can only close a string. What it misses merely makes more shapes.
+_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_BUT_TARGET = rf'("(?:[A-Z][A-Za-z]*+\\?/)?){_TEXT}(")'
+_NUMBER_BUT_FIRST_DIGIT = r"-?(\d)[\d.eE+-]*+"
+_RUN_OF_STRINGS = rf'(\[\s*+"){_TEXT}(")(?:\s*+,\s*+"{_TEXT}")*+'
+_VALUE = rf'":(?<=\w":)\s*+(?:{_STRING_BUT_TARGET}|{_NUMBER_BUT_FIRST_DIGIT}|{_RUN_OF_STRINGS})'
+_BLANKED = '":$1$2$3$4$5'
+
+# VARIANT refuses a document that repeats a member name; this much is known of it all the same.
+_LEAST_RESOURCE = '{"resourceType":"","id":""}'
 _LEVELS_PER_PASS = 6
 
 _JSON_TYPES = {"string": "string", "double": "number", "bigint": "number", "boolean": "boolean", "object": "object"}
@@ -77,12 +81,13 @@ def _leaves(resources: DataFrame) -> DataFrame:
         "n_resources",
         F.monotonically_increasing_id().alias("shape_id"),
         F.array().cast("array<string>").alias("steps"),
-        F.try_parse_json("shape").alias("value"),
+        F.coalesce(F.try_parse_json("shape"), F.parse_json(F.lit(_LEAST_RESOURCE))).alias("value"),
         F.lit(True).alias("is_open"),
     )
     value = F.col("value")
     leaves = computed_once(unfold(roots, _open_one_level, F.col("is_open"), _LEVELS_PER_PASS), json_type=json_type(value))
-    target = F.regexp_extract(convert(value, "string"), "^(.+)/$", 1)
+    in_reference = F.try_element_at("steps", F.lit(-1)) == "reference"
+    target = F.when(in_reference, F.regexp_extract(convert(value, "string"), "^([A-Z][A-Za-z]*)/", 1))
     return leaves.where(F.col("json_type").isin("string", "number", "boolean")).withColumn("target", target)
 
 

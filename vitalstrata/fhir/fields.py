@@ -11,12 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from vitalstrata.functions.fhir import referenced_id_sql
 from vitalstrata.functions.numbers import finite_sql
 from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
+from vitalstrata.operators.frames import computed_once
 
 _LINEAGE_COLUMNS = ("batch_no", "last_updated")
 _MISFIT_SUFFIX = "_json"
+_STUMBLED = "_partly_parsed_text"
 
 
 @dataclass(frozen=True)
@@ -46,13 +51,21 @@ class BronzeColumn(NamedTuple):
     sql: str
 
 
-def parse_wire(document: str, fields: Sequence[Field]) -> str:
-    """SQL that reads the fields out of a VARIANT, as the struct that :func:`bronze_columns` takes."""
-    return _parse(document, Field("", "object", tuple(fields)))
+def with_wire(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+    """Parse the fields out of the JSON column ``text`` into the struct ``wire`` that :func:`bronze_columns` takes.
+
+    ``from_json`` is the faster parser, but one wrongly typed item makes it drop a whole array. The few
+    documents it stumbles on are parsed again as VARIANT, which loses only the faulty value.
+    """
+    root = Field("", "object", (*fields, Field(_STUMBLED)))
+    quick = F.from_json(text, _wire_type(root, renamed=False), {"columnNameOfCorruptRecord": _STUMBLED})
+    careful = _parse(f"try_parse_json({text})", root)
+    parsed = computed_once(rows, wire=quick.cast(_wire_type(root, renamed=True)))
+    return parsed.withColumn("wire", F.expr(f"if(wire.{_STUMBLED} IS NULL, wire, coalesce({careful}, wire))"))
 
 
 def bronze_columns(wire: str, fields: Sequence[Field]) -> dict[str, BronzeColumn]:
-    """The Bronze columns of the struct ``wire``, which came from :func:`parse_wire`."""
+    """The Bronze columns of the struct ``wire``, which came from :func:`with_wire`."""
     named = _named(fields)
     columns = {}
     for name, field in named.items():

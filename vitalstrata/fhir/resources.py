@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstrata.functions.fhir import referenced_id_sql
-from vitalstrata.functions.json_values import as_string, member, parse_whole
+from vitalstrata.functions.json_values import as_string, member
 from vitalstrata.operators.frames import computed_once
 
 RESOURCE_KEY = ["resource_type", "resource_id"]
@@ -20,13 +20,21 @@ VERSION_ORDER = ["batch_no", "resource_json"]
 # The id comes first because Spark's sorter compares a prefix of the first key before anything else.
 _GROUPING = ["resource_id", "resource_type"]
 
+_FRAME_SCHEMA = "items array<struct<resourceType: variant, id: variant, mark: variant>>, broken string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its ``resource_type`` and ``resource_id``, or else the ``error`` that rejects it."""
-    text, document = F.col("line_text"), F.col("_document")
-    parsed = computed_once(lines, _document=F.when(text.rlike(r"^\s*\{"), parse_whole(text)))
+    text = F.col("line_text")
+    # Spark stops reading after the first JSON value, and would take two run-together resources for one. So
+    # the line is parsed inside an array that ends with a mark it can't foresee; leftovers break that parse.
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"mark":'), F.hash(text).cast("string"), F.lit("}]}"))
+    frame = F.when(text.rlike(r"^\s*\{"), F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON))
+    is_whole = "_frame.broken IS NULL AND try_cast(get(_frame.items, 1).mark AS int) = hash(line_text)"
+    document = F.expr(f"if({is_whole}, _frame.items[0], NULL)")
     identified = computed_once(
-        parsed, _type=as_string(member(document, "$.resourceType")), _id=as_string(member(document, "$.id"))
+        computed_once(lines, _frame=frame), _type=as_string(document["resourceType"]), _id=as_string(document["id"])
     )
     error = (
         F.when(document.isNull(), "not_json_object")
@@ -92,9 +100,8 @@ def count_changes(versions: DataFrame) -> DataFrame:
 
 def patient_links(resources: DataFrame) -> DataFrame:
     """The subject or patient reference of each resource that has one, and the patient id it names."""
-    document = F.col("_document")
-    parsed = computed_once(resources, _document=F.try_parse_json("resource_json"))
-    text = F.coalesce(*(as_string(member(document, f"$.{name}.reference")) for name in ("subject", "patient")))
+    parsed = computed_once(resources, _links=F.from_json("resource_json", "subject variant, patient variant"))
+    text = F.coalesce(*(as_string(member(F.col(f"_links.{name}"), "$.reference")) for name in ("subject", "patient")))
     linked = computed_once(parsed, reference_text=text).where(F.col("reference_text").isNotNull())
     patient_id = F.expr(referenced_id_sql("reference_text", "Patient"))
     return linked.select(*RESOURCE_KEY, "reference_text", patient_id.alias("patient_id"))

@@ -55,15 +55,3 @@ def json_type(value: Column) -> Column:
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string; null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", convert(value, "string"))
-
-
-def parse_whole(text: Column) -> Column:
-    """The JSON value that makes up all of ``text``, or null.
-
-    Spark stops reading after the first value, so it would take two run-together resources for one. Here the
-    text is parsed inside an array whose end cannot be guessed, and anything left over breaks the parse.
-    """
-    closing = F.hash(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), closing.cast("string"), F.lit("]")))
-    parsed = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "int") == closing)
-    return member(F.get(parsed, 0), "$[0]")

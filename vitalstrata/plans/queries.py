@@ -81,11 +81,12 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     ingest.merge_files(landing, warehouse.store, warehouse.raw)
 
     merged = stack({name: _main_fields(warehouse.raw.read(name), name) for name in before}, "resource_type")
-    old_ids = (F.col("id").alias("resource_id"), F.lit(True).alias("existed"))
+    old_ids = (F.col("id").alias("resource_id"), F.lit("replaced").alias("outcome"))
     existing = stack({name: rows.select(*old_ids) for name, rows in before.items()}, "resource_type")
-    outcome = F.when(F.isnull("batch_no"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    return merged.join(existing, RESOURCE_KEY, "left").select(
-        *RESOURCE_KEY, outcome.alias("outcome"), "batch_no", "patient_id", "time_text", "quantity_value"
+    kept = merged.where(F.isnull("batch_no")).withColumn("outcome", F.lit("kept"))
+    changed = merged.where(F.isnotnull("batch_no")).join(existing, ["resource_id", "resource_type"], "left")
+    return kept.unionByName(changed.fillna("inserted", "outcome")).select(
+        *RESOURCE_KEY, "outcome", "batch_no", "patient_id", "time_text", "quantity_value"
     )
 
 
