@@ -25,10 +25,19 @@ def test_row_numbers_are_dense_and_ignore_the_layout(spark):
     assert number_rows(keys.limit(0), "key", "n").count() == 0
 
 
+def test_clustered_numbering_keeps_people_together_but_spreads_a_crowd(spark):
+    events = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 4000) AS person")
+    numbered = number_rows(events, "id", "n", cluster_by="person")
+    assert sorted(row.n for row in numbered.collect()) == list(range(1, 60_001))
+    gaps = numbered.groupBy("person").agg((F.max("n") - F.min("n") + 1 - F.count("*")).alias("gaps"))
+    assert rows(gaps.where("gaps > 0"), "person") == [(-1,)]
+
+
 def test_latest_reading_matches_a_search_of_all_readings(spark):
     draw, days = random.Random(1), [None, *range(25)]
     events = [(number, draw.choice(KEYS), draw.choice(days)) for number in range(400)]
-    readings = [(draw.choice(KEYS), draw.choice(days), draw.choice([None, 1.0, 2.0, 3.0])) for _ in range(60)]
+    daily = {(draw.choice(KEYS), draw.choice(days)): draw.choice([None, 1.0, 2.0, 3.0]) for _ in range(60)}
+    readings = [(*slot, value) for slot, value in daily.items()]
 
     def latest(key, day):
         usable = [reading for reading in readings if None not in (*reading, day)]

@@ -40,7 +40,8 @@ def test_each_test_counts_for_one_year_of_life(spark):
 
 def test_band_limits_are_inclusive(spark):
     weights = {"a": 70, "b": 69.9, "c": 55, "d": 54.9, "e": None}
-    weighed = measurements(spark, [observation(name, "29463-7", kg, "2020") for name, kg in weights.items()])
+    ignored = [observation("a", "29463-7", 1, "2020"), observation("e", "29463-7", 99, "2020-01-02")]
+    weighed = measurements(spark, [observation(name, "29463-7", kg, "2020") for name, kg in weights.items()] + ignored)
     visits = literal_table(spark, [(name, "2020-01-01") for name in weights], "person_id string, day date")
     bands = rows(with_weight_band(visits, "day", weighed), "person_id", "band")
     assert [band for _, band in bands] == ["high", "mid", "mid", "normal", "normal"]

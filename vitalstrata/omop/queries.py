@@ -131,4 +131,4 @@ def _tables(spark: SparkSession, folder: str, events: Sequence[EventTable]) -> d
 
 
 def _numbered(spark: SparkSession, folder: str, event: EventTable) -> DataFrame:
-    return event.numbered(Extract(spark, folder).read(event.resource_type)).drop("source_id")
+    return event.numbered(Extract(spark, folder).read(event.resource_type), cluster_by=None).drop("source_id")

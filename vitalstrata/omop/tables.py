@@ -89,9 +89,9 @@ class EventTable:
         """The table without row ids. This needs no shuffle and also works on a stream."""
         return bronze.where(self.is_loaded()).select(self.projection())
 
-    def numbered(self, bronze: DataFrame) -> DataFrame:
-        """The table with row ids 1 to N."""
-        return number_rows(self.rows(bronze), "source_id", self.id_column)
+    def numbered(self, bronze: DataFrame, cluster_by: str | None = "person_id") -> DataFrame:
+        """The table with row ids 1 to N, by default laid out for storage with each person's rows together."""
+        return number_rows(self.rows(bronze), "source_id", self.id_column, cluster_by=cluster_by)
 
 
 def _visit_columns() -> dict[str, Column]:

@@ -1,36 +1,37 @@
-"""As-of join by day."""
+"""As-of lookups by day: which reading was current when something happened."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SALTS = 128
+
+
+def carry_forward(rows: DataFrame, key: str, day: str, reading_day: str, value: str) -> DataFrame:
+    """Give every row the ``reading_day`` and ``value`` of its key's latest reading up to its own day.
+
+    A reading is a row with a day and a value, and a key may have one per day. Each key is one window, so the
+    rows must already be reduced to a bounded number per key and day.
+    """
+    reading = F.when(F.isnotnull(day) & F.isnotnull(value), F.struct(F.col(day).alias(reading_day), value))
+    through_today = Window.partitionBy(key).orderBy(day).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.withColumn("_reading", F.last(reading, ignorenulls=True).over(through_today))
+    return carried.drop(value).select("*", "_reading.*").drop("_reading")
+
 
 def join_latest_reading(
-    events: DataFrame, readings: DataFrame, key: str, event_day: str, reading_day: str, value: str
+    events: DataFrame, readings: DataFrame, key: str, day: str, reading_day: str, value: str
 ) -> DataFrame:
     """Add to each event the ``reading_day`` and ``value`` of its key's latest reading up to its day.
 
-    The largest value wins within a day. Both columns are null for an event without a day or without an
+    ``readings`` has one row per key and day. Both columns are null for an event without a day or without an
     earlier reading.
 
-    Events and readings are first reduced to one row per key and day. The window that carries readings
-    forward therefore sees no more rows of a key than the calendar has days, even if that key holds most of
-    the table, and the join back spreads the key's events over its days.
+    The events themselves never enter a window, since one key may hold most of them. Only their distinct
+    keys, days and salts do, and the join back spreads even a single busy day over ``SALTS`` tasks.
     """
-    reading_days = readings.where(F.col(value).isNotNull()).select(key, F.col(reading_day).alias("_day"), value)
-    event_days = events.select(key, F.col(event_day).alias("_day"))
-    calendar = (
-        reading_days.withColumn("_wanted", F.lit(False))
-        .unionByName(event_days.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
-        .groupBy(key, "_day")
-        .agg(F.max(value).alias(value), F.max("_wanted").alias("_wanted"))
-    )
-    so_far = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reading = F.when(
-        F.col("_day").isNotNull() & F.col(value).isNotNull(), F.struct(F.col("_day").alias(reading_day), value)
-    )
-    latest = (
-        calendar.withColumn("_reading", F.last(reading, ignorenulls=True).over(so_far))
-        .where(F.col("_wanted") & F.col("_reading").isNotNull())
-        .select(key, F.col("_day").alias(event_day), "_reading.*")
-    )
-    return events.join(latest, [key, event_day], "left").select(*events.columns, reading_day, value)
+    slot = [key, day, "_salt"]
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns), F.lit(SALTS)))
+    slots = salted.select(slot).where(F.isnotnull(day)).distinct()
+    calendar = slots.unionByName(readings.withColumnRenamed(reading_day, day), allowMissingColumns=True)
+    latest = carry_forward(calendar, key, day, reading_day, value).where(F.isnotnull(reading_day))
+    return salted.join(latest, slot, "left").select(*events.columns, reading_day, value)

@@ -1,26 +1,46 @@
 """Gap-free row numbers without a global sort."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 2**15
 
+# A bucket is crowded if it has several times its share of the rows, and enough of them to matter.
+_CROWDED_SHARES = 4
+_CROWDED_ROWS = 1000
 
-def number_rows(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
+
+def number_rows(rows: DataFrame, key: str, name: str, after: int = 0, cluster_by: str | None = None) -> DataFrame:
     """Lead the rows with a column ``name`` that holds ``after + 1`` to ``after + N``, each once.
 
-    ``key`` must be unique, so that its hash spreads the rows evenly over the buckets however skewed the
-    other columns are. Rows are numbered within their bucket and shifted by the size of the buckets before
-    it. Only the bucket sizes, at most ``BUCKETS`` rows, meet in one task and are broadcast. The numbers
-    depend on the set of keys alone, so a retried task or another file layout gives the same ones.
+    ``key`` must be unique, so that its hash spreads the rows evenly over the buckets. Rows are numbered
+    within their bucket and shifted by the size of the buckets before it. Only the bucket sizes, at most
+    ``BUCKETS`` rows, meet in one task and are broadcast. The numbers depend on the data alone, so a retried
+    task or another file layout gives the same ones.
+
+    For a table that will be stored, ``cluster_by`` lets the same shuffle bring related rows together, which
+    shrinks the files and every later aggregation by that column. Crowded buckets are still spread by ``key``.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+    bucketed = _clustered(rows, key, cluster_by) if cluster_by else rows.withColumn("_bucket", _bucket_of(key))
     up_to_here = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         bucketed.groupBy("_bucket")
         .count()
         .select("_bucket", (F.sum("count").over(up_to_here) - F.col("count") + after).alias("_offset"))
     )
-    ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    in_bucket = Window.partitionBy("_bucket").orderBy([cluster_by, key] if cluster_by else key)
+    ranked = bucketed.withColumn("_rank", F.row_number().over(in_bucket))
     number = (F.col("_offset") + F.col("_rank")).alias(name)
     return ranked.join(F.broadcast(offsets), "_bucket").select(number, *rows.columns)
+
+
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+
+
+def _clustered(rows: DataFrame, key: str, cluster_by: str) -> DataFrame:
+    share = F.sum("count").over(Window.partitionBy()) / BUCKETS
+    sizes = rows.groupBy(_bucket_of(cluster_by).alias("_crowded")).count().withColumn("share", share)
+    crowded = sizes.where(F.col("count") > _CROWDED_SHARES * F.col("share") + _CROWDED_ROWS).select("_crowded")
+    marked = rows.join(F.broadcast(crowded), _bucket_of(cluster_by) == F.col("_crowded"), "left")
+    return marked.withColumn("_bucket", F.when(F.isnull("_crowded"), _bucket_of(cluster_by)).otherwise(_bucket_of(key)))

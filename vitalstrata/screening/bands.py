@@ -1,15 +1,18 @@
 """Weight bands, and the HbA1c and fasting glucose results expected in each."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata import loinc
 from vitalstrata.functions.json_values import json_literal
 from vitalstrata.functions.numbers import keyed_uniform
-from vitalstrata.operators.asof import join_latest_reading
+from vitalstrata.operators.asof import carry_forward, join_latest_reading
 from vitalstrata.operators.frames import rows_of
 
-# The lowest weights, in kg, of the two raised bands.
+# The bands, and the lowest weights of the two raised ones.
+BANDS = ("high", "mid", "normal")
 HIGH_BAND_KG = 70
 MID_BAND_KG = 55
 
@@ -22,14 +25,10 @@ EXPECTED_RANGES = {
 
 
 def with_weight_band(events: DataFrame, day_column: str, measurements: DataFrame) -> DataFrame:
-    """Add the ``weight_date``, ``weight_kg`` and ``band`` current on each event's day; no weight is normal."""
-    weights = measurements.where(F.col("measurement_source_value") == loinc.BODY_WEIGHT).select(
-        "person_id", F.col("measurement_date").alias("weight_date"), F.col("value_as_number").alias("weight_kg")
-    )
-    weight = F.col("weight_kg")
-    band = F.when(weight >= HIGH_BAND_KG, "high").when(weight >= MID_BAND_KG, "mid").otherwise("normal")
+    """Add the ``weight_date``, ``weight_kg`` and ``band`` current on each event's day."""
+    weights = _daily_weights(measurements)
     weighed = join_latest_reading(events, weights, "person_id", day_column, "weight_date", "weight_kg")
-    return weighed.withColumn("band", band)
+    return weighed.withColumn("band", _band())
 
 
 def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 42) -> DataFrame:
@@ -37,9 +36,14 @@ def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 4
 
     They give a demonstration data set a link between weight and blood sugar, and are marked as synthetic.
     """
+    # A person has a dozen screenings at most, so the schedule itself can share the window with the weights.
+    weights = _daily_weights(measurements).withColumnRenamed("weight_date", "visit_date")
+    calendar = schedule.select("person_id", "age", "visit_date").unionByName(weights, allowMissingColumns=True)
+    visits = carry_forward(calendar, "person_id", "visit_date", "weight_date", "weight_kg").where(F.isnotnull("age"))
+
     tests = rows_of({"code": F.lit(code), "unit": F.lit(unit)} for code, unit in UNITS.items())
-    panels = with_weight_band(schedule, "visit_date", measurements).select("*", tests)
-    low, high = _expected_range()
+    panels = visits.select("*", _band().alias("band"), tests)
+    low, high = _expected_range(F.col("band"))
     value = low + (high - low) * keyed_uniform(seed, F.col("person_id"), F.col("age"), F.col("code"))
     return panels.select(
         "person_id",
@@ -54,23 +58,57 @@ def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 4
 
 
 def band_conformance(measurements: DataFrame) -> DataFrame:
-    """Per band and test, how many recorded results lie below, within and above the expected range."""
-    results = measurements.select(
-        "person_id", "measurement_date", "value_as_number", F.col("measurement_source_value").alias("code")
-    ).where(F.col("code").isin(*EXPECTED_RANGES))
-    value, (low, high) = F.col("value_as_number"), _expected_range()
+    """Per band and test, how many recorded results lie below, within and above the expected range.
+
+    Results are summed per person and day against the ranges of all bands at once, and the right band is
+    picked afterwards. So the measurements are read once, and no single result is shuffled or joined.
+    """
+    code, value = F.col("code"), F.col("value_as_number")
+
+    def outside(band: str) -> Column:
+        low, high = _expected_range(F.lit(band))
+        return F.struct(F.count_if(value < low).alias("below"), F.count_if(value > high).alias("above"))
+
+    daily = (
+        measurements.withColumnRenamed("measurement_source_value", "code")
+        .where(code.isin(loinc.BODY_WEIGHT, *EXPECTED_RANGES))
+        .groupBy("person_id", "measurement_date", "code")
+        .agg(
+            F.max(F.when(code == loinc.BODY_WEIGHT, value)).alias("weight_kg"),
+            F.count("*").alias("n"),
+            F.sum(value).alias("total"),
+            *(outside(band).alias(band) for band in BANDS),
+        )
+    )
+    weighed = carry_forward(daily, "person_id", "measurement_date", "weight_date", "weight_kg")
+    below, above = F.sum("outside.below"), F.sum("outside.above")
     return (
-        with_weight_band(results, "measurement_date", measurements)
+        weighed.where(code != loinc.BODY_WEIGHT)
+        .withColumns({"band": _band(), "outside": _band(F.col)})
         .groupBy("band", "code")
         .agg(
-            F.count_if(value < low).alias("n_below"),
-            F.count_if(value.between(low, high)).alias("n_within"),
-            F.count_if(value > high).alias("n_above"),
-            F.avg(value).alias("mean_value"),
+            below.alias("n_below"),
+            (F.sum("n") - below - above).alias("n_within"),
+            above.alias("n_above"),
+            (F.sum("total") / F.sum("n")).alias("mean_value"),
         )
     )
 
 
-def _expected_range() -> tuple[Column, Column]:
-    bounds = json_literal(EXPECTED_RANGES, "map<string,map<string,array<double>>>")[F.col("code")][F.col("band")]
+def _daily_weights(measurements: DataFrame) -> DataFrame:
+    """The largest weight counts where a day has several."""
+    weights = measurements.where(F.col("measurement_source_value") == loinc.BODY_WEIGHT)
+    per_day = weights.groupBy("person_id", F.col("measurement_date").alias("weight_date"))
+    return per_day.agg(F.max("value_as_number").alias("weight_kg"))
+
+
+def _band(pick: Callable[[str], Column] = F.lit) -> Column:
+    """The band of ``weight_kg``, or what ``pick`` makes of the band's name. No weight is normal."""
+    high, mid, normal = map(pick, BANDS)
+    weight = F.col("weight_kg")
+    return F.when(weight >= HIGH_BAND_KG, high).when(weight >= MID_BAND_KG, mid).otherwise(normal)
+
+
+def _expected_range(band: Column) -> tuple[Column, Column]:
+    bounds = json_literal(EXPECTED_RANGES, "map<string,map<string,array<double>>>")[F.col("code")][band]
     return bounds[0], bounds[1]

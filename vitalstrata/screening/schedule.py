@@ -26,7 +26,8 @@ class Programme:
 
 def scheduled_visits(patients: DataFrame, programme: Programme) -> DataFrame:
     """The screenings each Bronze patient should have had. An unusable birth date gives none."""
-    return _birthdays(patients, programme).select(
+    ages = F.explode(F.sequence(big_literal(programme.first_age), big_literal(programme.last_age)))
+    return _due_so_far(_births(patients).withColumn("age", ages), programme).select(
         "person_id",
         "age",
         "visit_date",
@@ -38,25 +39,32 @@ def scheduled_visits(patients: DataFrame, programme: Programme) -> DataFrame:
 def attendance(patients: DataFrame, measurements: DataFrame, programme: Programme) -> DataFrame:
     """For each scheduled screening, the HbA1c tests of that year of life: ``done``, ``missed`` or still ``due``.
 
-    A test's date gives the child's age, which turns the range join into an equi-join. Tests are counted per
-    day before they meet the birth dates, so no person brings more rows to a join than there are days.
+    A test's date gives the child's age, so no range join is needed. Tests are counted per day before they
+    meet the birth dates, so no person brings more rows to that join than there are days, and people are
+    spread into their years only after the last shuffle.
     """
     day = F.col("measurement_date")
     tests = measurements.where((F.col("measurement_source_value") == loinc.HBA1C) & (day <= programme.as_of))
+    daily = tests.groupBy("person_id", day).agg(F.count("*").alias("n"))
+    years = (
+        f"""named_struct(
+            'age', {age}L,
+            'n_tests', sum(if(age_at_test = {age}, n, 0)),
+            'first_test_date', min(if(age_at_test = {age}, measurement_date, NULL)))"""
+        for age in range(programme.first_age, programme.last_age + 1)
+    )
     yearly = (
-        tests.groupBy("person_id", day)
-        .count()
-        .join(_births(patients), "person_id")
-        .groupBy("person_id", age_on(F.col("born"), day).alias("age"))
-        .agg(F.sum("count").alias("n_tests"), F.min(day).alias("first_test_date"))
+        _births(patients)
+        .join(daily, "person_id", "left")
+        .withColumn("age_at_test", age_on(F.col("born"), day))
+        .groupBy("person_id", "born")
+        .agg(F.array(*map(F.expr, years)).alias("years"))
+        .select("person_id", "born", F.inline("years"))
     )
     year_is_over = birthday(F.col("born"), F.col("age") + 1) <= programme.as_of
     status = F.when(F.col("n_tests") > 0, "done").when(year_is_over, "missed").otherwise("due")
-    return (
-        _birthdays(patients, programme)
-        .join(yearly, ["person_id", "age"], "left")
-        .fillna(0, "n_tests")
-        .select("person_id", "age", "visit_date", "n_tests", "first_test_date", status.alias("status"))
+    return _due_so_far(yearly, programme).select(
+        "person_id", "age", "visit_date", "n_tests", "first_test_date", status.alias("status")
     )
 
 
@@ -64,11 +72,6 @@ def _births(patients: DataFrame) -> DataFrame:
     return patients.select(F.col("id").alias("person_id"), partial_date("birthdate").alias("born"))
 
 
-def _birthdays(patients: DataFrame, programme: Programme) -> DataFrame:
-    ages = F.sequence(big_literal(programme.first_age), big_literal(programme.last_age))
-    return (
-        _births(patients)
-        .withColumn("age", F.explode(ages))
-        .withColumn("visit_date", birthday(F.col("born"), F.col("age")))
-        .where(F.col("visit_date") <= programme.as_of)
-    )
+def _due_so_far(years: DataFrame, programme: Programme) -> DataFrame:
+    visits = years.withColumn("visit_date", birthday(F.col("born"), F.col("age")))
+    return visits.where(F.col("visit_date") <= programme.as_of)

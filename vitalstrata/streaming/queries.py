@@ -1,6 +1,6 @@
 """The streaming jobs, ready to backfill from an extract. Each takes a session and the extract's folder.
 
-All of the extract's rows are replayed, unchanged, in two deliveries. The stream ends after the first and is
+All of the extract's rows are replayed in two deliveries. The stream ends after the first and is
 restarted from its checkpoint for the second, and the query returns the table it leaves behind.
 """
 
@@ -34,6 +34,8 @@ from vitalstrata.study.spec import CHILD_RISK_STUDY as STUDY
 
 StartStream = Callable[[DataFrame, Schedule], StreamingQuery]
 
+_STREAMED_COLUMNS = ("id", "subject", "code", "effective", "value", "last_updated")
+
 
 def stream_resource_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append landing files to a resource log, and return every logged version."""
@@ -93,7 +95,8 @@ def _replay_lines(spark: SparkSession, folder: str, start: StartStream) -> None:
 def _replay_observations(spark: SparkSession, folder: str, start: StartStream) -> None:
     """Observations arrive by the time the store got them, which for some is long after they were measured."""
     inbox = ObservationInbox(spark, scratch_folder(spark))
-    _replay(Extract(spark, folder).read("Observation"), F.col("last_updated") < "2024-01-01", inbox, start)
+    observations = Extract(spark, folder).read("Observation").select(*_STREAMED_COLUMNS)
+    _replay(observations, F.col("last_updated") < "2024-01-01", inbox, start)
 
 
 def _replay(rows: DataFrame, comes_first: Column, inbox: LandingFolder | ObservationInbox, start: StartStream) -> None:

@@ -96,15 +96,19 @@ def direct_features(
 
 def blood_pressure(observations: DataFrame) -> DataFrame:
     """Each person's mean blood pressure, from single readings and from the components of panels alike."""
-    own = F.struct(first_coding("code").alias("code"), quantity_value().alias("number"))
-    # Naming the two leaves, rather than whole components, lets Spark skip the others in the scan.
-    parts = F.zip_with(
-        "component.code.coding",
-        "component.value.quantity.value",
-        lambda coding, number: F.struct(F.get(coding, 0)["code"].alias("code"), number.alias("number")),
+    # Naming the leaves before the explode lets Spark skip the others in the scan.
+    leaves = observations.select(
+        F.col("subject.patientid").alias("person_id"),
+        first_coding("code").alias("own_code"),
+        quantity_value().alias("own_number"),
+        F.col("component.code.coding").alias("codings"),
+        F.col("component.value.quantity.value").alias("numbers"),
     )
-    readings = observations.select(
-        F.col("subject.patientid").alias("person_id"), F.inline(F.array_append(F.coalesce(parts, F.array()), own))
+    readings = leaves.select("*", F.posexplode_outer("codings").alias("position", "coding")).selectExpr(
+        "person_id",
+        """stack(2,
+            get(coding, 0).code, get(numbers, position),
+            if(position > 0, NULL, own_code), own_number) AS (code, number)""",
     )
     codes = {"systolic": loinc.SYSTOLIC_PRESSURE, "diastolic": loinc.DIASTOLIC_PRESSURE}
     values = {kind: F.when(F.col("code") == code, F.col("number")) for kind, code in codes.items()}
