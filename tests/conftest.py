@@ -1,10 +1,12 @@
 """Fixtures shared by all tests. ``TEST_DATA_DIR`` names the folder that holds the sample extracts."""
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_extract import write_awkward_extract
 from tests.support import Sample
 from vitalstrata.session import get_session
 from vitalstrata.sources.warehouse import Warehouse
@@ -36,9 +38,26 @@ def data_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def sample(data_dir) -> Sample:
-    """The extract that whole queries are checked on. ``TEST_EXTRACT`` picks another."""
-    return Sample(data_dir / os.environ.get("TEST_EXTRACT", "sf0.01"))
+def open_extract(spark, data_dir, tmp_path_factory):
+    """Opens an extract by name. ``TEST_EXTRACT`` makes all tests of whole queries use the one it names."""
+
+    @cache
+    def opened(name: str) -> Sample:
+        if name == "awkward":
+            return Sample(write_awkward_extract(spark, tmp_path_factory.mktemp(name)))
+        return Sample(data_dir / name)
+
+    return lambda name: opened(os.environ.get("TEST_EXTRACT", name))
+
+
+@pytest.fixture(scope="session")
+def sample(open_extract) -> Sample:
+    return open_extract("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(open_extract) -> Sample:
+    return open_extract("awkward")
 
 
 @pytest.fixture

@@ -43,7 +43,7 @@ def test_asking_for_one_type_also_finds_it_behind_escapes(spark):
     assert rows(current_resources(lines_frame(spark, lines), ["Patient"]), "resource_id") == [("a",), ("b",)]
 
 
-def test_changes_are_judged_against_the_latest_earlier_batch(spark):
+def test_changes_are_counted_against_the_latest_earlier_batch(spark):
     changed = resource("Patient", "a", gender="male")
     lines = lines_frame(spark, [GOOD, GOOD], [resource("Patient", "b")], [GOOD], [changed], [GOOD, ""])
     counts = rows(count_changes(accepted_versions(scan_lines(lines))).drop("resource_type"))
@@ -92,9 +92,8 @@ def test_compressed_files_are_read_and_earlier_batches_can_be_left_out(spark, tm
 
 def test_delivered_lines_come_back_unchanged_whatever_their_file_is_called(spark, tmp_path):
     names, texts = ["a.ndjson", "007", "", "_x y+%41/é=*"], ["", " ", "a\tb c", "x" * 70_000, "same", "same"]
-    lines = literal_table(
-        spark, [(3, name, text) for name in names for text in texts], "batch_no bigint, file_name string, line_text string"
-    )
+    records = [(3, name, text) for name in names for text in texts]
+    lines = literal_table(spark, records, "batch_no bigint, file_name string, line_text string")
     landing = LandingFolder(spark, str(tmp_path))
     landing.deliver(lines)
     assert rows(landing.lines(), *lines.columns) == rows(lines)

@@ -1,4 +1,4 @@
-"""The model queries on a sample extract, against NumPy. Every query trains anew, so they must also agree."""
+"""The model queries on the awkward extract, against NumPy. Every query trains anew, so they must also agree."""
 
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -20,6 +20,11 @@ TERMS = [*INPUTS, "intercept"]
 OUTCOMES = CHILD_RISK_STUDY.outcomes
 
 
+@pytest.fixture(scope="module")
+def sample(awkward):
+    return awkward
+
+
 @pytest.fixture(scope="module")
 def run(spark, sample):
     def to_pandas(query, *index) -> pd.DataFrame:
@@ -233,6 +238,36 @@ def test_cutoff_sweep(run, people, risks):
         assert row.to_dict() == pytest.approx({column: expected[column] for column in row.index})
 
 
+def test_calibration(run, people, risks):
+    bands = run(queries.risk_calibration, "model", "risk_from")
+    for name, label in OUTCOMES.items():
+        risk, prevalence = risks[name][people.is_eval], people[label][~people.is_eval].mean()
+        unweighted = risk * prevalence / (risk * prevalence + (1 - risk) * (1 - prevalence))
+        holdout = pd.concat([risk, unweighted, people[label][risk.index]], axis=1)
+        groups = holdout.groupby(np.floor(risk * 10).clip(0, 9))
+        assert list(bands.loc[name].index) == list(groups.size().index / 10)
+        np.testing.assert_allclose(bands.loc[name], np.column_stack([groups.size(), groups.mean()]), atol=1e-8)
+
+
+def test_subgroup_metrics(run, people, risks):
+    metrics, holdout = run(queries.subgroup_model_metrics, "model", "feature", "feature_value"), people[people.is_eval]
+    assert len(metrics) == 2 * (holdout.gender_male.nunique() + holdout.age_years.nunique())
+    for (name, feature, value), row in metrics.replace({np.nan: None}).iterrows():
+        actual = holdout[OUTCOMES[name]][holdout[feature] == value]
+        risk = risks[name][actual.index]
+        expected = brute_force.confusion_metrics(actual, risk >= 0.5, risk)
+        expected |= {"n_positive": actual.sum(), "n_negative": len(actual) - actual.sum()}
+        assert row.to_dict() == pytest.approx({column: expected[column] for column in row.index})
+
+
+def test_drift_of_new_patients(run, sample, people, fills):
+    drift = run(queries.new_patient_drift, "feature").loc[INPUTS]
+    new = sample.sql(NEW_PATIENT_FEATURES).df()[INPUTS].astype(float)
+    deviations = people.loc[~people.is_eval, INPUTS].astype(float).fillna(fills).std()
+    assert list(drift.n_missing) == list(new.isna().sum()) and set(drift.n_people) == {len(new)}
+    np.testing.assert_allclose(drift["shift"], (new.mean() - fills) / deviations)
+
+
 def test_ablation_adds_one_input_to_the_obesity_model(run, people, risks):
     variants = run(queries.bmi_ratio_ablation, "variant")
     without, added = variants.loc["without_bmi_ratio"], variants.loc["with_bmi_ratio"]

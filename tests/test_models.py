@@ -125,7 +125,8 @@ def test_another_session_loads_the_same_model_and_holdout(spark, warehouse, mode
 
 def test_final_fits_report_separable_and_one_class_labels(features):
     def outcome(table) -> set:
-        return {(row.model, row.coefficient is None, row.converged) for row in final_coefficients(table, STUDY).collect()}
+        terms = final_coefficients(table, STUDY).collect()
+        return {(row.model, row.coefficient is None, row.converged) for row in terms}
 
     assert outcome(features) == {("obesity", False, True), ("diabetes", False, False)}
     assert outcome(features.where("label_diabetes = 0")) == {("obesity", False, True), ("diabetes", True, False)}

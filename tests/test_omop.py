@@ -92,10 +92,10 @@ def test_the_smallest_unit_wins_a_tie(spark):
     assert rows(profile, "unit", "is_main_unit") == [("", False), ("mg/dL", True), ("mg/dl", False)]
 
 
-def test_quantile_estimates_are_within_a_percent_of_rank(spark, sample):
+def test_quantile_estimates_are_within_a_percent_of_rank(spark, awkward):
     statement = f"SELECT measurement_source_value, list_sort(list(value_as_number)) FROM ({MEASUREMENTS}) GROUP BY 1"
-    values = {code: numbers for code, numbers in sample.sql(statement).fetchall() if code is not None}
-    estimates = approx_measurement_quantiles(spark, sample.folder).collect()
+    values = {code: numbers for code, numbers in awkward.sql(statement).fetchall() if code is not None}
+    estimates = approx_measurement_quantiles(spark, awkward.folder).collect()
     assert {row.code: row.n for row in estimates} == {code: len(numbers) for code, numbers in values.items()}
     for code, size, *quantiles in estimates:
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles, strict=True):
@@ -113,7 +113,8 @@ def test_people_estimates_are_close_and_unmoved_by_repeats(spark):
 
 def test_a_merge_keeps_ids_never_reuses_them_and_can_be_repeated(spark, warehouse):
     def observations(**values):
-        return bronze_frame(spark, "Observation", [{"id": name, **observation("p", "c", values[name])} for name in values])
+        records = [{"id": name, **observation("p", "c", value)} for name, value in values.items()]
+        return bronze_frame(spark, "Observation", records)
 
     def stored() -> dict:
         return {row.source_id: (row.measurement_id, row.value_as_number) for row in table.read().collect()}

@@ -22,6 +22,7 @@ STATED_IN_FULL = {
     fhir.import_counters: fhir_sql.IMPORT_COUNTERS,
     fhir.import_change_counts: fhir_sql.CHANGE_COUNTS,
     fhir.reference_id_extract: fhir_sql.PATIENT_LINKS,
+    fhir.orphan_resource_counts: fhir_sql.ORPHAN_COUNTS,
     fhir.resource_schema_discovery: fhir_sql.FIELD_INVENTORY,
     fhir.extension_depth_limit: fhir_sql.PATIENT_EXTENSIONS,
     fhir.bronze_patient_export: fhir_sql.IMPORTED_PATIENTS,
@@ -50,6 +51,9 @@ STATED_IN_FULL = {
     study.measurement_pivot: study_sql.MEASUREMENT_PIVOT,
     study.study_cohort: study_sql.COHORT,
     study.study_features: study_sql.FEATURES,
+    study.standard_unit_features: study_sql.STANDARD_UNIT_FEATURES,
+    study.forecast_features: study_sql.FORECAST_FEATURES,
+    study.observation_pivot: study_sql.OBSERVATION_PIVOT,
     study.feature_path_differences: study_sql.FEATURE_PATH_DIFFERENCES,
     study.panel_blood_pressure: study_sql.BLOOD_PRESSURE,
     study.cohort_record_summary: study_sql.RECORD_SUMMARY,

@@ -54,14 +54,15 @@ def test_draws_follow_the_seed_and_not_the_layout(spark):
     assert not set(first) & set(rows(synthetic_panels(schedule, none, seed=2)))
 
 
-def test_synthetic_results_fill_the_range_of_their_band_evenly(spark, sample):
+def test_synthetic_results_fill_the_range_of_their_band_evenly(spark, awkward):
     ranges = {
         ("4548-4", "%"): {"high": (6.0, 8.5), "mid": (5.7, 6.4), "normal": (4.5, 5.6)},
         ("1558-6", "mg/dL"): {"high": (110, 160), "mid": (100, 125), "normal": (70, 99)},
     }
-    panels = glycemic_panel_enrichment(spark, sample.folder).collect()
-    visits = sample.sql(f"SELECT person_id, age, visit_date, band, true FROM ({BANDED_SCHEDULE})").fetchall()
-    assert_same_rows([(row.person_id, row.age, row.visit_date, row.band, row.is_synthetic) for row in panels], visits * 2)
+    panels = glycemic_panel_enrichment(spark, awkward.folder).collect()
+    visits = awkward.sql(f"SELECT person_id, age, visit_date, band, true FROM ({BANDED_SCHEDULE})").fetchall()
+    banded = [(row.person_id, row.age, row.visit_date, row.band, row.is_synthetic) for row in panels]
+    assert_same_rows(banded, visits * 2)
 
     positions = defaultdict(list)
     for row in panels:

@@ -13,7 +13,11 @@ from vitalstrata.study.spec import CHILD_RISK_STUDY as STUDY
 from vitalstrata.study.spec import DIRECT_RISK_STUDY, Study, Threshold
 
 CHILDREN = {
-    "at_cutoffs": ("male", "2008-12-31", [("59576-9", 95), ("4548-4", 6.5), ("4548-4", 5), ("29463-7", 70), ("29463-7", 80)]),
+    "at_cutoffs": (
+        "male",
+        "2008-12-31",
+        [("59576-9", 95), ("4548-4", 6.5), ("4548-4", 5), ("29463-7", 70), ("29463-7", 80)],
+    ),
     "both_weights": ("female", "2018-01-01", [("59576-9", 94.9), ("4548-4", 5.7), ("29463-7", 30), ("3141-9", 40)]),
     "valueless": (None, "2012", [("59576-9", 99), ("85354-9", None), ("4548-4", "NaN")]),
     "too_old": ("other", "2007-12-31", [("4548-4", 7)]),
@@ -78,7 +82,8 @@ def test_reports_keep_their_rows_for_an_empty_cohort(bronze):
 
 def test_blood_pressure_reads_rows_and_their_components(spark):
     parts = [observation(None, "8462-4", 60), None, observation(None, "8480-6", "NaN"), observation(None, "8480-6", 90)]
-    records = [{**observation("a", "8480-6", 100), "component": parts}, observation("b", "8462-4", 70), {"component": parts}]
+    panel = {**observation("a", "8480-6", 100), "component": parts}
+    records = [panel, observation("b", "8462-4", 70), {"component": parts}]
     assert rows(blood_pressure(bronze_frame(spark, "Observation", records))) == [
         ("a", 95.0, 60.0, 2, 1),
         ("b", None, 70.0, 0, 1),

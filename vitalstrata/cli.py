@@ -7,6 +7,7 @@ from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.fhir.standard import Standard, built_in_standard
@@ -35,9 +36,10 @@ _OPTIONS = {
     "extract": {"help": "folder of an extract's Parquet tables"},
     "landing": {"help": "folder of batch_no=N subfolders with NDJSON files"},
     "report": {"choices": REPORTS, "nargs": "+", "metavar": "REPORT", "help": ", ".join(REPORTS)},
-    "statement": {"help": "a query over tables named like omop.person"},
+    "statement": {"help": "a query over tables named like omop_person"},
     "stream": {"choices": ["log", "store", "measurements", "pivot", "code-profile", "risk-scores"]},
     "inbox": {"help": "a landing folder for log and store; else a folder of Bronze observations in Parquet"},
+    "--batch": {"type": int, "help": "read a flat folder of files as the batch of this number"},
     "--first-batch": {"type": int, "help": "leave out the batches before this one"},
     "--validate": {"action": "store_true", "help": "also reject resources that break the FHIR R4 rules"},
     "--complete": {"action": "store_true", "help": "export all standard fields and drop nothing"},
@@ -45,6 +47,7 @@ _OPTIONS = {
     "--concepts": {"help": "Parquet table of OMOP concepts, to fill the concept ids"},
     "--study": {"type": Path, "help": "JSON file of study settings, in place of the child risk study"},
     "--seed": {"type": int, "default": Holdout.seed, "help": "chooses the holdout"},
+    "--start-at": {"choices": ["omop", "curated", "models"], "default": "omop", "help": "keep the stages before it"},
     "--stop-before": {"choices": ["curated", "models"], "help": "stop, and report failure, before this stage"},
     "--loinc-system": {"default": LOINC_SYSTEM, "help": "the address by which the data names LOINC"},
     "--as-of": {"type": date.fromisoformat, "default": Programme.as_of, "help": "the last day of the screening report"},
@@ -82,8 +85,8 @@ def export_ndjson(warehouse: Warehouse, options) -> Reports:
 
 def refresh_layers(warehouse: Warehouse, options) -> Reports:
     """Rebuild the OMOP, curated and models layers from the raw layer."""
-    concepts = _concepts(warehouse, options)
-    return refresh(warehouse.raw, warehouse, _study(options), Holdout(options.seed), concepts, options.stop_before)
+    study, holdout, concepts = _study(options), Holdout(options.seed), _concepts(warehouse, options)
+    return refresh(warehouse.raw, warehouse, study, holdout, concepts, options.start_at, options.stop_before)
 
 
 def direct(warehouse: Warehouse, options) -> Reports:
@@ -117,13 +120,29 @@ def report(warehouse: Warehouse, options) -> Reports:
 
 
 def sql(warehouse: Warehouse, options) -> Reports:
-    """Publish the layers in the session's catalog, and run a Spark SQL query."""
-    for name in asdict(warehouse.names).values():
-        if name.lower() in options.statement.lower():
-            warehouse.layer(name).publish()
+    """Run a Spark SQL query on the stored tables."""
+    for layer in warehouse.layers():
+        layer.create_temp_views()
     return {"result": warehouse.spark.sql(options.statement)}
 
 
+def publish(warehouse: Warehouse, options) -> Reports:
+    """Offer the current tables to other users of the catalog, as views named like omop.person."""
+    for layer in warehouse.layers():
+        layer.publish()
+    return {}
+
+
+def compact(warehouse: Warehouse, options) -> Reports:
+    """Fold pending changes into their tables, and list the folders that no table uses any more."""
+    for layer in warehouse.layers():
+        for table in map(layer.table, layer.table_names()):
+            table.compact()
+            for folder in table.unused_folders():
+                print(folder)
+    return {}
+
+
 def stream(warehouse: Warehouse, options) -> Reports:
     """Keep a table current from arriving files."""
     spark, study = warehouse.spark, _study(options)
@@ -156,16 +175,18 @@ def stream(warehouse: Warehouse, options) -> Reports:
 
 _COMMANDS = {
     "load": (load, ["extract"]),
-    "import": (import_files, ["landing", "--first-batch", "--validate", "--definitions"]),
+    "import": (import_files, ["landing", "--batch", "--first-batch", "--validate", "--definitions"]),
     "export-bronze": (export_bronze, ["--complete", "--definitions"]),
     "export-ndjson": (export_ndjson, []),
-    "refresh": (refresh_layers, ["--study", "--seed", "--concepts", "--stop-before"]),
+    "refresh": (refresh_layers, ["--study", "--seed", "--concepts", "--start-at", "--stop-before"]),
     "direct": (direct, ["--study", "--seed", "--loinc-system"]),
-    "run": (run_all, ["landing", "--first-batch", "--study", "--seed", "--concepts"]),
-    "update": (update, ["landing", "--first-batch", "--study", "--concepts"]),
+    "run": (run_all, ["landing", "--batch", "--first-batch", "--study", "--seed", "--concepts"]),
+    "update": (update, ["landing", "--batch", "--first-batch", "--study", "--concepts"]),
     "score": (score, ["--study"]),
     "report": (report, ["report", "--study", "--as-of", "--save-to"]),
     "sql": (sql, ["statement"]),
+    "publish": (publish, []),
+    "compact": (compact, []),
     "stream": (stream, ["stream", "inbox", "--study", "--interval", "--bytes-per-batch"]),
 }
 
@@ -181,7 +202,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for title, rows in options.job(warehouse, options).items():
             print(title)
             rows.show(options.rows, truncate=False)
-    except (RefreshStopped, TableNotFound, ValueError) as error:
+    except (AnalysisException, RefreshStopped, TableNotFound, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -206,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _landing(warehouse: Warehouse, options) -> LandingFolder:
-    return LandingFolder(warehouse.spark, options.landing)
+    return LandingFolder(warehouse.spark, options.landing, options.batch)
 
 
 def _study(options, default: Study = CHILD_RISK_STUDY) -> Study:

@@ -85,7 +85,8 @@ def _leaves(resources: DataFrame) -> DataFrame:
         F.lit(True).alias("is_open"),
     )
     value = F.col("value")
-    leaves = computed_once(unfold(roots, _open_one_level, F.col("is_open"), _LEVELS_PER_PASS), json_type=json_type(value))
+    unfolded = unfold(roots, _open_one_level, F.col("is_open"), _LEVELS_PER_PASS)
+    leaves = computed_once(unfolded, json_type=json_type(value))
     in_reference = F.try_element_at("steps", F.lit(-1)) == "reference"
     target = F.when(in_reference, F.regexp_extract(convert(value, "string"), "^([A-Z][A-Za-z]*)/", 1))
     return leaves.where(F.col("json_type").isin("string", "number", "boolean")).withColumn("target", target)

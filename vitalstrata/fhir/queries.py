@@ -9,6 +9,7 @@ from vitalstrata.fhir.resources import (
     RESOURCE_KEY,
     accepted_versions,
     count_changes,
+    count_orphans,
     count_outcomes,
     current_resources,
     patient_links,
@@ -34,11 +35,11 @@ def import_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_standard_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every line by the FHIR R4 rules, quarantine those that break them, and give the reasons."""
-    judged = reject_invalid(scan_lines(Extract(spark, folder).lines()))
-    ResourceStore(Warehouse.temporary(spark).store).quarantine_rejected(judged)
-    error = F.col("error")
-    return judged.select("file_name", "batch_no", *RESOURCE_KEY, error.isNull().alias("accepted"), error.alias("reasons"))
+    """Check every line against the FHIR R4 rules, quarantine those that break them, and give the reasons."""
+    checked = reject_invalid(scan_lines(Extract(spark, folder).lines()))
+    ResourceStore(Warehouse.temporary(spark).store).quarantine_rejected(checked)
+    outcome = [F.isnull("error").alias("accepted"), F.col("error").alias("reasons")]
+    return checked.select("file_name", "batch_no", *RESOURCE_KEY, *outcome)
 
 
 def import_change_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +52,13 @@ def reference_id_extract(spark: SparkSession, folder: str) -> DataFrame:
     return patient_links(current_resources(Extract(spark, folder).lines()))
 
 
+def orphan_resource_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many delivered resources can't be tied to a patient in Bronze or in the delivery itself."""
+    extract = Extract(spark, folder)
+    delivered = current_resources(extract.lines(), ["Patient"]).select(F.col("resource_id").alias("id"))
+    return count_orphans(reference_id_extract(spark, folder), extract.read("Patient").select("id").union(delivered))
+
+
 def resource_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that each resource type really has. A path listed twice is a type conflict."""
     return field_inventory(current_resources(Extract(spark, folder).lines()))

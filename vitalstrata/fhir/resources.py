@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalstrata.functions.fhir import referenced_id_sql
 from vitalstrata.functions.json_values import as_string, member
+from vitalstrata.functions.numbers import total
 from vitalstrata.operators.frames import computed_once
 
 RESOURCE_KEY = ["resource_type", "resource_id"]
@@ -105,3 +106,23 @@ def patient_links(resources: DataFrame) -> DataFrame:
     linked = computed_once(parsed, reference_text=text).where(F.col("reference_text").isNotNull())
     patient_id = F.expr(referenced_id_sql("reference_text", "Patient"))
     return linked.select(*RESOURCE_KEY, "reference_text", patient_id.alias("patient_id"))
+
+
+def count_orphans(links: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per type, how many :func:`patient_links` name no patient, or one whose ``id`` is not among ``patients``.
+
+    Links are counted per patient first, so a catch-all patient brings one row per type to the join.
+    """
+    known = patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("is_known")).distinct()
+    n, is_named = F.col("count"), F.isnotnull("patient_id")
+    return (
+        links.groupBy("resource_type", "patient_id")
+        .count()
+        .join(known, "patient_id", "left")
+        .groupBy("resource_type")
+        .agg(
+            F.sum(n).alias("n_resources"),
+            total(F.when(~is_named, n)).alias("n_no_patient"),
+            total(F.when(is_named & F.isnull("is_known"), n)).alias("n_unknown_patient"),
+        )
+    )

@@ -19,7 +19,7 @@ WITH parsed AS (
 ), named AS (
     SELECT *, {_string_at("document", "$.resourceType")} AS type_text, {_string_at("document", "$.id")} AS id_text
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN json_type(document) != 'OBJECT' THEN 'not_json_object'
                    WHEN coalesce(type_text, '') = '' THEN 'no_type'
                    WHEN coalesce(id_text, '') = '' THEN 'no_id' END AS error
@@ -29,7 +29,7 @@ SELECT file_name, batch_no, line_text,
        CASE WHEN error IS NULL THEN type_text END AS resource_type,
        CASE WHEN error IS NULL THEN id_text END AS resource_id,
        error
-FROM judged
+FROM checked
 """
 
 ACCEPTED_VERSIONS = f"""
@@ -128,3 +128,11 @@ SELECT {_EVENT_IDS}, {_text("authoredOn")} AS authoredon,
        {_text("medicationCodeableConcept.text")} AS medication_text
 FROM ({CURRENT_RESOURCES}) WHERE resource_type = 'MedicationRequest'
 """
+
+ORPHAN_COUNTS = f"""
+SELECT resource_type, count(*) AS n_resources, count(*) - count(patient_id) AS n_no_patient,
+       count(patient_id) - count(id) AS n_unknown_patient
+FROM ({PATIENT_LINKS})
+LEFT JOIN (SELECT id FROM fhir_patient UNION SELECT id FROM ({IMPORTED_PATIENTS})) ON id = patient_id
+GROUP BY resource_type
+"""

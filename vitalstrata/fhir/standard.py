@@ -15,7 +15,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DATE = r"\d{4}(-\d\d(-\d\d)?)?"
+_DATE = r"(?!0000)\d{4}(-\d\d(-\d\d)?)?"
 _TIME = r"([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?"
 _INSTANT = rf"\d{{4}}-\d\d-\d\dT{_TIME}(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))"
 
@@ -86,7 +86,7 @@ class Standard:
             self._add(element)
         self.resource_types = {self._add(element).split(".")[0] for element in resources} | {ANY_RESOURCE}
         partly_listed = {ANY_RESOURCE, _ANY_ELEMENT, *partly_listed}
-        self.fully_listed = {owner for owner in self._members if owner.split(".")[0] not in partly_listed}
+        self.fully_listed = [owner for owner in self._members if owner.split(".")[0] not in partly_listed]
 
     @classmethod
     def from_definitions(cls, definitions: DataFrame) -> "Standard":

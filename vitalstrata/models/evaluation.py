@@ -26,12 +26,12 @@ _LEAST_PROBABILITY = 1e-15
 def evaluate(models: Sequence[StoredModel]) -> DataFrame:
     """One row of unweighted holdout metrics per model, all models sharing one plan.
 
-    A binary model is judged on label 1, and also gets its confusion counts. For a multiclass model, the
+    A binary model is measured on label 1, and also gets its confusion counts. For a multiclass model, the
     metrics of each state against the rest are averaged over the ``n_states`` states in the holdout.
     """
     spark = models[0].holdout.sparkSession
-    verdicts = stack({stored.name: _verdicts(stored) for stored in models}, "model")
-    per_class = _score_verdicts(verdicts, ["model", "is_binary", "class"], ["correct", "loss"])
+    decisions = stack({stored.name: _decisions(stored) for stored in models}, "model")
+    per_class = _score_decisions(decisions, ["model", "is_binary", "class"], ["correct", "loss"])
     n_eval = F.col("n_positive") + F.col("n_negative")
     per_model = (
         per_class.where(F.col("is_binary") | (F.col("n_positive") > 0))
@@ -80,9 +80,9 @@ def compare_structures(separate: Sequence[StoredModel], combined: StoredModel, f
         "separate": stack({stored.name: _holdout_risks(stored) for stored in separate}, "outcome"),
         "combined": combined.model.predict(combined.holdout).select(marginals),
     }
-    verdicts = stack(risks, "structure").withColumn("predicted", F.col("score") >= HIGH_RISK)
+    decisions = stack(risks, "structure").withColumn("predicted", F.col("score") >= HIGH_RISK)
     compared = ["precision", "recall", "f1_score", "roc_auc"]
-    metrics = _score_verdicts(verdicts, ["outcome", "structure"]).select(
+    metrics = _score_decisions(decisions, ["outcome", "structure"]).select(
         "outcome", "structure", (F.col("n_positive") + F.col("n_negative")).alias("n_eval"), *compared
     )
     positives = features.agg(*(F.count_if(F.col(label) == 1).alias(label) for label in labels.values())).select(
@@ -105,7 +105,8 @@ def cutoff_sweep(models: Sequence[StoredModel]) -> DataFrame:
     nearest = F.floor(risk * 100 + 0.5)
     reached = (nearest - indicator(risk < nearest / 100)).alias("cutoff_percent")
     people = stack({stored.name: _holdout_risks(stored) for stored in models}, "model")
-    grid = literal_table(spark, product([stored.name for stored in models], range(101)), "model string, cutoff_percent bigint")
+    cutoffs = product([stored.name for stored in models], range(101))
+    grid = literal_table(spark, cutoffs, "model string, cutoff_percent bigint")
     counts = (
         people.select("model", reached, "actual")
         .unionByName(grid, allowMissingColumns=True)
@@ -121,19 +122,52 @@ def cutoff_sweep(models: Sequence[StoredModel]) -> DataFrame:
     return confusion.withColumns(_ratios()).select("model", "cutoff_percent", *CONFUSION, "recall", "precision")
 
 
-def _holdout_risks(stored: StoredModel) -> DataFrame:
+def calibration(models: Sequence[StoredModel], bands: int = 10) -> DataFrame:
+    """Per binary model and band of risk, the share of held-out people who have the outcome.
+
+    Class weighting inflates the risk of a rare outcome; ``mean_unweighted_risk`` should match the share.
+    """
+
+    def risks(stored: StoredModel) -> DataFrame:
+        model = stored.model
+        columns = {"actual": model.spec.true_class(), "risk": model.risk(), "unweighted": model.unweighted_risk()}
+        return stored.holdout.select(*columns.values()).toDF(*columns)
+
+    band_start = (F.least(F.floor(F.col("risk") * bands), F.lit(bands - 1)) / bands).alias("risk_from")
+    return (
+        stack({stored.name: risks(stored) for stored in models}, "model")
+        .groupBy("model", band_start)
+        .agg(
+            F.count("*").alias("n_people"),
+            F.avg("risk").alias("mean_risk"),
+            F.avg("unweighted").alias("mean_unweighted_risk"),
+            F.avg("actual").alias("observed_share"),
+        )
+    )
+
+
+def subgroup_metrics(models: Sequence[StoredModel], by: Sequence[str] = ("gender_male", "age_years")) -> DataFrame:
+    """The holdout metrics of binary models within each value of the whole-numbered inputs named in ``by``."""
+    people = stack({stored.name: _holdout_risks(stored, *by) for stored in models}, "model")
+    subgroups = rows_of({"feature": F.lit(name), "feature_value": F.col(name)} for name in by)
+    decisions = people.select("*", (F.col("score") >= HIGH_RISK).alias("predicted"), subgroups)
+    groups = ["model", "feature", "feature_value"]
+    return _score_decisions(decisions, groups).select(*groups, "n_positive", "n_negative", *_ratios(), "roc_auc")
+
+
+def _holdout_risks(stored: StoredModel, *kept: str) -> DataFrame:
     actual = stored.model.spec.true_class() == 1
-    return stored.holdout.select(actual.alias("actual"), stored.model.risk().alias("score"))
+    return stored.holdout.select(*kept, actual.alias("actual"), stored.model.risk().alias("score"))
 
 
-def _verdicts(stored: StoredModel) -> DataFrame:
-    """One row per held-out person and judged class. ``correct`` and ``loss`` are the person's, not the class's."""
+def _decisions(stored: StoredModel) -> DataFrame:
+    """One row per held-out person and measured class. ``correct`` and ``loss`` are the person's, not the class's."""
     spec = stored.model.spec
     if spec.is_binary:
         score, actual = F.col("score"), F.col("actual")
         predicted = score >= HIGH_RISK
-        verdict = {"class": F.lit(1), "actual": actual, "predicted": predicted, "score": score}
-        rows, verdicts = _holdout_risks(stored), [verdict]
+        decision = {"class": F.lit(1), "actual": actual, "predicted": predicted, "score": score}
+        rows, decisions = _holdout_risks(stored), [decision]
         correct, true_probability = predicted == actual, F.when(actual, score).otherwise(1 - score)
     else:
         states = range(2 ** len(spec.labels))
@@ -143,7 +177,7 @@ def _verdicts(stored: StoredModel) -> DataFrame:
             F.array(*map(_state_probability, states)).alias("chances"),
         )
         state, choice, chances = F.col("state"), F.col("choice"), F.col("chances")
-        verdicts = [
+        decisions = [
             {"class": F.lit(n), "actual": state == n, "predicted": choice == n, "score": chances[n]} for n in states
         ]
         correct, true_probability = choice == state, chances[state]
@@ -151,14 +185,14 @@ def _verdicts(stored: StoredModel) -> DataFrame:
         F.lit(spec.is_binary).alias("is_binary"),
         indicator(correct).alias("correct"),
         (-F.log(F.greatest(true_probability, F.lit(_LEAST_PROBABILITY)))).alias("loss"),
-        rows_of(verdicts),
+        rows_of(decisions),
     )
 
 
-def _score_verdicts(verdicts: DataFrame, groups: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+def _score_decisions(decisions: DataFrame, groups: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, their ratios and the AUC per group, from ``actual``, ``predicted`` and ``score``."""
     actual, predicted = F.col("actual"), F.col("predicted")
-    flagged = verdicts.withColumns({"tp": indicator(predicted & actual), "fp": indicator(predicted & ~actual)})
+    flagged = decisions.withColumns({"tp": indicator(predicted & actual), "fp": indicator(predicted & ~actual)})
     counts = roc_auc(flagged, groups, ["tp", "fp", *totals])
     missed = {"fn": F.col("n_positive") - F.col("tp"), "tn": F.col("n_negative") - F.col("fp")}
     return counts.withColumns(missed).withColumns(_ratios())

@@ -46,8 +46,10 @@ def final_coefficients(features: DataFrame, study: Study) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def ablation(features: DataFrame, study: Study, outcome: str, candidate: str, holdout: Holdout = Holdout()) -> DataFrame:
-    """One outcome's model with and without a candidate input, trained and judged on the same people."""
+def ablation(
+    features: DataFrame, study: Study, outcome: str, candidate: str, holdout: Holdout = Holdout()
+) -> DataFrame:
+    """One outcome's model with and without a candidate input, trained and evaluated on the same people."""
     others = [name for name in study.inputs if name != candidate]
     without = ModelSpec(f"without_{candidate}", [study.outcomes[outcome]], others)
     specs = [without, replace(without, name=f"with_{candidate}", inputs=[*others, candidate])]

@@ -42,6 +42,7 @@ class LogisticModel:
     spec: ModelSpec
     scaling: Scaling
     classes: list[int]
+    class_weights: list[float]
     baselines: list[float]
     coefficients: list[dict[str, float]]
     train_log_loss: float
@@ -76,6 +77,10 @@ class LogisticModel:
         """A binary model's probability of label 1."""
         return 1 / (1 + F.exp(-self.log_odds()))
 
+    def unweighted_risk(self) -> Column:
+        """The risk with the class weighting undone, so that it can be read as a chance (King and Zeng, 2001)."""
+        return 1 / (1 + F.exp(-self.log_odds()) * (self.class_weights[1] / self.class_weights[0]))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` and, as an array of ``(label, prob)``, ``predicted_<target>_probs``."""
         chances = F.col("_chances")
@@ -144,6 +149,7 @@ def _fit(
         spec=spec,
         scaling=scaling,
         classes=classes,
+        class_weights=[weights[number] for number in classes],
         baselines=fitted.interceptVector.toArray().tolist(),
         coefficients=unscaled,
         train_log_loss=summary.objectiveHistory[-1],

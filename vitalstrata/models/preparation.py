@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalstrata.functions.numbers import binary_number, finite_sql, keyed_uniform
 from vitalstrata.functions.quoting import sql_double, sql_name
-from vitalstrata.operators.frames import rows_of
+from vitalstrata.operators.frames import led_by, rows_of
 from vitalstrata.study.spec import Study
 
 COMBINED = "combined"
@@ -106,6 +106,24 @@ class Scaling:
         return F.expr(f"{self.centered_sql(name)} / {sql_double(deviation)}" if deviation else "0D")
 
 
+def input_drift(features: DataFrame, scaling: Scaling) -> DataFrame:
+    """Per input, how far the mean over ``features`` lies from the training mean, in training deviations."""
+    summaries = features.agg(F.count("*").alias("n_people"), *(_summary(name).alias(name) for name in scaling.means))
+    inputs = rows_of(
+        {
+            "feature": F.lit(name),
+            "n_missing": F.col("n_people") - F.col(name)["n"],
+            "mean_value": F.col(name)["mean"],
+            "training_mean": F.lit(mean),
+            "training_deviation": F.lit(scaling.deviations[name]),
+        }
+        for name, mean in scaling.means.items()
+    )
+    shift = F.try_divide(F.col("mean_value") - F.col("training_mean"), "training_deviation")
+    return led_by(summaries.select("n_people", inputs), "feature").withColumn("shift", shift)
+
+
 def _summary(name: str) -> Column:
     value = finite_sql(sql_name(name))
-    return F.expr(f"struct(count({value}), avg({value}), var_pop({value}), min({value}) < max({value}))")
+    spread = f"var_pop({value}) AS variance, min({value}) < max({value}) AS varies"
+    return F.expr(f"struct(count({value}) AS n, avg({value}) AS mean, {spread})")

@@ -19,6 +19,7 @@ from vitalstrata.models.preparation import (
     binary_specs,
     class_weights,
     combined_spec,
+    input_drift,
 )
 from vitalstrata.models.registry import ModelRegistry, StoredModel
 from vitalstrata.operators.frames import literal_table
@@ -93,6 +94,12 @@ def score_new_patients(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.with_risks(_new_features(spark, folder).select("person_id", *STUDY.inputs), models)
 
 
+def new_patient_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the children of the landed files resemble those that the models are trained on."""
+    training = study_features(spark, folder).where(~Holdout().is_eval())
+    return input_drift(_new_features(spark, folder), Scaling.fit(training, STUDY.inputs, STUDY))
+
+
 def evaluate_binary_models(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout confusion counts and metrics of the obesity and diabetes models."""
     metrics = evaluation.evaluate(_trained(_stored_features(spark, folder), binary_specs(STUDY)))
@@ -129,6 +136,16 @@ def risk_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.cutoff_sweep(_trained(_stored_features(spark, folder), binary_specs(STUDY)))
 
 
+def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """What a risk score means: the share of children with the outcome in each tenth of the risk scale."""
+    return evaluation.calibration(_trained(_stored_features(spark, folder), binary_specs(STUDY)))
+
+
+def subgroup_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the obesity and diabetes models serve every gender and age equally well."""
+    return evaluation.subgroup_metrics(_trained(_stored_features(spark, folder), binary_specs(STUDY)))
+
+
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC and F1 of the three stored models, side by side."""
     return evaluation.scorecard(evaluation.evaluate(_trained(_stored_features(spark, folder), all_specs(STUDY))))

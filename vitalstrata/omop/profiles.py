@@ -1,4 +1,4 @@
-"""Profiles of codes and values, for sanity checks and for judging whether a study is feasible."""
+"""Profiles of codes and values, for sanity checks and for seeing whether a study is feasible."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,8 +16,12 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> DataFrame:
     """How often each code occurs in Bronze, most frequent first, and its mean value to one decimal."""
-    profile = _with_codes(observations, codes).groupBy("loinc")
-    return profile.agg(F.count("*").alias("n"), F.round(F.avg("number"), 1).alias("avg_val")).orderBy(F.desc("n"), "loinc")
+    return (
+        _with_codes(observations, codes)
+        .groupBy("loinc")
+        .agg(F.count("*").alias("n"), F.round(F.avg("number"), 1).alias("avg_val"))
+        .orderBy(F.desc("n"), "loinc")
+    )
 
 
 def monthly_code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> DataFrame:

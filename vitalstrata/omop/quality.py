@@ -13,7 +13,8 @@ from vitalstrata.operators.frames import literal_table, stack
 
 def reconcile_load(bronze: BronzeSource) -> DataFrame:
     """Per event table, how many Bronze rows were loaded or dropped, and how many lack a date or a code."""
-    return stack({event.name: _account(event, bronze.read(event.resource_type)) for event in EVENT_TABLES}, "table_name")
+    accounts = {event.name: _account(event, bronze.read(event.resource_type)) for event in EVENT_TABLES}
+    return stack(accounts, "table_name")
 
 
 def check_integrity(tables: Mapping[EventTable, DataFrame], people: DataFrame, periods: DataFrame) -> DataFrame:

@@ -57,9 +57,10 @@ def refresh(
     study: Study = CHILD_RISK_STUDY,
     holdout: Holdout = Holdout(),
     concepts: DataFrame | None = None,
+    start_at: str = "omop",
     stop_before: str | None = None,
 ) -> Reports:
-    """Rebuild the ``omop``, ``curated`` and ``models`` stages, and return their reports.
+    """Rebuild the ``omop``, ``curated`` and ``models`` stages, from ``start_at`` on, and return their reports.
 
     A refresh that failed, was killed or was told to ``stop_before`` a stage can simply be started again.
     If the warehouse then has the same ``run_id``, the stages which that run completed are not rebuilt.
@@ -70,7 +71,8 @@ def refresh(
         _Stage("curated", curated, STUDY_TABLES, ["class_balance"], partial(write_study_layer, omop, curated, study)),
         *_model_stages(warehouse, study, holdout),
     ]
-    return _run(stages, warehouse.run_id, stop_before)
+    first = [stage.name for stage in stages].index(start_at)
+    return _run(stages[first:], warehouse.run_id, stop_before)
 
 
 def refresh_direct(

@@ -122,6 +122,14 @@ class WarehouseReports:
         """The cases caught and the people wrongly flagged at every cutoff."""
         return evaluation.cutoff_sweep(self._registry().load_all(self.study.outcomes))
 
+    def calibration(self) -> DataFrame:
+        """The share of people with the outcome in each band of risk."""
+        return evaluation.calibration(self._registry().load_all(self.study.outcomes))
+
+    def subgroups(self) -> DataFrame:
+        """The holdout metrics by gender and by age."""
+        return evaluation.subgroup_metrics(self._registry().load_all(self.study.outcomes))
+
     def top_risks(self) -> DataFrame:
         """The children with the highest combined risk."""
         return scoring.highest_risks(self.warehouse.models.read("predictions"))

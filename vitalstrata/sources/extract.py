@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstrata.fhir.bronze import declared_schema
+from vitalstrata.operators.frames import spread_if_small
 from vitalstrata.sources.files import Folder
 from vitalstrata.sources.landing import LandingFolder
 from vitalstrata.sources.scratch import scratch_folder
@@ -26,8 +27,6 @@ CONCEPT_SCHEMA = (
     "domain_id string, standard_concept string"
 )
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Extract:
@@ -46,10 +45,7 @@ class Extract:
     def lines(self) -> DataFrame:
         """One row per line of a landed file, with the columns that a landing folder gives."""
         lines = self._table("fhir_ndjson", LINES_SCHEMA).withColumn("file_part", F.col("file_name"))
-        # JSON is costly to parse and packs very small, so a table of few splits would leave cores idle.
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.folder).size("fhir_ndjson.parquet") < cores * _SMALLEST_SPLIT_BYTES
-        return lines.repartition(cores) if is_small else lines
+        return spread_if_small(lines, Folder(self.spark, self.folder).size("fhir_ndjson.parquet"), 4 * 2**20)
 
     def concepts(self) -> DataFrame:
         """The OMOP ``concept`` table."""

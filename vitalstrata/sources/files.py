@@ -16,8 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,12 +36,13 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any path under the folder matches a glob."""
-        return bool(self._fs.globStatus(self._child(pattern)))
+    def last_name(self, pattern: str) -> str | None:
+        """The last segment of the last path that matches a glob, without fetching the others from the JVM."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str) -> int:
-        """The bytes under one entry."""
+    def size(self, name: str = "") -> int:
+        """The bytes under one entry, or under the whole folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:

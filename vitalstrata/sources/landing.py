@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstrata.functions.numbers import big_literal
+from vitalstrata.operators.frames import spread_if_small
 from vitalstrata.sources.files import Folder
 
 
@@ -16,16 +18,21 @@ class LandingFolder:
         batch_no=7/Observation.000.ndjson
         batch_no=7/file_name=Observation.000.ndjson/part-00000.txt
 
-    The second lets many tasks write one large file. Lines are read as ``file_name``, ``batch_no``,
-    ``landed_at``, ``line_text`` and ``file_part``, the physical file that they came from.
+    The second lets many tasks write one large file. A flat folder of files is one batch, whose ``batch_no``
+    has to be given. Lines are read as ``file_name``, ``batch_no``, ``landed_at``, ``line_text`` and
+    ``file_part``, the physical file that they came from.
     """
 
     spark: SparkSession
     path: str
+    batch_no: int | None = None
 
     def lines(self, first_batch: int | None = None) -> DataFrame:
         """The lines that have landed, optionally from one batch on."""
-        lines = self._load(self.spark.read)
+        folder = Folder(self.spark, self.path)
+        if self.batch_no is None and folder.last_name("[!_.]*") and not folder.last_name("batch_no=*"):
+            raise ValueError(f"{self.path} has no batch_no=N folders; give a batch number to read it as one batch")
+        lines = spread_if_small(self._load(self.spark.read), folder.size(), 16 * 2**20)
         return lines if first_batch is None else lines.where(F.col("batch_no") >= first_batch)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -42,18 +49,19 @@ class LandingFolder:
         writer.partitionBy("batch_no", "file_name").text(self.path)
 
     def _load(self, reader) -> DataFrame:
-        in_parts = Folder(self.spark, self.path).has_match("batch_no=*/file_name=*")
-        schema = "line_text string, batch_no bigint" + (", file_name string" if in_parts else "")
+        in_parts = Folder(self.spark, self.path).last_name("batch_no=*/file_name=*") is not None
+        in_batches = self.batch_no is None
+        schema = ["line_text string", *["batch_no bigint"] * in_batches, *["file_name string"] * in_parts]
         part = F.col("_metadata.file_name")
         file_name = F.coalesce(F.url_decode("file_name"), F.lit("")) if in_parts else part
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         landed_at = F.timestamp_add("SECOND", F.unix_seconds("_metadata.file_modification_time"), epoch)
         return (
-            reader.schema(schema)
+            reader.schema(", ".join(schema))
             .text(self.path)
             .select(
                 file_name.alias("file_name"),
-                "batch_no",
+                "batch_no" if in_batches else big_literal(self.batch_no).alias("batch_no"),
                 landed_at.alias("landed_at"),
                 "line_text",
                 part.alias("file_part"),

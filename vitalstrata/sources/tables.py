@@ -147,8 +147,8 @@ class Table:
         return name
 
     def _manifest(self) -> _Manifest:
-        names = self._folder.names("manifest-*.json")
-        return _Manifest(**json.loads(self._folder.read_text(names[-1]))) if names else _Manifest()
+        name = self._folder.last_name("manifest-*.json")
+        return _Manifest(**json.loads(self._folder.read_text(name))) if name else _Manifest()
 
     def _commit(self, manifest: _Manifest, properties: Mapping) -> _Manifest:
         properties = {**manifest.properties, **self._stamp, **properties}

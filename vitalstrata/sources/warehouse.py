@@ -51,11 +51,16 @@ class Layer:
         stored = run_together(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, stored, strict=True))
 
+    def create_temp_views(self) -> None:
+        """Make the tables, as they are now, readable in this session's SQL as ``<layer>_<table>``."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(sql_name(f"{self.name}_{name}"))
+
     def publish(self) -> None:
-        """Make the tables, as they are now, readable in SQL as ``<layer>.<table>``.
+        """Make the tables, as they are now, readable by all users of the catalog as ``<layer>.<table>``.
 
-        Each becomes a view in a database of the session's catalog, which is created if it is missing. A view
-        needs one plain folder, so a table with pending changes is compacted first.
+        Each becomes a view in a database that is created if it is missing. A lasting view needs one plain
+        folder, so a table with pending changes is compacted first.
         """
         database = sql_name(self.name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -123,3 +128,7 @@ class Warehouse:
     def layer(self, name: str) -> Layer:
         """A layer by its name in storage."""
         return Layer(self.spark, self.root, name, {"run_id": self.run_id})
+
+    def layers(self) -> list[Layer]:
+        """The five layers, from the store to the models."""
+        return [self.layer(name) for name in asdict(self.names).values()]

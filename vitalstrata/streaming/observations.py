@@ -18,7 +18,7 @@ from vitalstrata.omop.profiles import monthly_code_profile
 from vitalstrata.omop.tables import MEASUREMENT
 from vitalstrata.operators.numbering import number_rows
 from vitalstrata.sources.tables import Table
-from vitalstrata.streaming.runner import Schedule, state_on_disk
+from vitalstrata.streaming.runner import Schedule
 from vitalstrata.study.features import cohort_members, feature_table, pivot
 from vitalstrata.study.spec import Study
 
@@ -36,7 +36,8 @@ class ObservationInbox:
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """The observations as a stream, each file once. ``options`` go to Spark's file source."""
-        return self.spark.readStream.options(**(options or {})).schema(declared_schema("Observation")).parquet(self.path)
+        reader = self.spark.readStream.options(**(options or {}))
+        return reader.schema(declared_schema("Observation")).parquet(self.path)
 
 
 def follow_measurements(observations: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -62,13 +63,13 @@ def follow_measurements(observations: DataFrame, table: Table, schedule: Schedul
 
 def follow_pivot(observations: DataFrame, table: Table, study: Study, schedule: Schedule) -> StreamingQuery:
     """Keep a stored pivot current. The state is a fixed handful of numbers per person."""
-    with state_on_disk(table.spark):
-        return schedule.start_upserts(pivot(MEASUREMENT.rows(observations), study), table, ["person_id"])
+    return schedule.start_upserts(pivot(MEASUREMENT.rows(observations), study), table, ["person_id"])
 
 
 def follow_monthly_profile(observations: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep the monthly volume and mean of the key codes current."""
-    return schedule.start_upserts(monthly_code_profile(observations), table, ["loinc", "month_start"])
+    profile = monthly_code_profile(observations)
+    return schedule.start_upserts(profile, table, ["loinc", "month_start"], state_on_disk=False)
 
 
 def follow_risk_scores(
@@ -84,5 +85,4 @@ def follow_risk_scores(
     scores = with_risks(feature_table(members, study), models).select(
         "person_id", study.count_column, "obesity_risk", "diabetes_risk", priority_flag().alias("flag")
     )
-    with state_on_disk(table.spark):
-        return schedule.start_upserts(scores, table, ["person_id"])
+    return schedule.start_upserts(scores, table, ["person_id"])

@@ -40,7 +40,8 @@ class ResourceLog:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their file and reason."""
-        return self._read().where(F.col("type_folder") == _QUARANTINE).select("batch_no", "file_name", "line_text", "error")
+        rejected = self._read().where(F.col("type_folder") == _QUARANTINE)
+        return rejected.select("batch_no", "file_name", "line_text", "error")
 
     def _read(self) -> DataFrame:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)

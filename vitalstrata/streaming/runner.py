@@ -1,6 +1,6 @@
 """Starting streaming queries with the settings that all of them share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -34,18 +34,25 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def start_upserts(self, updates: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
+    def start_upserts(
+        self, updates: DataFrame, table: Table, key: Sequence[str], state_on_disk: bool = True
+    ) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregation, writing only the groups that change.
 
-        A micro-batch that is replayed after a stop writes the same totals again, which does no harm.
+        A micro-batch that is replayed after a stop writes the same totals again, which does no harm. The
+        number of state partitions is fixed at the first start: the session's, or else one per core.
         """
-        return self.start(updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, key)))
+        spark = updates.sparkSession
+        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, key))
+        with _session_defaults(spark, settings | (_STATE_ON_DISK if state_on_disk else {})):
+            return self.start(writer)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started inside the block a RocksDB state store, unless the session has its own choice."""
-    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them as it starts, and they are undone."""
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)
     try:

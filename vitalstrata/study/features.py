@@ -9,6 +9,7 @@ from vitalstrata import loinc
 from vitalstrata.functions.fhir import first_coding, quantity_value
 from vitalstrata.functions.quoting import sql_double, sql_name, sql_text
 from vitalstrata.omop.tables import MEASUREMENT, person
+from vitalstrata.omop.units import in_standard_units
 from vitalstrata.study.spec import Study
 
 
@@ -18,15 +19,20 @@ def pivot(measurements: DataFrame, study: Study) -> DataFrame:
     Conditional aggregates need one shuffle where ``DataFrame.pivot`` needs two, and they are combined in
     each map task, so a person with a third of all rows adds one row per task to it.
     """
+    known, later = "true", "true"
+    if study.index_date:
+        known, later = (f"measurement_date {sign} DATE {sql_text(study.index_date)}" for sign in ("<=", ">"))
 
-    def over(aggregate: str, name: str, codes: Sequence[str]) -> Column:
-        values = f"if(measurement_source_value IN ({sql_text(*codes)}), value_as_number, NULL)"
+    def over(aggregate: str, name: str, codes: Sequence[str], in_time: str) -> Column:
+        values = f"if(measurement_source_value IN ({sql_text(*codes)}) AND {in_time}, value_as_number, NULL)"
         return F.expr(f"{aggregate}({values}) AS {sql_name(name)}")
 
+    if study.convert_units:
+        measurements = in_standard_units(measurements)
     return measurements.groupBy("person_id").agg(
-        *(over("max", name, codes) for name, codes in study.label_sources.items()),
-        *(over("avg", name, codes) for name, codes in study.variables.items()),
-        F.count("*").alias(study.count_column),
+        *(over("max", name, codes, later) for name, codes in study.label_sources.items()),
+        *(over("avg", name, codes, known) for name, codes in study.variables.items()),
+        F.expr(f"count_if({known})").alias(study.count_column),
     )
 
 
@@ -75,12 +81,9 @@ def members_from_bronze(patients: DataFrame, observations: DataFrame, study: Stu
 
 
 def loinc_observations(observations: DataFrame, system: str = loinc.LOINC_SYSTEM) -> DataFrame:
-    """The observations whose first coding is LOINC, valued or not, in the columns that :func:`pivot` reads."""
-    return observations.where(first_coding("code", "system") == system).select(
-        F.col("subject.patientid").alias("person_id"),
-        first_coding("code").alias("measurement_source_value"),
-        quantity_value().alias("value_as_number"),
-    )
+    """The observations whose first coding is LOINC, valued or not, in the columns of a measurement."""
+    coded = observations.where(first_coding("code", "system") == system).select(MEASUREMENT.projection())
+    return coded.withColumn("value_as_number", F.expr("nanvl(value_as_number, NULL)"))
 
 
 def direct_features(

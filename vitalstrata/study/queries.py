@@ -1,11 +1,13 @@
 """Ready-made queries of the child risk study over an extract. Each takes a session and the extract's folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.omop.tables import CONDITION, DRUG, MEASUREMENT, VISIT, person
 from vitalstrata.sources.extract import EXTRACT_LOINC_SYSTEM, Extract
 from vitalstrata.study import features, reports
-from vitalstrata.study.spec import CHILD_RISK_STUDY, DIRECT_RISK_STUDY
+from vitalstrata.study.spec import CHILD_RISK_STUDY, DIRECT_RISK_STUDY, Study
 
 
 def measurement_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +25,24 @@ def study_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_table(_members(spark, folder), CHILD_RISK_STUDY)
 
 
+def standard_unit_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features and labels after converting pounds, metres, mmol/L and mmol/mol to the study's units."""
+    study = replace(CHILD_RISK_STUDY, convert_units=True)
+    return features.feature_table(_members(spark, folder, study), study)
+
+
+def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features as they were known at the end of 2023, with labels from the results that came afterwards."""
+    study = replace(CHILD_RISK_STUDY, index_date="2023-12-31")
+    return features.feature_table(_members(spark, folder, study), study)
+
+
+def observation_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """The pivot behind the direct features: LOINC codings only, both weight codes, valueless rows counted."""
+    coded = features.loinc_observations(Extract(spark, folder).read("Observation"), EXTRACT_LOINC_SYSTEM)
+    return features.pivot(coded, DIRECT_RISK_STUDY)
+
+
 def feature_path_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Person by person, the features built through OMOP beside those built straight from Bronze."""
     extract = Extract(spark, folder)
@@ -74,6 +94,6 @@ def feature_leakage_screen(spark: SparkSession, folder: str) -> DataFrame:
     return reports.leakage_screen(_members(spark, folder), CHILD_RISK_STUDY)
 
 
-def _members(spark: SparkSession, folder: str) -> DataFrame:
+def _members(spark: SparkSession, folder: str, study: Study = CHILD_RISK_STUDY) -> DataFrame:
     extract = Extract(spark, folder)
-    return features.members_from_bronze(extract.read("Patient"), extract.read("Observation"), CHILD_RISK_STUDY)
+    return features.members_from_bronze(extract.read("Patient"), extract.read("Observation"), study)

@@ -23,6 +23,10 @@ class Study:
     ``label_sources``. A label source is the highest value ever measured under its codes, and each of the
     ``variables`` is the mean over its codes. ``outcomes`` names the labels that get a model, and ``inputs``
     the feature columns that those models see.
+
+    With ``convert_units``, values in pounds, mmol/mol and the like are converted first. An ``index_date``, as
+    ``YYYY-MM-DD``, makes the study a forecast: variables come from measurements up to that day, and label
+    sources from later ones.
     """
 
     year: int
@@ -34,6 +38,8 @@ class Study:
     outcomes: Mapping[str, str] = field(default_factory=dict)
     inputs: Sequence[str] = ()
     count_column: str = "n_measurements"
+    convert_units: bool = False
+    index_date: str | None = None
 
     def __post_init__(self):
         if self.min_age > self.max_age:

@@ -78,6 +78,34 @@ SELECT * RENAME (n_measurements AS n_obs)
 FROM ({_features(_tested_people(PEOPLE, _LOINC_VALUES, _PIVOT_COLUMNS | _POOLED_WEIGHT))})
 """
 
+OBSERVATION_PIVOT = f"""
+SELECT * RENAME (n_measurements AS n_obs) FROM ({_pivot(_LOINC_VALUES, _PIVOT_COLUMNS | _POOLED_WEIGHT)})
+"""
+
+_CONVERTED_VALUES = f"""
+SELECT person_id, measurement_source_value,
+       CASE measurement_source_value || ' ' || unit_source_value
+           WHEN '29463-7 [lb_av]' THEN value_as_number * 0.45359237
+           WHEN '29463-7 g' THEN value_as_number / 1000
+           WHEN '8302-2 m' THEN value_as_number * 100
+           WHEN '8302-2 [in_i]' THEN value_as_number * 2.54
+           WHEN '1558-6 mmol/L' THEN value_as_number * 18.016
+           WHEN '4548-4 mmol/mol' THEN value_as_number * 0.09148 + 2.152
+           ELSE value_as_number END AS value_as_number
+FROM ({MEASUREMENTS})
+"""
+
+STANDARD_UNIT_FEATURES = features_of(PEOPLE, _CONVERTED_VALUES)
+
+_EARLIER = f"SELECT * FROM ({MEASUREMENTS}) WHERE year(measurement_date) < 2024"
+_LATER = f"SELECT * FROM ({MEASUREMENTS}) WHERE year(measurement_date) >= 2024"
+
+FORECAST_FEATURES = f"""
+SELECT person_id, gender_male, age_years, known.* EXCLUDE (person_id, max_bmi_pct, max_hba1c, n_measurements),
+       coalesce(known.n_measurements, 0) AS n_measurements, label_obese, label_diabetes, label_prediabetes
+FROM ({features_of(PEOPLE, _LATER)}) LEFT JOIN ({_pivot(_EARLIER, _PIVOT_COLUMNS)}) AS known USING (person_id)
+"""
+
 _TEEN_COLUMNS = _PIVOT_COLUMNS | _POOLED_WEIGHT | {"max_glucose": ("max", ["1558-6"])}
 
 TEEN_WEIGHT_FEATURES = f"""
@@ -171,10 +199,10 @@ FROM range(4) AS states (number) LEFT JOIN ({FEATURES}) ON number = label_obese
 LEAKAGE_SCREEN = f"""
 WITH numbers AS (
     SELECT label_obese, label_diabetes, feature, round(number, 6) AS score
-    FROM ({_MEMBERS}) UNPIVOT (number FOR feature IN ({_FEATURE_COLUMNS}, max_bmi_pct, max_hba1c))
+    FROM ({_MEMBERS}) UNPIVOT INCLUDE NULLS (number FOR feature IN ({_FEATURE_COLUMNS}, max_bmi_pct, max_hba1c))
 ), ranked AS (
-    SELECT label, feature, actual,
-           rank() OVER (PARTITION BY label, feature ORDER BY score)
+    SELECT label, feature, CASE WHEN score IS NOT NULL THEN actual END AS actual,
+           rank() OVER (PARTITION BY label, feature ORDER BY score NULLS LAST)
                + (count(*) OVER (PARTITION BY label, feature, score) - 1) / 2 AS middle_rank
     FROM numbers UNPIVOT (actual FOR label IN (label_obese, label_diabetes))
 )
