@@ -11,7 +11,8 @@ from pathlib import Path
 
 from tests.support import bronze_frame
 from vitalstrata.operators.frames import literal_table
-from vitalstrata.sources.extract import BRONZE_FILES, CONCEPT_SCHEMA, EXTRACT_LOINC_SYSTEM, LINES_SCHEMA
+from vitalstrata.sources.extract import BRONZE_FILES, CONCEPT_SCHEMA, EXTRACT_LOINC_SYSTEM
+from vitalstrata.sources.landing import LINES_SCHEMA
 
 CATCH_ALL = "catch-all"
 ODD_TIMES = [None, "", "soon", "2021-02-30", "2022", "2024-02", "2099-12-31T23:30:00-05:00", "2023-01-01T10:00:00"]

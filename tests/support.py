@@ -8,8 +8,8 @@ import duckdb
 
 from vitalstrata.fhir.bronze import declared_schema
 from vitalstrata.operators.frames import literal_table
-from vitalstrata.sources.extract import BRONZE_FILES, LINES_SCHEMA
-from vitalstrata.sources.landing import LandingFolder
+from vitalstrata.sources.extract import BRONZE_FILES
+from vitalstrata.sources.landing import LINES_SCHEMA, LandingFolder
 
 
 class Sample:

@@ -82,6 +82,11 @@ def test_an_import_of_nothing_but_bad_lines_gives_an_empty_store(spark, warehous
     assert store.resources().count() == 0 and rows(store.counters()) == [(1, 0, 1)]
 
 
+def test_an_empty_landing_folder_imports_nothing(spark, warehouse, tmp_path):
+    store = import_files(LandingFolder(spark, str(tmp_path)), warehouse.store)
+    assert store.resources().count() == store.counters().count() == 0
+
+
 def test_compressed_files_are_read_and_earlier_batches_can_be_left_out(spark, tmp_path):
     land(spark, tmp_path, 1, ["old"])
     landing = land(spark, tmp_path, 2, ["plain"])

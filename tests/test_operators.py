@@ -26,7 +26,9 @@ def test_row_numbers_are_dense_and_ignore_the_layout(spark):
 
 
 def test_clustered_numbering_keeps_people_together_but_spreads_a_crowd(spark):
-    events = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 4000) AS person")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "512")
+    events = session.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 4000) AS person")
     numbered = number_rows(events, "id", "n", cluster_by="person")
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 60_001))
     gaps = numbered.groupBy("person").agg((F.max("n") - F.min("n") + 1 - F.count("*")).alias("gaps"))

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment: after writing a micro-batch, before recording that they did."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tests.support import bronze_frame, land, observation, resource, rows
 from vitalstrata.fhir.resources import latest_versions
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.omop.tables import MEASUREMENT
+from vitalstrata.sources.landing import LandingFolder
 from vitalstrata.streaming.observations import (
     ObservationInbox,
     follow_measurements,
@@ -61,6 +63,20 @@ def test_the_log_has_each_line_once(spark, tmp_path, schedule):
     assert rows(log.quarantine()) == [(2, "mixed.ndjson", "junk", "not_json_object")]
 
 
+def test_a_running_stream_picks_up_the_first_files_of_an_empty_folder(spark, tmp_path, schedule):
+    folder, log = tmp_path / "landing", ResourceLog(spark, str(tmp_path / "log"))
+    folder.mkdir()
+    query = log.follow(LandingFolder(spark, str(folder)).stream(), replace(schedule, interval="1 second"))
+    try:
+        land(spark, tmp_path / "staging", 4, [NEW])
+        (tmp_path / "staging" / "batch_no=4").rename(folder / "batch_no=4")
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(log.versions(), "batch_no", "resource_json") == [(4, NEW)]
+
+
 def test_a_late_old_version_does_not_replace_a_newer_one(spark, tmp_path, warehouse, schedule):
     store = ResourceStore(warehouse.store)
     feed_lines(spark, tmp_path, lambda lines: follow_store(lines, store, schedule), schedule)

@@ -1,9 +1,10 @@
 """Gap-free row numbers without a global sort."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 2**15
+BUCKETS_PER_PARTITION = 64
+MAX_BUCKETS = 2**20
 
 # A bucket is crowded if it has several times its share of the rows, and enough of them to matter.
 _CROWDED_SHARES = 4
@@ -14,14 +15,18 @@ def number_rows(rows: DataFrame, key: str, name: str, after: int = 0, cluster_by
     """Lead the rows with a column ``name`` that holds ``after + 1`` to ``after + N``, each once.
 
     ``key`` must be unique, so that its hash spreads the rows evenly over the buckets. Rows are numbered
-    within their bucket and shifted by the size of the buckets before it. Only the bucket sizes, at most
-    ``BUCKETS`` rows, meet in one task and are broadcast. The numbers depend on the data alone, so a retried
-    task or another file layout gives the same ones.
+    within their bucket and shifted by the size of the buckets before it. Only the bucket sizes meet in one
+    task and are broadcast; their count follows the session's shuffle partitions, not the data, and never
+    exceeds ``MAX_BUCKETS``. A retried task or another file layout gives the same numbers.
 
     For a table that will be stored, ``cluster_by`` lets the same shuffle bring related rows together, which
     shrinks the files and every later aggregation by that column. Crowded buckets are still spread by ``key``.
     """
-    bucketed = _clustered(rows, key, cluster_by) if cluster_by else rows.withColumn("_bucket", _bucket_of(key))
+    buckets = _bucket_count(rows.sparkSession)
+    if cluster_by:
+        bucketed = _clustered(rows, key, cluster_by, buckets)
+    else:
+        bucketed = rows.withColumn("_bucket", _bucket_of(key, buckets))
     up_to_here = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         bucketed.groupBy("_bucket")
@@ -34,13 +39,20 @@ def number_rows(rows: DataFrame, key: str, name: str, after: int = 0, cluster_by
     return ranked.join(F.broadcast(offsets), "_bucket").select(number, *rows.columns)
 
 
-def _bucket_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+def _bucket_count(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
 
 
-def _clustered(rows: DataFrame, key: str, cluster_by: str) -> DataFrame:
-    share = F.sum("count").over(Window.partitionBy()) / BUCKETS
-    sizes = rows.groupBy(_bucket_of(cluster_by).alias("_crowded")).count().withColumn("share", share)
+def _bucket_of(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+def _clustered(rows: DataFrame, key: str, cluster_by: str, buckets: int) -> DataFrame:
+    together, scattered = _bucket_of(cluster_by, buckets), _bucket_of(key, buckets)
+    share = F.sum("count").over(Window.partitionBy()) / buckets
+    sizes = rows.groupBy(together.alias("_crowded")).count().withColumn("share", share)
     crowded = sizes.where(F.col("count") > _CROWDED_SHARES * F.col("share") + _CROWDED_ROWS).select("_crowded")
-    marked = rows.join(F.broadcast(crowded), _bucket_of(cluster_by) == F.col("_crowded"), "left")
-    return marked.withColumn("_bucket", F.when(F.isnull("_crowded"), _bucket_of(cluster_by)).otherwise(_bucket_of(key)))
+    marked = rows.join(F.broadcast(crowded), together == F.col("_crowded"), "left")
+    return marked.withColumn("_bucket", F.when(F.isnull("_crowded"), together).otherwise(scattered))

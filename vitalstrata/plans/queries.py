@@ -91,8 +91,9 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_omop_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the six OMOP tables, and return the sizes of the person and event tables."""
-    return layers.write_omop_layer(Extract(spark, folder), Warehouse.temporary(spark).omop)["table_counts"]
+    """Write the six OMOP tables, and return the sizes of the person and event tables, largest first."""
+    reports = layers.write_omop_layer(Extract(spark, folder), Warehouse.temporary(spark).omop)
+    return reports["table_counts"].orderBy(F.desc("n"), "t")
 
 
 def build_study_layer(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalstrata.fhir.bronze import declared_schema
 from vitalstrata.operators.frames import spread_if_small
 from vitalstrata.sources.files import Folder
-from vitalstrata.sources.landing import LandingFolder
+from vitalstrata.sources.landing import LINES_SCHEMA, LandingFolder
 from vitalstrata.sources.scratch import scratch_folder
 
 # Extracts name their code systems by stand-in addresses.
@@ -21,7 +21,6 @@ BRONZE_FILES = {
     "Condition": "fhir_condition",
     "MedicationRequest": "fhir_medication_request",
 }
-LINES_SCHEMA = "file_name string, batch_no bigint, landed_at timestamp_ntz, line_text string"
 CONCEPT_SCHEMA = (
     "concept_id bigint, vocabulary_id string, concept_code string, concept_name string, "
     "domain_id string, standard_concept string"

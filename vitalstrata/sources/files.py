@@ -20,9 +20,9 @@ class Folder:
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are missing."""
-        self._fs.mkdirs(self._root)
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._root)
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

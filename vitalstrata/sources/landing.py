@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstrata.functions.numbers import big_literal
-from vitalstrata.operators.frames import spread_if_small
+from vitalstrata.operators.frames import literal_table, spread_if_small
 from vitalstrata.sources.files import Folder
 
+LINES_SCHEMA = "file_name string, batch_no bigint, landed_at timestamp_ntz, line_text string"
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -30,7 +32,11 @@ class LandingFolder:
     def lines(self, first_batch: int | None = None) -> DataFrame:
         """The lines that have landed, optionally from one batch on."""
         folder = Folder(self.spark, self.path)
-        if self.batch_no is None and folder.last_name("[!_.]*") and not folder.last_name("batch_no=*"):
+        if not folder.exists():
+            raise ValueError(f"there is no landing folder {self.path}")
+        if not folder.last_name("[^_.]*"):
+            return literal_table(self.spark, [], f"{LINES_SCHEMA}, file_part string")
+        if self.batch_no is None and not folder.last_name("batch_no=*"):
             raise ValueError(f"{self.path} has no batch_no=N folders; give a batch number to read it as one batch")
         lines = spread_if_small(self._load(self.spark.read), folder.size(), 16 * 2**20)
         return lines if first_batch is None else lines.where(F.col("batch_no") >= first_batch)
