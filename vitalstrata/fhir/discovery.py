@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalstrata.fhir.bronze import RECURSION_DEPTH
 from vitalstrata.fhir.fields import Field
 from vitalstrata.fhir.standard import ANY_RESOURCE, PRIMITIVES, Member, Standard, built_in_standard
-from vitalstrata.functions.json_values import convert, items, json_type, members
+from vitalstrata.functions.json_values import convert, json_type
 from vitalstrata.operators.frames import computed_once
 from vitalstrata.operators.unfolding import unfold
 
@@ -94,26 +94,18 @@ def _leaves(resources: DataFrame) -> DataFrame:
 
 def _open_one_level(nodes: DataFrame) -> DataFrame:
     """Replace open objects by their members, and then open arrays by their items."""
-    kept = ["resource_type", "n_resources", "shape_id"]
-    value, steps, is_open = F.col("value"), F.col("steps"), F.col("is_open")
-
-    entries = nodes.select("*", F.explode_outer(F.when(is_open, members(value))).alias("name", "child"))
-    was_object = F.col("name").isNotNull()
-    nodes = entries.select(
-        *kept,
-        "is_open",
-        was_object.alias("was_object"),
-        F.when(was_object, F.array_append(steps, F.col("name"))).otherwise(steps).alias("steps"),
-        F.coalesce("child", value).alias("value"),
-    )
-
-    entries = nodes.select("*", F.explode_outer(F.when(is_open, items(value))).alias("child"))
-    was_array = F.col("child").isNotNull()
-    return entries.select(
-        *kept,
-        F.when(was_array, F.array_append(steps, F.lit(None).cast("string"))).otherwise(steps).alias("steps"),
-        F.coalesce("child", value).alias("value"),
-        (F.col("was_object") | was_array).alias("is_open"),
+    kept = ["resource_type", "n_resources", "shape_id", "coalesce(child, value) AS value"]
+    members = "explode_outer(if(is_open, try_cast(value AS map<string, variant>), NULL)) AS (name, child)"
+    items = "explode_outer(if(is_open, try_cast(value AS array<variant>), NULL)) AS child"
+    return (
+        nodes.selectExpr("*", members)
+        .selectExpr(*kept, "if(name IS NULL, steps, steps || array(name)) AS steps", "is_open", "name")
+        .selectExpr("*", items)
+        .selectExpr(
+            *kept,
+            "if(child IS NULL, steps, steps || array(NULL)) AS steps",
+            "name IS NOT NULL OR child IS NOT NULL AS is_open",
+        )
     )
 
 

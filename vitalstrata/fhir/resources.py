@@ -19,7 +19,7 @@ RESOURCE_KEY = ["resource_type", "resource_id"]
 VERSION_ORDER = ["batch_no", "resource_json"]
 
 # The id comes first because Spark's sorter compares a prefix of the first key before anything else.
-_GROUPING = ["resource_id", "resource_type"]
+SHUFFLE_KEY = ["resource_id", "resource_type"]
 
 _FRAME_SCHEMA = "items array<struct<resourceType: variant, id: variant, mark: variant>>, broken string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
@@ -63,7 +63,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     This is an aggregate, so a resource sent a billion times is reduced before the shuffle.
     """
     latest = F.max(F.struct(*VERSION_ORDER, "landed_at")).alias("latest")
-    return versions.groupBy(*_GROUPING).agg(latest).select(*RESOURCE_KEY, "latest.*")
+    return versions.groupBy(*SHUFFLE_KEY).agg(latest).select(*RESOURCE_KEY, "latest.*")
 
 
 def current_resources(lines: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -88,10 +88,10 @@ def count_changes(versions: DataFrame) -> DataFrame:
     Each resource is reduced to one digest per batch first, so its window is no longer than the list of
     batches and the second shuffle carries no JSON.
     """
-    per_batch = versions.groupBy(*_GROUPING, "batch_no").agg(
+    per_batch = versions.groupBy(*SHUFFLE_KEY, "batch_no").agg(
         F.unhex(F.sha2(F.max("resource_json"), 256)).alias("digest")
     )
-    history = per_batch.withColumn("before", F.lag("digest").over(Window.partitionBy(*_GROUPING).orderBy("batch_no")))
+    history = per_batch.withColumn("before", F.lag("digest").over(Window.partitionBy(*SHUFFLE_KEY).orderBy("batch_no")))
     return history.groupBy("batch_no", "resource_type").agg(
         F.count_if(F.col("before").isNull()).alias("n_created"),
         F.count_if(F.col("before") != F.col("digest")).alias("n_changed"),

@@ -42,11 +42,6 @@ def members(value: Column) -> Column:
     return convert(value, "map<string,variant>")
 
 
-def items(value: Column) -> Column:
-    """The items of a JSON array; null for anything else."""
-    return convert(value, "array<variant>")
-
-
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
     return json_literal(_JSON_TYPES, "map<string,string>")[F.substring(F.schema_of_variant(value), 1, 3)]
