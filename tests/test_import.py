@@ -15,6 +15,7 @@ STORED = ["resource_type", "resource_id", "batch_no", "resource_json"]
 def test_each_line_gets_the_first_reason_that_applies(spark):
     broken = ["", "  ", "words", "null", "5", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), GOOD[:-1] + ",}"]
     trailing = [GOOD + GOOD, GOOD + " x", GOOD + "]", GOOD + ",1", GOOD + ',{"mark":0}]}']
+    trailing.append(GOOD + '],"items":[' + GOOD)
     inner = ['{"id":"\\q","resourceType":"Patient"}', GOOD[:-1] + ', "x": ["\\q"]}', GOOD[:-1] + ', "x": "a\tb"}']
     expected = {
         **dict.fromkeys([*broken, *trailing, *inner, GOOD[:-1] + ', "x": NaN}'], (None, None, "not_json_object")),

@@ -29,11 +29,12 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its ``resource_type`` and ``resource_id``, or else the ``error`` that rejects it."""
     text = F.col("line_text")
     # Spark stops reading after the first JSON value, and would take two run-together resources for one. So
-    # the line is parsed inside an array that ends with a mark it can't foresee; leftovers break that parse.
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"mark":'), F.hash(text).cast("string"), F.lit("}]}"))
+    # the line is parsed in an array between two marks that it can't foresee; leftovers break that frame.
+    mark = F.concat(F.lit('{"mark":'), F.hash(text).cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
     frame = F.when(text.rlike(r"^\s*\{"), F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON))
-    is_whole = "_frame.broken IS NULL AND try_cast(get(_frame.items, 1).mark AS int) = hash(line_text)"
-    document = F.expr(f"if({is_whole}, _frame.items[0], NULL)")
+    marked = " AND ".join(f"try_cast(get(_frame.items, {end}).mark AS int) = hash(line_text)" for end in (0, 2))
+    document = F.expr(f"if(_frame.broken IS NULL AND {marked}, get(_frame.items, 1), NULL)")
     identified = computed_once(
         computed_once(lines, _frame=frame), _type=as_string(document["resourceType"]), _id=as_string(document["id"])
     )
@@ -113,7 +114,7 @@ def count_orphans(links: DataFrame, patients: DataFrame) -> DataFrame:
 
     Links are counted per patient first, so a catch-all patient brings one row per type to the join.
     """
-    known = patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("is_known")).distinct()
+    known = patients.select(F.col("id").alias("patient_id")).distinct().withColumn("is_known", F.lit(True))
     n, is_named = F.col("count"), F.isnotnull("patient_id")
     return (
         links.groupBy("resource_type", "patient_id")

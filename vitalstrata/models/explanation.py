@@ -22,6 +22,7 @@ def attributions(models: Sequence[StoredModel]) -> DataFrame:
 
 def personal_contributions(features: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Per person, binary model and input, its contribution. With the baseline they add up to the log-odds."""
+    # Adding zero turns the -0.0 of a missing input with a negative coefficient into 0.0.
     parts = [
         f"""named_struct(
             'model', {sql_text(model.spec.name)},

@@ -26,7 +26,7 @@ class TooFewClasses(ValueError):
 class Solver:
     """Settings of the optimiser. The iteration limit ends fits on separable data, which have no optimum."""
 
-    tolerance: float = 1e-7
+    tolerance: float = 1e-6
     max_iterations: int = 300
     l2_penalty: float = 0.0
 

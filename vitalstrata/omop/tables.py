@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 
 from vitalstrata.functions.dates import birth_month, birth_year, event_date
 from vitalstrata.functions.fhir import first_coding, has_quantity
+from vitalstrata.functions.json_values import json_literal
 from vitalstrata.functions.numbers import big_literal
 from vitalstrata.operators.numbering import number_rows
 
 # OMOP concept ids.
 NO_CONCEPT = 0
-MALE = 8507
-FEMALE = 8532
+GENDER_CONCEPTS = {"male": 8507, "female": 8532}
 OUTPATIENT_VISIT = 9202
 PERIOD_COVERING_ENCOUNTERS = 44814724
 
 
 def person(patients: DataFrame) -> DataFrame:
     """One person per Bronze patient."""
-    gender_concept = f"CASE gender WHEN 'male' THEN {MALE}L WHEN 'female' THEN {FEMALE}L ELSE {NO_CONCEPT}L END"
+    gender_concept = json_literal(GENDER_CONCEPTS, "map<string,bigint>")[F.col("gender")]
     columns = {
         "person_id": "id",
         "year_of_birth": birth_year("birthdate"),
         "month_of_birth": birth_month("birthdate"),
         "birth_datetime": "birthdate",
-        "gender_concept_id": F.expr(gender_concept),
+        "gender_concept_id": F.coalesce(gender_concept, big_literal(NO_CONCEPT)),
         "gender_source_value": "gender",
         "race_concept_id": big_literal(NO_CONCEPT),
         "ethnicity_concept_id": big_literal(NO_CONCEPT),

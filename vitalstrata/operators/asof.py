@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 128
+# One salt for each bit of a 64-bit mask.
+SALTS = 64
 
 
 def carry_forward(rows: DataFrame, key: str, day: str, reading_day: str, value: str) -> DataFrame:
@@ -26,12 +27,18 @@ def join_latest_reading(
     ``readings`` has one row per key and day. Both columns are null for an event without a day or without an
     earlier reading.
 
-    The events themselves never enter a window, since one key may hold most of them. Only their distinct
-    keys, days and salts do, and the join back spreads even a single busy day over ``SALTS`` tasks.
+    The events themselves never enter a window, since one key may hold most of them; only their distinct
+    days do. The join back is salted, so that even a single busy day is spread over many tasks. Each day
+    remembers which salts its events drew, and its reading is repeated for just those.
     """
-    slot = [key, day, "_salt"]
-    salted = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns), F.lit(SALTS)))
-    slots = salted.select(slot).where(F.isnotnull(day)).distinct()
-    calendar = slots.unionByName(readings.withColumnRenamed(reading_day, day), allowMissingColumns=True)
-    latest = carry_forward(calendar, key, day, reading_day, value).where(F.isnotnull(reading_day))
-    return salted.join(latest, slot, "left").select(*events.columns, reading_day, value)
+    salted = events.withColumn("_salt", F.pmod(F.hash(*events.columns), F.lit(SALTS)))
+    drawn = F.expr("struct(min(_salt) AS low, max(_salt) AS high, bit_or(shiftleft(1L, _salt)) AS mask) AS _drawn")
+    days = salted.groupBy(key, day).agg(drawn)
+    calendar = days.unionByName(readings.withColumnRenamed(reading_day, day), allowMissingColumns=True)
+    salts = F.expr("filter(sequence(_drawn.low, _drawn.high), salt -> bit_get(_drawn.mask, salt) = 1)")
+    latest = (
+        carry_forward(calendar, key, day, reading_day, value)
+        .where(F.isnotnull(reading_day))
+        .select(key, day, F.explode(salts).alias("_salt"), reading_day, value)
+    )
+    return salted.join(latest, [key, day, "_salt"], "left").select(*events.columns, reading_day, value)

@@ -26,6 +26,8 @@ CONCEPT_SCHEMA = (
     "domain_id string, standard_concept string"
 )
 
+_SMALL_PARQUET_PER_CORE = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -44,7 +46,8 @@ class Extract:
     def lines(self) -> DataFrame:
         """One row per line of a landed file, with the columns that a landing folder gives."""
         lines = self._table("fhir_ndjson", LINES_SCHEMA).withColumn("file_part", F.col("file_name"))
-        return spread_if_small(lines, Folder(self.spark, self.folder).size("fhir_ndjson.parquet"), 4 * 2**20)
+        size = Folder(self.spark, self.folder).size("fhir_ndjson.parquet")
+        return spread_if_small(lines, size, _SMALL_PARQUET_PER_CORE)
 
     def concepts(self) -> DataFrame:
         """The OMOP ``concept`` table."""

@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from vitalstrata.functions.numbers import big_literal
 from vitalstrata.operators.frames import literal_table, spread_if_small
@@ -12,6 +13,8 @@ from vitalstrata.sources.files import Folder
 
 LINES_SCHEMA = "file_name string, batch_no bigint, landed_at timestamp_ntz, line_text string"
 
+_SMALL_TEXT_PER_CORE = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -38,7 +41,7 @@ class LandingFolder:
             return literal_table(self.spark, [], f"{LINES_SCHEMA}, file_part string")
         if self.batch_no is None and not folder.last_name("batch_no=*"):
             raise ValueError(f"{self.path} has no batch_no=N folders; give a batch number to read it as one batch")
-        lines = spread_if_small(self._load(self.spark.read), folder.size(), 16 * 2**20)
+        lines = spread_if_small(self._load(self.spark.read), folder.size(), _SMALL_TEXT_PER_CORE)
         return lines if first_batch is None else lines.where(F.col("batch_no") >= first_batch)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -54,20 +57,23 @@ class LandingFolder:
         writer = files.hint("rebalance", "batch_no", "file_name").write.mode("append")
         writer.partitionBy("batch_no", "file_name").text(self.path)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         in_parts = Folder(self.spark, self.path).last_name("batch_no=*/file_name=*") is not None
-        in_batches = self.batch_no is None
-        schema = ["line_text string", *["batch_no bigint"] * in_batches, *["file_name string"] * in_parts]
-        part = F.col("_metadata.file_name")
+        schema, part = "line_text string", F.col("_metadata.file_name")
+        if self.batch_no is None:
+            schema += ", batch_no bigint"
+        if in_parts:
+            schema += ", file_name string"
+        batch_no = F.col("batch_no") if self.batch_no is None else big_literal(self.batch_no)
         file_name = F.coalesce(F.url_decode("file_name"), F.lit("")) if in_parts else part
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         landed_at = F.timestamp_add("SECOND", F.unix_seconds("_metadata.file_modification_time"), epoch)
         return (
-            reader.schema(", ".join(schema))
+            reader.schema(schema)
             .text(self.path)
             .select(
                 file_name.alias("file_name"),
-                "batch_no" if in_batches else big_literal(self.batch_no).alias("batch_no"),
+                batch_no.alias("batch_no"),
                 landed_at.alias("landed_at"),
                 "line_text",
                 part.alias("file_part"),

@@ -113,10 +113,13 @@ class Table:
         return f"{self.path}/{manifest.parts[0]}"
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to expire once nobody reads them."""
+        """Folders of replaced or abandoned writes, for a retention job to expire once nobody reads them.
+
+        A folder newer than the manifest may belong to a write in progress, and is not listed.
+        """
         manifest = self._manifest()
-        used = {*manifest.parts, *manifest.changes}
-        return [f"{self.path}/{name}" for name in self._folder.names("rows-*") if name not in used]
+        past = [name for name in self._folder.names("rows-*") if int(name.split("-")[1]) <= manifest.number]
+        return [f"{self.path}/{name}" for name in past if name not in (*manifest.parts, *manifest.changes)]
 
     def _fold_changes(self, manifest: _Manifest) -> None:
         """Merge the change sets into one, or into the table itself once they are half its size."""
