@@ -29,7 +29,9 @@ def sample(awkward):
 def run(spark, sample):
     def to_pandas(query, *index) -> pd.DataFrame:
         frame = query(spark, sample.folder)
-        table = pd.DataFrame([row.asDict() for row in frame.collect()], columns=frame.columns)
+        records = [row.asDict() for row in frame.collect()]
+        assert all(value == value for record in records for value in record.values()), "a NaN would pass for a null"
+        table = pd.DataFrame(records, columns=frame.columns)
         return table.set_index(list(index), verify_integrity=True).sort_index() if index else table
 
     return to_pandas
@@ -201,7 +203,7 @@ def test_state_probabilities_follow_the_coefficients(run, people, chances):
 
 
 def test_binary_metrics(run, people, risks):
-    metrics = run(queries.evaluate_binary_models, "model")
+    metrics = run(queries.evaluate_binary_models, "model").replace({np.nan: None})
     for name, label in OUTCOMES.items():
         assert metrics.loc[name].to_dict() == pytest.approx(binary_metrics(people, risks[name], label))
 
@@ -219,7 +221,7 @@ def test_scorecard(run, people, risks, chances):
 
 
 def test_structures_are_compared_on_the_same_holdout(run, people, risks, chances):
-    compared = run(queries.compare_model_structures, "outcome", "structure")
+    compared = run(queries.compare_model_structures, "outcome", "structure").replace({np.nan: None})
     states = {"obesity": ["1", "3"], "diabetes": ["2", "3"]}
     assert len(compared) == 4
     for (name, structure), row in compared.iterrows():

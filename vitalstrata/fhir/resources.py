@@ -21,7 +21,7 @@ VERSION_ORDER = ["batch_no", "resource_json"]
 # The id comes first because Spark's sorter compares a prefix of the first key before anything else.
 SHUFFLE_KEY = ["resource_id", "resource_type"]
 
-_FRAME_SCHEMA = "items array<struct<resourceType: variant, id: variant, mark: variant>>, broken string"
+_FRAME_SCHEMA = "items array<struct<resourceType: variant, id: variant, mark: string>>, broken string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -33,13 +33,16 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     mark = F.concat(F.lit('{"mark":'), F.hash(text).cast("string"), F.lit("}"))
     framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
     frame = F.when(text.rlike(r"^\s*\{"), F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON))
-    marked = " AND ".join(f"try_cast(get(_frame.items, {end}).mark AS int) = hash(line_text)" for end in (0, 2))
-    document = F.expr(f"if(_frame.broken IS NULL AND {marked}, get(_frame.items, 1), NULL)")
+    is_whole = """_frame.broken IS NULL AND get(_frame.items, 0).mark = string(hash(line_text))
+        AND get(_frame.items, 0).mark = get(_frame.items, 2).mark"""
     identified = computed_once(
-        computed_once(lines, _frame=frame), _type=as_string(document["resourceType"]), _id=as_string(document["id"])
+        computed_once(lines, _frame=frame),
+        _is_whole=F.expr(is_whole).eqNullSafe(True),
+        _type=as_string(F.expr("get(_frame.items, 1).resourceType")),
+        _id=as_string(F.expr("get(_frame.items, 1).id")),
     )
     error = (
-        F.when(document.isNull(), "not_json_object")
+        F.when(~F.col("_is_whole"), "not_json_object")
         .when(F.coalesce("_type", F.lit("")) == "", "no_type")
         .when(F.coalesce("_id", F.lit("")) == "", "no_id")
     )
