@@ -35,11 +35,6 @@ def total(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """The quotient, or 0 for a zero denominator."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def keyed_uniform(seed: int, *key: Column) -> Column:
     """A uniform draw from [0, 1) that depends on the seed and the key alone.
 

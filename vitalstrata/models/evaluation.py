@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstrata.functions.numbers import indicator, ratio_or_zero
+from vitalstrata.functions.numbers import indicator
 from vitalstrata.models.logistic import HIGH_RISK, class_probability
 from vitalstrata.models.registry import StoredModel
 from vitalstrata.models.scoring import SHOWN_DECIMALS
@@ -21,6 +21,11 @@ METRICS = ("precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc")
 CONFUSION = ("tp", "fp", "fn", "tn")
 
 _LEAST_PROBABILITY = 1e-15
+_RATIOS = {
+    "precision": "try_divide(tp, tp + fp)",
+    "recall": "try_divide(tp, tp + fn)",
+    "f1_score": "try_divide(2 * tp, 2 * tp + fp + fn)",
+}
 
 
 def evaluate(models: Sequence[StoredModel]) -> DataFrame:
@@ -32,31 +37,29 @@ def evaluate(models: Sequence[StoredModel]) -> DataFrame:
     spark = models[0].holdout.sparkSession
     decisions = stack({stored.name: _decisions(stored) for stored in models}, "model")
     per_class = _score_decisions(decisions, ["model", "is_binary", "class"], ["correct", "loss"])
-    n_eval = F.col("n_positive") + F.col("n_negative")
-    per_model = (
-        per_class.where(F.col("is_binary") | (F.col("n_positive") > 0))
-        .withColumns({"accuracy": F.col("correct") / n_eval, "log_loss": F.col("loss") / n_eval})
-        .groupBy("model")
-        .agg(
-            F.max(n_eval).alias("n_eval"),
-            F.count("*").alias("n_states"),
-            *(F.sum(name).alias(name) for name in CONFUSION),
-            *(F.avg(name).alias(name) for name in METRICS),
-        )
-    )
+    summaries = [
+        "max(n_positive + n_negative) AS n_eval",
+        "count(*) AS n_states",
+        "avg(correct / (n_positive + n_negative)) AS accuracy",
+        "avg(loss / (n_positive + n_negative)) AS log_loss",
+        *(f"sum({name}) AS {name}" for name in CONFUSION),
+        *(f"avg({name}) AS {name}" for name in (*_RATIOS, "roc_auc")),
+    ]
+    per_model = per_class.where("is_binary OR n_positive > 0").groupBy("model").agg(*map(F.expr, summaries))
     listed = [(stored.name, stored.n_people, stored.model.spec.is_binary) for stored in models]
     report = literal_table(spark, listed, "model string, n_people bigint, is_binary boolean")
 
     # With an empty holdout a binary model's ratios are 0, like any zero denominator; averages stay null.
-    is_binary = F.col("is_binary")
-    ratios = ("precision", "recall", "accuracy", "f1_score")
-    return (
-        report.join(per_model, "model", "left")
-        .fillna(0, ["n_eval", "n_states", *CONFUSION])
-        .withColumns({name: F.coalesce(name, F.when(is_binary, 0.0)) for name in ratios})
-        .withColumns({name: F.when(is_binary, F.col(name)) for name in CONFUSION})
-        .withColumn("n_states", F.when(~is_binary, F.col("n_states")))
-        .drop("is_binary")
+    zeroed = ("precision", "recall", "accuracy", "f1_score")
+    return report.join(per_model, "model", "left").selectExpr(
+        "model",
+        "n_people",
+        "coalesce(n_eval, 0) AS n_eval",
+        "if(is_binary, NULL, coalesce(n_states, 0)) AS n_states",
+        *(f"if(is_binary, coalesce({name}, 0), NULL) AS {name}" for name in CONFUSION),
+        *(f"coalesce({name}, if(is_binary, 0, NULL)) AS {name}" for name in zeroed),
+        "log_loss",
+        "roc_auc",
     )
 
 
@@ -119,7 +122,7 @@ def cutoff_sweep(models: Sequence[StoredModel]) -> DataFrame:
     confusion = counts.withColumns(
         {"tp": tp, "fp": fp, "fn": F.sum("positives").over(everyone) - tp, "tn": F.sum("negatives").over(everyone) - fp}
     )
-    return confusion.withColumns(_ratios()).select("model", "cutoff_percent", *CONFUSION, "recall", "precision")
+    return _with_ratios(confusion).select("model", "cutoff_percent", *CONFUSION, "recall", "precision")
 
 
 def calibration(models: Sequence[StoredModel], bands: int = 10) -> DataFrame:
@@ -152,7 +155,7 @@ def subgroup_metrics(models: Sequence[StoredModel], by: Sequence[str] = ("gender
     subgroups = rows_of({"feature": F.lit(name), "feature_value": F.col(name)} for name in by)
     decisions = people.select("*", (F.col("score") >= HIGH_RISK).alias("predicted"), subgroups)
     groups = ["model", "feature", "feature_value"]
-    return _score_decisions(decisions, groups).select(*groups, "n_positive", "n_negative", *_ratios(), "roc_auc")
+    return _score_decisions(decisions, groups).select(*groups, "n_positive", "n_negative", *_RATIOS, "roc_auc")
 
 
 def _holdout_risks(stored: StoredModel, *kept: str) -> DataFrame:
@@ -163,54 +166,36 @@ def _holdout_risks(stored: StoredModel, *kept: str) -> DataFrame:
 def _decisions(stored: StoredModel) -> DataFrame:
     """One row per held-out person and measured class. ``correct`` and ``loss`` are the person's, not the class's."""
     spec = stored.model.spec
-    if spec.is_binary:
-        score, actual = F.col("score"), F.col("actual")
-        predicted = score >= HIGH_RISK
-        decision = {"class": F.lit(1), "actual": actual, "predicted": predicted, "score": score}
-        rows, decisions = _holdout_risks(stored), [decision]
-        correct, true_probability = predicted == actual, F.when(actual, score).otherwise(1 - score)
-    else:
-        states = range(2 ** len(spec.labels))
-        rows = stored.model.predict(stored.holdout).select(
-            spec.true_class().alias("state"),
-            F.col("predicted_state").cast("bigint").alias("choice"),
-            F.array(*map(_state_probability, states)).alias("chances"),
-        )
-        state, choice, chances = F.col("state"), F.col("choice"), F.col("chances")
-        decisions = [
-            {"class": F.lit(n), "actual": state == n, "predicted": choice == n, "score": chances[n]} for n in states
-        ]
-        correct, true_probability = choice == state, chances[state]
-    return rows.select(
-        F.lit(spec.is_binary).alias("is_binary"),
-        indicator(correct).alias("correct"),
-        (-F.log(F.greatest(true_probability, F.lit(_LEAST_PROBABILITY)))).alias("loss"),
-        rows_of(decisions),
+    predicted = f"predicted_{spec.target}"
+    classes = "array(1)" if spec.is_binary else f"sequence(0, {2 ** len(spec.labels) - 1})"
+    people = stored.model.predict(stored.holdout).select(
+        spec.true_class().cast("int").alias("truth"),
+        F.col(predicted).cast("int").alias("choice"),
+        F.map_from_entries(f"{predicted}_probs").cast("map<int,double>").alias("chances"),
+    )
+    return people.selectExpr("*", f"explode({classes}) AS class").selectExpr(
+        f"{spec.is_binary} AS is_binary",
+        "class",
+        "truth = class AS actual",
+        "choice = class AS predicted",
+        "coalesce(chances[class], 0) AS score",
+        "int(choice = truth) AS correct",
+        f"-ln(greatest(chances[truth], {_LEAST_PROBABILITY})) AS loss",
     )
 
 
 def _score_decisions(decisions: DataFrame, groups: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, their ratios and the AUC per group, from ``actual``, ``predicted`` and ``score``."""
-    actual, predicted = F.col("actual"), F.col("predicted")
-    flagged = decisions.withColumns({"tp": indicator(predicted & actual), "fp": indicator(predicted & ~actual)})
+    flagged = decisions.selectExpr("*", "int(predicted AND actual) AS tp", "int(predicted AND NOT actual) AS fp")
     counts = roc_auc(flagged, groups, ["tp", "fp", *totals])
-    missed = {"fn": F.col("n_positive") - F.col("tp"), "tn": F.col("n_negative") - F.col("fp")}
-    return counts.withColumns(missed).withColumns(_ratios())
-
-
-def _ratios() -> dict[str, Column]:
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return {
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-    }
+    return _with_ratios(counts.selectExpr("*", "n_positive - tp AS fn", "n_negative - fp AS tn"))
 
 
-def _state_probability(state: int) -> Column:
-    return F.coalesce(class_probability(F.col("predicted_state_probs"), str(state)), F.lit(0.0))
+def _with_ratios(confusion: DataFrame) -> DataFrame:
+    return confusion.selectExpr("*", *(f"coalesce({ratio}, 0) AS {name}" for name, ratio in _RATIOS.items()))
 
 
 def _marginal_risk(combined: StoredModel, label: str) -> Column:
     bit = 1 << combined.model.spec.labels.index(label)
-    return sum((_state_probability(state) for state in combined.model.classes if state & bit), F.lit(0.0))
+    chances = F.col("predicted_state_probs")
+    return sum((class_probability(chances, str(state)) for state in combined.model.classes if state & bit), F.lit(0.0))

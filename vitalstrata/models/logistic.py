@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.concurrency import run_together
-from vitalstrata.functions.numbers import big_literal, indicator
 from vitalstrata.functions.quoting import sql_double
 from vitalstrata.models.preparation import ModelSpec, Scaling, class_weights
 from vitalstrata.study.spec import Study
@@ -83,18 +82,18 @@ class LogisticModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` and, as an array of ``(label, prob)``, ``predicted_<target>_probs``."""
-        chances = F.col("_chances")
         if self.spec.is_binary:
-            labels = [big_literal(0), big_literal(1)]
-            rows = rows.withColumn("_chances", self.risk()).withColumn("_chances", F.array(1 - chances, chances))
-            likeliest = indicator(chances[1] >= HIGH_RISK)
+            labels = ["0L", "1L"]
+            rows = rows.withColumn("_p", self.risk()).withColumn("_p", F.expr("array(1 - _p, _p)"))
+            likeliest = f"bigint(_p[1] >= {HIGH_RISK})"
         else:
-            labels = [F.lit(str(number)) for number in self.classes]
-            rows = _with_softmax(rows, "_chances", [self.log_odds(index) for index in range(len(labels))])
-            likeliest = F.element_at(F.array(*labels), F.array_position(chances, F.array_max(chances)).cast("int"))
-        pairs = (F.struct(label.alias("label"), chances[index].alias("prob")) for index, label in enumerate(labels))
+            labels = [f"'{number}'" for number in self.classes]
+            rows = _with_softmax(rows, [self.log_odds(index) for index in range(len(labels))])
+            likeliest = f"elt(int(array_position(_p, array_max(_p))), {', '.join(labels)})"
+        pairs = ", ".join(f"struct({label} AS label, _p[{index}] AS prob)" for index, label in enumerate(labels))
         predicted = f"predicted_{self.spec.target}"
-        return rows.withColumns({predicted: likeliest, f"{predicted}_probs": F.array(*pairs)}).drop("_chances")
+        added = {predicted: F.expr(likeliest), f"{predicted}_probs": F.expr(f"array({pairs})")}
+        return rows.withColumns(added).drop("_p")
 
 
 def class_probability(probabilities: Column, label: int | str) -> Column:
@@ -158,10 +157,10 @@ def _fit(
     )
 
 
-def _with_softmax(rows: DataFrame, name: str, log_odds: Sequence[Column]) -> DataFrame:
-    """Add the probabilities as an array. Subtracting the largest log-odds first keeps ``exp`` finite."""
-    values = [F.col(name)[index] for index in range(len(log_odds))]
-    rows = rows.withColumn(name, F.array(*log_odds))
-    rows = rows.withColumn(name, F.array(*(F.exp(value - F.array_max(name)) for value in values)))
-    whole = sum(values)
-    return rows.withColumn(name, F.array(*(value / whole for value in values)))
+def _with_softmax(rows: DataFrame, log_odds: Sequence[Column]) -> DataFrame:
+    """Add the probabilities as the array ``_p``. Subtracting the largest log-odds first keeps ``exp`` finite."""
+    items = [f"_p[{index}]" for index in range(len(log_odds))]
+    rows = rows.withColumn("_p", F.array(*log_odds))
+    for step in ("exp({} - array_max(_p))", f"{{}} / ({' + '.join(items)})"):
+        rows = rows.withColumn("_p", F.expr(f"array({', '.join(map(step.format, items))})"))
+    return rows

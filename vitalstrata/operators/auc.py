@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalstrata.functions.quoting import sql_name
+
+# The product of two counts can overflow 64 bits.
+_PAIRS = "double(n_positive) * n_negative"
+
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative`` and the ``roc_auc`` of ``score`` for the boolean ``actual``.
@@ -17,24 +22,26 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], totals: Sequence[str] = ()
     partitioner cuts the distinct scores into even slices, and pairs are counted first within each slice and
     then between the slices' totals.
     """
-    by_score = scored.groupBy(*groups, "score").agg(
-        F.count_if("actual").alias("n_positive"),
-        F.count_if(~F.col("actual")).alias("n_negative"),
-        *(F.sum(name).alias(name) for name in totals),
-    )
-    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    sliced = by_score.repartitionByRange(*groups, "score").withColumns(
-        {"_slice": F.spark_partition_id(), "_wins": pairs / 2}
+    counts = ["count_if(actual) AS n_positive", "count_if(NOT actual) AS n_negative", *_sums(totals)]
+    by_score = scored.groupBy(*groups, "score").agg(*map(F.expr, counts))
+    sliced = by_score.repartitionByRange(*groups, "score").selectExpr(
+        "*", "spark_partition_id() AS _slice", f"{_PAIRS} / 2 AS _wins"
     )
     by_slice = _add_up_wins(sliced, [*groups, "_slice"], "score", totals)
     by_group = _add_up_wins(by_slice, groups, "_slice", totals)
-    return by_group.withColumn("roc_auc", F.try_divide(F.col("_wins"), pairs)).drop("_wins")
+    return by_group.selectExpr("* EXCEPT (_wins)", f"try_divide(_wins, {_PAIRS}) AS roc_auc")
 
 
 def _add_up_wins(counts: DataFrame, groups: Sequence[str], order: str, totals: Sequence[str]) -> DataFrame:
     """Merge each group's rows, crediting every positive with the negatives in the rows before it."""
-    so_far = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    negatives_below = F.sum("n_negative").over(so_far) - F.col("n_negative")
-    wins = F.col("_wins") + F.col("n_positive").cast("double") * negatives_below
-    summed = ["n_positive", "n_negative", "_wins", *totals]
-    return counts.withColumn("_wins", wins).groupBy(*groups).agg(*(F.sum(name).alias(name) for name in summed))
+    before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    wins = "sum(_wins + double(n_positive) * coalesce(_negatives_before, 0)) AS _wins"
+    return (
+        counts.withColumn("_negatives_before", F.sum("n_negative").over(before))
+        .groupBy(*groups)
+        .agg(*map(F.expr, [*_sums(["n_positive", "n_negative", *totals]), wins]))
+    )
+
+
+def _sums(names: Sequence[str]) -> list[str]:
+    return [f"sum({name}) AS {name}" for name in map(sql_name, names)]
