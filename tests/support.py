@@ -53,6 +53,18 @@ def plan_of(frame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def json_leaves(value, path=()):
+    """The dotted path and value of every string, number and boolean in parsed JSON."""
+    if isinstance(value, dict):
+        for name, member in value.items():
+            yield from json_leaves(member, (*path, name))
+    elif isinstance(value, list):
+        for item in value:
+            yield from json_leaves(item, path)
+    elif value is not None:
+        yield ".".join(path), value
+
+
 def resource(resource_type: str, resource_id: str, **members) -> str:
     return json.dumps({"resourceType": resource_type, "id": resource_id, **members})
 

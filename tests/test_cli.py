@@ -5,11 +5,14 @@ from dataclasses import asdict
 
 import pytest
 
-from tests.support import land, resource, wire_observation
+from tests.support import land, resource, rows, wire_observation
 from vitalstrata.cli import main
+from vitalstrata.omop.tables import MEASUREMENT
 from vitalstrata.plans.reports import REPORTS
+from vitalstrata.screening.schedule import Programme, scheduled_visits
 from vitalstrata.sources.extract import EXTRACT_LOINC_SYSTEM
 from vitalstrata.sources.warehouse import Warehouse
+from vitalstrata.streaming.observations import ObservationInbox
 from vitalstrata.study.spec import TEEN_WEIGHT_STUDY
 
 NEW_CHILD = [resource("Patient", "new", birthDate="2012"), wire_observation("o", "new", "4548-4", 7.0), "junk"]
@@ -37,6 +40,19 @@ def test_an_update_reaches_the_scores_and_every_report_runs(spark, built, tmp_pa
     assert all(built.layer("reports").read(name).head() for name in REPORTS)
 
 
+@pytest.mark.parametrize(
+    ("stream", "layer", "table"),
+    [
+        ("pivot", "curated", "live_pivot"),
+        ("code-profile", "omop", "monthly_code_profile"),
+        ("risk-scores", "models", "live_scores"),
+    ],
+)
+def test_observation_streams_fill_their_tables(built, tmp_path, stream, layer, table):
+    ObservationInbox(built.spark, str(tmp_path)).deliver(built.raw.read("Observation"))
+    assert run(built, "stream", stream, tmp_path) == 0 and built.layer(layer).read(table).count() > 0
+
+
 def test_stored_tables_can_be_queried_by_name(built, capsys):
     assert run(built, "sql", "SELECT max(measurement_concept_id) > 0 AS mapped FROM omop_measurement") == 0
     assert "true" in capsys.readouterr().out
@@ -57,6 +73,20 @@ def test_another_study_needs_only_a_settings_file(built, tmp_path, command):
     assert set(built.omop.read("measurement").inputFiles()) == omop_files
 
 
+def test_enrichment_adds_a_linked_panel_to_every_screening_in_a_layer_of_its_own(built):
+    assert run(built, "enrich", "raw") == 1
+    assert run(built, "enrich", "demo") == run(built, "enrich", "demo_again", "--raw", "demo") == 0
+    screenings = scheduled_visits(built.raw.read("Patient"), Programme()).count()
+    real, enriched = built.raw.read("Observation"), built.layer("demo").read("Observation")
+    added = enriched.join(real, "id", "left_anti")
+    visits = built.layer("demo").read("Encounter").selectExpr("struct(id AS encounterid) AS encounter", "subject")
+
+    assert enriched.schema == real.schema and rows(built.layer("demo_again").read("Observation")) == rows(enriched)
+    assert enriched.select("id").distinct().count() == real.count() + 2 * screenings
+    linked = MEASUREMENT.rows(added.join(visits, visits.columns))
+    assert linked.dropna(subset="measurement_date").count() == 2 * screenings
+
+
 def test_files_go_to_bronze_and_back(spark, warehouse, tmp_path, capsys):
     land(spark, tmp_path / "landing", 1, NEW_CHILD)
     assert run(warehouse, "import", tmp_path / "landing", "--validate") == run(warehouse, "export-bronze") == 0

@@ -16,6 +16,7 @@ from vitalstrata.loinc import LOINC_SYSTEM
 from vitalstrata.models.preparation import Holdout
 from vitalstrata.models.registry import ModelRegistry
 from vitalstrata.plans import ingest, layers
+from vitalstrata.plans.enrichment import write_enriched_bronze
 from vitalstrata.plans.layers import Reports
 from vitalstrata.plans.refresh import RefreshStopped, refresh, refresh_direct, refresh_from_files
 from vitalstrata.plans.reports import REPORTS, WarehouseReports
@@ -35,6 +36,7 @@ logger = logging.getLogger("vitalstrata")
 _OPTIONS = {
     "extract": {"help": "folder of an extract's Parquet tables"},
     "landing": {"help": "folder of batch_no=N subfolders with NDJSON files"},
+    "layer": {"help": "the layer to write; pass it to later commands as --raw"},
     "report": {"choices": REPORTS, "nargs": "+", "metavar": "REPORT", "help": ", ".join(REPORTS)},
     "statement": {"help": "a query over tables named like omop_person"},
     "stream": {"choices": ["log", "store", "measurements", "pivot", "code-profile", "risk-scores"]},
@@ -46,11 +48,11 @@ _OPTIONS = {
     "--definitions": {"help": "NDJSON of FHIR StructureDefinitions and ValueSets, in place of the built-in ones"},
     "--concepts": {"help": "Parquet table of OMOP concepts, to fill the concept ids"},
     "--study": {"type": Path, "help": "JSON file of study settings, in place of the child risk study"},
-    "--seed": {"type": int, "default": Holdout.seed, "help": "chooses the holdout"},
+    "--seed": {"type": int, "default": Holdout.seed, "help": "chooses the holdout, or the synthetic values"},
     "--start-at": {"choices": ["omop", "curated", "models"], "default": "omop", "help": "keep the stages before it"},
     "--stop-before": {"choices": ["curated", "models"], "help": "stop, and report failure, before this stage"},
     "--loinc-system": {"default": LOINC_SYSTEM, "help": "the address by which the data names LOINC"},
-    "--as-of": {"type": date.fromisoformat, "default": Programme.as_of, "help": "the last day of the screening report"},
+    "--as-of": {"type": date.fromisoformat, "default": Programme.as_of, "help": "the last day of the screenings"},
     "--save-to": {"metavar": "LAYER", "help": "also store each report, whole, as a table of this layer"},
     "--interval": {"help": 'such as "1 minute"; without it the stream handles what has arrived and ends'},
     "--bytes-per-batch": {"default": str(64 * 2**30), "help": "how much of a backlog one micro-batch takes"},
@@ -83,6 +85,15 @@ def export_ndjson(warehouse: Warehouse, options) -> Reports:
     return {}
 
 
+def enrich(warehouse: Warehouse, options) -> Reports:
+    """Copy the raw layer, adding synthetic yearly glycemic panels for a demonstration."""
+    if options.layer == warehouse.names.raw:
+        raise ValueError("synthetic results must go to a layer of their own, not to the raw layer")
+    target, programme = warehouse.layer(options.layer), Programme(options.as_of)
+    tables = write_enriched_bronze(warehouse.raw, target, programme, options.seed, options.loinc_system)
+    return {"bronze_tables": ingest.largest_tables(tables)}
+
+
 def refresh_layers(warehouse: Warehouse, options) -> Reports:
     """Rebuild the OMOP, curated and models layers from the raw layer."""
     study, holdout, concepts = _study(options), Holdout(options.seed), _concepts(warehouse, options)
@@ -178,6 +189,7 @@ _COMMANDS = {
     "import": (import_files, ["landing", "--batch", "--first-batch", "--validate", "--definitions"]),
     "export-bronze": (export_bronze, ["--complete", "--definitions"]),
     "export-ndjson": (export_ndjson, []),
+    "enrich": (enrich, ["layer", "--as-of", "--seed", "--loinc-system"]),
     "refresh": (refresh_layers, ["--study", "--seed", "--concepts", "--start-at", "--stop-before"]),
     "direct": (direct, ["--study", "--seed", "--loinc-system"]),
     "run": (run_all, ["landing", "--batch", "--first-batch", "--study", "--seed", "--concepts"]),

@@ -10,6 +10,7 @@ from vitalstrata.functions.fhir import first_coding, quantity_value
 from vitalstrata.loinc import KEY_CODES
 from vitalstrata.omop.tables import EventTable
 from vitalstrata.omop.vocabulary import code_uses
+from vitalstrata.operators.frames import computed_once
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -27,7 +28,7 @@ def code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> D
 def monthly_code_profile(observations: DataFrame, codes: Sequence[str] = KEY_CODES) -> DataFrame:
     """The volume and mean value of each code per month of measurement. It also works on a stream."""
     month = F.trunc(event_date("measured"), "month")
-    dated = _with_codes(observations, codes).withColumn("month_start", month).dropna(subset="month_start")
+    dated = computed_once(_with_codes(observations, codes), month_start=month).dropna(subset="month_start")
     return dated.groupBy("loinc", "month_start").agg(F.count("*").alias("n"), F.avg("number").alias("avg_val"))
 
 
