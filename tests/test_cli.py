@@ -15,6 +15,7 @@ from vitalstrata.sources.warehouse import Warehouse
 from vitalstrata.streaming.observations import ObservationInbox
 from vitalstrata.study.spec import TEEN_WEIGHT_STUDY
 
+# A child, a result and a broken line, all made up for the tests.
 NEW_CHILD = [resource("Patient", "new", birthDate="2012"), wire_observation("o", "new", "4548-4", 7.0), "junk"]
 
 

@@ -7,8 +7,9 @@ from collections import Counter
 
 from tests.support import json_leaves, lines_frame
 from vitalstrata.fhir.bronze import to_bronze
-from vitalstrata.fhir.discovery import derive_fields, field_inventory
+from vitalstrata.fhir.discovery import field_inventory
 from vitalstrata.fhir.resources import current_resources, scan_lines
+from vitalstrata.fhir.shapes import derive_fields
 
 OBSERVATION = {
     "subject": {"reference": "Patient/p"},

@@ -78,6 +78,13 @@ def test_imports_may_be_repeated_and_come_out_of_order(spark, warehouse, tmp_pat
     ]
 
 
+def test_a_later_batch_replaces_a_version_even_with_a_smaller_text(spark, warehouse, tmp_path):
+    versions = [resource("Patient", "a", gender=gender) for gender in ("unknown", "other", "male")]
+    for batch_no in (1, 3, 2):
+        store = import_files(land(spark, tmp_path / str(batch_no), batch_no, [versions[batch_no - 1]]), warehouse.store)
+    assert rows(store.resources(), "batch_no", "resource_json") == [(3, versions[2])]
+
+
 def test_an_import_of_nothing_but_bad_lines_gives_an_empty_store(spark, warehouse, tmp_path):
     store = import_files(land(spark, tmp_path / "landing", 1, ["junk"]), warehouse.store)
     assert store.resources().count() == 0 and rows(store.counters()) == [(1, 0, 1)]

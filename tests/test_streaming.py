@@ -1,4 +1,7 @@
-"""Streams that are stopped at the worst moment: after writing a micro-batch, before recording that they did."""
+"""Streams that are stopped at the worst moment: after writing a micro-batch, before recording that they did.
+
+The records here, the broken line too, are made up for the tests.
+"""
 
 from dataclasses import replace
 from datetime import date

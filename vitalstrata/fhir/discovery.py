@@ -1,21 +1,12 @@
-"""Finding out which fields the resources really have, and deriving Bronze shapes from them."""
-
-import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+"""Finding out which fields the resources really have."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.fhir.bronze import RECURSION_DEPTH
-from vitalstrata.fhir.fields import Field
-from vitalstrata.fhir.standard import ANY_RESOURCE, PRIMITIVES, Member, Standard, built_in_standard
 from vitalstrata.functions.json_values import convert, json_type
 from vitalstrata.operators.frames import computed_once
 from vitalstrata.operators.unfolding import unfold
 
-MAX_PATHS = 200_000
-
 # Blanks the common kinds of value in JSON text. A match starts at the end of a member's name, since a quote
 # after a word character can only close a string. What it misses merely makes more shapes.
 _TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
@@ -27,18 +18,8 @@ _BLANKED = '":$1$2$3$4$5'
 
 # VARIANT refuses a document that repeats a member name; this much is known of it all the same.
 _LEAST_RESOURCE = '{"resourceType":"","id":""}'
-_LEVELS_PER_PASS = 6
 
-_JSON_TYPES = {"string": "string", "double": "number", "bigint": "number", "boolean": "boolean", "object": "object"}
-
-# Stems of FHIR R4 choice elements, and the type names that can follow them, for members without a definition.
-_CHOICE_STEMS = """abatement allowed amount asNeeded author born bounds collected content deceased defaultValue
-    diagnosis dose doseNumber effective item location medication multipleBirth occurred occurrence onset
-    performed procedure product rate reported scheduled seriesDoses serviced timing used value""".split()
-_CHOICE_TYPES = """Address Age Annotation Attachment CodeableConcept Coding ContactPoint Count Distance Dosage
-    Duration HumanName Identifier Money Period Quantity Range Ratio Reference SampledData Signature
-    Timing""".split() + [name[0].upper() + name[1:] for name in PRIMITIVES]
-_CHOICE_MEMBER = re.compile(f"({'|'.join(_CHOICE_STEMS)})({'|'.join(_CHOICE_TYPES)})")
+_LEVELS_PER_PASS = 6
 
 
 def field_inventory(resources: DataFrame) -> DataFrame:
@@ -49,28 +30,17 @@ def field_inventory(resources: DataFrame) -> DataFrame:
     return once_per_shape.groupBy(*found).agg(F.sum("n_resources").alias("n_resources"))
 
 
-def derive_fields(
-    resources: DataFrame, complete: bool = False, standard: Standard | None = None, depth: int = RECURSION_DEPTH
-) -> dict[str, tuple[Field, ...]]:
-    """The Bronze shape of each resource type present, made of the fields its data shows.
+def path_usage(resources: DataFrame) -> DataFrame:
+    """For each resource type, the ``steps`` to its scalar values, where a null stands for an array position.
 
-    A field has the type that the standard gives it, or else the one seen most often. Self-nesting stops
-    after ``depth`` levels. A ``complete`` shape also has the standard fields that the data lacks, and keeps
-    as JSON text whatever is nested too deeply or has the wrong type.
+    A path has one row per ``json_type`` and, for references, per ``target`` type. ``n_uses`` weighs the rows.
     """
-    usage = _leaves(resources).groupBy("resource_type", "steps", "json_type", "target")
-    paths = usage.agg(F.sum("n_resources").alias("n")).orderBy("resource_type", "steps").take(MAX_PATHS + 1)
-    if len(paths) > MAX_PATHS:
-        raise ValueError(f"the resources have over {MAX_PATHS} different fields, too many for table columns")
-    roots = defaultdict(_Seen)
-    for path in paths:
-        roots[path.resource_type].record(path.steps, path.json_type, path.target, path.n)
-    shaper = _Shaper(standard or built_in_standard(), complete, depth)
-    return {name: shaper.resource_fields(name, seen) for name, seen in roots.items()}
+    paths = _leaves(resources).groupBy("resource_type", "steps", "json_type", "target")
+    return paths.agg(F.sum("n_resources").alias("n_uses"))
 
 
 def _leaves(resources: DataFrame) -> DataFrame:
-    """The scalar values of each distinct document shape; in ``steps``, a null stands for an array position.
+    """The scalar values of each distinct document shape.
 
     Resources of one type differ mostly in their values. Blanking those and counting equal texts before the
     shuffle leaves few documents to unfold, however many resources there are.
@@ -107,82 +77,3 @@ def _open_one_level(nodes: DataFrame) -> DataFrame:
             "name IS NOT NULL OR child IS NOT NULL AS is_open",
         )
     )
-
-
-@dataclass
-class _Seen:
-    """What the data shows at one path: how often each (repeats, JSON type) form occurs, and what lies below."""
-
-    forms: Counter = field(default_factory=Counter)
-    targets: set = field(default_factory=set)
-    members: dict = field(default_factory=dict)
-
-    def record(self, steps: list, leaf_type: str, target: str, count: int) -> None:
-        name, *rest = steps
-        repeats = rest[:1] == [None]
-        rest = rest[repeats:]
-        form = leaf_type if not rest else "array" if rest[0] is None else "object"
-        child = self.members.setdefault(name, _Seen())
-        child.forms[repeats, form] += count
-        if form == "object":
-            child.record(rest, leaf_type, target, count)
-        elif target:
-            self.targets.add(target)
-
-
-@dataclass(frozen=True)
-class _Shaper:
-    standard: Standard
-    complete: bool
-    depth: int
-
-    def resource_fields(self, resource_type: str, seen: _Seen) -> tuple[Field, ...]:
-        owner = resource_type if resource_type in self.standard.resource_types else ANY_RESOURCE
-        return tuple(shaped for shaped in self._fields(owner, seen, ()) if shaped.member != "resourceType")
-
-    def _fields(self, owner: str | None, seen: _Seen, trail: tuple) -> tuple[Field, ...]:
-        """``trail`` holds the names and types of the enclosing objects."""
-        defined = self.standard.members(owner)
-        names = [
-            name
-            for name, rule in defined.items()
-            if name in seen.members or (self.complete and self._is_worth_a_column(owner, rule, trail))
-        ]
-        names += sorted(set(seen.members) - set(defined), key=lambda name: (name.lower(), name.swapcase()))
-        fields = (self._field(name, defined.get(name), seen.members.get(name, _Seen()), trail) for name in names)
-        return tuple(shaped for shaped in fields if shaped)
-
-    def _is_worth_a_column(self, owner: str | None, rule: Member, trail: tuple) -> bool:
-        """Unused extensions of inner elements and unused recursion would multiply the columns for nothing."""
-        inner_extension = rule.type == "Extension" and bool(trail)
-        return self.standard.is_own(owner, rule.name) and rule.type not in trail and not inner_extension
-
-    def _field(self, name: str, rule: Member | None, seen: _Seen, trail: tuple) -> Field | None:
-        if rule and rule.type != ANY_RESOURCE:
-            repeats, kind = rule.repeats, _kind_of(rule.type)
-        elif rule:
-            repeats, kind = rule.repeats, "json"
-        else:
-            repeats, form = max(sorted(seen.forms), key=seen.forms.get)
-            kind = {"number": "double", "array": "json"}.get(form, form)
-        by_name = _CHOICE_MEMBER.fullmatch(name)
-        choice = rule.choice if rule else by_name and by_name[1]
-
-        children, targets = (), ()
-        if kind == "object":
-            owner = rule and rule.type
-            if trail.count(name) < self.depth:
-                children = self._fields(owner, seen, (*trail, name, owner))
-                targets = tuple(dict.fromkeys([*(rule.targets if rule else ()), *sorted(seen.targets)]))
-            if not children:
-                return Field(name, "json", choice=choice, present=bool(seen.forms)) if self.complete else None
-        misfits = [form for form in seen.forms if form[0] != repeats or form[1] != _JSON_TYPES.get(kind, form[1])]
-        mixed = self.complete and bool(misfits)
-        return Field(name, kind, children, repeats, targets, choice, present=bool(seen.forms), mixed=mixed)
-
-
-def _kind_of(type_name: str) -> str:
-    if type_name not in PRIMITIVES:
-        return "object"
-    carrier = PRIMITIVES[type_name][0]
-    return carrier if carrier != "number" else "double" if type_name == "decimal" else "bigint"

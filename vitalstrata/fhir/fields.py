@@ -89,6 +89,8 @@ def wire_members(prefix: str, fields: Sequence[Field]) -> dict[str, str]:
 def _named(fields: Sequence[Field]) -> dict[str, Field]:
     """The fields by column name: the member in lower case, made safe for Parquet and unique."""
     taken = {*_LINEAGE_COLUMNS, *(field.choice.lower() for field in fields if field.choice)}
+    if all(field.member != "reference" for field in fields):
+        taken.add("reference")
     named = {}
     for field in fields:
         name = re.sub(r"[^a-z0-9]", "_", field.member.lower())
