@@ -15,11 +15,11 @@ STORED = ["resource_type", "resource_id", "batch_no", "resource_json"]
 def test_each_line_gets_the_first_reason_that_applies(spark):
     broken = ["", "  ", "words", "null", "5", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), GOOD[:-1] + ",}"]
     trailing = [GOOD + GOOD, GOOD + " x", GOOD + "]", GOOD + ",1", GOOD + ',{"mark":0}]}']
-    trailing.append(GOOD + '],"items":[' + GOOD)
+    trailing += [GOOD + '],"items":[' + GOOD, GOOD + "}", f"[{GOOD}]}}", GOOD[:-2] + "}", "}", "null}"]
     inner = ['{"id":"\\q","resourceType":"Patient"}', GOOD[:-1] + ', "x": ["\\q"]}', GOOD[:-1] + ', "x": "a\tb"}']
     expected = {
         **dict.fromkeys([*broken, *trailing, *inner, GOOD[:-1] + ', "x": NaN}'], (None, None, "not_json_object")),
-        **dict.fromkeys(["{}", resource("", ""), resource(5, "a"), GOOD.lower()], (None, None, "no_type")),
+        **dict.fromkeys(["{}", " { } ", resource("", ""), resource(5, "a"), GOOD.lower()], (None, None, "no_type")),
         **dict.fromkeys([resource("Patient", bad) for bad in ("", None, 7, ["a"], True)], (None, None, "no_id")),
         '{"resourceType":"Claim","contained":[{"resourceType":"Coverage","id":"c"}]}': (None, None, "no_id"),
         ' \t{ "\\u0069d" : " \\u00e9", "gender": 5, "resourceType": "patient" } ': ("patient", " é", None),

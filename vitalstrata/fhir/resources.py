@@ -21,25 +21,25 @@ VERSION_ORDER = ["batch_no", "resource_json"]
 # The id comes first because Spark's sorter compares a prefix of the first key before anything else.
 SHUFFLE_KEY = ["resource_id", "resource_type"]
 
-_FRAME_SCHEMA = "items array<struct<resourceType: variant, id: variant, mark: string>>, broken string"
+_ENVELOPE_SCHEMA = "resourceType variant, id variant, mark string, broken string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its ``resource_type`` and ``resource_id``, or else the ``error`` that rejects it."""
-    text = F.col("line_text")
-    # Spark stops reading after the first JSON value, and would take two run-together resources for one. So
-    # the line is parsed in an array between two marks that it can't foresee; leftovers break that frame.
-    mark = F.concat(F.lit('{"mark":'), F.hash(text).cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    frame = F.when(text.rlike(r"^\s*\{"), F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON))
-    is_whole = """_frame.broken IS NULL AND get(_frame.items, 0).mark = string(hash(line_text))
-        AND get(_frame.items, 0).mark = get(_frame.items, 2).mark"""
+    # Spark stops reading after the first JSON value, and would take two run-together resources for one. So a
+    # member that the line can't foresee goes before its last brace; only a parse of the whole line finds it.
+    mark = F.hash("line_text").cast("string")
+    text = F.expr(r"if(endswith(line_text, '}'), line_text, trim(TRAILING ' \t\r\n' FROM line_text))")
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    comma = F.when(text.rlike(r'^\s*\{\s*"'), ",").otherwise("")
+    marked = F.concat(unclosed, comma, F.lit('"mark":"'), mark, F.lit('"}'))
+    envelope = F.when(text.endswith("}"), F.from_json(marked, _ENVELOPE_SCHEMA, _STRICT_JSON))
     identified = computed_once(
-        computed_once(lines, _frame=frame),
-        _is_whole=F.expr(is_whole).eqNullSafe(True),
-        _type=as_string(F.expr("get(_frame.items, 1).resourceType")),
-        _id=as_string(F.expr("get(_frame.items, 1).id")),
+        computed_once(lines, _envelope=envelope),
+        _is_whole=F.isnull("_envelope.broken") & mark.eqNullSafe(F.col("_envelope.mark")),
+        _type=as_string(F.col("_envelope.resourceType")),
+        _id=as_string(F.col("_envelope.id")),
     )
     error = (
         F.when(~F.col("_is_whole"), "not_json_object")

@@ -43,9 +43,13 @@ class Extract:
         """The Bronze table of one study type. An extract can thus stand in for the raw layer."""
         return self._table(BRONZE_FILES[resource_type], declared_schema(resource_type))
 
+    def archive(self) -> DataFrame:
+        """One row per line of a landed file."""
+        return self._table("fhir_ndjson", LINES_SCHEMA)
+
     def lines(self) -> DataFrame:
-        """One row per line of a landed file, with the columns that a landing folder gives."""
-        lines = self._table("fhir_ndjson", LINES_SCHEMA).withColumn("file_part", F.col("file_name"))
+        """The archive as a landing folder would give it, ready for parsing."""
+        lines = self.archive().withColumn("file_part", F.col("file_name"))
         size = Folder(self.spark, self.folder).size("fhir_ndjson.parquet")
         return spread_if_small(lines, size, _SMALL_PARQUET_PER_CORE)
 
@@ -56,7 +60,7 @@ class Extract:
     def restore_files(self) -> LandingFolder:
         """The archived lines as NDJSON files again, unchanged, in a temporary landing folder."""
         landing = LandingFolder(self.spark, scratch_folder(self.spark))
-        landing.deliver(self.lines())
+        landing.deliver(self.archive())
         return landing
 
     def _table(self, name: str, schema: str) -> DataFrame:

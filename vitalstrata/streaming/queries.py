@@ -89,7 +89,7 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _replay_lines(spark: SparkSession, folder: str, start: StartStream) -> None:
     """The later batches land first, so older versions arrive after the ones that supersede them."""
     landing = LandingFolder(spark, scratch_folder(spark))
-    _replay(Extract(spark, folder).lines(), F.col("batch_no") > 3, landing, start)
+    _replay(Extract(spark, folder).archive(), F.col("batch_no") > 3, landing, start)
 
 
 def _replay_observations(spark: SparkSession, folder: str, start: StartStream) -> None:
