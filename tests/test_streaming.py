@@ -13,13 +13,14 @@ from tests.support import bronze_frame, land, observation, resource, rows
 from vitalstrata.fhir.resources import latest_versions
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.omop.tables import MEASUREMENT
-from vitalstrata.sources.landing import LandingFolder
+from vitalstrata.sources.landing import LandingFolder, no_lines
 from vitalstrata.streaming.observations import (
     ObservationInbox,
     follow_measurements,
     follow_monthly_profile,
     follow_pivot,
 )
+from vitalstrata.streaming.queries import stream_store_upsert
 from vitalstrata.streaming.resources import ResourceLog, follow_store
 from vitalstrata.streaming.runner import Schedule
 from vitalstrata.study.spec import CHILD_RISK_STUDY
@@ -87,6 +88,11 @@ def test_a_late_old_version_does_not_replace_a_newer_one(spark, tmp_path, wareho
     assert rows(store.counters()) == [(1, 2, 0), (2, 1, 1)] and rows(store.quarantine(), "n_lines") == [(1,)]
 
 
+def test_an_extract_without_lines_streams_into_an_empty_store(spark, tmp_path):
+    no_lines(spark).write.parquet(str(tmp_path / "fhir_ndjson.parquet"))
+    assert stream_store_upsert(spark, str(tmp_path)).count() == 0
+
+
 def test_measurements_are_numbered_on_from_a_stored_table(spark, tmp_path, warehouse, schedule):
     table = warehouse.omop.table("measurement")
     table.replace(MEASUREMENT.numbered(bronze_frame(spark, "Observation", [observation("p", "c", 1.0)])))

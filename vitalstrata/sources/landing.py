@@ -16,6 +16,11 @@ LINES_SCHEMA = "file_name string, batch_no bigint, landed_at timestamp_ntz, line
 _SMALL_TEXT_PER_CORE = 16 * 2**20
 
 
+def no_lines(spark: SparkSession) -> DataFrame:
+    """What an empty landing folder holds."""
+    return literal_table(spark, [], f"{LINES_SCHEMA}, file_part string")
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """NDJSON files, plain or compressed, in one of two layouts::
@@ -38,7 +43,7 @@ class LandingFolder:
         if not folder.exists():
             raise ValueError(f"there is no landing folder {self.path}")
         if not folder.last_name("[^_.]*"):
-            return literal_table(self.spark, [], f"{LINES_SCHEMA}, file_part string")
+            return no_lines(self.spark)
         if self.batch_no is None and not folder.last_name("batch_no=*"):
             raise ValueError(f"{self.path} has no batch_no=N folders; give a batch number to read it as one batch")
         lines = spread_if_small(self._load(self.spark.read), folder.size(), _SMALL_TEXT_PER_CORE)

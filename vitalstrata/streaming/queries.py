@@ -48,6 +48,7 @@ def stream_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a store current while batches land out of order, and return its resources."""
     store = ResourceStore(Warehouse.temporary(spark).store)
     _replay_lines(spark, folder, lambda lines, schedule: follow_store(lines, store, schedule))
+    store.create_if_missing()
     return store.resources().select(*RESOURCE_KEY, *VERSION_ORDER)
 
 
