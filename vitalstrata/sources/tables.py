@@ -156,5 +156,5 @@ class Table:
     def _commit(self, manifest: _Manifest, properties: Mapping) -> _Manifest:
         properties = {**manifest.properties, **self._stamp, **properties}
         manifest = replace(manifest, number=manifest.number + 1, properties=properties)
-        self._folder.publish_text(f"manifest-{manifest.number:08d}.json", json.dumps(asdict(manifest)))
+        self._folder.publish(f"manifest-{manifest.number:08d}.json", json.dumps(asdict(manifest)).encode())
         return manifest
