@@ -46,12 +46,16 @@ def runs(values: np.ndarray) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise([0, *changes.tolist(), len(values)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Stretches of whole texts of a few megabytes, so that working arrays stay small whatever the batch size."""
-    sizes = pc.binary_length(texts).to_numpy()
+def size_slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Stretches of whole rows of a few megabytes, so that working arrays stay small whatever the batch size."""
     return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES)
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """The ``size_slices`` of texts."""
+    return size_slices(pc.binary_length(texts).to_numpy())
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by ``text_slices`` of their ``text`` column."""
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
