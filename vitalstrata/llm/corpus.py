@@ -10,11 +10,23 @@ from vitalstrata.llm.columns import in_fold
 from vitalstrata.llm.packing import SEQUENCE_LENGTH, pack_pieces
 from vitalstrata.llm.quality import QualityClassifier
 from vitalstrata.llm.token_pieces import cut_into_pieces
+from vitalstrata.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA
+from vitalstrata.operators.frames import literal_table
 
 QUALITY_HOLDOUT = 0
+LM_HOLDOUT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 DOCUMENT_END_ID = 1
 
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -27,6 +39,10 @@ class Corpus:
         """One whole table."""
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 
+    def url_rules(self) -> DataFrame:
+        """The hosts and paths that are allowed or blocked outright."""
+        return literal_table(self.spark, URL_RULES, RULES_SCHEMA)
+
     def quality_classifier(self, documents: DataFrame) -> QualityClassifier:
         """A classifier fitted to the corpus's labels of ``documents``, of which a fifth is held out."""
         return QualityClassifier.fit(documents, self.read("labels").where(~in_fold(QUALITY_HOLDOUT)))

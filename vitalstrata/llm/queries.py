@@ -7,11 +7,23 @@ label) and ``pages`` (page_id, url, html).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.columns import in_fold
-from vitalstrata.llm.corpus import QUALITY_HOLDOUT, Corpus, packing_manifest
+from vitalstrata.llm.batches import tokenizer_file
+from vitalstrata.llm.columns import in_fold, whole_text
+from vitalstrata.llm.corpus import LM_HOLDOUT, PIECE_MODEL, QUALITY_HOLDOUT, Corpus, packing_manifest
+from vitalstrata.llm.embedding_dedup import EmbeddingDedup
 from vitalstrata.llm.exact_dedup import exact_copy_groups
+from vitalstrata.llm.lattice_lm import score_documents
+from vitalstrata.llm.license_scan import LICENSE_NAMES, scan_licenses
 from vitalstrata.llm.quality import ACCEPT_FROM
 from vitalstrata.llm.simhash import SimHash
+from vitalstrata.llm.subword_codec import SubwordCodec
+from vitalstrata.llm.url_filter import judge_pages
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest rule that fits it, or else by its aliases."""
+    corpus = Corpus(spark, sf_dir)
+    return judge_pages(corpus.read("pages"), corpus.url_rules())
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,6 +31,42 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_manifest(Corpus(spark, sf_dir).read("documents"))
 
 
+def lattice_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability over all its subword cuts, under a model adapted to four fifths of them."""
+    return score_documents(Corpus(spark, sf_dir).read("documents"), in_fold(LM_HOLDOUT), tokenizer_file(PIECE_MODEL))
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98, with the audited recall."""
+    return EmbeddingDedup().groups(Corpus(spark, sf_dir).read("embeddings"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence labels and best containment, and where it names the MIT, Apache or GPL licence."""
+    names = [template.text for template in LICENSE_NAMES]
+    scanned = scan_licenses(Corpus(spark, sf_dir).read("documents"))
+    named = scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(names)))
+    return named.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    codec = SubwordCodec(spark, tokenizer_file(PIECE_MODEL))
+    documents = Corpus(spark, sf_dir).read("documents")
+    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"), F.md5(whole_text()).alias("digest"))
+    restored = F.md5(codec.decode(F.col("ids"))) == F.col("digest")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), restored.alias("restored"))
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the one that stays in its place, among texts equal but for white space."""
     return exact_copy_groups(Corpus(spark, sf_dir).read("documents"))
