@@ -67,7 +67,7 @@ def test_an_appended_row_is_not_hidden_by_an_earlier_deletion(spark, warehouse):
 
 
 def test_any_name_stays_inside_its_layer(spark, warehouse):
-    names = ["..", "../outside", "_hidden", "a b*", "é%41"]
+    names = ["..", "../outside", "_hidden", "a b*", "é%41", "資" * 300, "資" * 301]
     warehouse.raw.write_all({name: spark.range(size) for size, name in enumerate(names)})
     assert [path.name for path in Path(warehouse.root).iterdir()] == ["raw"]
     assert sorted(warehouse.raw.table_names()) == names
@@ -82,6 +82,30 @@ def test_a_published_layer_can_be_queried_in_sql(spark, warehouse):
     assert rows(spark.sql("SELECT * FROM published.t")) == [(1, "a"), (2, "c")]
 
 
+def test_published_names_follow_every_later_write(spark, warehouse):
+    warehouse.layer("followed").write("t", pairs(spark, {1: "a"}))
+    warehouse.layer("followed").publish()
+    layer = warehouse.layer("followed")
+    layer.write("t", pairs(spark, {2: "b", 3: "c"}))
+    layer.table("t").append(pairs(spark, {4: "d"}))
+    for changes in ({2: None, 5: "e"}, {5: "f"}):
+        layer.table("t").upsert(pairs(spark, changes), ["key"], delete_where=F.isnull("value"))
+    assert rows(spark.table("followed.t")) == [(3, "c"), (4, "d"), (5, "f")]
+    layer.table("later").replace(pairs(spark, {}), partition_by=["value"])
+    assert spark.table("followed.later").columns == ["key", "value"]
+
+
+def test_a_hundred_appends_leave_few_parts_and_spare_the_large_one(spark, warehouse):
+    table = warehouse.omop.table("t")
+    table.replace(spark.range(100, 200_000, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1), last=number)
+    stored, properties = warehouse.omop.table("t").read_with_properties()
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= tables.MAX_PARTS and large in stored.inputFiles()
+    assert stored.count() == stored.distinct().count() == 200_000 and properties["last"] == 99
+
+
 def test_missing_settings_are_named(spark):
     with pytest.raises(ValueError, match="root, curated"):
         Warehouse(spark, "", LayerNames(curated=" "))

@@ -1,14 +1,22 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from hashlib import sha256
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LONGEST_PLAIN_NAME = 100
+
 
 def folder_name(name: str) -> str:
-    """``name`` as one harmless path segment, whatever slashes, dots or wildcards it holds."""
-    return quote(name, safe="").replace(".", "%2E")
+    """``name`` as one harmless path segment, whatever its length and whatever slashes, dots or wildcards it holds."""
+    escaped = quote(name, safe="").replace(".", "%2E")
+    if len(escaped) <= _LONGEST_PLAIN_NAME:
+        return escaped
+    return f"{escaped[:_LONGEST_PLAIN_NAME]}-{sha256(name.encode()).hexdigest()[:32]}"
 
 
 class Folder:
@@ -17,12 +25,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(self.path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str = "") -> bool:
+        """Whether one entry, or the folder itself, is there."""
+        return self._fs.exists(self._child(name))
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._root)
+    def has_data(self, name: str = "") -> bool:
+        """Whether one entry, or the folder itself, holds anything but Spark's hidden markers."""
+        return self.last_name(f"{name}/[^_.]*") is not None
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
@@ -31,6 +42,16 @@ class Folder:
         self._fs.deleteOnExit(self._new_path(path))
         return path
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`create_temporary`, but the subfolder is removed as soon as the block ends."""
+        path = self.create_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._new_path(path), True)
+            self._fs.cancelDeleteOnExit(self._new_path(path))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The last segments of the paths under the folder that match a glob, sorted."""
         matches = self._fs.globStatus(self._child(pattern)) or []

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vitalstrata-")
     if not context.getCheckpointDir():
@@ -38,6 +40,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """The rows, written as Parquet, so that later plans can prune their columns and know their size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialized`, but only until the block ends, so that a stream's working files don't pile up."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).temporary("vitalstrata") as folder:
+        yield _written(rows, folder, partition_by)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

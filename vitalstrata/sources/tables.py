@@ -7,7 +7,7 @@ Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from vitalstrata.operators.frames import union_all
 from vitalstrata.sources.files import Folder
+from vitalstrata.sources.views import view_query
 
 MAX_CHANGE_SETS = 16
+MAX_PARTS = 16
 
 
 class TableNotFound(LookupError):
@@ -37,14 +39,23 @@ class _Manifest:
 
 
 class Table:
-    """A stored table. ``stamp`` is added to the properties of everything written through this handle."""
-
-    def __init__(self, spark: SparkSession, path: str, stamp: Mapping | None = None, file_format: str = "parquet"):
+    """A stored table. A write through this handle adds ``stamp`` to its properties, and ends with ``after_write``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stamp: Mapping | None = None,
+        file_format: str = "parquet",
+        after_write: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
         self._stamp = stamp or {}
         self._format = file_format
+        self._after_write = after_write
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -70,6 +81,15 @@ class Table:
             rows = untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted"))
         return rows, manifest.properties
 
+    def query(self) -> str:
+        """The current rows as SQL over their folders, for a catalog view."""
+        manifest = self._manifest()
+        parts, changes = (
+            [f"{self.path}/{name}" for name in names if self._folder.has_data(name)]
+            for names in (manifest.parts, manifest.changes)
+        )
+        return view_query(StructType.fromJson(manifest.schema), parts, changes, manifest.key)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties) -> None:
         """Make ``rows`` and ``properties`` the table's whole contents."""
         fresh = _Manifest(self._manifest().number, rows.schema.toNullable().jsonValue(), partition_by)
@@ -83,7 +103,9 @@ class Table:
         elif manifest.changes:
             self.upsert(rows, manifest.key, **properties)
         else:
-            self._commit(replace(manifest, parts=[*manifest.parts, self._write(rows, manifest)]), properties)
+            manifest = self._commit(replace(manifest, parts=[*manifest.parts, self._write(rows, manifest)]), properties)
+            if len(manifest.parts) > MAX_PARTS:
+                self._fold_parts(manifest)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None, **properties) -> None:
         """Insert or replace ``rows`` by their unique, non-null ``key``, or delete it where a condition holds.
@@ -121,6 +143,13 @@ class Table:
         past = [name for name in self._folder.names("rows-*") if int(name.split("-")[1]) <= manifest.number]
         return [f"{self.path}/{name}" for name in past if name not in (*manifest.parts, *manifest.changes)]
 
+    def _fold_parts(self, manifest: _Manifest) -> None:
+        """Merge the smallest parts. A larger one joins only if that doubles it, so a row is seldom rewritten."""
+        sizes, parts = zip(*sorted((self._folder.size(part), part) for part in manifest.parts))
+        count = max((n for n in range(2, len(parts) + 1) if 2 * sizes[n - 1] <= sum(sizes[:n])), default=2)
+        merged = self._write(self._scan(parts[:count], StructType.fromJson(manifest.schema), manifest), manifest)
+        self._commit(replace(manifest, parts=[*parts[count:], merged]), {})
+
     def _fold_changes(self, manifest: _Manifest) -> None:
         """Merge the change sets into one, or into the table itself once they are half its size."""
         if 2 * sum(map(self._folder.size, manifest.changes)) >= sum(map(self._folder.size, manifest.parts)):
@@ -150,11 +179,21 @@ class Table:
         return name
 
     def _manifest(self) -> _Manifest:
-        name = self._folder.last_name("manifest-*.json")
-        return _Manifest(**json.loads(self._folder.read_text(name))) if name else _Manifest()
+        """The newest manifest. Their numbers have no gaps, so a few probes find it without listing the folder."""
+        number, step = self._last_seen, 1
+        while step:
+            found = self._folder.exists(_manifest_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._last_seen = number
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_file(number)))) if number else _Manifest()
 
     def _commit(self, manifest: _Manifest, properties: Mapping) -> _Manifest:
         properties = {**manifest.properties, **self._stamp, **properties}
         manifest = replace(manifest, number=manifest.number + 1, properties=properties)
-        self._folder.publish(f"manifest-{manifest.number:08d}.json", json.dumps(asdict(manifest)).encode())
+        self._folder.publish(_manifest_file(manifest.number), json.dumps(asdict(manifest)).encode())
+        self._after_write()
         return manifest
+
+
+def _manifest_file(number: int) -> str:
+    return f"manifest-{number:08d}.json"

@@ -1,5 +1,6 @@
 """The layers of a warehouse: named groups of tables under one root folder."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -8,11 +9,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.concurrency import run_together
-from vitalstrata.functions.quoting import sql_name
+from vitalstrata.functions.quoting import sql_name, sql_text
 from vitalstrata.sources.files import Folder, folder_name
 from vitalstrata.sources.scratch import scratch_folder
 from vitalstrata.sources.tables import Table
 
+_PUBLISHED = ".published"
+
 
 class Layer:
     """Tables addressed by name. The layer's folder is created by the first write."""
@@ -21,16 +24,18 @@ class Layer:
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{folder_name(name)}"
-        self._stamp = stamp
+        self._stamp = stamp or {}
 
     def table(self, name: str, file_format: str = "parquet") -> Table:
         """A handle on one table, written or not."""
-        return Table(self.spark, f"{self.path}/{folder_name(name)}", self._stamp, file_format)
+        path, stamp = f"{self.path}/{folder_name(name)}", {**self._stamp, "name": name}
+        return Table(self.spark, path, stamp, file_format, after_write=partial(self._point_view, name))
 
     def table_names(self) -> list[str]:
-        """The names of the complete tables."""
-        names = map(unquote, Folder(self.spark, self.path).names())
-        return [name for name in names if self.table(name).exists()]
+        """The names of the complete tables. A long name is shortened in its folder's, but saved in full."""
+        folders = Folder(self.spark, self.path).names()
+        tables = {folder: Table(self.spark, f"{self.path}/{folder}") for folder in folders}
+        return [table.properties().get("name", unquote(folder)) for folder, table in tables.items() if table.exists()]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
@@ -57,16 +62,22 @@ class Layer:
             self.read(name).createOrReplaceTempView(sql_name(f"{self.name}_{name}"))
 
     def publish(self) -> None:
-        """Make the tables, as they are now, readable by all users of the catalog as ``<layer>.<table>``.
+        """Make the tables readable by all users of the catalog as ``<layer>.<table>``, now and after every write.
 
-        Each becomes a view in a database that is created if it is missing. A lasting view needs one plain
-        folder, so a table with pending changes is compacted first.
+        Each becomes a view in a database that is created if it is missing. A catalog takes only names of letters,
+        digits and underscores, so tables named otherwise are left out.
         """
-        database = sql_name(self.name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in self.table_names():
-            files = f"parquet.{sql_name(self.table(name).compact())}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{sql_name(name)} AS SELECT * FROM {files}")
+        folder, location = Folder(self.spark, self.path), sql_text(f"{self.path}/.catalog")
+        if not folder.exists(_PUBLISHED):
+            folder.publish(_PUBLISHED, b"")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.name)} LOCATION {location}")
+        run_together(self.spark, [partial(self._point_view, name) for name in self.table_names()])
+
+    def _point_view(self, name: str) -> None:
+        """The database may be gone, as it is in a new application whose catalog has no metastore."""
+        is_published = Folder(self.spark, self.path).exists(_PUBLISHED) and re.fullmatch(r"\w+", name, re.ASCII)
+        if is_published and self.spark.catalog.databaseExists(database := sql_name(self.name)):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{sql_name(name)} AS {self.table(name).query()}")
 
 
 @dataclass(frozen=True)
