@@ -18,9 +18,8 @@ class Sample:
     def __init__(self, folder: Path):
         self.folder = str(folder)
         self._database = duckdb.connect()
-        for table in [*BRONZE_FILES.values(), "fhir_ndjson", "omop_concept"]:
-            path = folder / f"{table}.parquet"
-            self._database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in [*folder.glob("fhir_*.parquet"), folder / "omop_concept.parquet"]:
+            self._database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
 
     def sql(self, statement: str):
         return self._database.sql(statement)
@@ -100,6 +99,14 @@ def bronze_frame(spark, resource_type: str, records):
     return literal_table(spark, [[record.get(name) for name in names] for record in filled], schema)
 
 
+def write_extract(spark, folder: Path, lines=(), **records) -> str:
+    """An extract of the given Bronze records, by resource type, and one batch of landed lines."""
+    for resource_type, name in BRONZE_FILES.items():
+        bronze_frame(spark, resource_type, records.get(resource_type, [])).write.parquet(f"{folder}/{name}.parquet")
+    lines_frame(spark, lines).write.parquet(f"{folder}/fhir_ndjson.parquet")
+    return str(folder)
+
+
 def observation(patient, code, value, time=None, system="http://loinc.org", unit=None) -> dict:
     return {
         "subject": {"patientid": patient},

@@ -62,7 +62,7 @@ def test_stored_tables_can_be_queried_by_name(built, capsys):
 @pytest.mark.parametrize(
     "command", [["refresh", "--start-at", "curated"], ["direct", "--loinc-system", EXTRACT_LOINC_SYSTEM]]
 )
-def test_another_study_needs_only_a_settings_file(built, tmp_path, command):
+def test_another_study_needs_only_a_settings_file(built, tmp_path, capsys, command):
     omop_files = set(built.omop.read("measurement").inputFiles())
     settings = tmp_path / "study.json"
     models = {"outcomes": {"overweight": "label_overweight"}, "inputs": ["weight_kg", "height_cm"]}
@@ -72,6 +72,19 @@ def test_another_study_needs_only_a_settings_file(built, tmp_path, command):
     columns = built.layer("teen_models").read("predictions").columns
     assert columns == ["person_id", "predicted_label_overweight", "overweight_risk"]
     assert set(built.omop.read("measurement").inputFiles()) == omop_files
+    assert run(built, "report", "top_risks", "risk_groups", "--study", settings, *layers) == 0
+    assert {"Overweight risk", "2. Overweight high"} <= set(map(str.strip, capsys.readouterr().out.split("|")))
+
+
+def test_bands_are_a_settings_file_and_cross_validation_spares_the_models(built, tmp_path, capsys):
+    settings, predictions = tmp_path / "bands.json", built.models.read("predictions").inputFiles()
+    settings.write_text('{"high_from_kg": 60, "ranges": {"4548-4": {"high": [7, 9]}}}')
+    assert run(built, "try-bands", "--bands", settings) == 0 and "chosen" in capsys.readouterr().out
+    settings.write_text('{"high_from_kg": 40}')
+    assert run(built, "try-bands", "--bands", settings) == 1
+    assert run(built, "cross-validate", "--folds", 2) == 0 and built.models.read("fold_metrics").count() == 4
+    assert built.models.read("fold_spread").count() == 12
+    assert built.models.read("predictions").inputFiles() == predictions
 
 
 def test_enrichment_adds_a_linked_panel_to_every_screening_in_a_layer_of_its_own(built):

@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 from tests.support import json_leaves, lines_frame
-from vitalstrata.fhir.bronze import to_bronze
+from vitalstrata.fhir.bronze import STUDY_FIELDS, to_bronze
 from vitalstrata.fhir.discovery import field_inventory
 from vitalstrata.fhir.resources import current_resources, scan_lines
-from vitalstrata.fhir.shapes import derive_fields
+from vitalstrata.fhir.shapes import Shape, defined_shape
+from vitalstrata.fhir.standard import built_in_standard
 
 OBSERVATION = {
     "subject": {"reference": "Patient/p"},
@@ -81,14 +82,16 @@ def test_odd_values_never_cost_another_field(spark):
         "value.quantity.unit": (str, "valueQuantity", "unit"),
         "value.quantity.value": (float, "valueQuantity", "value"),
     }
-    for fields in (None, derive_fields(resources, complete=True)["Observation"]):
-        bronze = to_bronze(resources, "Observation", fields).selectExpr("id", *columns).collect()
+    for shape in (Shape(STUDY_FIELDS["Observation"]), defined_shape(built_in_standard(), "Observation")):
+        bronze = to_bronze(resources, "Observation", *shape).selectExpr("id", *columns).collect()
         assert len(bronze) == len(documents)
         for resource_id, *values in bronze:
             for found, (kind, *path) in zip(values, columns.values(), strict=True):
                 sent = value_at(documents[resource_id], *path)
                 if kind is float:
                     assert found == (sent if type(sent) in (int, float) else None)
+                elif shape.lossless:
+                    assert found == (sent if isinstance(sent, str) else None)
                 else:
                     assert (found if sent is None or isinstance(sent, str) else json.loads(found)) == sent
 

@@ -2,8 +2,11 @@
 
 import gzip
 
+from pyspark.sql import functions as F
+
 from tests.support import land, lines_frame, resource, rows
 from vitalstrata.fhir.resources import accepted_versions, count_changes, current_resources, patient_links, scan_lines
+from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.operators.frames import literal_table
 from vitalstrata.plans.ingest import import_files
 from vitalstrata.sources.landing import LandingFolder
@@ -110,3 +113,35 @@ def test_delivered_lines_come_back_unchanged_whatever_their_file_is_called(spark
     landing = LandingFolder(spark, str(tmp_path))
     landing.deliver(lines)
     assert rows(landing.lines(), *lines.columns) == rows(lines)
+
+
+def test_lines_that_start_with_a_byte_order_mark_are_treated_alike(spark, tmp_path):
+    marked = ["\ufeff" + resource("Patient", name) for name in "ab"]
+    landing = LandingFolder(spark, str(tmp_path))
+    landing.deliver(lines_frame(spark, [*marked, GOOD]))
+    expected = {**dict.fromkeys(marked, "not_json_object"), GOOD: None}
+    assert dict(rows(scan_lines(landing.lines()), "line_text", "error")) == expected
+
+
+def test_a_repeated_member_name_is_rejected_rather_than_half_read(spark):
+    line = resource("Procedure", "b", status="completed")[:-1] + ', "note": [{"text": "x", "text": "y"}]}'
+    assert rows(scan_lines(lines_frame(spark, [line])), "error") == [("not_json_object",)]
+
+
+def test_the_same_batches_landed_afresh_change_neither_counters_nor_quarantine(spark, warehouse, tmp_path):
+    for attempt in ("first", "second"):
+        landing = LandingFolder(spark, str(tmp_path / attempt))
+        landing.deliver(lines_frame(spark, [GOOD, "junk", "junk"], [GOOD]))
+        store = import_files(landing, warehouse.store)
+        assert rows(store.counters()) == [(1, 1, 2), (2, 1, 0)]
+        assert rows(store.quarantine(), "line_text", "n_lines") == [("junk", 2)]
+
+
+def test_parts_of_a_file_add_up_and_the_mended_whole_replaces_them(spark, warehouse):
+    store = ResourceStore(warehouse.store)
+    for part in ("a", "b", "b"):
+        lines = lines_frame(spark, [GOOD, "junk"]).withColumn("file_part", F.lit(part))
+        store.import_scanned(scan_lines(lines), whole_files=False)
+    assert rows(store.counters()) == [(1, 2, 2)] and rows(store.rejections()) == [("not_json_object", 2)]
+    store.import_scanned(scan_lines(lines_frame(spark, [GOOD] * 4)))
+    assert rows(store.counters()) == [(1, 4, 0)] and store.quarantine().count() == 0

@@ -9,11 +9,13 @@ import pytest
 from tests import brute_force
 from vitalstrata.models import queries
 from vitalstrata.models.sql import NEW_PATIENT_FEATURES
+from vitalstrata.omop.sql import MEASUREMENTS, PEOPLE
 from vitalstrata.plans import queries as jobs
 from vitalstrata.plans.sql import FEATURES_AFTER_IMPORT
+from vitalstrata.screening.queries import glycemic_panel_enrichment
 from vitalstrata.streaming.queries import stream_risk_scores
-from vitalstrata.study.spec import CHILD_RISK_STUDY, DIRECT_RISK_STUDY
-from vitalstrata.study.sql import DIRECT_FEATURES, FEATURES
+from vitalstrata.study.spec import CHILD_RISK_STUDY, DIRECT_RISK_STUDY, TEEN_WEIGHT_STUDY
+from vitalstrata.study.sql import DIRECT_FEATURES, FEATURES, TEEN_WEIGHT_FEATURES, features_of
 
 INPUTS = list(CHILD_RISK_STUDY.inputs)
 TERMS = [*INPUTS, "intercept"]
@@ -307,3 +309,45 @@ def test_risk_groups(run, risks):
     names = name_by_risks(risks, ["1. Both high", "2. Obesity high", "3. Diabetes high", "4. Neither high"])
     expected = [[name, len(group), *map(shown, group.mean())] for name, group in risks.groupby(names)]
     assert run(queries.risk_distribution).to_numpy().tolist() == expected
+
+
+def newton_risks(training, scored, inputs, label) -> np.ndarray:
+    fills = training[list(inputs)].astype(float).mean()
+    coefficients = brute_force.newton_fit(brute_force.design(training, inputs), training[label])[:, 1]
+    return brute_force.sigmoid(brute_force.design(scored, inputs, fills) @ coefficients)
+
+
+def test_each_fold_is_scored_by_a_fit_on_the_other_four(run, people):
+    found = run(queries.cross_validate_models, "person_id")
+    assert found.index.equals(people.index) and set(found.fold) == {1, 2, 3, 4, 5}
+    for fold, scored in found.groupby("fold"):
+        for name, label in OUTCOMES.items():
+            expected = newton_risks(people[found.fold != fold], people[found.fold == fold], INPUTS, label)
+            assert scored[f"{name}_risk"].to_numpy() == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_second_study_gets_its_own_ranks_and_groups(run, sample):
+    found = run(jobs.second_study_risk_report, "person_id")
+    teens = sample.sql(TEEN_WEIGHT_FEATURES).df().set_index("person_id").sort_index()
+    for name, label in TEEN_WEIGHT_STUDY.outcomes.items():
+        best = brute_force.pairwise_auc(teens[label], newton_risks(teens, teens, TEEN_WEIGHT_STUDY.inputs, label))
+        assert found[label].equals(teens[label])
+        assert brute_force.pairwise_auc(teens[label], found[f"{name}_risk"]) > best - 0.05
+    assert found.combined_risk.tolist() == list(map(shown, (found.overweight_risk + found.high_glucose_risk) / 2))
+    ranked = found.sort_values(["combined_risk", "person_id"], ascending=[False, True]).top_rank
+    assert ranked[:20].tolist() == list(range(1, 21)) and ranked[20:].isna().all()
+    groups = np.array([["neither", "high_glucose"], ["overweight", "both"]])
+    high = (found[["overweight_risk", "high_glucose_risk"]] >= 0.5).to_numpy(int)
+    assert found.risk_group.tolist() == groups[*high.T].tolist()
+
+
+def test_enriched_scores_rest_on_recorded_and_added_results_alike(run, sample, tmp_path):
+    panels, found = run(glycemic_panel_enrichment), run(jobs.enriched_risk_scores, "person_id")
+    panels.rename(columns={"code": "measurement_source_value"}).to_parquet(tmp_path / "panels.parquet")
+    enriched = f"FROM ({MEASUREMENTS}) UNION ALL BY NAME FROM '{tmp_path}/panels.parquet'"
+    expected = sample.sql(features_of(PEOPLE, enriched)).df().set_index("person_id").sort_index()
+    compared = [*INPUTS, *CHILD_RISK_STUDY.labels]
+    pd.testing.assert_frame_equal(found[compared], expected[compared], check_dtype=False)
+    assert found.n_synthetic.equals(panels.person_id.value_counts().reindex(found.index, fill_value=0))
+    assert brute_force.pairwise_auc(found.label_diabetes, found.diabetes_risk) > 0.6
+    assert run(jobs.glycemic_band_tuning, "scenario").diabetes["default"] == found.label_diabetes.sum()

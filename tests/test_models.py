@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
 from vitalstrata.models.evaluation import cutoff_sweep, evaluate
-from vitalstrata.models.experiments import final_coefficients
+from vitalstrata.models.experiments import cross_validate, final_coefficients
 from vitalstrata.models.explanation import attributions
 from vitalstrata.models.logistic import TooFewClasses, class_probability, fit_models
 from vitalstrata.models.preparation import Holdout, Scaling, all_specs, binary_specs
@@ -132,6 +132,24 @@ def test_final_fits_report_separable_and_one_class_labels(features):
     assert outcome(features.where("label_diabetes = 0")) == {("obesity", False, True), ("diabetes", True, False)}
 
 
+def test_people_without_a_label_are_left_out_of_that_labels_model_only(features, warehouse):
+    existing_case = F.col("person_id").endswith("7")
+    forecast = features.withColumn("label_obese", F.when(~existing_case, F.col("label_obese")))
+    registry = ModelRegistry(warehouse.models)
+    registry.train(forecast, all_specs(STUDY), STUDY)
+    held_out = features.where(Holdout().is_eval())
+    sizes = {"obesity": held_out.where(~existing_case).count(), "diabetes": held_out.count()}
+    assert dict(rows(evaluate(registry.load_all(sizes)), "model", "n_eval")) == sizes
+    assert dict(rows(final_coefficients(forecast, STUDY), "model", "n_people")) == {"obesity": 135, "diabetes": 150}
+
+
+def test_a_fold_whose_training_rows_lack_a_class_gets_no_risk(features):
+    one_case = features.withColumn("label_diabetes", (F.col("person_id") == "p0").cast("bigint"))
+    risks = cross_validate(one_case, STUDY, folds=2)["fold_risks"].collect()
+    (fold_of_the_case,) = (row.fold for row in risks if row.label_diabetes)
+    assert all((row.diabetes_risk is None) == (row.fold == fold_of_the_case) and row.obesity_risk for row in risks)
+
+
 def test_a_risk_that_shows_as_a_half_is_not_yet_high(spark):
     risks = [("r4", 0.1, 0.7), ("r3", 0.5, 0.5), ("r2", 0.4996, 0.4996), ("r1", 0.9, 0.2005)]
     predictions = literal_table(spark, risks, "person_id string, obesity_risk double, diabetes_risk double")

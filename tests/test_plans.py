@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import plan_of
 from vitalstrata.fhir import queries as fhir
 from vitalstrata.fhir.resources import scan_lines
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.omop import queries as omop
+from vitalstrata.plans import queries as jobs
 from vitalstrata.screening import queries as screening
 from vitalstrata.sources.extract import Extract
 from vitalstrata.study import queries as study
@@ -68,10 +70,26 @@ def test_row_numbering_gathers_and_broadcasts_only_bucket_sizes(plan):
 
 
 def test_each_line_is_parsed_once(plan):
-    assert plan(fhir.import_change_counts).count("from_json(") == 1
+    assert plan(fhir.import_change_counts).count("parseJson") == 1
 
 
 def test_one_type_is_read_from_its_own_partition(spark, data_dir, warehouse):
     store = ResourceStore(warehouse.store)
     store.import_scanned(scan_lines(Extract(spark, str(data_dir / "sf0.001")).lines()))
     assert re.search(r"PartitionFilters: .*type_folder#\d+ = Claim", plan_of(store.resources("Claim")))
+
+
+@pytest.mark.parametrize("query", [jobs.files_to_risk_scores, jobs.study_features_after_import])
+def test_a_merge_shuffles_the_stored_observations_by_id_once(spark, data_dir, monkeypatch, query):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def recording(write):
+        return lambda writer, *more, **options: plans.append(plan_of(writer._df)) or write(writer, *more, **options)
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    query(session, str(data_dir / "sf0.001"))
+    reading = [text for text in plans if "/raw/Observation/" in text]
+    assert sum(len(re.findall(r"Left keys \[1\]: \[(source_)?id#", text)) for text in reading) == 1
+    assert not any("InMemoryRelation" in text for text in plans)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support import Sample
 from vitalstrata.fhir import queries as fhir
 from vitalstrata.fhir import sql as fhir_sql
 from vitalstrata.models import queries as models
@@ -114,3 +115,16 @@ def test_updated_measurements_have_the_stated_rows_and_unique_ids(spark, sample,
 def test_exported_lines_carry_the_bronze_values(spark, sample):
     exported = plans.ndjson_bulk_export(spark, sample.folder)
     sample.assert_matches(exported, plans_sql.EXPORTED_LINE_FIELDS, ignoring=["resource_json"])
+
+
+def test_an_updated_omop_layer_has_the_stated_rows_and_keeps_their_ids(spark, sample):
+    traced = plans.omop_layer_after_import(spark, sample.folder)
+    sample.assert_matches(traced, plans_sql.OMOP_ROWS_AFTER_IMPORT, ignoring=["old_row_id", "row_id"])
+    numbered = traced.where("table_name != 'person'").collect()
+    assert all(row.old_row_id == (None if row.outcome == "inserted" else row.row_id) for row in numbered)
+    assert len({(row.table_name, row.row_id) for row in numbered if row.row_id > 0}) == len(numbered)
+
+
+def test_published_names_show_a_second_senders_files_merged_into_complete_bronze(spark, data_dir):
+    extract = Sample(data_dir / "sf0.01")
+    extract.assert_matches(plans.full_bronze_after_import(spark, extract.folder), plans_sql.FEATURES_WITH_CONTEXT)

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, all working on the warehouse under ``--root``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -13,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstrata.fhir.standard import Standard, built_in_standard
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.loinc import LOINC_SYSTEM
+from vitalstrata.models.experiments import cross_validate
 from vitalstrata.models.preparation import Holdout
 from vitalstrata.models.registry import ModelRegistry
 from vitalstrata.plans import ingest, layers
-from vitalstrata.plans.enrichment import write_enriched_bronze
+from vitalstrata.plans.enrichment import compare_bands, write_enriched_bronze
 from vitalstrata.plans.layers import Reports
 from vitalstrata.plans.refresh import RefreshStopped, refresh, refresh_direct, refresh_from_files
 from vitalstrata.plans.reports import REPORTS, WarehouseReports
 from vitalstrata.plans.update import apply_delivery
+from vitalstrata.screening.bands import Bands
 from vitalstrata.screening.schedule import Programme
 from vitalstrata.session import get_session
 from vitalstrata.sources.extract import CONCEPT_SCHEMA, Extract
@@ -45,9 +48,11 @@ _OPTIONS = {
     "--first-batch": {"type": int, "help": "leave out the batches before this one"},
     "--validate": {"action": "store_true", "help": "also reject resources that break the FHIR R4 rules"},
     "--complete": {"action": "store_true", "help": "export all standard fields and drop nothing"},
-    "--definitions": {"help": "NDJSON of FHIR StructureDefinitions and ValueSets, in place of the built-in ones"},
+    "--definitions": {"help": "NDJSON of StructureDefinitions and ValueSets, or an extract with definition tables"},
     "--concepts": {"help": "Parquet table of OMOP concepts, to fill the concept ids"},
     "--study": {"type": Path, "help": "JSON file of study settings, in place of the child risk study"},
+    "--bands": {"type": Path, "help": "JSON file of weight limits and result ranges, in place of the usual ones"},
+    "--folds": {"type": int, "default": 5, "help": "how many parts the cohort is split into"},
     "--seed": {"type": int, "default": Holdout.seed, "help": "chooses the holdout, or the synthetic values"},
     "--start-at": {"choices": ["omop", "curated", "models"], "default": "omop", "help": "keep the stages before it"},
     "--stop-before": {"choices": ["curated", "models"], "help": "stop, and report failure, before this stage"},
@@ -69,7 +74,7 @@ def import_files(warehouse: Warehouse, options) -> Reports:
     """Import NDJSON files into the resource store."""
     standard = _standard(warehouse, options) if options.validate else None
     store = ingest.import_files(_landing(warehouse, options), warehouse.store, options.first_batch, standard)
-    return {"import_counters": store.counters()}
+    return {"import_counters": store.counters(), "rejections": store.rejections()}
 
 
 def export_bronze(warehouse: Warehouse, options) -> Reports:
@@ -89,11 +94,17 @@ def enrich(warehouse: Warehouse, options) -> Reports:
     """Copy the raw layer, adding synthetic yearly glycemic panels for a demonstration."""
     if options.layer == warehouse.names.raw:
         raise ValueError("synthetic results must go to a layer of their own, not to the raw layer")
-    target, programme = warehouse.layer(options.layer), Programme(options.as_of)
-    tables = write_enriched_bronze(warehouse.raw, target, programme, options.seed, options.loinc_system)
+    target, programme, bands = warehouse.layer(options.layer), Programme(options.as_of), _bands(options)
+    tables = write_enriched_bronze(warehouse.raw, target, programme, options.seed, options.loinc_system, bands)
     return {"bronze_tables": ingest.largest_tables(tables)}
 
 
+def try_bands(warehouse: Warehouse, options) -> Reports:
+    """Show the class balance that enriching would give with the usual bands and with the chosen ones."""
+    scenarios, programme = {"default": Bands(), "chosen": _bands(options)}, Programme(options.as_of)
+    return {"class_balance": compare_bands(warehouse.raw, scenarios, _study(options), programme, options.seed)}
+
+
 def refresh_layers(warehouse: Warehouse, options) -> Reports:
     """Rebuild the OMOP, curated and models layers from the raw layer."""
     study, holdout, concepts = _study(options), Holdout(options.seed), _concepts(warehouse, options)
@@ -123,9 +134,15 @@ def score(warehouse: Warehouse, options) -> Reports:
     return {"predictions": layers.write_predictions(warehouse.curated, warehouse.models, _study(options))}
 
 
+def validate_models(warehouse: Warehouse, options) -> Reports:
+    """Cross-validate the study's binary models on the stored features, leaving the stored models as they are."""
+    results = cross_validate(warehouse.curated.read("features"), _study(options), options.folds, options.seed)
+    return warehouse.models.write_all(results)
+
+
 def report(warehouse: Warehouse, options) -> Reports:
     """Show reports on the stored layers."""
-    source = WarehouseReports(warehouse, _study(options), Programme(options.as_of))
+    source = WarehouseReports(warehouse, _study(options), Programme(options.as_of), _bands(options))
     reports = {name: REPORTS[name](source) for name in options.report}
     return warehouse.layer(options.save_to).write_all(reports) if options.save_to else reports
 
@@ -138,7 +155,7 @@ def sql(warehouse: Warehouse, options) -> Reports:
 
 
 def publish(warehouse: Warehouse, options) -> Reports:
-    """Offer the current tables to other users of the catalog, as views named like omop.person."""
+    """Offer the tables to other users of the catalog, as views like omop.person that follow every write."""
     for layer in warehouse.layers():
         layer.publish()
     return {}
@@ -189,13 +206,15 @@ _COMMANDS = {
     "import": (import_files, ["landing", "--batch", "--first-batch", "--validate", "--definitions"]),
     "export-bronze": (export_bronze, ["--complete", "--definitions"]),
     "export-ndjson": (export_ndjson, []),
-    "enrich": (enrich, ["layer", "--as-of", "--seed", "--loinc-system"]),
+    "enrich": (enrich, ["layer", "--as-of", "--seed", "--bands", "--loinc-system"]),
+    "try-bands": (try_bands, ["--bands", "--study", "--as-of", "--seed"]),
     "refresh": (refresh_layers, ["--study", "--seed", "--concepts", "--start-at", "--stop-before"]),
     "direct": (direct, ["--study", "--seed", "--loinc-system"]),
     "run": (run_all, ["landing", "--batch", "--first-batch", "--study", "--seed", "--concepts"]),
     "update": (update, ["landing", "--batch", "--first-batch", "--study", "--concepts"]),
     "score": (score, ["--study"]),
-    "report": (report, ["report", "--study", "--as-of", "--save-to"]),
+    "cross-validate": (validate_models, ["--study", "--seed", "--folds"]),
+    "report": (report, ["report", "--study", "--as-of", "--bands", "--save-to"]),
     "sql": (sql, ["statement"]),
     "publish": (publish, []),
     "compact": (compact, []),
@@ -246,11 +265,18 @@ def _study(options, default: Study = CHILD_RISK_STUDY) -> Study:
     return Study.from_json(options.study.read_text()) if options.study else default
 
 
+def _bands(options) -> Bands:
+    return Bands(**json.loads(options.bands.read_text())) if options.bands else Bands()
+
+
 def _concepts(warehouse: Warehouse, options) -> DataFrame | None:
     return warehouse.spark.read.schema(CONCEPT_SCHEMA).parquet(options.concepts) if options.concepts else None
 
 
 def _standard(warehouse: Warehouse, options) -> Standard:
-    if options.definitions:
-        return Standard.from_definitions(warehouse.spark.read.text(options.definitions))
-    return built_in_standard()
+    if not options.definitions:
+        return built_in_standard()
+    extract = Extract(warehouse.spark, options.definitions)
+    if extract.has_definitions():
+        return extract.standard()
+    return Standard.from_definitions(warehouse.spark.read.text(options.definitions))

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.fhir.fields import Field, bronze_columns, wire_members, with_wire
+from vitalstrata.fhir.fields import UNTYPED, Field, bronze_columns, wire_members, with_wire, with_wire_and_untyped
 from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
 
 RECURSION_DEPTH = 3
@@ -95,13 +95,25 @@ def declared_schema(resource_type: str) -> str:
     return ", ".join([*fields, "batch_no bigint", "last_updated timestamp_ntz"])
 
 
-def to_bronze(resources: DataFrame, resource_type: str, fields: Sequence[Field] | None = None) -> DataFrame:
-    """The Bronze table of one type's resources. A missing or badly typed field costs only its own value."""
+def to_bronze(
+    resources: DataFrame, resource_type: str, fields: Sequence[Field] | None = None, lossless: bool = False
+) -> DataFrame:
+    """The Bronze table of one type's resources. A missing or badly typed field costs only its own value.
+
+    A ``lossless`` table also has ``untyped_json``: the whole resource, if any of its values has no column.
+    """
     fields = STUDY_FIELDS[resource_type] if fields is None else fields
-    parsed = with_wire(resources.where(F.col("resource_type") == resource_type), "resource_json", fields)
+    return shaped(resources.where(F.col("resource_type") == resource_type), fields, lossless).drop("resource_type")
+
+
+def shaped(resources: DataFrame, fields: Sequence[Field], lossless: bool) -> DataFrame:
+    """Resources of any types as Bronze rows of one shape, each with its ``resource_type``."""
+    parsed = (with_wire_and_untyped if lossless else with_wire)(resources, "resource_json", fields)
     columns = bronze_columns("wire", fields)
-    content = (f"{column.sql} AS {sql_name(name)}" for name, column in columns.items() if name != "id")
-    return parsed.selectExpr("resource_id AS id", *content, "batch_no", "landed_at AS last_updated")
+    content = [f"{column.sql} AS {sql_name(name)}" for name, column in columns.items() if name != "id"]
+    if lossless:
+        content.append(UNTYPED)
+    return parsed.selectExpr("resource_id AS id", *content, "batch_no", "landed_at AS last_updated", "resource_type")
 
 
 def to_wire_lines(bronze: DataFrame, resource_type: str) -> DataFrame:

@@ -16,9 +16,6 @@ _RUN_OF_STRINGS = rf'(\[\s*+"){_TEXT}(")(?:\s*+,\s*+"{_TEXT}")*+'
 _VALUE = rf'":(?<=\w":)\s*+(?:{_STRING_BUT_TARGET}|{_NUMBER_BUT_FIRST_DIGIT}|{_RUN_OF_STRINGS})'
 _BLANKED = '":$1$2$3$4$5'
 
-# VARIANT refuses a document that repeats a member name; this much is known of it all the same.
-_LEAST_RESOURCE = '{"resourceType":"","id":""}'
-
 _LEVELS_PER_PASS = 6
 
 
@@ -51,7 +48,7 @@ def _leaves(resources: DataFrame) -> DataFrame:
         "n_resources",
         F.monotonically_increasing_id().alias("shape_id"),
         F.array().cast("array<string>").alias("steps"),
-        F.coalesce(F.try_parse_json("shape"), F.parse_json(F.lit(_LEAST_RESOURCE))).alias("value"),
+        F.parse_json("shape").alias("value"),
         F.lit(True).alias("is_open"),
     )
     value = F.col("value")

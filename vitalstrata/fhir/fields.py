@@ -19,8 +19,9 @@ from vitalstrata.functions.numbers import finite_sql
 from vitalstrata.functions.quoting import sql_name, sql_struct, sql_text
 from vitalstrata.operators.frames import computed_once
 
-_LINEAGE_COLUMNS = ("batch_no", "last_updated")
-_MISFIT_SUFFIX = "_json"
+UNTYPED = "untyped_json"
+
+_RESERVED_COLUMNS = ("batch_no", "last_updated", "resource_type", "type_folder", UNTYPED)
 _STUMBLED = "_partly_parsed_text"
 
 
@@ -28,10 +29,9 @@ _STUMBLED = "_partly_parsed_text"
 class Field:
     """One JSON member.
 
-    Its ``kind`` is ``string``, ``double``, ``bigint``, ``boolean``, ``object``, or ``json`` for any value
-    kept as JSON text. ``targets`` makes an object a reference, and ``choice`` is the stem of the choice
-    element that the member belongs to. A field known not to be ``present`` in the data becomes a null column
-    without being parsed. One known to be ``mixed`` gets a companion ``<name>_json`` for values of other types.
+    A field of ``kind`` ``text``, ``double``, ``bigint``, ``boolean`` or ``object`` is null unless the JSON value
+    is of that type, whereas a ``string`` takes any value as it is written. ``targets`` makes an object a
+    reference, and ``choice`` is the stem of the choice element that the member belongs to.
     """
 
     member: str
@@ -40,8 +40,6 @@ class Field:
     repeats: bool = False
     targets: tuple[str, ...] = ()
     choice: str | None = None
-    present: bool = True
-    mixed: bool = False
 
 
 class BronzeColumn(NamedTuple):
@@ -64,13 +62,27 @@ def with_wire(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     return parsed.withColumn("wire", F.expr(f"if(wire.{_STUMBLED} IS NULL, wire, coalesce({careful}, wire))"))
 
 
+def with_wire_and_untyped(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+    """Like :func:`with_wire`, but nothing is lost: ``untyped_json`` keeps each document that the fields can't hold.
+
+    That is so if a member is undefined, of another type or nested too deeply. It shows when the typed values are
+    written out as JSON again and differ from the document.
+    """
+    root = Field("", "object", (*fields, Field("resourceType", "text")))
+    typed = f"try_variant_get(document, '$', {sql_text(_wire_type(root, renamed=False, typed=True))})"
+    is_held = f"to_json(try_parse_json(to_json({typed}, map('ignoreNullFields', 'true')))) = to_json(document)"
+    columns = {"wire": _parse("document", root), UNTYPED: f"if({is_held}, NULL, {text})"}
+    parsed = computed_once(rows, document=F.try_parse_json(text))
+    return computed_once(parsed, **{name: F.expr(sql) for name, sql in columns.items()})
+
+
 def bronze_columns(wire: str, fields: Sequence[Field]) -> dict[str, BronzeColumn]:
     """The Bronze columns of the struct ``wire``, which came from :func:`with_wire`."""
     named = _named(fields)
     columns = {}
     for name, field in named.items():
         if not field.choice:
-            columns |= _field_columns(f"{wire}.{sql_name(name)}", name, field)
+            columns[name] = _field_column(f"{wire}.{sql_name(name)}", field)
         elif field.choice.lower() not in columns:
             options = {other: option for other, option in named.items() if option.choice == field.choice}
             columns[field.choice.lower()] = _choice_column(wire, options)
@@ -88,13 +100,13 @@ def wire_members(prefix: str, fields: Sequence[Field]) -> dict[str, str]:
 
 def _named(fields: Sequence[Field]) -> dict[str, Field]:
     """The fields by column name: the member in lower case, made safe for Parquet and unique."""
-    taken = {*_LINEAGE_COLUMNS, *(field.choice.lower() for field in fields if field.choice)}
+    taken = {*_RESERVED_COLUMNS, *(field.choice.lower() for field in fields if field.choice)}
     if all(field.member != "reference" for field in fields):
         taken.add("reference")
     named = {}
     for field in fields:
         name = re.sub(r"[^a-z0-9]", "_", field.member.lower())
-        while not name or name in taken or name.endswith(_MISFIT_SUFFIX):
+        while not name or name in taken:
             name += "_"
         taken.add(name)
         named[name] = field
@@ -107,48 +119,36 @@ def _parse(variant: str, field: Field) -> str:
     return f"cast({parsed} AS {_wire_type(field, renamed=True)})"
 
 
-def _wire_type(field: Field, renamed: bool) -> str:
-    """Numbers and booleans stay VARIANT, since Spark would also read them out of a JSON string."""
-    single = "string" if field.kind == "string" else "variant"
+def _wire_type(field: Field, renamed: bool, typed: bool = False) -> str:
+    """Unless ``typed``, scalars whose type matters stay VARIANT, since Spark would convert one type to another."""
     if field.kind == "object":
         types = {"reference": "string"} if field.targets else {}
         for name, child in _named(field.children).items():
-            if child.present:
-                types[name if renamed else child.member] = "variant" if child.mixed else _wire_type(child, renamed)
+            types[name if renamed else child.member] = _wire_type(child, renamed, typed)
         single = _struct_type(types)
+    else:
+        single = _one_to_bronze("", field).type if typed or field.kind == "string" else "variant"
     return f"array<{single}>" if field.repeats else single
 
 
-def _field_columns(wire: str, name: str, field: Field) -> dict[str, BronzeColumn]:
-    single_type = _one_to_bronze(wire, field).type
-    data_type = f"array<{single_type}>" if field.repeats else single_type
-    if not field.present:
-        return {name: BronzeColumn(data_type, f"cast(NULL AS {data_type})")}
-    value = _parse(wire, field) if field.mixed else wire
-    if _needs_reshaping(field):
-        value = _each(value, field, lambda item, _: _one_to_bronze(item, field).sql)
-    columns = {name: BronzeColumn(data_type, value)}
-    if field.mixed:
-        fits = f"forall({value}, item -> item IS NOT NULL)" if field.repeats else f"{value} IS NOT NULL"
-        columns[name + _MISFIT_SUFFIX] = BronzeColumn("string", f"if({fits}, NULL, to_json({wire}))")
-    return columns
+def _field_column(wire: str, field: Field) -> BronzeColumn:
+    column = _one_to_bronze("item" if field.repeats else wire, field)
+    if field.repeats:
+        column = BronzeColumn(f"array<{column.type}>", f"transform({wire}, item -> {column.sql})")
+    return column if _needs_reshaping(field) else BronzeColumn(column.type, wire)
 
 
 def _choice_column(wire: str, options: dict[str, Field]) -> BronzeColumn:
-    columns, given = {}, ["false"]
-    for name, option in options.items():
-        value = f"{wire}.{sql_name(name)}"
-        columns |= _field_columns(value, name[len(option.choice) :], option)
-        if option.present:
-            given.append(f"{value} IS NOT NULL")
-    return _struct_column(" OR ".join(given), columns)
+    values = {name: f"{wire}.{sql_name(name)}" for name in options}
+    columns = {name[len(option.choice) :]: _field_column(values[name], option) for name, option in options.items()}
+    return _struct_column(" OR ".join(f"{value} IS NOT NULL" for value in values.values()), columns)
 
 
 def _one_to_bronze(wire: str, field: Field) -> BronzeColumn:
     if field.kind == "string":
         return BronzeColumn("string", wire)
-    if field.kind == "json":
-        return BronzeColumn("string", f"to_json({wire})")
+    if field.kind == "text":
+        return BronzeColumn("string", f"if(schema_of_variant({wire}) = 'STRING', string({wire}), NULL)")
     if field.kind == "boolean":
         return BronzeColumn("boolean", f"map('true', true, 'false', false)[to_json({wire})]")
     if field.kind != "object":
@@ -175,7 +175,7 @@ def _needs_reshaping(field: Field) -> bool:
     """Trees of plain strings come out of the parse in their final form."""
     if field.kind not in ("string", "object") or field.targets:
         return True
-    return any(not child.present or child.mixed or child.choice or _needs_reshaping(child) for child in field.children)
+    return any(child.choice or _needs_reshaping(child) for child in field.children)
 
 
 def _each(value: str, field: Field, convert_one: Callable[[str, Field], str]) -> str:

@@ -15,17 +15,18 @@ from vitalstrata.fhir.resources import (
     patient_links,
     scan_lines,
 )
-from vitalstrata.fhir.store import ResourceStore
+from vitalstrata.fhir.store import quarantine_rows
 from vitalstrata.fhir.validation import reject_invalid
 from vitalstrata.functions.fhir import first_coding
-from vitalstrata.sources.extract import Extract
+from vitalstrata.sources.extract import LINES, PARTNER_LINES, Extract
+from vitalstrata.sources.scratch import materialized
 from vitalstrata.sources.warehouse import Warehouse
 
 
 def ndjson_resource_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed files, quarantine the bad lines, and say of every line what it holds or why it failed."""
-    scanned = scan_lines(Extract(spark, folder).restore_files().lines())
-    ResourceStore(Warehouse.temporary(spark).store).quarantine_rejected(scanned)
+    scanned = materialized(scan_lines(Extract(spark, folder).restore_files().lines()))
+    Warehouse.temporary(spark).store.write("quarantine", quarantine_rows(scanned))
     return scanned.select("file_name", "batch_no", "line_text", *RESOURCE_KEY, "error")
 
 
@@ -35,11 +36,18 @@ def import_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_standard_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every line against the FHIR R4 rules, quarantine those that break them, and give the reasons."""
-    checked = reject_invalid(scan_lines(Extract(spark, folder).lines()))
-    ResourceStore(Warehouse.temporary(spark).store).quarantine_rejected(checked)
-    outcome = [F.isnull("error").alias("accepted"), F.col("error").alias("reasons")]
-    return checked.select("file_name", "batch_no", *RESOURCE_KEY, *outcome)
+    """Check every line against the extract's FHIR definitions, quarantine those that break them, and say why.
+
+    ``unchecked`` lists what incomplete definitions could not judge, so a line is proven valid only if it is null.
+    """
+    return _validated(Extract(spark, folder), LINES)
+
+
+def partner_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a second sender's files are let in: the lines of each type that would be lost, and to which rule."""
+    checked = _validated(Extract(spark, folder), PARTNER_LINES)
+    reasons = checked.select("resource_type", F.explode(F.split("reasons", "; ")).alias("reason"))
+    return reasons.groupBy("resource_type", "reason").agg(F.count("*").alias("n_lines"))
 
 
 def import_change_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +124,13 @@ def bronze_medication_request_export(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def _validated(extract: Extract, table: str) -> DataFrame:
+    checked = reject_invalid(scan_lines(extract.lines(table)), extract.standard())
+    Warehouse.temporary(extract.spark).store.write("quarantine", quarantine_rows(checked))
+    outcome = [F.isnull("error").alias("accepted"), F.col("error").alias("reasons"), "unchecked"]
+    return checked.select("file_name", "batch_no", *RESOURCE_KEY, *outcome)
+
+
 def _exported(spark: SparkSession, folder: str, resource_type: str) -> DataFrame:
     resources = current_resources(Extract(spark, folder).lines(), [resource_type])
     return Warehouse.temporary(spark).raw.write(resource_type, to_bronze(resources, resource_type))

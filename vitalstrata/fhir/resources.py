@@ -21,25 +21,22 @@ VERSION_ORDER = ["batch_no", "resource_json"]
 # The id comes first because Spark's sorter compares a prefix of the first key before anything else.
 SHUFFLE_KEY = ["resource_id", "resource_type"]
 
-_ENVELOPE_SCHEMA = "resourceType variant, id variant, mark string, broken string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-
 
 def scan_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line its ``resource_type`` and ``resource_id``, or else the ``error`` that rejects it."""
-    # Spark stops reading after the first JSON value, and would take two run-together resources for one. So a
-    # member that the line can't foresee goes before its last brace; only a parse of the whole line finds it.
-    mark = F.hash("line_text").cast("string")
-    text = F.expr(r"if(endswith(line_text, '}'), line_text, trim(TRAILING ' \t\r\n' FROM line_text))")
-    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    comma = F.when(text.rlike(r'^\s*\{\s*"'), ",").otherwise("")
-    marked = F.concat(unclosed, comma, F.lit('"mark":"'), mark, F.lit('"}'))
-    envelope = F.when(text.endswith("}"), F.from_json(marked, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    """Add to each line its ``resource_type`` and ``resource_id``, or else the ``error`` that rejects it.
+
+    A line is parsed in full, so every later job can read all of an accepted one. An object that repeats a member
+    name, at any depth, has no one meaning, and counts as ``not_json_object``.
+    """
+    # Spark stops reading after the first JSON value, and would take two run-together resources for one. So the
+    # line goes into an array before a mark that it can't foresee, which is second only if the line is one value.
+    mark, parsed = F.hash("line_text").cast("string"), F.col("_parsed")
+    marked = F.concat(F.lit("["), "line_text", F.lit(","), mark, F.lit("]"))
     identified = computed_once(
-        computed_once(lines, _envelope=envelope),
-        _is_whole=F.isnull("_envelope.broken") & mark.eqNullSafe(F.col("_envelope.mark")),
-        _type=as_string(F.col("_envelope.resourceType")),
-        _id=as_string(F.col("_envelope.id")),
+        computed_once(lines, _parsed=F.when(F.col("line_text").rlike(r"^\s*+\{"), F.try_parse_json(marked))),
+        _is_whole=mark.eqNullSafe(F.try_variant_get(parsed, "$[1]", "string")),
+        _type=as_string(member(parsed, "$[0].resourceType")),
+        _id=as_string(member(parsed, "$[0].id")),
     )
     error = (
         F.when(~F.col("_is_whole"), "not_json_object")

@@ -136,3 +136,26 @@ FROM ({PATIENT_LINKS})
 LEFT JOIN (SELECT id FROM fhir_patient UNION SELECT id FROM ({IMPORTED_PATIENTS})) ON id = patient_id
 GROUP BY resource_type
 """
+
+
+def _exact_text(path: str) -> str:
+    return _string_at("resource_json", f"$.{path}")
+
+
+# The resources of both senders, with the fields that the study reads as a complete Bronze layer types them.
+TYPED_RESOURCES_OF_BOTH_SENDERS = f"""
+WITH links AS (
+    SELECT owner_type AS resource_type, list(member) AS members
+    FROM fhir_element WHERE list_contains(targets, 'Patient') AND NOT repeats GROUP BY owner_type
+)
+SELECT resource_type, resource_id AS id, {_exact_text("gender")} AS gender, {_exact_text("birthDate")} AS birthdate,
+       {_exact_text("address[0].city")} AS city,
+       if('subject' IN members, {_patient_in(_text("subject.reference"))}, NULL) AS patient_id,
+       if('patient' IN members, {_patient_in(_text("patient.reference"))}, NULL) AS other_patient_id,
+       {_exact_text("code.coding[0].code")} AS code,
+       CASE WHEN json_type(resource_json, '$.valueQuantity.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN try_cast({_text("valueQuantity.value")} AS DOUBLE) END AS quantity_value,
+       'laboratory' IN {_text("category[*].coding[*].code")} AS is_laboratory
+FROM ({CURRENT_RESOURCES.replace("fhir_ndjson", "(FROM fhir_ndjson UNION ALL FROM fhir_partner_ndjson)")})
+LEFT JOIN links USING (resource_type)
+"""

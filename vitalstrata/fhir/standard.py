@@ -1,16 +1,17 @@
 """What the FHIR R4 standard says about elements: their types, cardinality, formats and code lists.
 
-The tables in ``r4/`` cover the common data types, every top-level element of the five resource types that
-studies read, and the required and linking elements of twelve further types. For the whole standard, or for
-a national profile, pass the published definitions to :meth:`Standard.from_definitions`.
+The definitions are data. Load them with :meth:`Standard.from_tables` or, as they are published, with
+:meth:`Standard.from_definitions`. The tables in ``r4/`` are a fallback: they cover the common data types and the
+five resource types that studies read, but only the required and linking elements of thirteen more.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from importlib.resources import files
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +19,45 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)\d{4}(-\d\d(-\d\d)?)?"
 _TIME = r"([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?"
 _INSTANT = rf"\d{{4}}-\d\d-\d\dT{_TIME}(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))"
+_LARGEST_INTEGER = 2**31 - 1
 
-# The primitive types of FHIR R4: the JSON type that carries each, and the format of its text.
+
+class Primitive(NamedTuple):
+    """A type of ``kind`` string, boolean, number or integer, with the format of its text or its range."""
+
+    kind: str
+    pattern: str | None = None
+    lowest: int | None = None
+    highest: int | None = None
+
+
+# The primitive types of FHIR R4.
 PRIMITIVES = {
-    "base64Binary": ("string", r"(\s*+[0-9a-zA-Z+/=]{4}\s*+)++"),
-    "boolean": ("boolean", None),
-    "canonical": ("string", r"\S+"),
-    "code": ("string", r"\S++(\s\S++)*+"),
-    "date": ("string", _DATE),
-    "dateTime": ("string", f"{_INSTANT}|{_DATE}"),
-    "decimal": ("number", None),
-    "id": ("string", r"[A-Za-z0-9.-]{1,64}"),
-    "instant": ("string", _INSTANT),
-    "integer": ("number", r"-?\d+"),
-    "markdown": ("string", None),
-    "oid": ("string", r"urn:oid:[0-2](\.(0|[1-9]\d*))++"),
-    "positiveInt": ("number", r"[1-9]\d*"),
-    "string": ("string", None),
-    "time": ("string", _TIME),
-    "unsignedInt": ("number", r"\d+"),
-    "uri": ("string", r"\S+"),
-    "url": ("string", r"\S+"),
-    "uuid": ("string", r"urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    "xhtml": ("string", None),
+    "base64Binary": Primitive("string", r"(\s*+[0-9a-zA-Z+/=]{4}\s*+)++"),
+    "boolean": Primitive("boolean"),
+    "canonical": Primitive("string", r"\S+"),
+    "code": Primitive("string", r"\S++(\s\S++)*+"),
+    "date": Primitive("string", _DATE),
+    "dateTime": Primitive("string", f"{_INSTANT}|{_DATE}"),
+    "decimal": Primitive("number"),
+    "id": Primitive("string", r"[A-Za-z0-9.-]{1,64}"),
+    "instant": Primitive("string", _INSTANT),
+    "integer": Primitive("integer", lowest=-_LARGEST_INTEGER - 1, highest=_LARGEST_INTEGER),
+    "markdown": Primitive("string"),
+    "oid": Primitive("string", r"urn:oid:[0-2](\.(0|[1-9]\d*))++"),
+    "positiveInt": Primitive("integer", lowest=1, highest=_LARGEST_INTEGER),
+    "string": Primitive("string"),
+    "time": Primitive("string", _TIME),
+    "unsignedInt": Primitive("integer", lowest=0, highest=_LARGEST_INTEGER),
+    "uri": Primitive("string", r"\S+"),
+    "url": Primitive("string", r"\S+"),
+    "uuid": Primitive("string", r"urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
+    "xhtml": Primitive("string"),
 }
 CALENDAR_TYPES = ("date", "dateTime", "instant")
 ANY_RESOURCE = "Resource"
+ANY_ELEMENT = "Element"
 
-_ANY_ELEMENT = "Element"
 _QUANTITY_KINDS = ("Age", "Count", "Distance", "Duration")
 _FULLY_LISTED_RESOURCES = ("Condition", "Encounter", "MedicationRequest", "Observation", "Patient")
 
@@ -59,8 +71,7 @@ _DEFINITION_SCHEMA = """
 """
 
 
-@dataclass(frozen=True)
-class Member:
+class Member(NamedTuple):
     """One JSON member that an object may have. A choice element has one per type, such as ``valueString``."""
 
     name: str
@@ -68,8 +79,8 @@ class Member:
     type: str
     required: bool
     repeats: bool
-    targets: tuple[str, ...]
-    codes: tuple[str, ...]
+    targets: Sequence[str]
+    codes: Sequence[str]
 
     @property
     def choice(self) -> str | None:
@@ -77,16 +88,45 @@ class Member:
         return self.element.removesuffix("[x]") if self.element.endswith("[x]") else None
 
 
+@dataclass(frozen=True)
 class Standard:
-    """The members of each *owner*: a resource type, a data type, or a path like ``Observation.component``."""
+    """The members of each *owner*: a resource type, a data type, or a path like ``Observation.component``.
 
-    def __init__(self, datatypes: Iterable[dict], resources: Iterable[dict], partly_listed: Iterable[str] = ()):
-        self._members: dict[str, dict[str, Member]] = defaultdict(dict)
-        for element in datatypes:
-            self._add(element)
-        self.resource_types = {self._add(element).split(".")[0] for element in resources} | {ANY_RESOURCE}
-        partly_listed = {ANY_RESOURCE, _ANY_ELEMENT, *partly_listed}
-        self.fully_listed = [owner for owner in self._members if owner.split(".")[0] not in partly_listed]
+    An owner that is not ``fully_listed`` may have further members, of which nothing is known.
+    """
+
+    own_members: Mapping[str, Mapping[str, Member]]
+    resource_types: Sequence[str]
+    fully_listed: Sequence[str]
+    primitives: Mapping[str, Primitive]
+
+    @classmethod
+    def from_tables(cls, types: DataFrame, elements: DataFrame) -> "Standard":
+        """Build from complete definitions in two tables, whose size does not depend on the records.
+
+        ``types`` has ``type_name, kind, pattern, min_value, max_value``. ``elements`` has ``owner_type, member,
+        field, type_name, required, repeats, codes, targets``, and the members of a choice share a ``field``.
+        """
+        kinds = sorted(types.collect(), key=lambda row: row.type_name)
+        owners = {row.type_name: {} for row in kinds if row.kind in ("resource", "object")}
+        for row in sorted(elements.collect(), key=lambda row: row.member):
+            element = row.member if row.field == row.member else f"{row.field}[x]"
+            rule = row.type_name, row.required, row.repeats, row.targets or (), row.codes or ()
+            owners[row.owner_type][row.member] = Member(row.member, element, *rule)
+        primitives = {
+            row.type_name: Primitive(row.kind, row.pattern, row.min_value, row.max_value)
+            for row in kinds
+            if row.type_name not in owners
+        }
+        return cls(owners, [row.type_name for row in kinds if row.kind == "resource"], list(owners), primitives)
+
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> "Standard":
+        """Rebuild a standard whose fields were saved as JSON."""
+        owners = saved["own_members"].items()
+        members = {owner: {name: Member(*rule) for name, rule in rules.items()} for owner, rules in owners}
+        primitives = {name: Primitive(*rule) for name, rule in saved["primitives"].items()}
+        return cls(members, saved["resource_types"], saved["fully_listed"], primitives)
 
     @classmethod
     def from_definitions(cls, definitions: DataFrame) -> "Standard":
@@ -109,45 +149,44 @@ class Standard:
         }
         for element in sorted(elements.collect(), key=lambda element: element.position):
             tables[element.kind].append(_table_row(element))
-        return cls(tables["complex-type"], tables["resource"])
-
-    def owners(self) -> list[str]:
-        """Every owner that has definitions."""
-        return list(self._members)
+        resource_types = sorted({row["path"].split(".")[0] for row in tables["resource"]} - {ANY_RESOURCE})
+        return _of_elements(tables["complex-type"] + tables["resource"], resource_types)
 
     def members(self, owner: str | None) -> dict[str, Member]:
         """The members of an owner by name, with those that every resource or every element has."""
-        common = self._members[ANY_RESOURCE if owner in self.resource_types else _ANY_ELEMENT]
-        return {**common, **self._members.get(owner, {})}
+        is_resource = owner == ANY_RESOURCE or owner in self.resource_types
+        common = self.own_members.get(ANY_RESOURCE if is_resource else ANY_ELEMENT, {})
+        return {**common, **self.own_members.get(owner, {})}
+
+
+@cache
+def built_in_standard() -> Standard:
+    """The part of FHIR R4 that ships with the library."""
+    resource_types = (files(__package__) / "r4" / "resource_types.txt").read_text().split()
+    elements = [row for name in ("datatypes", "resources", "backbones") for row in _read_table(name)]
+    return _of_elements(elements, resource_types, {"Extension", *resource_types} - set(_FULLY_LISTED_RESOURCES))
 
-    def is_own(self, owner: str | None, name: str) -> bool:
-        """Whether the member is particular to a resource or to this owner, unlike an element's ``id``."""
-        return owner in self.resource_types or name in self._members.get(owner, {})
 
-    def _add(self, element: dict) -> str:
+def _of_elements(elements: Iterable[dict], resource_types: list[str], partly_listed: Iterable[str] = ()) -> Standard:
+    members = defaultdict(dict)
+    for element in elements:
         owner, _, name = element["path"].rpartition(".")
         for type_name in element["types"].split():
             member_name = name.replace("[x]", type_name[0].upper() + type_name[1:])
-            if type_name in ("BackboneElement", _ANY_ELEMENT):
+            if type_name in ("BackboneElement", ANY_ELEMENT):
                 type_name = element["path"]
-            self._members[owner][member_name] = Member(
+            members[owner][member_name] = Member(
                 name=member_name,
                 element=name,
                 type="Quantity" if type_name in _QUANTITY_KINDS else type_name,
                 required=int(element["min"]) > 0,
                 repeats=element["max"] != "1",
-                targets=tuple(element["targets"].split()) if type_name == "Reference" else (),
-                codes=tuple(element["codes"].split()) if type_name == "code" else (),
+                targets=element["targets"].split() if type_name == "Reference" else (),
+                codes=element["codes"].split() if type_name == "code" else (),
             )
-        return owner
-
-
-@cache
-def built_in_standard() -> Standard:
-    """The part of FHIR R4 that ships with the library."""
-    resources = _read_table("resources")
-    partly_listed = {row["path"].split(".")[0] for row in resources} - set(_FULLY_LISTED_RESOURCES)
-    return Standard(_read_table("datatypes"), resources, {"Extension", *partly_listed})
+    open_ended = {ANY_RESOURCE, ANY_ELEMENT, *partly_listed}
+    fully_listed = [owner for owner in members if owner.split(".")[0] not in open_ended]
+    return Standard(dict(members), resource_types, fully_listed, PRIMITIVES)
 
 
 def _read_table(name: str) -> list[dict]:

@@ -3,17 +3,20 @@
 import logging
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.concurrency import run_together
-from vitalstrata.models.evaluation import evaluate
+from vitalstrata.functions.numbers import keyed_uniform
+from vitalstrata.models.evaluation import CONFUSION, METRICS, evaluate
 from vitalstrata.models.logistic import LogisticModel, fit_models
 from vitalstrata.models.preparation import Holdout, ModelSpec, binary_specs
-from vitalstrata.models.registry import fit_with_holdout
+from vitalstrata.models.registry import StoredModel, fit_with_holdout
 from vitalstrata.operators.frames import literal_table
+from vitalstrata.sources.scratch import materialized
 from vitalstrata.study.spec import Study
 
 logger = logging.getLogger(__name__)
@@ -22,28 +25,47 @@ logger = logging.getLogger(__name__)
 _CONVERGED_STEP = 1e-3
 
 
+class _Fit(NamedTuple):
+    model: LogisticModel | None
+    n_people: int
+    n_positive: int
+
+
 def final_coefficients(features: DataFrame, study: Study) -> DataFrame:
     """The terms of each binary model fitted on everyone, and whether the fit ``converged`` to an optimum.
 
     A model whose label is the same for everyone gets null coefficients.
     """
-    spark, specs = features.sparkSession, binary_specs(study)
-    n_people, *counts = features.agg(F.count("*"), *(F.count_if(spec.true_class() == 1) for spec in specs)).first()
-    positives = {spec.name: count for spec, count in zip(specs, counts, strict=True)}
-    trainable = [spec for spec in specs if 0 < positives[spec.name] < n_people]
-    models = fit_models(features, trainable, study) if trainable else []
-    steps = [partial(_settle, model, features, positives[model.spec.name] / n_people) for model in models]
-    settled = {model.spec.name: model for model in run_together(spark, steps)}
-
     rows = []
-    for spec in specs:
-        model = settled.get(spec.name)
+    for spec, (model, n_people, n_positive) in zip(binary_specs(study), _fit_to_convergence(features, study)):
         converged = bool(model and model.converged)
         logger.log(logging.INFO if converged else logging.WARNING, "fit of %s converged: %s", spec.name, converged)
         terms = model.terms() if model else dict.fromkeys([*spec.inputs, "intercept"])
-        rows += [(spec.name, term, value, n_people, positives[spec.name], converged) for term, value in terms.items()]
+        rows += [(spec.name, term, value, n_people, n_positive, converged) for term, value in terms.items()]
     schema = "model string, term string, coefficient double, n_people bigint, n_positive bigint, converged boolean"
-    return literal_table(spark, rows, schema)
+    return literal_table(features.sparkSession, rows, schema)
+
+
+def cross_validate(features: DataFrame, study: Study, folds: int = 5, seed: int = Holdout.seed) -> dict[str, DataFrame]:
+    """Fit each binary model once per fold, on the other folds alone, and score and measure it on that fold.
+
+    Gives ``fold_risks`` for each person, ``fold_metrics`` for each model and fold, and ``fold_spread``, each
+    metric's mean and spread over the folds. A person's fold follows from the seed and their id alone. Where the
+    training rows lack a class, the risks are null and there are no metrics.
+    """
+    fold = F.col("fold")
+    dealt = features.withColumn("fold", F.floor(keyed_uniform(seed, F.col("person_id")) * folds) + 1)
+    fits = [partial(_fit_to_convergence, dealt.where(fold != number), study) for number in range(1, folds + 1)]
+    risks, tested = {name: F.lit(None).cast("double") for name in study.outcomes}, []
+    for number, fitted in enumerate(run_together(features.sparkSession, fits), start=1):
+        for model, n_people, _ in (fit for fit in fitted if fit.model):
+            risks[model.spec.name] = F.when(fold == number, model.risk()).otherwise(risks[model.spec.name])
+            named = replace(model, spec=replace(model.spec, name=f"{number}/{model.spec.name}"))
+            tested.append(StoredModel(named, dealt.where(fold == number).dropna(subset=model.spec.target), n_people))
+
+    columns = (risk.alias(f"{name}_risk") for name, risk in risks.items())
+    results = {"fold_risks": dealt.select("person_id", *study.outcomes.values(), "fold", *columns)}
+    return results | (_fold_reports(tested) if tested else {})
 
 
 def ablation(
@@ -64,6 +86,28 @@ def ablation(
     )
 
 
+def _fold_reports(tested: list[StoredModel]) -> dict[str, DataFrame]:
+    name = F.split("model", "/", 2)
+    keys = name[1].alias("model"), name[0].cast("bigint").alias("fold")
+    metrics = materialized(evaluate(tested).select(*keys, "n_eval", *CONFUSION, *METRICS))
+    values = metrics.unpivot("model", list(METRICS), "metric", "value").groupBy("model", "metric")
+    summaries = {"mean": F.avg, "deviation": F.stddev, "lowest": F.min, "highest": F.max}
+    spread = values.agg(*(summary("value").alias(name) for name, summary in summaries.items()))
+    return {"fold_metrics": metrics, "fold_spread": spread}
+
+
+def _fit_to_convergence(features: DataFrame, study: Study) -> list[_Fit]:
+    """Each binary model fitted on all rows that have its label. There is no model if they are of one class."""
+    specs = binary_specs(study)
+    counts = features.agg(*(F.array(F.count(spec.target), F.count_if(spec.true_class() == 1)) for spec in specs))
+    sizes = {spec.name: size for spec, size in zip(specs, counts.first(), strict=True)}
+    shares = {name: n_positive / n for name, (n, n_positive) in sizes.items() if 0 < n_positive < n}
+    models = fit_models(features, [spec for spec in specs if spec.name in shares], study) if shares else []
+    steps = [partial(_settle, model, features, shares[model.spec.name]) for model in models]
+    settled = {model.spec.name: model for model in run_together(features.sparkSession, steps)}
+    return [_Fit(settled.get(name), *size) for name, size in sizes.items()]
+
+
 def _settle(model: LogisticModel, features: DataFrame, prevalence: float) -> LogisticModel:
     """Check a binary fit with one Newton step, whose gradient and curvature take a single aggregation.
 
@@ -71,7 +115,7 @@ def _settle(model: LogisticModel, features: DataFrame, prevalence: float) -> Log
     stays large however far the optimiser got, and the model is returned as not converged.
     """
     inputs, deviations = model.spec.inputs, model.scaling.deviations
-    rows = features.select(
+    rows = features.dropna(subset=model.spec.target).select(
         F.array(*map(model.scaling.z_score, inputs), F.lit(1.0)).alias("x"),
         model.spec.true_class().alias("y"),
         model.risk().alias("p"),

@@ -127,7 +127,7 @@ def _fit(
     # MLlib takes every number below the highest label for a class, so the classes present are renumbered.
     classes = sorted(weights)
     index = F.array_position(F.lit(classes), spec.true_class().cast("int")) - 1
-    instances = training.select(
+    instances = training.dropna(subset=list(spec.labels)).select(
         index.cast("double").alias("label"),
         F.lit([weights[number] for number in classes])[index].alias("weight"),
         array_to_vector(F.array(*map(scaling.z_score, spec.inputs))).alias("features"),

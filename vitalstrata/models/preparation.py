@@ -34,7 +34,7 @@ class ModelSpec:
         return self.labels[0] if self.is_binary else "state"
 
     def true_class(self) -> Column:
-        """The number of a person's class."""
+        """The number of a person's class. It is null if a label is, and the model then neither learns nor tests it."""
         return binary_number(self.labels)
 
 
@@ -68,7 +68,7 @@ class Holdout:
 def class_weights(training: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Per model and class that occurs, the weight that gives all its classes the same total."""
     classes = rows_of({"model": F.lit(spec.name), "class_label": spec.true_class().cast("string")} for spec in specs)
-    sizes = training.select(classes).groupBy("model", "class_label").agg(F.count("*").alias("n_class"))
+    sizes = training.select(classes).dropna().groupBy("model", "class_label").agg(F.count("*").alias("n_class"))
     model = Window.partitionBy("model")
     return sizes.withColumn("weight", F.sum("n_class").over(model) / (F.count("*").over(model) * F.col("n_class")))
 

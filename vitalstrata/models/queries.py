@@ -75,6 +75,12 @@ def refit_on_whole_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.temporary(spark).models.write("final_coefficients", coefficients).drop("converged")
 
 
+def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Each child's two risks from models that never saw them. The metrics of the five folds are stored alongside."""
+    results = experiments.cross_validate(_stored_features(spark, folder), STUDY)
+    return Warehouse.temporary(spark).layer("cross_validation").write_all(results)["fold_risks"]
+
+
 def bmi_ratio_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """The obesity model with and without BMI, which may be too close to its label."""
     return experiments.ablation(_stored_features(spark, folder), STUDY, "obesity", "bmi_ratio")

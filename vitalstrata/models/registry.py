@@ -33,7 +33,8 @@ def fit_with_holdout(
     """Fit models on the rows outside the holdout, ready to be stored or evaluated."""
     fit = partial(fit_models, features.where(~holdout.is_eval()), specs, study, solver)
     models, n_people = run_together(features.sparkSession, [fit, features.count])
-    return [StoredModel(model, features.where(holdout.is_eval()), n_people) for model in models]
+    held_out = features.where(holdout.is_eval())
+    return [StoredModel(model, held_out.dropna(subset=list(model.spec.labels)), n_people) for model in models]
 
 
 def storage_name(model_name: str) -> str:

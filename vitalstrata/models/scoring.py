@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from vitalstrata.functions.numbers import indicator
 from vitalstrata.models.logistic import HIGH_RISK, LogisticModel
 
-# What the reports call a child who is high in both risks, in obesity only, in diabetes only, or in neither.
-PRIORITY_FLAGS = ("BOTH - high priority", "Obesity risk", "Diabetes risk", "Lower risk")
-RISK_GROUPS = ("1. Both high", "2. Obesity high", "3. Diabetes high", "4. Neither high")
-
 SHOWN_DECIMALS = 3
 
+_MEAN_COLUMNS = {"obesity": "avg_ob", "diabetes": "avg_di"}
+
 
 def with_risks(features: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Add ``<model>_risk`` for each binary model. No labels are needed, and it also works on a stream."""
@@ -29,34 +27,72 @@ def prediction_table(features: DataFrame, models: Sequence[LogisticModel]) -> Da
     return with_risks(features, models).select("person_id", *columns)
 
 
-def priority_flag(cutoff: float = HIGH_RISK) -> Column:
-    """Which of ``obesity_risk`` and ``diabetes_risk`` call for attention."""
-    return _by_high_risks(PRIORITY_FLAGS, cutoff)
+def risk_group(outcomes: Sequence[str], cutoff: float = HIGH_RISK) -> Column:
+    """The name of the one outcome whose risk is high, or else ``both`` or ``neither``.
+
+    A study that does not have just two outcomes says ``several`` and ``none``.
+    """
+    several, none = _counting_words(outcomes)
+    return _by_high_risks(outcomes, [several, *outcomes, none], cutoff)
+
+
+def priority_flag(outcomes: Sequence[str], cutoff: float = HIGH_RISK) -> Column:
+    """The :func:`risk_group` as a clinician's list words it, such as ``Obesity risk``."""
+    several, _ = _counting_words(outcomes)
+    flags = [f"{several.upper()} - high priority", *(f"{_title(name)} risk" for name in outcomes), "Lower risk"]
+    return _by_high_risks(outcomes, flags, cutoff)
+
+
+def combined_risk(outcomes: Sequence[str]) -> Column:
+    """The mean of a person's risks, rounded as it is shown."""
+    return F.round(sum(F.col(f"{name}_risk") for name in outcomes) / len(outcomes), SHOWN_DECIMALS)
 
 
 def highest_risks(predictions: DataFrame, limit: int = 20) -> DataFrame:
-    """The people with the highest mean of the two risks, ranked as shown but flagged on the exact risks."""
-    risks = {name: F.col(name) for name in ("obesity_risk", "diabetes_risk")}
-    risks["combined_risk"] = (risks["obesity_risk"] + risks["diabetes_risk"]) / 2
-    shown = (F.round(risk, SHOWN_DECIMALS).alias(name) for name, risk in risks.items())
-    report = predictions.select("person_id", *shown, priority_flag().alias("flag"))
+    """The people with the highest mean of any study's risks, ranked as shown but flagged on the exact risks."""
+    outcomes = _outcomes_in(predictions)
+    report = predictions.select(
+        "person_id",
+        *(F.round(f"{name}_risk", SHOWN_DECIMALS).alias(f"{name}_risk") for name in outcomes),
+        combined_risk(outcomes).alias("combined_risk"),
+        priority_flag(outcomes).alias("flag"),
+    )
     return report.orderBy(F.desc("combined_risk"), "person_id").limit(limit)
 
 
 def risk_groups(predictions: DataFrame, cutoff: float = HIGH_RISK) -> DataFrame:
-    """The size and mean risks of each risk group that has people."""
-    groups = predictions.groupBy(_by_high_risks(RISK_GROUPS, cutoff).alias("risk_group"))
-    return groups.agg(
-        F.count("*").alias("patients"),
-        F.round(F.avg("obesity_risk"), SHOWN_DECIMALS).alias("avg_ob"),
-        F.round(F.avg("diabetes_risk"), SHOWN_DECIMALS).alias("avg_di"),
-    ).orderBy("risk_group")
+    """The size and mean risks of each of any study's risk groups that has people, most urgent first."""
+    outcomes = _outcomes_in(predictions)
+    several, none = _counting_words(outcomes)
+    titles = [f"{number}. {_title(name)} high" for number, name in enumerate([several, *outcomes, none], start=1)]
+    means = {_MEAN_COLUMNS.get(name, f"avg_{name}"): F.avg(f"{name}_risk") for name in outcomes}
+    groups = predictions.groupBy(_by_high_risks(outcomes, titles, cutoff).alias("risk_group"))
+    shown = (F.round(mean, SHOWN_DECIMALS).alias(name) for name, mean in means.items())
+    return groups.agg(F.count("*").alias("patients"), *shown).orderBy("risk_group")
 
 
 def _risk_column(model: LogisticModel) -> str:
     return f"{model.spec.name}_risk"
 
 
-def _by_high_risks(names: Sequence[str], cutoff: float) -> Column:
-    urgency = 2 * indicator(F.col("obesity_risk") >= cutoff) + indicator(F.col("diabetes_risk") >= cutoff)
-    return F.lit(list(names))[len(names) - 1 - urgency]
+def _outcomes_in(predictions: DataFrame) -> list[str]:
+    risks = (name for name, kind in predictions.dtypes if name.endswith("_risk") and kind == "double")
+    return [name.removesuffix("_risk") for name in risks]
+
+
+def _counting_words(outcomes: Sequence[str]) -> tuple[str, str]:
+    return ("both", "neither") if len(outcomes) == 2 else ("several", "none")
+
+
+def _title(name: str) -> str:
+    return name.replace("_", " ").capitalize()
+
+
+def _by_high_risks(outcomes: Sequence[str], names: Sequence[str], cutoff: float) -> Column:
+    """``names`` are those for several high risks, for each outcome's alone, and for none."""
+    several, *alone, none = names
+    is_high = [F.col(f"{outcome}_risk") >= cutoff for outcome in outcomes]
+    group = F.when(sum(map(indicator, is_high)) > 1, several)
+    for high, name in zip(is_high, alone, strict=True):
+        group = group.when(high, name)
+    return group.otherwise(none)

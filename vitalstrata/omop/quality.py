@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from vitalstrata.fhir.bronze import BronzeSource
 from vitalstrata.functions.numbers import total
-from vitalstrata.omop.tables import EVENT_TABLES, EventTable
+from vitalstrata.omop.tables import EVENT_TABLES, PERIOD_ID, EventTable
 from vitalstrata.operators.frames import literal_table, stack
 
+_TRACE_SCHEMA = (
+    "source_id string, outcome string, old_row_id bigint, row_id bigint, person_id string, year_of_birth bigint, "
+    "start_date date, end_date date, source_value string, value_as_number double"
+)
+
 
 def reconcile_load(bronze: BronzeSource) -> DataFrame:
     """Per event table, how many Bronze rows were loaded or dropped, and how many lack a date or a code."""
@@ -42,6 +47,37 @@ def check_integrity(tables: Mapping[EventTable, DataFrame], people: DataFrame, p
     )
 
 
+def trace_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row of the six OMOP tables ``after`` an update: its main fields, its ids, and what happened to it."""
+    main_fields = {
+        "person": ["NULL AS row_id", "year_of_birth", "gender_source_value AS source_value"],
+        "observation_period": [
+            f"{PERIOD_ID} AS row_id",
+            "observation_period_start_date AS start_date",
+            "observation_period_end_date AS end_date",
+        ],
+    }
+    for event in EVENT_TABLES:
+        named = {"row_id": event.id_column, "start_date": event.date_column, "source_value": event.code_column}
+        main_fields[event.name] = [f"{column} AS {name}" for name, column in named.items()]
+    main_fields["visit_occurrence"].append("visit_end_date AS end_date")
+    main_fields["measurement"].append("value_as_number")
+
+    def keyed(name: str, rows: DataFrame) -> DataFrame:
+        key = "source_id" if "source_id" in rows.columns else "person_id"
+        return rows.selectExpr(f"{key} AS source_id", "struct(*) AS content", "person_id", *main_fields[name])
+
+    def traced(name: str) -> DataFrame:
+        old = keyed(name, before[name]).selectExpr("source_id", "content AS old_content", "row_id AS old_row_id")
+        is_new, is_same = F.isnull("old_content"), F.col("old_content") == F.col("content")
+        outcome = F.when(is_new, "inserted").when(is_same, "unchanged").otherwise("updated")
+        rows = keyed(name, after[name]).join(old, "source_id", "left").withColumn("outcome", outcome)
+        return blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
+
+    blank = literal_table(after["person"].sparkSession, [], _TRACE_SCHEMA)
+    return stack({name: traced(name) for name in main_fields}, "table_name")
+
+
 def _account(event: EventTable, bronze: DataFrame) -> DataFrame:
     columns, loaded = event.columns(), event.is_loaded()
     no_patient = F.col("subject.patientid").isNull()

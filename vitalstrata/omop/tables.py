@@ -8,26 +8,29 @@ from pyspark.sql import functions as F
 
 from vitalstrata.functions.dates import birth_month, birth_year, event_date
 from vitalstrata.functions.fhir import first_coding, has_quantity
-from vitalstrata.functions.json_values import json_literal
 from vitalstrata.functions.numbers import big_literal
 from vitalstrata.operators.numbering import number_rows
 
 # OMOP concept ids.
 NO_CONCEPT = 0
-GENDER_CONCEPTS = {"male": 8507, "female": 8532}
+MALE = 8507
+FEMALE = 8532
 OUTPATIENT_VISIT = 9202
 PERIOD_COVERING_ENCOUNTERS = 44814724
 
+PERIOD_ID = "observation_period_id"
+
 
 def person(patients: DataFrame) -> DataFrame:
     """One person per Bronze patient."""
-    gender_concept = json_literal(GENDER_CONCEPTS, "map<string,bigint>")[F.col("gender")]
+    gender = F.col("gender")
+    gender_concept = F.when(gender == "male", MALE).when(gender == "female", FEMALE).otherwise(NO_CONCEPT)
     columns = {
         "person_id": "id",
         "year_of_birth": birth_year("birthdate"),
         "month_of_birth": birth_month("birthdate"),
         "birth_datetime": "birthdate",
-        "gender_concept_id": F.coalesce(gender_concept, big_literal(NO_CONCEPT)),
+        "gender_concept_id": gender_concept.cast("bigint"),
         "gender_source_value": "gender",
         "race_concept_id": big_literal(NO_CONCEPT),
         "ethnicity_concept_id": big_literal(NO_CONCEPT),
@@ -48,10 +51,14 @@ def visit_spans(visits: DataFrame) -> DataFrame:
     )
 
 
+def period_rows(visits: DataFrame) -> DataFrame:
+    """The :func:`visit_spans` as an OMOP table without row ids."""
+    return visit_spans(visits).withColumn("period_type_concept_id", big_literal(PERIOD_COVERING_ENCOUNTERS))
+
+
 def observation_period(visits: DataFrame) -> DataFrame:
-    """The :func:`visit_spans` as an OMOP table."""
-    periods = visit_spans(visits).withColumn("period_type_concept_id", big_literal(PERIOD_COVERING_ENCOUNTERS))
-    return number_rows(periods, "person_id", "observation_period_id")
+    """The :func:`period_rows` with row ids 1 to N."""
+    return number_rows(period_rows(visits), "person_id", PERIOD_ID)
 
 
 @dataclass(frozen=True)

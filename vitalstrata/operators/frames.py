@@ -41,15 +41,6 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str, count_column:
     return counts.orderBy(F.desc(count_column), name_column)
 
 
-def spread_if_small(rows: DataFrame, size: int, size_per_core: int) -> DataFrame:
-    """Deal the rows out to all cores if their files, of ``size`` bytes, are too small to be split evenly.
-
-    This pays only ahead of costly work such as parsing JSON. Large inputs are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size < cores * size_per_core else rows
-
-
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that turns each input row into one row per record of named columns."""
     structs = (F.struct(*(column.alias(name) for name, column in record.items())) for record in records)

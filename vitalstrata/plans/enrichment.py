@@ -1,14 +1,27 @@
 """Making a demonstration data set in which blood sugar depends on weight."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalstrata import loinc
+from vitalstrata.concurrency import run_together
 from vitalstrata.fhir.bronze import STUDY_TYPES, BronzeSource
-from vitalstrata.loinc import LOINC_SYSTEM
-from vitalstrata.omop.tables import MEASUREMENT
-from vitalstrata.screening.bands import synthetic_panels
+from vitalstrata.functions.numbers import big_literal, total
+from vitalstrata.omop.tables import MEASUREMENT, NO_CONCEPT, person
+from vitalstrata.operators.frames import stack
+from vitalstrata.operators.numbering import number_rows
+from vitalstrata.plans.layers import Reports
+from vitalstrata.plans.refresh import refresh
+from vitalstrata.screening.bands import BANDS, Bands, synthetic_panels
 from vitalstrata.screening.schedule import Programme, scheduled_visits
-from vitalstrata.sources.warehouse import Layer
+from vitalstrata.sources.scratch import materialized
+from vitalstrata.sources.warehouse import Layer, Warehouse
+from vitalstrata.study.features import cohort_members, labelled, pivot
+from vitalstrata.study.reports import balance_totals
+from vitalstrata.study.spec import CHILD_RISK_STUDY, Study
 
 SYNTHETIC_PREFIX = "synthetic-"
 
@@ -21,7 +34,8 @@ def write_enriched_bronze(
     target: Layer,
     programme: Programme = Programme(),
     seed: int = 42,
-    loinc_system: str = LOINC_SYSTEM,
+    loinc_system: str = loinc.LOINC_SYSTEM,
+    bands: Bands = Bands(),
 ) -> dict[str, DataFrame]:
     """Copy the Bronze tables to ``target``, adding a visit and a synthetic glycemic panel for every screening.
 
@@ -29,12 +43,69 @@ def write_enriched_bronze(
     """
     tables = {name: source.read(name).where(~F.col("id").startswith(SYNTHETIC_PREFIX)) for name in STUDY_TYPES}
     schedule = scheduled_visits(tables["Patient"], programme)
-    panels = synthetic_panels(schedule, MEASUREMENT.rows(tables["Observation"]), seed)
+    panels = synthetic_panels(schedule, MEASUREMENT.rows(tables["Observation"]), seed, bands)
     for name, added in (("Encounter", _encounters(schedule)), ("Observation", _observations(panels, loinc_system))):
         tables[name] = tables[name].unionByName(added, allowMissingColumns=True)
     return target.write_all(tables)
 
 
+def refresh_enriched(
+    bronze: BronzeSource,
+    warehouse: Warehouse,
+    study: Study = CHILD_RISK_STUDY,
+    programme: Programme = Programme(),
+    seed: int = 42,
+    bands: Bands = Bands(),
+) -> Reports:
+    """Go from Bronze to predictions with a synthetic panel added for every screening, and return the reports.
+
+    The warehouse's people and measurements are replaced, so give it layer names of its own. The added measurements
+    are marked ``is_synthetic``. They are derived anew each time, so a second run adds no more.
+    """
+    patients, recorded = bronze.read("Patient"), MEASUREMENT.rows(bronze.read("Observation"))
+    panels = synthetic_panels(scheduled_visits(patients, programme), recorded, seed, bands)
+    writes = [partial(materialized, panels), partial(warehouse.omop.write, "person", person(patients))]
+    measurements = _with_panels(recorded, run_together(warehouse.spark, writes)[0]).drop("band")
+    numbered = number_rows(measurements, "source_id", MEASUREMENT.id_column, cluster_by="person_id")
+    warehouse.omop.write(MEASUREMENT.name, numbered)
+    return refresh(bronze, warehouse, study, start_at="curated")
+
+
+def compare_bands(
+    bronze: BronzeSource,
+    scenarios: Mapping[str, Bands],
+    study: Study = CHILD_RISK_STUDY,
+    programme: Programme = Programme(),
+    seed: int = 42,
+) -> DataFrame:
+    """For each named setting of the bands, the enriched cohort's screenings per band and its class balance."""
+    patients, recorded = bronze.read("Patient"), MEASUREMENT.rows(bronze.read("Observation"))
+    screened_in = F.when(F.col("measurement_source_value") == loinc.HBA1C, F.col("band"))
+    screenings = [F.count_if(screened_in == band).alias(band) for band in BANDS]
+
+    def balance(bands: Bands) -> DataFrame:
+        panels = synthetic_panels(scheduled_visits(patients, programme), recorded, seed, bands)
+        members = cohort_members(person(patients), pivot(_with_panels(recorded, panels), study, also=screenings), study)
+        return labelled(members, study).agg(*(total(band).alias(f"n_{band}") for band in BANDS), *balance_totals(study))
+
+    return stack({name: balance(bands) for name, bands in scenarios.items()}, "scenario")
+
+
+def _with_panels(recorded: DataFrame, panels: DataFrame) -> DataFrame:
+    added = panels.select(
+        "person_id",
+        F.col("visit_date").alias("measurement_date"),
+        big_literal(NO_CONCEPT).alias("measurement_concept_id"),
+        F.col("code").alias("measurement_source_value"),
+        "value_as_number",
+        F.col("unit").alias("unit_source_value"),
+        _synthetic_id("person_id", "age", "code").alias("source_id"),
+        "is_synthetic",
+        "band",
+    )
+    return recorded.withColumn("is_synthetic", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
 def _encounters(schedule: DataFrame) -> DataFrame:
     return schedule.select(
         _synthetic_id("person_id", "age").alias("id"),

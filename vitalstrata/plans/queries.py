@@ -4,24 +4,32 @@ A query runs its job in a temporary warehouse and returns rows read from what th
 """
 
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstrata.concurrency import run_together
 from vitalstrata.fhir.bronze import TIME_COLUMNS
+from vitalstrata.fhir.context import patient_context
+from vitalstrata.fhir.fields import UNTYPED
 from vitalstrata.fhir.resources import RESOURCE_KEY, VERSION_ORDER, scan_lines
+from vitalstrata.fhir.shapes import OTHER_TYPES
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.functions.fhir import first_coding
-from vitalstrata.omop.tables import MEASUREMENT, person
-from vitalstrata.operators.frames import stack
+from vitalstrata.models import scoring
+from vitalstrata.omop.quality import trace_changes
+from vitalstrata.omop.tables import MEASUREMENT, TABLE_NAMES, person
+from vitalstrata.operators.frames import stack, union_all
 from vitalstrata.plans import ingest, layers
+from vitalstrata.plans.enrichment import compare_bands, refresh_enriched
 from vitalstrata.plans.refresh import RefreshStopped, refresh, refresh_direct, refresh_from_files, table_sizes
-from vitalstrata.plans.update import apply_delivery
-from vitalstrata.sources.extract import EXTRACT_LOINC_SYSTEM, Extract
-from vitalstrata.sources.warehouse import Warehouse
+from vitalstrata.plans.update import apply_delivery, update_omop_layer
+from vitalstrata.screening.bands import WIDER_BANDS, Bands
+from vitalstrata.sources.extract import EXTRACT_LOINC_SYSTEM, PARTNER_LINES, Extract
+from vitalstrata.sources.warehouse import LayerNames, Warehouse
 from vitalstrata.study.queries import study_features
 from vitalstrata.study.spec import CHILD_RISK_STUDY, DIRECT_RISK_STUDY, TEEN_WEIGHT_STUDY
 
@@ -48,15 +56,20 @@ def export_bronze_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_full_schema_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every resource type with its standard fields, and return each stored row rendered as JSON."""
-    warehouse = Warehouse.temporary(spark)
-    tables = ingest.export_bronze(_filled_store(warehouse, folder), warehouse.raw, complete=True)
+    """Export every resource type with all its defined fields, and return each stored row rendered as JSON.
+
+    ``untyped_json`` holds the resource as it was sent wherever the typed fields can't hold all of it.
+    """
+    warehouse, standard = Warehouse.temporary(spark), Extract(spark, folder).standard()
+    tables = ingest.export_bronze(_filled_store(warehouse, folder), warehouse.raw, complete=True, standard=standard)
 
-    def rendered(rows: DataFrame) -> DataFrame:
-        fields = F.struct(*rows.drop("batch_no", "last_updated").columns)
-        return rows.select(F.col("id").alias("resource_id"), "batch_no", F.to_json(fields).alias("bronze_json"))
+    def rendered(name: str, rows: DataFrame) -> DataFrame:
+        resource_type = F.col("resource_type") if name == OTHER_TYPES else F.lit(name)
+        fields = F.struct(*rows.columns[: rows.columns.index(UNTYPED)])
+        stored = rows.select(resource_type, "id", "batch_no", F.to_json(fields), UNTYPED)
+        return stored.toDF(*RESOURCE_KEY, "batch_no", "bronze_json", UNTYPED)
 
-    return stack({name: rendered(rows) for name, rows in tables.items()}, "resource_type")
+    return union_all(rendered(name, rows) for name, rows in tables.items())
 
 
 def ndjson_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +191,79 @@ def study_features_after_import(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.curated.read("features")
 
 
+def omop_layer_after_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the six OMOP tables, apply the landed files, and return every final row with its old and new id."""
+    extract, warehouse = Extract(spark, folder), Warehouse.temporary(spark)
+    _, store = run_together(
+        spark,
+        [
+            partial(layers.write_omop_layer, extract, warehouse.omop),
+            lambda: ingest.import_files(extract.restore_files(), warehouse.store),
+        ],
+    )
+    before = warehouse.omop.read_all(TABLE_NAMES)
+    update_omop_layer(ingest.delivered_bronze(store, warehouse.raw), warehouse.omop)
+    return trace_changes(before, warehouse.omop.read_all(TABLE_NAMES))
+
+
+def full_bronze_after_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish a study on a complete Bronze layer, and then merge a second sender's files into it.
+
+    Returns each child's inputs and labels, with their city and record counts from the fields that only a complete
+    layer has. All of it is read through the catalog, by the names published before the merge.
+    """
+    extract, study, suffix = Extract(spark, folder), replace(CHILD_RISK_STUDY, outcomes={}), uuid4().hex[:8]
+    names = LayerNames(**{role: f"{name}_{suffix}" for role, name in asdict(LayerNames()).items()})
+    warehouse = replace(Warehouse.temporary(spark), names=names)
+    ingest.export_bronze(_filled_store(warehouse, folder), warehouse.raw, complete=True, standard=extract.standard())
+    refresh(warehouse.raw, warehouse, study)
+    for layer in (warehouse.raw, warehouse.omop, warehouse.curated):
+        layer.publish()
+
+    refresh_from_files(extract.restore_files(PARTNER_LINES), warehouse, study)
+    features = spark.table(f"{names.curated}.features").select("person_id", *study.inputs, *study.labels)
+    bronze = {name: spark.table(f"{names.raw}.{name}") for name in warehouse.raw.table_names()}
+    return features.join(patient_context(bronze), "person_id")
+
+
+def enriched_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the yearly synthetic panels, build the study and its models on them, and return each child's risks."""
+    warehouse, study = Warehouse.temporary(spark), CHILD_RISK_STUDY
+    refresh_enriched(Extract(spark, folder), warehouse)
+    synthetic = warehouse.omop.read("measurement").where("is_synthetic")
+    added = synthetic.groupBy("person_id").agg(F.count("*").alias("n_synthetic"))
+    scored = warehouse.curated.read("features").join(warehouse.models.read("predictions"), "person_id")
+    counted = scored.join(added, "person_id", "left").fillna(0, "n_synthetic")
+    return counted.select("person_id", *study.inputs, "n_synthetic", *study.labels, "obesity_risk", "diabetes_risk")
+
+
+def glycemic_band_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """The class balance after enrichment with the usual weight bands, and with wider ones that give more cases."""
+    return compare_bands(Extract(spark, folder), {"default": Bands(), "wider": WIDER_BANDS})
+
+
+def second_study_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the teenagers' study to its own models and reports, and return each person's risks, rank and group."""
+    study, names = TEEN_WEIGHT_STUDY, LayerNames(curated="curated_teen_weight", models="models_teen_weight")
+    warehouse, outcomes = replace(_with_study_inputs(spark, folder), names=names), list(study.outcomes)
+    refresh(Extract(spark, folder), warehouse, study, start_at="curated")
+    predictions = warehouse.models.read("predictions")
+    reports = {"top_risks": scoring.highest_risks(predictions), "risk_groups": scoring.risk_groups(predictions)}
+    top_twenty = warehouse.models.write_all(reports)["top_risks"]
+
+    rank = F.row_number().over(Window.orderBy(F.desc("combined_risk"), "person_id")).cast("bigint")
+    ranks = F.broadcast(top_twenty.select("person_id", rank.alias("top_rank")))
+    people = warehouse.curated.read("features").join(predictions, "person_id").join(ranks, "person_id", "left")
+    return people.select(
+        "person_id",
+        *study.labels,
+        *(f"{name}_risk" for name in outcomes),
+        scoring.combined_risk(outcomes).alias("combined_risk"),
+        "top_rank",
+        scoring.risk_group(outcomes).alias("risk_group"),
+    )
+
+
 def _filled_store(warehouse: Warehouse, folder: str) -> ResourceStore:
     store = ResourceStore(warehouse.store)
     store.import_scanned(scan_lines(Extract(warehouse.spark, folder).lines()))

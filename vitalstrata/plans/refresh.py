@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.fhir.bronze import BronzeSource
+from vitalstrata.concurrency import run_together
+from vitalstrata.fhir.bronze import STUDY_TYPES, BronzeSource
 from vitalstrata.loinc import LOINC_SYSTEM
 from vitalstrata.models.preparation import Holdout, all_specs
 from vitalstrata.models.registry import storage_name
@@ -96,9 +97,13 @@ def refresh_from_files(
     concepts: DataFrame | None = None,
     first_batch: int | None = None,
 ) -> Reports:
-    """Merge landed files into the raw layer, which may be empty, and then :func:`refresh` from it."""
+    """Merge landed files into the raw layer, which may be empty, and then :func:`refresh` from it.
+
+    A refresh reads each Bronze table several times, so the merged rows are folded in once beforehand.
+    """
     try:
         merge_files(landing, warehouse.store, warehouse.raw, first_batch)
+        run_together(warehouse.spark, [warehouse.raw.table(name).compact for name in STUDY_TYPES])
     except Exception as error:
         raise RefreshStopped("import", error) from error
     return refresh(warehouse.raw, warehouse, study, holdout, concepts)

@@ -13,7 +13,7 @@ from vitalstrata.models.registry import ModelRegistry, StoredModel
 from vitalstrata.omop import profiles, quality
 from vitalstrata.omop.tables import CODED_TABLES, CONDITION, DRUG, EVENT_TABLES, VISIT, EventTable
 from vitalstrata.plans.ingest import largest_tables
-from vitalstrata.screening.bands import band_conformance
+from vitalstrata.screening.bands import Bands, band_conformance
 from vitalstrata.screening.schedule import Programme, attendance
 from vitalstrata.sources.warehouse import Warehouse
 from vitalstrata.study import reports
@@ -28,6 +28,7 @@ class WarehouseReports:
     warehouse: Warehouse
     study: Study = CHILD_RISK_STUDY
     programme: Programme = field(default_factory=Programme)
+    bands: Bands = field(default_factory=Bands)
 
     def import_counters(self) -> DataFrame:
         """The lines that each import accepted and rejected."""
@@ -37,6 +38,10 @@ class WarehouseReports:
         """The rejected lines, with their file and reason."""
         return ResourceStore(self.warehouse.store).quarantine()
 
+    def rejections(self) -> DataFrame:
+        """How many lines were rejected, by resource type and reason."""
+        return ResourceStore(self.warehouse.store).rejections()
+
     def resource_fields(self) -> DataFrame:
         """The fields and JSON types that the stored resources have."""
         return field_inventory(ResourceStore(self.warehouse.store).resources())
@@ -148,7 +153,7 @@ class WarehouseReports:
 
     def band_conformance(self) -> DataFrame:
         """Recorded HbA1c and glucose results against the range of their weight band."""
-        return band_conformance(self._measurements())
+        return band_conformance(self._measurements(), self.bands)
 
     def _events(self, events: Sequence[EventTable]) -> dict[EventTable, DataFrame]:
         return {event: self.warehouse.omop.read(event.name) for event in events}

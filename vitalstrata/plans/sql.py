@@ -73,3 +73,71 @@ LARGEST_BRONZE_TABLES = f"""
 SELECT resource_type AS table_id, count(*) AS row_count
 FROM ({fhir.CURRENT_RESOURCES}) GROUP BY resource_type ORDER BY row_count DESC, table_id LIMIT 15
 """
+
+_TYPED_PEOPLE = omop.people_of("FROM typed WHERE resource_type = 'Patient'")
+_TYPED_MEASUREMENTS = """
+SELECT patient_id AS person_id, code AS measurement_source_value, quantity_value AS value_as_number
+FROM typed WHERE resource_type = 'Observation' AND quantity_value IS NOT NULL
+"""
+
+FEATURES_WITH_CONTEXT = f"""
+WITH typed AS MATERIALIZED ({fhir.TYPED_RESOURCES_OF_BOTH_SENDERS}), counts AS (
+    SELECT person_id, count(*) FILTER (resource_type = 'Observation' AND is_laboratory) AS n_laboratory,
+           count(*) AS n_resources
+    FROM (SELECT *, unnest(list_distinct([patient_id, other_patient_id])) AS person_id FROM typed) GROUP BY person_id
+)
+SELECT features.* EXCLUDE (bmi_ratio, bp_diastolic, bp_systolic), city, n_laboratory, n_resources
+FROM ({study.features_of(_TYPED_PEOPLE, _TYPED_MEASUREMENTS)}) AS features
+JOIN counts USING (person_id)
+JOIN typed ON resource_type = 'Patient' AND id = person_id
+"""
+
+# The rows of five OMOP tables in one shape, before the delivery and as it states them. ``details`` has the rest.
+_STORED_ROWS = f"""
+SELECT 'person' AS table_name, person_id AS source_id, person_id, year_of_birth, NULL::DATE AS start_date,
+       NULL::DATE AS end_date, gender_source_value AS source_value, NULL::DOUBLE AS value_as_number,
+       [birth_datetime] AS details FROM ({omop.PEOPLE})
+UNION ALL SELECT 'visit_occurrence', source_id, person_id, NULL, visit_start_date, visit_end_date,
+       visit_source_value, NULL, [] FROM ({omop.VISITS})
+UNION ALL SELECT 'condition_occurrence', source_id, person_id, NULL, condition_start_date, NULL,
+       condition_source_value, NULL, [condition_source_name] FROM ({omop.CONDITIONS})
+UNION ALL SELECT 'measurement', source_id, person_id, NULL, measurement_date, NULL, measurement_source_value,
+       value_as_number, [measurement_source_name, unit_source_value] FROM ({omop.MEASUREMENTS})
+UNION ALL SELECT 'drug_exposure', source_id, person_id, NULL, drug_exposure_start_date, NULL, drug_source_value,
+       NULL, [drug_source_name] FROM ({omop.DRUG_EXPOSURES})
+"""
+_DELIVERED_ROWS = f"""
+FROM stored WHERE false
+UNION ALL SELECT 'person', person_id, person_id, year_of_birth, NULL, NULL, gender_source_value, NULL,
+       [birth_datetime] FROM ({omop.people_of(fhir.IMPORTED_PATIENTS)})
+UNION ALL SELECT 'visit_occurrence', id, patient_id, NULL, {omop.event_day("period_start")},
+       {omop.event_day("period_end")}, class_code, NULL, [] FROM ({fhir.IMPORTED_ENCOUNTERS})
+UNION ALL SELECT 'condition_occurrence', id, patient_id, NULL, {omop.event_day("onset_datetime")}, NULL, code, NULL,
+       [code_display] FROM ({fhir.IMPORTED_CONDITIONS})
+UNION ALL SELECT 'measurement', id, if(quantity_value IS NULL, NULL, patient_id), NULL,
+       {omop.event_day("effective_datetime")}, NULL, code, quantity_value, [code_display, quantity_unit]
+       FROM ({fhir.IMPORTED_OBSERVATIONS})
+UNION ALL SELECT 'drug_exposure', id, patient_id, NULL, {omop.event_day("authoredon")}, NULL, medication_code, NULL,
+       [medication_text] FROM ({fhir.IMPORTED_MEDICATION_REQUESTS})
+"""
+
+
+def _with_periods(rows: str) -> str:
+    return f"""
+    FROM {rows} UNION ALL
+    SELECT 'observation_period', person_id, person_id, NULL, min(start_date), max(ifnull(end_date, start_date)),
+           NULL, NULL, []
+    FROM {rows} WHERE table_name = 'visit_occurrence' GROUP BY person_id
+    """
+
+
+OMOP_ROWS_AFTER_IMPORT = f"""
+WITH stored AS ({_STORED_ROWS}), delivered AS ({_DELIVERED_ROWS}), merged AS (
+    FROM delivered WHERE person_id IS NOT NULL UNION ALL FROM stored ANTI JOIN delivered USING (table_name, source_id)
+), earlier AS ({_with_periods("stored")}), later AS ({_with_periods("merged")})
+SELECT table_name, source_id,
+       CASE WHEN earlier.person_id IS NULL THEN 'inserted' WHEN earlier IS DISTINCT FROM later THEN 'updated'
+            ELSE 'unchanged' END AS outcome,
+       later.* EXCLUDE (table_name, source_id, details)
+FROM later LEFT JOIN earlier USING (table_name, source_id)
+"""

@@ -1,6 +1,7 @@
 """Weight bands, and the HbA1c and fasting glucose results expected in each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,55 @@ from vitalstrata.functions.numbers import keyed_uniform
 from vitalstrata.operators.asof import carry_forward, join_latest_reading
 from vitalstrata.operators.frames import rows_of
 
-# The bands, and the lowest weights of the two raised ones.
 BANDS = ("high", "mid", "normal")
-HIGH_BAND_KG = 70
-MID_BAND_KG = 55
 
-# The unit of each test of the panel, and its lowest and highest expected result per band.
+# The unit of each test of the panel, and its usual lowest and highest result per band.
 UNITS = {loinc.HBA1C: "%", loinc.FASTING_GLUCOSE: "mg/dL"}
-EXPECTED_RANGES = {
+USUAL_RANGES = {
     loinc.HBA1C: {"high": (6.0, 8.5), "mid": (5.7, 6.4), "normal": (4.5, 5.6)},
     loinc.FASTING_GLUCOSE: {"high": (110, 160), "mid": (100, 125), "normal": (70, 99)},
 }
 
 
-def with_weight_band(events: DataFrame, day_column: str, measurements: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Bands:
+    """The lowest weights of the two raised bands, and by LOINC code and band any ``ranges`` other than the usual."""
+
+    high_from_kg: float = 70
+    mid_from_kg: float = 55
+    ranges: Mapping[str, Mapping[str, Sequence[float]]] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if self.mid_from_kg > self.high_from_kg:
+            raise ValueError("the mid band can't start above the high band")
+        for code, by_band in self.ranges.items():
+            if code not in UNITS or not set(by_band) <= set(BANDS) or any(low > high for low, high in by_band.values()):
+                raise ValueError(f"ranges need a code of {list(UNITS)}, a band of {BANDS}, and the lower end first")
+
+    def of_weight(self, pick: Callable[[str], Column] = F.lit) -> Column:
+        """The band of ``weight_kg``, or what ``pick`` makes of the band's name. No weight is normal."""
+        high, mid, normal = map(pick, BANDS)
+        weight = F.col("weight_kg")
+        return F.when(weight >= self.high_from_kg, high).when(weight >= self.mid_from_kg, mid).otherwise(normal)
+
+    def expected_range(self, band: Column) -> tuple[Column, Column]:
+        """The lowest and highest result expected in a band for the test named in ``code``."""
+        ranges = {code: {**usual, **self.ranges.get(code, {})} for code, usual in USUAL_RANGES.items()}
+        bounds = json_literal(ranges, "map<string,map<string,array<double>>>")[F.col("code")][band]
+        return bounds[0], bounds[1]
+
+
+WIDER_BANDS = Bands(high_from_kg=65, mid_from_kg=50, ranges={loinc.HBA1C: {"high": (6.0, 10.0)}})
+
+
+def with_weight_band(events: DataFrame, day_column: str, measurements: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Add the ``weight_date``, ``weight_kg`` and ``band`` current on each event's day."""
     weights = _daily_weights(measurements)
     weighed = join_latest_reading(events, weights, "person_id", day_column, "weight_date", "weight_kg")
-    return weighed.withColumn("band", _band())
+    return weighed.withColumn("band", bands.of_weight())
 
 
-def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 42) -> DataFrame:
+def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 42, bands: Bands = Bands()) -> DataFrame:
     """An HbA1c and a glucose result for each scheduled screening, drawn evenly from its band's range.
 
     They give a demonstration data set a link between weight and blood sugar, and are marked as synthetic.
@@ -42,8 +71,8 @@ def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 4
     visits = carry_forward(calendar, "person_id", "visit_date", "weight_date", "weight_kg").where(F.isnotnull("age"))
 
     tests = rows_of({"code": F.lit(code), "unit": F.lit(unit)} for code, unit in UNITS.items())
-    panels = visits.select("*", _band().alias("band"), tests)
-    low, high = _expected_range(F.col("band"))
+    panels = visits.select("*", bands.of_weight().alias("band"), tests)
+    low, high = bands.expected_range(F.col("band"))
     value = low + (high - low) * keyed_uniform(seed, F.col("person_id"), F.col("age"), F.col("code"))
     return panels.select(
         "person_id",
@@ -57,7 +86,7 @@ def synthetic_panels(schedule: DataFrame, measurements: DataFrame, seed: int = 4
     )
 
 
-def band_conformance(measurements: DataFrame) -> DataFrame:
+def band_conformance(measurements: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Per band and test, how many recorded results lie below, within and above the expected range.
 
     Results are summed per person and day against the ranges of all bands at once, and the right band is
@@ -66,12 +95,12 @@ def band_conformance(measurements: DataFrame) -> DataFrame:
     code, value = F.col("code"), F.col("value_as_number")
 
     def outside(band: str) -> Column:
-        low, high = _expected_range(F.lit(band))
+        low, high = bands.expected_range(F.lit(band))
         return F.struct(F.count_if(value < low).alias("below"), F.count_if(value > high).alias("above"))
 
     daily = (
         measurements.withColumnRenamed("measurement_source_value", "code")
-        .where(code.isin(loinc.BODY_WEIGHT, *EXPECTED_RANGES))
+        .where(code.isin(loinc.BODY_WEIGHT, *UNITS))
         .groupBy("person_id", "measurement_date", "code")
         .agg(
             F.max(F.when(code == loinc.BODY_WEIGHT, value)).alias("weight_kg"),
@@ -84,7 +113,7 @@ def band_conformance(measurements: DataFrame) -> DataFrame:
     below, above = F.sum("outside.below"), F.sum("outside.above")
     return (
         weighed.where(code != loinc.BODY_WEIGHT)
-        .withColumns({"band": _band(), "outside": _band(F.col)})
+        .withColumns({"band": bands.of_weight(), "outside": bands.of_weight(F.col)})
         .groupBy("band", "code")
         .agg(
             below.alias("n_below"),
@@ -100,15 +129,3 @@ def _daily_weights(measurements: DataFrame) -> DataFrame:
     weights = measurements.where(F.col("measurement_source_value") == loinc.BODY_WEIGHT)
     per_day = weights.groupBy("person_id", F.col("measurement_date").alias("weight_date"))
     return per_day.agg(F.max("value_as_number").alias("weight_kg"))
-
-
-def _band(pick: Callable[[str], Column] = F.lit) -> Column:
-    """The band of ``weight_kg``, or what ``pick`` makes of the band's name. No weight is normal."""
-    high, mid, normal = map(pick, BANDS)
-    weight = F.col("weight_kg")
-    return F.when(weight >= HIGH_BAND_KG, high).when(weight >= MID_BAND_KG, mid).otherwise(normal)
-
-
-def _expected_range(band: Column) -> tuple[Column, Column]:
-    bounds = json_literal(EXPECTED_RANGES, "map<string,map<string,array<double>>>")[F.col("code")][band]
-    return bounds[0], bounds[1]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstrata.fhir.bronze import declared_schema
-from vitalstrata.operators.frames import spread_if_small
+from vitalstrata.fhir.standard import Standard, built_in_standard
 from vitalstrata.sources.files import Folder
 from vitalstrata.sources.landing import LINES_SCHEMA, LandingFolder
 from vitalstrata.sources.scratch import scratch_folder
@@ -26,12 +26,14 @@ CONCEPT_SCHEMA = (
     "domain_id string, standard_concept string"
 )
 
-_SMALL_PARQUET_PER_CORE = 4 * 2**20
+# The archived lines of the usual sender's files, and those of a second sender.
+LINES = "fhir_ndjson"
+PARTNER_LINES = "fhir_partner_ndjson"
 
 
 @dataclass(frozen=True)
 class Extract:
-    """Five Bronze tables, the archived lines of the files that landed after them, and the OMOP vocabulary.
+    """Five Bronze tables, the archived lines of later files, definitions of resources, and the OMOP vocabulary.
 
     Schemas are declared, so a field that an extract lacks reads as null instead of failing a job.
     """
@@ -43,24 +45,33 @@ class Extract:
         """The Bronze table of one study type. An extract can thus stand in for the raw layer."""
         return self._table(BRONZE_FILES[resource_type], declared_schema(resource_type))
 
-    def archive(self) -> DataFrame:
+    def archive(self, table: str = LINES) -> DataFrame:
         """One row per line of a landed file."""
-        return self._table("fhir_ndjson", LINES_SCHEMA)
+        return self._table(table, LINES_SCHEMA)
 
-    def lines(self) -> DataFrame:
+    def lines(self, table: str = LINES) -> DataFrame:
         """The archive as a landing folder would give it, ready for parsing."""
-        lines = self.archive().withColumn("file_part", F.col("file_name"))
-        size = Folder(self.spark, self.folder).size("fhir_ndjson.parquet")
-        return spread_if_small(lines, size, _SMALL_PARQUET_PER_CORE)
+        return self.archive(table).withColumn("file_part", F.col("file_name"))
+
+    def has_definitions(self) -> bool:
+        """Whether tables of FHIR types and elements came with the extract."""
+        return Folder(self.spark, self.folder).exists("fhir_element.parquet")
+
+    def standard(self) -> Standard:
+        """The definitions of resources that came with the extract, or the built-in ones if it has none."""
+        if not self.has_definitions():
+            return built_in_standard()
+        tables = (self.spark.read.parquet(f"{self.folder}/{name}.parquet") for name in ("fhir_type", "fhir_element"))
+        return Standard.from_tables(*tables)
 
     def concepts(self) -> DataFrame:
         """The OMOP ``concept`` table."""
         return self._table("omop_concept", CONCEPT_SCHEMA)
 
-    def restore_files(self) -> LandingFolder:
+    def restore_files(self, table: str = LINES) -> LandingFolder:
         """The archived lines as NDJSON files again, unchanged, in a temporary landing folder."""
         landing = LandingFolder(self.spark, scratch_folder(self.spark))
-        landing.deliver(self.archive())
+        landing.deliver(self.archive(table))
         return landing
 
     def _table(self, name: str, schema: str) -> DataFrame:

@@ -3,17 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vitalstrata.functions.numbers import big_literal
-from vitalstrata.operators.frames import literal_table, spread_if_small
+from vitalstrata.operators.frames import literal_table
 from vitalstrata.sources.files import Folder
 
 LINES_SCHEMA = "file_name string, batch_no bigint, landed_at timestamp_ntz, line_text string"
 
-_SMALL_TEXT_PER_CORE = 16 * 2**20
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def no_lines(spark: SparkSession) -> DataFrame:
@@ -42,11 +42,11 @@ class LandingFolder:
         folder = Folder(self.spark, self.path)
         if not folder.exists():
             raise ValueError(f"there is no landing folder {self.path}")
-        if not folder.last_name("[^_.]*"):
+        if not folder.has_data():
             return no_lines(self.spark)
         if self.batch_no is None and not folder.last_name("batch_no=*"):
             raise ValueError(f"{self.path} has no batch_no=N folders; give a batch number to read it as one batch")
-        lines = spread_if_small(self._load(self.spark.read), folder.size(), _SMALL_TEXT_PER_CORE)
+        lines = self._load(self.spark.read)
         return lines if first_batch is None else lines.where(F.col("batch_no") >= first_batch)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -59,8 +59,13 @@ class LandingFolder:
         Rebalancing gathers the lines of a small file in one task and splits those of a large file.
         """
         files = lines.select("batch_no", F.url_encode("file_name").alias("file_name"), "line_text")
-        writer = files.hint("rebalance", "batch_no", "file_name").write.mode("append")
-        writer.partitionBy("batch_no", "file_name").text(self.path)
+        file, has_mark = ["batch_no", "file_name"], F.col("line_text").startswith(_BYTE_ORDER_MARK)
+        # A reader drops a byte-order mark at the start of a file. Lines that begin with one therefore get a part
+        # of their own, which starts with a spare mark.
+        spare = F.when(F.row_number().over(Window.partitionBy(*file).orderBy("line_text")) == 1, _BYTE_ORDER_MARK)
+        marked = files.where(has_mark).withColumn("line_text", F.concat_ws("", spare, "line_text"))
+        parts = files.where(~has_mark).hint("rebalance", *file).union(marked)
+        parts.write.mode("append").partitionBy(*file).text(self.path)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         in_parts = Folder(self.spark, self.path).last_name("batch_no=*/file_name=*") is not None

@@ -52,7 +52,7 @@ def follow_measurements(observations: DataFrame, table: Table, schedule: Schedul
             return
         rows.persist()
         try:
-            used = last_id(table, MEASUREMENT)
+            used = last_id(table, MEASUREMENT.id_column)
             properties = {progress: batch_id, "last_id": used + rows.count()}
             table.append(number_rows(rows, "source_id", MEASUREMENT.id_column, after=used), **properties)
         finally:
@@ -81,8 +81,11 @@ def follow_risk_scores(
     schedule: Schedule,
 ) -> StreamingQuery:
     """Rescore the cohort members among a fixed table of ``people`` whenever they get a new measurement."""
-    members = cohort_members(people, pivot(MEASUREMENT.rows(observations), study), study)
-    scores = with_risks(feature_table(members, study), models).select(
-        "person_id", study.count_column, "obesity_risk", "diabetes_risk", priority_flag().alias("flag")
-    )
-    return schedule.start_upserts(scores, table, ["person_id"])
+    outcomes = [model.spec.name for model in models]
+
+    def scored(changed: DataFrame) -> DataFrame:
+        risks = with_risks(feature_table(cohort_members(people, changed, study), study), models)
+        flag = priority_flag(outcomes).alias("flag")
+        return risks.select("person_id", study.count_column, *(f"{name}_risk" for name in outcomes), flag)
+
+    return schedule.start_upserts(pivot(MEASUREMENT.rows(observations), study), table, ["person_id"], finish=scored)

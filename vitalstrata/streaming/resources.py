@@ -52,4 +52,5 @@ def follow_store(lines: DataFrame, store: ResourceStore, schedule: Schedule) ->
 
     The store itself decides which version wins, so the stream needs no state and no line is ever too late.
     """
-    return schedule.start(lines.writeStream.foreachBatch(lambda batch, _: store.import_scanned(scan_lines(batch))))
+    writer = lines.writeStream.foreachBatch(lambda batch, _: store.import_scanned(scan_lines(batch), whole_files=False))
+    return schedule.start(writer)

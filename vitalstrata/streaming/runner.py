@@ -1,12 +1,13 @@
 """Starting streaming queries with the settings that all of them share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vitalstrata.sources.scratch import staged
 from vitalstrata.sources.tables import Table
 
 # No person ever expires, so per-person state has to live on disk rather than in the executors' heaps.
@@ -35,18 +36,29 @@ class Schedule:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def start_upserts(
-        self, updates: DataFrame, table: Table, key: Sequence[str], state_on_disk: bool = True
+        self,
+        updates: DataFrame,
+        table: Table,
+        key: Sequence[str],
+        state_on_disk: bool = True,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregation, writing only the groups that change.
 
-        A micro-batch that is replayed after a stop writes the same totals again, which does no harm. The
-        number of state partitions is fixed at the first start: the session's, or else one per core.
+        ``finish`` may first join or reshape those groups. It gets them as files of a known size, so that Spark
+        broadcasts them when they are few. A micro-batch that is replayed after a stop writes the same totals again,
+        which does no harm. ``spark.sql.shuffle.partitions`` at the first start fixes the number of state partitions.
         """
-        spark = updates.sparkSession
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, key))
-        with _session_defaults(spark, settings | (_STATE_ON_DISK if state_on_disk else {})):
-            return self.start(writer)
+
+        def upsert(changed: DataFrame, _: int) -> None:
+            if finish:
+                with staged(changed) as stored:
+                    table.upsert(finish(stored), key)
+            else:
+                table.upsert(changed, key)
+
+        with _session_defaults(updates.sparkSession, _STATE_ON_DISK if state_on_disk else {}):
+            return self.start(updates.writeStream.outputMode("update").foreachBatch(upsert))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata import loinc
+from vitalstrata.functions.dates import age_on, partial_date
 from vitalstrata.functions.fhir import first_coding, quantity_value
 from vitalstrata.functions.quoting import sql_double, sql_name, sql_text
 from vitalstrata.omop.tables import MEASUREMENT, person
@@ -13,33 +14,41 @@ from vitalstrata.omop.units import in_standard_units
 from vitalstrata.study.spec import Study
 
 
-def pivot(measurements: DataFrame, study: Study) -> DataFrame:
+def pivot(measurements: DataFrame, study: Study, only_where: str = "true", also: Sequence[Column] = ()) -> DataFrame:
     """Each person's label sources, variables and number of measurements. It also works on a stream.
 
     Conditional aggregates need one shuffle where ``DataFrame.pivot`` needs two, and they are combined in
-    each map task, so a person with a third of all rows adds one row per task to it.
+    each map task, so a person with a third of all rows adds one row per task to it. Rows count ``only_where`` an
+    SQL condition holds, and the aggregates in ``also`` are computed alongside. A forecast also gets
+    ``prior_<source>``, each label source as it stood on the index date.
     """
-    known, later = "true", "true"
+    known = later = only_where
     if study.index_date:
-        known, later = (f"measurement_date {sign} DATE {sql_text(study.index_date)}" for sign in ("<=", ">"))
+        index_date = f"DATE {sql_text(study.index_date)}"
+        known, later = (f"({only_where}) AND measurement_date {sign} {index_date}" for sign in ("<=", ">"))
 
     def over(aggregate: str, name: str, codes: Sequence[str], in_time: str) -> Column:
-        values = f"if(measurement_source_value IN ({sql_text(*codes)}) AND {in_time}, value_as_number, NULL)"
+        values = f"if(measurement_source_value IN ({sql_text(*codes)}) AND ({in_time}), value_as_number, NULL)"
         return F.expr(f"{aggregate}({values}) AS {sql_name(name)}")
 
     if study.convert_units:
         measurements = in_standard_units(measurements)
+    earlier_sources = study.label_sources if study.index_date else {}
     return measurements.groupBy("person_id").agg(
         *(over("max", name, codes, later) for name, codes in study.label_sources.items()),
+        *(over("max", f"prior_{name}", codes, known) for name, codes in earlier_sources.items()),
         *(over("avg", name, codes, known) for name, codes in study.variables.items()),
         F.expr(f"count_if({known})").alias(study.count_column),
+        *also,
     )
 
 
 def demographics(people: DataFrame, study: Study) -> DataFrame:
-    """Each OMOP person's gender, and the age they reach in the study year."""
-    age = f"{study.year:d} - year_of_birth AS age_years"
-    return people.selectExpr("person_id", "gender_source_value AS gender", age)
+    """Each OMOP person's gender, and the age they reach in the study year, or have on a forecast's index date."""
+    age = study.year - F.col("year_of_birth")
+    if study.index_date:
+        age = age_on(partial_date("birth_datetime"), F.lit(study.index_date).cast("date")).cast("bigint")
+    return people.select("person_id", F.col("gender_source_value").alias("gender"), age.alias("age_years"))
 
 
 def in_age_range(study: Study) -> Column:
@@ -48,8 +57,9 @@ def in_age_range(study: Study) -> Column:
 
 
 def has_label_source(study: Study) -> Column:
-    """The cohort's rule that some outcome was tested for, over :func:`pivot`."""
-    return F.coalesce(*study.label_sources).isNotNull()
+    """The cohort's rule that some outcome was tested for, over :func:`pivot`. A forecast also needs a history."""
+    is_tested = F.coalesce(*study.label_sources).isNotNull()
+    return is_tested & (F.col(study.count_column) > 0) if study.index_date else is_tested
 
 
 def cohort_members(people: DataFrame, pivoted: DataFrame, study: Study) -> DataFrame:
@@ -64,10 +74,18 @@ def cohort_table(members: DataFrame, study: Study) -> DataFrame:
 
 
 def labelled(members: DataFrame, study: Study) -> DataFrame:
-    """Add ``gender_male`` and the labels. A person who was never tested for an outcome counts as negative."""
-    tests = {name: f"{sql_name(source)} >= {sql_double(cutoff)}" for name, (source, cutoff) in study.labels.items()}
-    tests["gender_male"] = "gender = 'male'"
-    return members.selectExpr("*", *(f"if({test}, 1L, 0L) AS {sql_name(name)}" for name, test in tests.items()))
+    """Add ``gender_male`` and the labels. A person who was never tested for an outcome counts as negative.
+
+    In a forecast, a label is null for anyone who had reached its cutoff by the index date. There is nothing left
+    to forecast for them, and that label's model leaves them out.
+    """
+
+    def label(source: str, cutoff: float) -> str:
+        reached, existing = (f"{sql_name(name)} >= {sql_double(cutoff)}" for name in (source, f"prior_{source}"))
+        return f"if({existing}, NULL, if({reached}, 1L, 0L))" if study.index_date else f"if({reached}, 1L, 0L)"
+
+    labels = (f"{label(*threshold)} AS {sql_name(name)}" for name, threshold in study.labels.items())
+    return members.selectExpr("*", *labels, "if(gender = 'male', 1L, 0L) AS gender_male")
 
 
 def feature_table(members: DataFrame, study: Study) -> DataFrame:

@@ -32,7 +32,11 @@ def standard_unit_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Features as they were known at the end of 2023, with labels from the results that came afterwards."""
+    """Features as they were known at the end of 2023, with labels from the results that came afterwards.
+
+    The cohort is the children then aged 8 to 18 who had been measured by then and were tested later. A label is
+    null for a child who already had that condition.
+    """
     study = replace(CHILD_RISK_STUDY, index_date="2023-12-31")
     return features.feature_table(_members(spark, folder, study), study)
 

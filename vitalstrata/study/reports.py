@@ -21,8 +21,13 @@ _PEOPLE_WITH = {"label_diabetes": "diabetic", "label_prediabetes": "prediabetic"
 
 def class_balance(features: DataFrame, study: Study, size_column: str = "cohort_n") -> DataFrame:
     """One row: the number of people, and the positives of each label."""
+    return features.agg(*balance_totals(study, size_column))
+
+
+def balance_totals(study: Study, size_column: str = "cohort_n") -> list[Column]:
+    """The aggregates of :func:`class_balance`."""
     positives = (F.sum(label).alias(label.removeprefix("label_")) for label in study.labels)
-    return features.agg(F.count("*").alias(size_column), *positives)
+    return [F.count("*").alias(size_column), *positives]
 
 
 def summarize_cohort(features: DataFrame, study: Study) -> DataFrame:

@@ -26,7 +26,8 @@ class Study:
 
     With ``convert_units``, values in pounds, mmol/mol and the like are converted first. An ``index_date``, as
     ``YYYY-MM-DD``, makes the study a forecast: variables come from measurements up to that day, and label
-    sources from later ones.
+    sources from later ones. Ages are then those on that day, members need a measurement by then, and a label that
+    held already is null.
     """
 
     year: int
@@ -117,4 +118,6 @@ TEEN_WEIGHT_STUDY = Study(
     label_sources={"max_bmi_pct": [loinc.BMI_PERCENTILE], "max_glucose": [loinc.FASTING_GLUCOSE]},
     variables={"weight_kg": [loinc.BODY_WEIGHT, loinc.BODY_WEIGHT_MEASURED], "height_cm": [loinc.BODY_HEIGHT]},
     labels={"label_overweight": Threshold("max_bmi_pct", 85), "label_high_glucose": Threshold("max_glucose", 100)},
+    outcomes={"overweight": "label_overweight", "high_glucose": "label_high_glucose"},
+    inputs=("age_years", "weight_kg", "height_cm", "n_measurements"),
 )

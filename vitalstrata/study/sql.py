@@ -8,6 +8,7 @@ from vitalstrata.omop.sql import (
     OBSERVATION_PERIODS,
     PEOPLE,
     VISITS,
+    first_day,
 )
 
 # The pivot's columns: how each is aggregated, and over which LOINC codes.
@@ -100,10 +101,22 @@ STANDARD_UNIT_FEATURES = features_of(PEOPLE, _CONVERTED_VALUES)
 _EARLIER = f"SELECT * FROM ({MEASUREMENTS}) WHERE year(measurement_date) < 2024"
 _LATER = f"SELECT * FROM ({MEASUREMENTS}) WHERE year(measurement_date) >= 2024"
 
+# On the last day of a year, everyone has had that year's birthday.
+_AGED_IN_2023 = f"SELECT *, 2023 - year({first_day('birth_datetime')}) AS age_years FROM ({PEOPLE})"
+
+
+def _new_case(source: str, cutoff: float) -> str:
+    return f"if(known.{source} >= {cutoff}, NULL, ((later.{source} >= {cutoff}) IS TRUE)::BIGINT)"
+
+
 FORECAST_FEATURES = f"""
-SELECT person_id, gender_male, age_years, known.* EXCLUDE (person_id, max_bmi_pct, max_hba1c, n_measurements),
-       coalesce(known.n_measurements, 0) AS n_measurements, label_obese, label_diabetes, label_prediabetes
-FROM ({features_of(PEOPLE, _LATER)}) LEFT JOIN ({_pivot(_EARLIER, _PIVOT_COLUMNS)}) AS known USING (person_id)
+SELECT person_id, (gender_source_value IS NOT DISTINCT FROM 'male')::BIGINT AS gender_male, age_years,
+       known.* EXCLUDE (person_id, max_bmi_pct, max_hba1c), {_new_case("max_bmi_pct", 95)} AS label_obese,
+       {_new_case("max_hba1c", 6.5)} AS label_diabetes, {_new_case("max_hba1c", 5.7)} AS label_prediabetes
+FROM ({_AGED_IN_2023})
+JOIN ({_pivot(_EARLIER, _PIVOT_COLUMNS)}) AS known USING (person_id)
+JOIN ({_pivot(_LATER, _PIVOT_COLUMNS)}) AS later USING (person_id)
+WHERE age_years BETWEEN 8 AND 18 AND coalesce(later.max_bmi_pct, later.max_hba1c) IS NOT NULL
 """
 
 _TEEN_COLUMNS = _PIVOT_COLUMNS | _POOLED_WEIGHT | {"max_glucose": ("max", ["1558-6"])}
