@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import pytest
 
 import corpus_pipeline
@@ -11,7 +13,9 @@ def after_each_stage(spark, table, corpus_dir) -> list:
 
 
 def test_only_accepted_documents_without_copies_are_packed(spark, corpus_dir):
-    packed = {doc_id for (doc_id,) in rows_in(corpus_pipeline.run(spark, corpus_dir), "doc_id")}
+    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
+    assert all(len(piece.ids) == 4 * piece.length and crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    packed = {piece.doc_id for piece in pieces}
     accepted = {row.doc_id for row in queries.quality_scores(spark, corpus_dir).collect() if row.predicted}
     groups = dict(rows_in(queries.simhash_dedup(spark, corpus_dir), "doc_id", "component_id"))
     first_accepted = {groups[doc_id]: doc_id for doc_id in sorted(accepted, reverse=True)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalstrata.llm.batches import tokenizer_file
 from vitalstrata.llm.columns import in_fold
-from vitalstrata.llm.packing import SEQUENCE_LENGTH, pack_pieces
+from vitalstrata.llm.packing import SEQUENCE_LENGTH
 from vitalstrata.llm.quality import QualityClassifier
 from vitalstrata.llm.token_pieces import cut_into_pieces
 from vitalstrata.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA
@@ -48,7 +48,7 @@ class Corpus:
         return QualityClassifier.fit(documents, self.read("labels").where(~in_fold(QUALITY_HOLDOUT)))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: packed pieces with a checksum for their ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """``doc_id, piece, start, length, ids, ids_crc32``: the documents as pieces ready to pack, with checksums."""
     pieces = cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH, DOCUMENT_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from vitalstrata.llm.batches import tokenizer_file
 from vitalstrata.llm.columns import in_fold, whole_text
-from vitalstrata.llm.corpus import LM_HOLDOUT, PIECE_MODEL, QUALITY_HOLDOUT, Corpus, packing_manifest
+from vitalstrata.llm.corpus import LM_HOLDOUT, PIECE_MODEL, QUALITY_HOLDOUT, Corpus, training_pieces
 from vitalstrata.llm.embedding_dedup import EmbeddingDedup
 from vitalstrata.llm.exact_dedup import exact_copy_groups
 from vitalstrata.llm.lattice_lm import score_documents
 from vitalstrata.llm.license_scan import LICENSE_NAMES, scan_licenses
+from vitalstrata.llm.packing import pack_pieces
 from vitalstrata.llm.quality import ACCEPT_FROM
 from vitalstrata.llm.simhash import SimHash
 from vitalstrata.llm.subword_codec import SubwordCodec
@@ -28,7 +29,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in training sequences of 4,096 tokens."""
-    return packing_manifest(Corpus(spark, sf_dir).read("documents"))
+    return pack_pieces(training_pieces(Corpus(spark, sf_dir).read("documents")).drop("ids"))
 
 
 def lattice_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
