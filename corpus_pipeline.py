@@ -5,11 +5,15 @@ return the rows they keep with all their columns unchanged, whatever their names
 result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstrata.llm.corpus import Corpus, packing_manifest
+from vitalstrata.llm.corpus import Corpus, training_pieces
 from vitalstrata.llm.exact_dedup import drop_exact_copies
+from vitalstrata.llm.packing import pack_pieces
 from vitalstrata.llm.simhash import SimHash
+from vitalstrata.session import get_session
 from vitalstrata.sources.scratch import materialized
 
 
@@ -29,8 +33,9 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in sequences of 4,096 tokens, also for null or repeated ids."""
-    return packing_manifest(docs)
+    """Every piece of every row, also with a null or repeated id: its place in a 4,096-token sequence, and its ids."""
+    packed = pack_pieces(training_pieces(docs))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -42,8 +47,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet to the shared folder."""
+    """Apply the stages to the folder's ``documents``. Each reads what the one before wrote to the shared folder."""
     docs = Corpus(spark, sf_dir).read("documents")
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.corpus).write.parquet(options.output)
