@@ -77,7 +77,8 @@ class Boosting:
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each node of a level, the input to split on and the last bin that goes left."""
         cells = places * self.bins + binned
-        histograms = [[np.bincount(row, by, width * self.bins) for row in cells] for by in (gradients, curvatures, None)]
+        weights = gradients, curvatures, None
+        histograms = [[np.bincount(row, weight, width * self.bins) for row in cells] for weight in weights]
         left = np.reshape(histograms, (3, len(binned), width, self.bins)).cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
