@@ -18,7 +18,7 @@ class Sample:
     def __init__(self, folder: Path):
         self.folder = str(folder)
         self._database = duckdb.connect()
-        for path in [*folder.glob("fhir_*.parquet"), folder / "omop_concept.parquet"]:
+        for path in folder.glob("*.parquet"):
             self._database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
 
     def sql(self, statement: str):
