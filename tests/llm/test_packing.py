@@ -26,7 +26,7 @@ ODD_ROWS = [
     (5, "a " * 63),
     (6, "a " * 64),
     (7, prose(3, 30_000)),
-    (8, "x" * 3000),
+    (8, "x" * 3000 + " \x01 a\x01"),
     (9, "twice"),
     (9, "twice"),
     (None, "nameless"),
@@ -65,7 +65,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
 
 def test_the_sample_corpus_is_cut_right_and_fills_the_fewest_sequences(spark, corpus_dir, corpus_texts):
     packed = queries.sequence_packing(spark, corpus_dir)
-    expected = [(*piece[:4], crc32(piece[4])) for piece in plain_pieces(corpus_texts.items(), "word_bpe_49k.json", 4096)]
+    pieces = plain_pieces(corpus_texts.items(), "word_bpe_49k.json", 4096)
+    expected = [(*piece[:4], crc32(piece[4])) for piece in pieces]
     assert rows_in(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     totals = gapless_sequences(packed)
     assert max(totals) <= 4096 and len(totals) == math.ceil(sum(totals) / 4096)

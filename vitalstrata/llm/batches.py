@@ -46,19 +46,19 @@ def runs(values: np.ndarray) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise([0, *changes.tolist(), len(values)]))
 
 
-def size_slices(sizes: np.ndarray) -> Iterator[slice]:
+def size_slices(sizes: np.ndarray, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Stretches of whole rows of a few megabytes, so that working arrays stay small whatever the batch size."""
-    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES)
+    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """The ``size_slices`` of texts."""
-    return size_slices(pc.binary_length(texts).to_numpy())
+    return size_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by ``text_slices`` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:

@@ -1,6 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -17,9 +17,10 @@ from vitalstrata.llm.columns import whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
+_SLICE_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
+_SEPARATOR = "\x01"
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, piece_length: int, end_id: int) -> DataFrame:
@@ -36,7 +37,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, piece_length: int
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), piece_length * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             ended = (ids + end for ids in encoder.value.encode(batch["text"]))
             pieces = [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in ended]
             yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
@@ -57,33 +58,44 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         if not self._drops_white_space:
-            return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.to_pylist()]
+            return [self._ids(text).tobytes() for text in texts.to_pylist()]
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = pa.array(self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, distinct.take(coded.indices)), b"").to_pylist()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            tokens = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(tokens.ids, ID_TYPE).tobytes()
-            borders = np.searchsorted(tokens.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            has_room = len(self._remembered) < _REMEMBERED_WORDS
-            for place, word, (start, end) in zip(places, new, pairwise(borders.tolist()), strict=True):
-                encoded[place] = packed[start:end]
-                if has_room and len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = encoded[place]
-        return encoded
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self._encode_words(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The first words met are remembered, which include the commonest."""
+        places, sources = pc.index_in(self._words, words), np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(sources < 0)
+        sources[sources < 0] = len(self._words) + np.arange(len(new))
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        word_ids = pa.concat_arrays([self._word_ids, *(pa.array(self._encode_together(call)) for call in calls)])
+        if self._words.nbytes + new.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(sources)
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Encode many words in one call, with a separator after each. If a word holds it too, encode them singly."""
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        separators = (np.nonzero(ids[:, None] == self._separator_ids)[0] * ID_TYPE.itemsize).tolist()
+        if len(separators) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        packed, width = ids.tobytes(), ID_TYPE.itemsize
+        return [packed[before + width : after] for before, after in pairwise([-width, *separators])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    @cached_property
+    def _separator_ids(self) -> np.ndarray:
+        return self._ids(_SEPARATOR)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -95,4 +107,4 @@ class _Encoder:
     @cached_property
     def _drops_white_space(self) -> bool:
         probe = " One of  the\t2,\r\n\x0b\x0c. it 's "
-        return self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        return self._ids(probe).tolist() == [token for word in probe.split() for token in self._ids(word)]
