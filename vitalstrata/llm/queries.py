@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstrata.llm.batches import tokenizer_file
-from vitalstrata.llm.columns import in_fold, whole_text
+from vitalstrata.llm.columns import in_fold
 from vitalstrata.llm.corpus import LM_HOLDOUT, PIECE_MODEL, QUALITY_HOLDOUT, Corpus, training_pieces
 from vitalstrata.llm.embedding_dedup import EmbeddingDedup
 from vitalstrata.llm.exact_dedup import exact_copy_groups
@@ -62,10 +62,9 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = SubwordCodec(spark, tokenizer_file(PIECE_MODEL))
-    documents = Corpus(spark, sf_dir).read("documents")
-    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"), F.md5(whole_text()).alias("digest"))
-    restored = F.md5(codec.decode(F.col("ids"))) == F.col("digest")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), restored.alias("restored"))
+    checked = codec.encode_and_check(F.col("text")).alias("checked")
+    encoded = Corpus(spark, sf_dir).read("documents").select("doc_id", checked).select("doc_id", "checked.*")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), "restored")
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,35 +31,55 @@ class SubwordCodec:
         Characters outside the vocabulary become byte pieces. Of two cuts that score alike, the one that ends in
         the longer piece is taken, so equal texts always get equal ids.
         """
-        shared = self._vocabulary
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            vocabulary = shared.value
-            paths = [Lattice(vocabulary, texts[rows]).best_paths(vocabulary.scores) for rows in text_slices(texts)]
-            return pa.concat_arrays(paths)
+            return pa.concat_arrays([_encoded(texts[rows], vocabulary.value) for rows in text_slices(texts)])
 
         # Catalyst would otherwise repeat the search inside every Python function that reads the ids.
-        return encode_pieces.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
+        return encode_pieces.asNondeterministic()(_or_empty(text))
+
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct of the ``ids`` from :meth:`encode`, and whether decoding them ``restored`` the text exactly."""
+        vocabulary = self._vocabulary
+
+        def checked(texts: pa.Array) -> pa.Array:
+            ids = _encoded(texts, vocabulary.value)
+            restored = pc.equal(_decoded(ids, vocabulary.value), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+        @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+        def encode_pieces(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([checked(texts[rows]) for rows in text_slices(texts)])
+
+        return encode_pieces.asNondeterministic()(_or_empty(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids. A null list gives the empty text, and control pieces give nothing.
 
         A null or unknown id, and bytes that are not UTF-8, become the replacement character.
         """
-        shared = self._vocabulary
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("binary")
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            texts = pa.array([*shared.value.texts, _UNKNOWN_TEXT])
             sizes = pc.list_value_length(lists).to_numpy() * np.dtype(np.int32).itemsize
-            return pa.concat_arrays([_spelled(lists[rows], texts) for rows in size_slices(sizes)])
+            return pa.concat_arrays([_decoded(lists[rows], vocabulary.value) for rows in size_slices(sizes)])
 
         return F.make_valid_utf8(decode_pieces(F.coalesce(ids, F.array())).cast("string"))
 
 
-def _spelled(lists: pa.Array, texts: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(texts) - 1
-    pieces = texts.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+def _or_empty(text: Column) -> Column:
+    return F.coalesce(text.cast("string"), F.lit(""))
+
+
+def _encoded(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:
+    return Lattice(vocabulary, texts).best_paths(vocabulary.scores)
+
+
+def _decoded(lists: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(vocabulary.texts)
+    pieces = pa.array([*vocabulary.texts, _UNKNOWN_TEXT]).take(np.where((ids < 0) | (ids > unknown), unknown, ids))
     joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(pc.list_value_length(lists).to_numpy()), pieces), b"")
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
