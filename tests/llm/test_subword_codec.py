@@ -25,6 +25,11 @@ def vocabulary() -> PieceVocabulary:
     return PieceVocabulary.load(tokenizer_file(MODEL))
 
 
+@cache
+def sentencepiece() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_file(MODEL))
+
+
 @cache
 def piece_ids() -> dict[bytes, int]:
     return {text: piece for piece, text in enumerate(vocabulary().texts) if text}
@@ -62,18 +67,30 @@ def test_the_scores_form_a_distribution_and_a_tie_goes_to_the_longer_last_piece(
     assert Lattice(even, pa.array(["abc"])).best_paths(even.scores).to_pylist() == [[0, 1, 5]]
 
 
-def test_sentencepiece_itself_decodes_the_sample_corpus(spark, corpus_dir, corpus_texts):
-    model, encoded = SentencePieceProcessor(model_file=tokenizer_file(MODEL)), queries.subword_ids(spark, corpus_dir)
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(259, 31_999) | st.text(" a=é\n😀", max_size=40), max_size=6), max_size=20))
+def test_the_search_under_a_merge_order_cuts_as_sentencepiece_does(recipes):
+    def spelled(part: int | str) -> str:
+        return part if isinstance(part, str) else vocabulary().texts[part].decode()
+
+    texts = ["".join(map(spelled, parts)) for parts in recipes]
+    scores = np.where(np.isfinite(vocabulary().merge_ranks), 0.0, -1.0)
+    paths = Lattice(vocabulary(), pa.array(texts, pa.string())).best_paths(scores, vocabulary().merge_order)
+    assert paths.to_pylist() == [sentencepiece().encode(text) for text in texts]
+
+
+def test_the_sample_corpus_gets_the_ids_that_sentencepiece_gives(spark, corpus_dir, corpus_texts):
+    encoded = queries.subword_ids(spark, corpus_dir)
     assert plan_of(encoded).count("encode_pieces") == 1
     rows = encoded.toArrow().to_pylist()
-    assert {row["doc_id"]: model.decode(row["ids"]) for row in rows} == corpus_texts
+    expected = {doc_id: sentencepiece().encode(text) for doc_id, text in corpus_texts.items()}
+    assert {row["doc_id"]: row["ids"] for row in rows} == expected
     assert all(row["restored"] and row["n_ids"] == len(row["ids"]) for row in rows)
-    assert sum(row["n_ids"] for row in rows) < 1.1 * sum(map(len, model.encode(list(corpus_texts.values()))))
 
 
 def test_odd_texts_come_back_exactly(spark, codec):
-    odd = [None, "", " ", "  a\t\r\n b  ", "\N{LOWER ONE EIGHTH BLOCK}<s></s><0x41>\0", "日本語 😀 ﬁ", "twice", "twice"]
-    table = documents(spark, [(None, text) for text in [*odd, prose(1, 200_000), "x" * 50_000]])
+    odd = [None, "", " ", "  a\t\r\n b  ", "\N{LOWER ONE EIGHTH BLOCK}<s></s><0x41>\0", "日本語 😀 ﬁ"]
+    table = documents(spark, [(None, text) for text in [*odd, "twice", "twice", prose(1, 200_000), "x" * 50_000]])
     rows = table.select("text", codec.decode(codec.encode(F.col("text")))).collect()
     assert len(rows) == 10 and all((text or "") == decoded for text, decoded in rows)
     assert documents(spark, []).select(codec.decode(codec.encode(F.col("text")))).collect() == []

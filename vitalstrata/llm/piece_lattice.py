@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from vitalstrata.llm.batches import offsets_of
+from vitalstrata.llm.merge_order import MergeOrder
 from vitalstrata.llm.piece_vocabulary import NO_PIECE, PieceVocabulary
 
 Nodes = np.ndarray | int
@@ -43,13 +44,22 @@ class Lattice:
         self._byte_before = np.insert(data, borders[:-1], 0)
         self._states = np.zeros(len(self._byte_before), self._automaton.transitions.dtype)
 
-    def best_paths(self, scores: np.ndarray) -> pa.ListArray:
-        """Viterbi: the ids of each text's highest-scoring cut. On a tie the longer last piece wins."""
+    def best_paths(self, scores: np.ndarray, merge_order: MergeOrder | None = None) -> pa.ListArray:
+        """Viterbi: the ids of each text's highest-scoring cut. On a tie the longer last piece wins.
+
+        With a ``merge_order``, an arc relaxes its end only if its piece may follow the one chosen at its start.
+        """
         best, chosen = self._values(self._first, 0.0), np.full(len(self._states), NO_PIECE)
         for starts, ends, pieces in self._arcs():
-            offered, held = best[starts] + scores[pieces], best[ends]
-            chosen[ends] = np.where(offered > held, pieces, chosen[ends])
-            best[ends] = np.maximum(offered, held)
+            offered = best[starts] + scores[pieces]
+            wins = offered > best[ends]
+            if isinstance(ends, int):
+                if wins and (not merge_order or merge_order.allows_one(chosen[starts], pieces)):
+                    best[ends], chosen[ends] = offered, pieces
+                continue
+            if merge_order:
+                wins[wins.nonzero()] = merge_order.allows(chosen[starts[wins]], pieces[wins])
+            best[ends[wins]], chosen[ends[wins]] = offered[wins], pieces[wins]
 
         on_path, nodes = np.zeros(len(chosen), bool), self._last
         while len(nodes := nodes[chosen[nodes] != NO_PIECE]):

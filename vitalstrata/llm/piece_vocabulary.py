@@ -8,6 +8,8 @@ from itertools import pairwise
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from vitalstrata.llm.merge_order import MergeOrder
+
 NO_PIECE = -1
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -54,15 +56,16 @@ class Automaton:
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """The UTF-8 text and the natural-log probability of each id. Control pieces have no text."""
+    """The UTF-8 text and the natural-log probability of each id, and its rank if the model is BPE."""
 
     texts: list[bytes]
     scores: np.ndarray
     end_id: int
+    merge_ranks: np.ndarray | None = None
 
     @classmethod
     def load(cls, model_path: str) -> "PieceVocabulary":
-        """Read a model that has byte fallback, so that it can spell any text.
+        """Read a model that has byte fallback, so that it can spell any text. Control pieces have no text.
 
         A unigram model's scores are log-probabilities already. A BPE model stores whole numbers that only rank
         its pieces; those are turned into probabilities by Zipf's law. Fallback bytes score below every piece.
@@ -73,7 +76,9 @@ class PieceVocabulary:
         if is_byte.sum() != 256 or model.eos_id() < 0:
             raise ValueError(f"{model_path} needs byte fallback and an end-of-text piece")
         ordinary = ~(is_byte | model.is_control(ids) | model.is_unknown(ids) | model.is_unused(ids))
+        merge_ranks = None
         if not (scores % 1).any():
+            merge_ranks = np.where(ordinary, -scores, np.inf)
             ranks = np.argsort(np.argsort(-scores[ordinary], kind="stable"))
             scores[ordinary] = -np.log(ranks + _RANK_OFFSET)
         scores[~ordinary] = scores[ordinary].min() - _BYTE_PENALTY
@@ -84,7 +89,7 @@ class PieceVocabulary:
                 return bytes([int(name.strip("<>"), 16)])
             return name.replace(_SPACE_MARK, " ").encode() if ordinary[piece] else b""
 
-        return cls([text_of(piece) for piece in ids], scores - np.logaddexp.reduce(scores), model.eos_id())
+        return cls([text_of(piece) for piece in ids], scores - np.logaddexp.reduce(scores), model.eos_id(), merge_ranks)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -96,3 +101,8 @@ class PieceVocabulary:
         """Built where it is first used. Of two ids with the same text it finds the likelier."""
         rising = np.argsort(self.scores, kind="stable").tolist()
         return Automaton({self.texts[piece]: piece for piece in rising if self.texts[piece]})
+
+    @cached_property
+    def merge_order(self) -> MergeOrder | None:
+        """The rule for neighbouring pieces, if the model is BPE. Built where it is first used."""
+        return None if self.merge_ranks is None else MergeOrder(self.texts, self.merge_ranks)

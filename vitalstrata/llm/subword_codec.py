@@ -16,9 +16,9 @@ _UNKNOWN_TEXT = "\N{REPLACEMENT CHARACTER}".encode()
 class SubwordCodec:
     """Column functions for one vocabulary. They need no shuffle, and see no column but the one they are given.
 
-    Texts are not normalised, so decoding gives back exactly what was encoded. The cut is the likeliest under the
-    vocabulary's scores. For a BPE vocabulary that can differ from the cut its merge rules would make; the ids are
-    valid for it all the same, and any SentencePiece decoder reads them.
+    A unigram vocabulary gets the likeliest cut under its scores. For a BPE vocabulary the same search allows only
+    the neighbours that merging can leave, which gives the very ids that SentencePiece gives. Texts are not
+    normalised, and SentencePiece's own space mark is spelled in bytes, so decoding restores any text exactly.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -75,7 +75,9 @@ def _or_empty(text: Column) -> Column:
 
 
 def _encoded(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:
-    return Lattice(vocabulary, texts).best_paths(vocabulary.scores)
+    """The merge order leaves only one cut into pieces, so under it the scores need only hold fallback bytes back."""
+    scores = np.where(np.isfinite(vocabulary.merge_ranks), 0.0, -1.0) if vocabulary.merge_order else vocabulary.scores
+    return Lattice(vocabulary, texts).best_paths(scores, vocabulary.merge_order)
 
 
 def _decoded(lists: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:
