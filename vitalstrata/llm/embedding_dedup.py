@@ -34,6 +34,7 @@ _PARTS = (4, 64)
 _RANGE_SLACK = 2.0
 _ROUNDING = 1e-5
 _TIE_BREAK = 1e-9
+_LISTS = "node bigint, neighbours array<bigint>, place struct<shard: bigint, role: int>"
 _FINDS = "node bigint, found bigint, found_by bigint, partner bigint"
 
 
@@ -94,11 +95,12 @@ class EmbeddingDedup:
     def _search_all(self, nodes: DataFrame) -> DataFrame:
         points = nodes.select("shard", "node", F.lit(HOME).alias("role"), "embedding", "copies")
         shards = split_shards(points, self._fit_clusters, self.shard_rows)
-        indexed, visitors = shards.where(F.col("role") != VISITOR), shards.where(F.col("role") == VISITOR)
-        lists = search_shards(indexed, self._build, "node bigint, neighbours array<bigint>")
-        united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-        graph = indexed.join(lists.groupBy("node").agg(united.alias("neighbours")), "node")
-        return search_shards(graph.unionByName(visitors, allowMissingColumns=True), self._search, _FINDS)
+        lists = search_shards(shards.where(F.col("role") != VISITOR), self._build, _LISTS)
+        neighbours = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+        united = lists.groupBy("node").agg(neighbours.alias("neighbours"), F.collect_list("place").alias("places"))
+        # The united lists travel to their shards as rows of their own, which spares the vectors a join.
+        rows = shards.unionByName(united.select("node", "neighbours", F.inline("places")), allowMissingColumns=True)
+        return search_shards(rows, self._search, _FINDS)
 
     def _fit_clusters(self, sample: pa.Table, size: int) -> "_ClusterSplitter":
         vectors = _unit_vectors(sample)
@@ -111,13 +113,14 @@ class EmbeddingDedup:
         neighbours = ProximityGraph.build(_unit_vectors(indexed), self.degree, self.beam, self.alpha).neighbours
         real = neighbours != np.arange(len(nodes))[:, None]
         lists = pa.ListArray.from_arrays(offsets_of(real.sum(axis=1)), nodes[neighbours[real]])
-        yield pa.record_batch({"node": nodes, "neighbours": lists})
+        places = indexed.select(["shard", "role"]).to_struct_array().combine_chunks()
+        yield pa.record_batch({"node": nodes, "neighbours": lists, "place": places})
 
-    def _search(self, indexed: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _search(self, rows: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only finds of nodes at home count, so a query that searches many shards counts no partner twice."""
+        indexed, lists = rows.filter(rows["neighbours"].is_null()), rows["neighbours"].drop_null().combine_chunks()
         vectors, nodes, copies = _unit_vectors(indexed), indexed["node"].to_numpy(), indexed["copies"].to_numpy()
-        at_home, lists = indexed["role"].to_numpy() == HOME, indexed["neighbours"].combine_chunks()
-        targets = pc.index_in(lists.flatten(), indexed["node"])
+        at_home, targets = indexed["role"].to_numpy() == HOME, pc.index_in(lists.flatten(), indexed["node"])
         sources = pc.list_parent_indices(lists).filter(targets.is_valid())
         graph = ProximityGraph.of_edges(vectors, sources.to_numpy(), targets.drop_null().to_numpy())
         floor = 1 - _RANGE_SLACK * (1 - self.threshold) - _ROUNDING
@@ -131,9 +134,9 @@ class EmbeddingDedup:
                 asking, found = asking[counts], found[counts]
                 if len(asking):
                     np.add.at(found_by, found, weights[asking])
-                    rows, firsts, owners = np.unique(asking, return_index=True, return_inverse=True)
+                    linked, firsts, owners = np.unique(asking, return_index=True, return_inverse=True)
                     groups.link(found, found[firsts][owners])
-                    yield _finds(askers[rows], np.add.reduceat(copies[found], firsts), 0, nodes[found[firsts]])
+                    yield _finds(askers[linked], np.add.reduceat(copies[found], firsts), 0, nodes[found[firsts]])
         reached = np.flatnonzero(found_by)
         yield _finds(nodes[reached], 0, found_by[reached], nodes[groups.roots[reached]])
 

@@ -14,7 +14,12 @@ _BLOCK = 256
 _MEDOIDS = 16
 _KMEANS_STEPS = 5
 _INSERTION_GROWTH = 1.3
-_GATHERED_VALUES = 2**21
+_GATHERED_VALUES = 2**16
+
+# A beam entry is one integer that sorts by cosine: the cosine, a bit for "not expanded yet", and the point.
+_COSINE_SCALE = 2**22
+_WAITING = 2**31
+_POINT = _WAITING - 1
 
 
 class ProximityGraph:
@@ -82,36 +87,39 @@ class ProximityGraph:
 
         Gives those points, their cosines, and all the points that were expanded on the way.
         """
-        shape = (len(queries), beam)
-        nearest, cosines, waiting = np.zeros(shape, np.intp), np.full(shape, -np.inf, np.float32), np.zeros(shape, bool)
         seen, active = np.zeros((len(queries), len(self.vectors)), bool), np.arange(len(queries))
         offered, expanded = np.tile(self.medoids, (len(queries), 1)), []
+        beams = np.zeros((len(queries), beam), np.int64)
         while len(active):
-            fresh = ~seen[active[:, None], offered]
-            seen[active[:, None], offered] = True
-            scored = np.where(fresh, (self.vectors[offered] @ queries[active, :, None])[..., 0], -np.inf)
-            best = np.argpartition(np.hstack([cosines[active], scored]), -beam, axis=1)[:, -beam:]
-            for held, added in ((nearest, offered), (cosines, scored), (waiting, fresh)):
-                held[active] = np.take_along_axis(np.hstack([held[active], added]), best, axis=1)
-            active = active[waiting[active].any(axis=1)]
-            slots = np.where(waiting[active], cosines[active], -np.inf).argmax(axis=1)
-            waiting[active, slots] = False
+            cells = active[:, None] * len(self.vectors) + offered
+            fresh = np.flatnonzero(~seen.take(cells))
+            seen.put(cells, True)
+            points, entries = offered.take(fresh), np.zeros(offered.shape, np.int64)
+            cosines = pair_cosines(queries, active.take(fresh // offered.shape[1]), self.vectors, points)
+            entries.put(fresh, ((cosines + 2) * _COSINE_SCALE).astype(np.int64) << 32 | _WAITING | points)
+            best = np.sort(np.hstack([beams[active], entries]), axis=1)[:, : -beam - 1 : -1]
+            rows, slots = np.arange(len(active)), (best & _WAITING).argmax(axis=1)
+            chosen = best[rows, slots]
+            best[rows, slots] = chosen & ~_WAITING
+            beams[active] = best
+            active, points = active[chosen & _WAITING > 0], chosen[chosen & _WAITING > 0] & _POINT
             expanded.append(np.full(len(queries), self.medoids[0]))
-            expanded[-1][active] = nearest[active, slots]
-            offered = self.neighbours[nearest[active, slots]]
-        return nearest, cosines, np.column_stack(expanded)
+            expanded[-1][active] = points
+            offered = self.neighbours[points]
+        return beams & _POINT, (beams >> 32) / _COSINE_SCALE - 2, np.column_stack(expanded)
 
     def _prune(self, points: np.ndarray, candidates: np.ndarray, alpha: float) -> None:
         """Keep the nearest candidate, discard all that are ``alpha`` times nearer to it than to the point, repeat."""
-        vectors, rows = self.vectors[candidates], np.arange(len(points))
+        candidates, rows = np.sort(candidates, axis=1), np.arange(len(points))
+        vectors = self.vectors.take(candidates, axis=0)
         gaps = 1 - (vectors @ self.vectors[points, :, None])[..., 0]
-        gaps[candidates == points[:, None]] = np.inf
+        covers = vectors @ np.ascontiguousarray(vectors.mT) >= (1 - gaps / alpha**2)[:, None, :]
+        gaps[(candidates == points[:, None]) | (np.diff(candidates, prepend=-1) == 0)] = np.inf
         for slot in range(self.neighbours.shape[1]):
             best = gaps.argmin(axis=1)
-            kept = np.where(np.isfinite(gaps[rows, best]), candidates[rows, best], points)
-            self.neighbours[points, slot] = kept
-            detours = 1 - (vectors @ vectors[rows, best, :, None])[..., 0]
-            gaps[(alpha**2 * detours <= gaps) | (candidates == kept[:, None])] = np.inf
+            self.neighbours[points, slot] = np.where(np.isfinite(gaps[rows, best]), candidates[rows, best], points)
+            gaps[rows, best] = np.inf
+            np.putmask(gaps, covers[rows, best], np.inf)
 
 
 def blocks(values: np.ndarray) -> Iterator[np.ndarray]:
@@ -133,7 +141,7 @@ def pair_cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, rig
     """The cosine of each listed pair of unit vectors, in their own precision and in bounded memory."""
     cosines, step = np.empty(len(left_rows), left.dtype), max(_GATHERED_VALUES // left.shape[1], 1)
     for pairs in (slice(start, start + step) for start in range(0, len(cosines), step)):
-        cosines[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
+        cosines[pairs] = np.vecdot(left.take(left_rows[pairs], axis=0), right.take(right_rows[pairs], axis=0))
     return cosines
 
 
