@@ -3,7 +3,7 @@
 Messages are ``(message_id, sent, role, text)``, where ``sent`` is anything that orders them. A passage is a
 paragraph at one depth of ``>`` marks. It is hashed without case, marks or white space, so that a rewrapped quote
 still meets its original. A quote points to the latest earlier message that wrote it, and a message answers the one
-that most of its shallowest traceable quotes point to.
+that the longest of its shallowest traceable quotes points to.
 
 A null or empty text quotes nothing and starts a conversation, and a long one is read whole. Messages without
 ``sent`` come last, and ties go by id. A wholly repeated row counts once; rows that differ are separate messages,
@@ -25,8 +25,9 @@ MAX_TURNS = 256
 _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
 # A line such as "On Monday, Kim wrote:" just before a deeper quote, in English, German, French or Spanish.
 _WROTE = r"\b(?:wrote|writes|schrieb.{0,80}|a écrit|escribió) ?:"
-_ATTRIBUTION = r"(?md)^(>*+).{0,200}" + _WROTE + r"[ \t]*+(?=\n(?:>*[ \t]*\n)?\1>)"
+_ATTRIBUTION = r"(?md)^(>*+)(?=.*+(?<=[: \t])).{0,200}" + _WROTE + r"[ \t]*+(?=\n(?:>*[ \t]*\n)?\1>)"
 _PASSAGE = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
+_TELLING_SENTENCE = "[^.!?]{20,}+"
 _QUOTED_BLOCK = r"(?md)(?:^[ \t]*+\n)?^>.*+(?:\n(?:>.*+|[ \t]*+$))*+"
 _ROWS_PER_PARTITION_BITS = 33
 
@@ -71,14 +72,19 @@ def gather_conversations(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataF
 def _with_passages(messages: DataFrame) -> DataFrame:
     """Replace the text by its ``passages``, each as ``(depth, hash, weight)``.
 
-    One more entry stands for a whole level together with the level beneath it. It tells apart originals that say
-    the same, such as "Yes", by what they answered.
+    A message's own text and its direct quotes get two more kinds of entry. Each longer sentence has one, so that a
+    trimmed quote is traced. And one stands for the whole level with the level beneath it, which tells apart
+    originals that say the same, such as "Yes", by what they answered.
     """
 
     def parsed(passage: Column) -> Column:
-        letters = F.regexp_replace(F.lower(passage), r"(?md)^>+|[\s\p{Z}]+", "")
+        letters = F.regexp_replace(F.lower(passage), r"[>\s\p{Z}]+", "")
         return F.struct(F.length(F.regexp_extract(passage, "^>*", 0)).alias("depth"), letters.alias("letters"))
 
+    def sentences(passage: Column) -> Column:
+        found = F.regexp_extract_all(passage["letters"], F.lit(_TELLING_SENTENCE), 0)
+        return F.transform(found, lambda sentence: passage.withField("letters", sentence))
+
     def level(depth: int) -> Column:
         letters = F.filter("parsed", lambda passage: passage["depth"] == depth)["letters"]
         return F.nullif(F.array_join(letters, ""), F.lit(""))
@@ -92,8 +98,10 @@ def _with_passages(messages: DataFrame) -> DataFrame:
         return F.struct(depth.alias("depth"), F.xxhash64(letters).alias("hash"), F.length(letters).alias("weight"))
 
     cut = computed_once(messages, parsed=F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), parsed))
-    passages = F.filter(F.concat("parsed", F.array(in_context(0), in_context(1))), lambda entry: entry["letters"] != "")
-    return cut.select("key", "message_id", "sent", F.array_distinct(F.transform(passages, hashed)).alias("passages"))
+    trimmed = F.flatten(F.transform(F.filter("parsed", lambda passage: passage["depth"] <= 1), sentences))
+    entries = F.concat("parsed", trimmed, F.array(in_context(0), in_context(1)))
+    passages = F.filter(entries, lambda entry: entry["letters"] != "")
+    return cut.select("key", "message_id", "sent", F.transform(passages, hashed).alias("passages"))
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
@@ -128,9 +136,8 @@ def _parents(numbered: DataFrame) -> DataFrame:
     same_period = Window.partitionBy("hash", "weight", "period").orderBy("message_no")
     traced = history.withColumn("source", F.max(author).over(same_period.rangeBetween(Window.unboundedPreceding, -1)))
     quotes = traced.where(is_quote & F.col("source").isNotNull())
-    votes = quotes.groupBy("message_no", "depth", "source").agg(F.sum("weight").alias("weight"))
     strongest = F.max_by("source", F.struct(-F.col("depth"), "weight", "source"))
-    return votes.groupBy("message_no").agg(strongest.alias("parent_no"))
+    return quotes.groupBy("message_no").agg(strongest.alias("parent_no"))
 
 
 def _places_in_threads(messages: DataFrame, parents: DataFrame) -> DataFrame:
