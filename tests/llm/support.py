@@ -40,6 +40,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join(token + "." * (place % 9 == 8) for place, token in enumerate(tokens)).capitalize()
 
 
+def junk(seed: int, words: int) -> str:
+    """Text that is corrupted on purpose for the tests."""
+    return prose(seed, words).upper().replace(" ", "$$$ ")
+
+
 def smallest_reachable(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> dict:
     """Connected components by merging sets."""
     groups = {node: {node} for node in nodes}

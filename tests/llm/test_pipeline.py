@@ -3,13 +3,22 @@ from zlib import crc32
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents, rows_in
+from tests.llm.support import documents, junk, prose, rows_in
 from vitalstrata.llm import queries
+from vitalstrata.llm.__main__ import main
+from vitalstrata.operators.frames import literal_table
 from vitalstrata.sources.scratch import materialized
 
 
-def after_each_stage(spark, table, corpus_dir) -> list:
-    return [table := materialized(stage(spark, table, corpus_dir)) for _, stage in corpus_pipeline.STAGES]
+@pytest.fixture(scope="module")
+def labelled_dir(spark, tmp_path_factory) -> str:
+    """A corpus in which prose is good, and junk and empty texts are bad."""
+    examples = [(prose(n, 40 + n), 1) for n in range(40)] + [(junk(n, 40 + n), 0) for n in range(40)] + [("", 0)] * 20
+    rows, folder = [(n, *example) for n, example in enumerate(examples)], tmp_path_factory.mktemp("corpus")
+    table = literal_table(spark, rows, "doc_id bigint, text string, quality int")
+    table.drop("quality").write.parquet(f"{folder}/documents.parquet")
+    table.drop("text").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
 
 
 def test_only_accepted_documents_without_copies_are_packed(spark, corpus_dir):
@@ -22,13 +31,28 @@ def test_only_accepted_documents_without_copies_are_packed(spark, corpus_dir):
     assert packed == set(first_accepted.values()) and len(packed) < len(accepted) < len(groups)
 
 
-@pytest.mark.parametrize("has_rows", [True, False])
-def test_odd_rows_and_empty_tables_pass_through_every_stage(spark, corpus_dir, corpus_texts, has_rows):
-    # No label names these ids, so the classifier accepts them all.
-    long = " ".join(list(corpus_texts.values())[:200])
-    rows = [(-9, None), (-8, ""), (-7, long), (-6, long + " more"), (-5, "same row"), (-5, "same row"), (None, "no id")]
-    table = documents(spark, rows if has_rows else [])
-    *filtered, packed = after_each_stage(spark, table, corpus_dir)
-    assert all(result.columns == table.columns for result in filtered)
-    assert [result.count() for result in filtered] == ([7, 5, 4] if has_rows else [0, 0, 0])
-    assert set(rows_in(packed, "doc_id")) == ({(-9,), (-7,), (-5,), (None,)} if has_rows else set())
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [3, 4, 5, 5, None]),
+        ("exact_dedup", [1, 3, 4, 5, 6, None]),
+        ("simhash_dedup", [1, 3, 5, 6, None]),
+        ("sequence_packing", [1, 2, 3, 4, 5, 5, 6, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, labelled_dir, stage, kept):
+    apply, long, short = dict(corpus_pipeline.STAGES)[stage], prose(100, 60_000), prose(101, 60)
+    rows = [(1, None), (2, ""), (3, long), (4, long + " more"), (5, short), (5, short), (6, junk(102, 60))]
+    table = documents(spark, [*rows, (None, prose(103, 60))])
+    result = materialized(apply(spark, table, labelled_dir))
+    if stage == "sequence_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.columns == table.columns
+    assert [doc_id for (doc_id,) in rows_in(result, "doc_id")] == kept
+    assert materialized(apply(spark, documents(spark, []), labelled_dir)).count() == 0
+
+
+def test_the_command_line_stores_a_report(spark, labelled_dir, tmp_path):
+    main(["exact_dedup", labelled_dir, str(tmp_path / "report")], spark)
+    assert spark.read.parquet(str(tmp_path / "report")).where("NOT kept").count() == 19

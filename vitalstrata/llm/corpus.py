@@ -43,9 +43,9 @@ class Corpus:
         """The hosts and paths that are allowed or blocked outright."""
         return literal_table(self.spark, URL_RULES, RULES_SCHEMA)
 
-    def quality_classifier(self, documents: DataFrame) -> QualityClassifier:
-        """A classifier fitted to the corpus's labels of ``documents``, of which a fifth is held out."""
-        return QualityClassifier.fit(documents, self.read("labels").where(~in_fold(QUALITY_HOLDOUT)))
+    def quality_classifier(self) -> QualityClassifier:
+        """A classifier fitted to the corpus's labelled documents, of which a fifth is held out."""
+        return QualityClassifier.fit(self.read("documents"), self.read("labels").where(~in_fold(QUALITY_HOLDOUT)))
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:

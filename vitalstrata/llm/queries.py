@@ -75,9 +75,8 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out from training."""
     corpus = Corpus(spark, sf_dir)
-    documents = corpus.read("documents")
     predicted = (F.col("score") >= ACCEPT_FROM).cast("int")
-    scores = corpus.quality_classifier(documents).scores(documents)
+    scores = corpus.quality_classifier().scores(corpus.read("documents"))
     return scores.select("doc_id", in_fold(QUALITY_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted"))
 
 
