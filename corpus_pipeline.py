@@ -18,8 +18,8 @@ from vitalstrata.sources.scratch import materialized
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that a classifier fitted to the folder's ``labels`` accepts. Each is judged by its text alone."""
-    return Corpus(spark, sf_dir).quality_classifier(docs).accepted(docs)
+    """The rows that a classifier fitted to the folder's labelled documents accepts, each by its text alone."""
+    return Corpus(spark, sf_dir).quality_classifier().accepted(docs)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
