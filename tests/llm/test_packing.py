@@ -95,7 +95,7 @@ def test_pooling_the_leftovers_makes_up_for_sharding(spark):
     packed = pack_pieces(pieces, 512, shard_pieces=150)
     totals = gapless_sequences(packed)
     assert packed.columns == [*pieces.columns, "sequence_id"]
-    assert sum(totals) == sum(lengths) and max(totals) <= 512 and len(totals) <= lower_bound(lengths, 512) + 2
+    assert sum(totals) == sum(lengths) and max(totals) <= 512 and len(totals) == lower_bound(lengths, 512)
 
 
 def test_unusable_lengths_stand_alone_and_an_empty_table_gives_no_rows(spark):

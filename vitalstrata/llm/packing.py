@@ -1,14 +1,13 @@
 """Packing tokenised pieces into as few training sequences as possible, without cutting any piece again.
 
 Only the lengths are packed. They are dealt at random into shards of a bounded size, so that every shard gets the
-same mix of long and short whatever the order of the input, and each shard is solved by bin completion. A shard
-usually ends with one sequence that is far from full; those are pooled and packed again.
+same mix of long and short whatever the order of the input, and each shard is solved by bin completion. The
+emptiest sequences of all shards are then pooled and packed again, which wins back what sharding cost.
 """
 
 import math
 from collections import defaultdict
-from functools import partial
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +22,8 @@ SEQUENCE_LENGTH = 4096
 SHARD_PIECES = 16_384
 SEARCH_STEPS = 300_000
 
-_REOPEN_UP_TO = 0.8
-_PLACES = "piece_key bigint, sequence_id bigint, offset bigint, reopened boolean"
+_REOPENED_SHARE = 0.2
+_PLACES = "piece_key bigint, length bigint, sequence_id bigint, offset bigint, reopened boolean"
 
 
 def pack_pieces(
@@ -67,17 +66,27 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(lengths: DataFrame, sequence_length: int, shard_pieces: int, search_steps: int) -> DataFrame:
-    solve = partial(_pack_shard, capacity=sequence_length, search_steps=search_steps)
-    settled, waiting = [], lengths.count()
-    while True:
-        shards = max(math.ceil(waiting / shard_pieces), 1)
-        dealt = lengths.withColumn("shard", F.pmod(F.xxhash64("piece_key"), F.lit(shards)))
-        places = materialized(dealt.groupBy("shard").applyInArrow(lambda shard: solve(shard), _PLACES))
-        lengths = lengths.join(places.where("reopened"), "piece_key", "semi")
-        packed, waiting = waiting, places.where("reopened").count() if shards > 1 else 0
-        if not 0 < waiting <= packed // 2:
-            return union_all([*settled, places]).drop("reopened")
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        return _pack_shard(shard, sequence_length, search_steps)
+
+    def packed(pieces: DataFrame, count: int) -> DataFrame:
+        shard = F.pmod(F.xxhash64("piece_key"), F.lit(max(math.ceil(count / shard_pieces), 1)))
+        dealt = pieces.select("piece_key", "length", shard.alias("shard"))
+        return materialized(dealt.groupBy("shard").applyInArrow(pack_shard, _PLACES))
+
+    settled, count, starts_sequence = [], lengths.count(), F.col("offset") == 0
+    places = packed(lengths, count)
+    while count > shard_pieces:
+        reopened = places.where("reopened")
+        pooled, sequences = reopened.agg(F.count("*"), F.count_if(starts_sequence)).first()
+        if not 0 < pooled <= count // 2:
+            break
+        repacked = packed(reopened, pooled)
+        if repacked.where(starts_sequence).count() > sequences:
+            break
         settled.append(places.where(~F.col("reopened")))
+        places, count = repacked, pooled
+    return union_all([*settled, places]).select("piece_key", "sequence_id", "offset")
 
 
 def _pack_shard(shard: pa.Table, capacity: int, search_steps: int) -> pa.Table:
@@ -86,11 +95,9 @@ def _pack_shard(shard: pa.Table, capacity: int, search_steps: int) -> pa.Table:
     for key, length in zip(ordered["piece_key"].to_pylist(), lengths, strict=True):
         keys_by_length[length].append(key)
 
-    sequences = bin_completion.pack(lengths, capacity, search_steps)
-    emptiest, places = min(sequences, key=sum), []
-    for sequence in sequences:
+    places = []
+    for sequence in sorted(bin_completion.pack(lengths, capacity, search_steps), key=sum):
         keys = [keys_by_length[length].pop() for length in sequence]
-        reopened = sequence is emptiest and sum(sequence) <= _REOPEN_UP_TO * capacity
-        for key, offset in zip(keys, accumulate(sequence, initial=0)):
-            places.append({"piece_key": key, "sequence_id": keys[0], "offset": offset, "reopened": reopened})
-    return pa.Table.from_pylist(places)
+        reopened = sum(sequence) < capacity and len(places) < _REOPENED_SHARE * len(lengths)
+        places += zip(keys, sequence, repeat(keys[0]), accumulate(sequence, initial=0), repeat(reopened))
+    return pa.table(list(map(list, zip(*places))), ["piece_key", "length", "sequence_id", "offset", "reopened"])
