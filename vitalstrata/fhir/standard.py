@@ -61,6 +61,8 @@ ANY_ELEMENT = "Element"
 _QUANTITY_KINDS = ("Age", "Count", "Distance", "Duration")
 _FULLY_LISTED_RESOURCES = ("Condition", "Encounter", "MedicationRequest", "Observation", "Patient")
 
+# Published definitions repeat the members that every element has.
+_INHERITED = r"(?<!^Extension)\.(extension|modifierExtension)$|\.id$"
 _DEFINITION_SCHEMA = """
     resourceType string, url string, kind string, derivation string,
     snapshot struct<element: array<struct<
@@ -138,7 +140,7 @@ class Standard:
             parsed.where("resourceType = 'StructureDefinition' AND derivation = 'specialization'")
             .where(F.col("kind").isin("resource", "complex-type"))
             .select("kind", F.inline("snapshot.element"))
-            .where(F.col("path").contains(".") & ~F.col("path").endswith(".id") & (F.col("max") != "0"))
+            .where(F.col("path").contains(".") & ~F.col("path").rlike(_INHERITED) & (F.col("max") != "0"))
             .withColumn("url", F.substring_index(required_binding, "|", 1))
             .withColumn("position", F.monotonically_increasing_id())
             .join(code_lists, "url", "left")
