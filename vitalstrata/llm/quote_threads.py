@@ -22,13 +22,15 @@ from vitalstrata.sources.scratch import materialized
 
 MAX_TURNS = 256
 
-_QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
+# Java runs an atomic "(?>.*)" as one tight loop, and the equivalent ".*+" a step at a time.
+# Matches follow one another: a quote mark without the blanks before it, or else all the rest of the line.
+_MARK_OR_REST = r"(?d)[ \t]*+(>)|(.*\n?)"
 # A line such as "On Monday, Kim wrote:" just before a deeper quote, in English, German, French or Spanish.
 _WROTE = r"\b(?:wrote|writes|schrieb.{0,80}|a écrit|escribió) ?:"
-_ATTRIBUTION = r"(?md)^(>*+)(?=.*+(?<=[: \t])).{0,200}" + _WROTE + r"[ \t]*+(?=\n(?:>*[ \t]*\n)?\1>)"
-_PASSAGE = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
-_TELLING_SENTENCE = "[^.!?]{20,}+"
-_QUOTED_BLOCK = r"(?md)(?:^[ \t]*+\n)?^>.*+(?:\n(?:>.*+|[ \t]*+$))*+"
+_ATTRIBUTION = r"(?md)^(>*+)(?=(?>.*)(?<=[: \t])).{0,200}" + _WROTE + r"[ \t]*+(?=\n(?:>*[ \t]*\n)?\1>)"
+_PASSAGE = r"(?md)^(>*+)[ \t]*+\S(?>.*)(?:\n\1(?!>)[ \t]*+\S(?>.*))*+"
+_TELLING_SENTENCE = "[^.!?]{20,}"
+_QUOTED_BLOCK = r"(?md)^(?:[ \t]*+\n)?>(?>.*)(?:\n(?:>(?>.*)|[ \t]*+$))*+"
 _ROWS_PER_PARTITION_BITS = 33
 
 
@@ -40,18 +42,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     first reply to a message continues that message's conversation, and each later reply starts its own. ``text``
     is what remains without quotes and the lines that introduce them.
     """
-    marked = F.regexp_replace(F.regexp_replace(whole_text(), r"\r\n?", "\n"), _QUOTE_MARK, ">")
-    key = F.unhex(F.sha2(F.to_json(F.struct("message_id", "sent", "role", "text")), 256))
-    tidied = messages.select(
-        key.alias("key"), "message_id", "sent", "role", F.regexp_replace(marked, _ATTRIBUTION, "$1").alias("text")
-    )
-    numbered = _numbered(_with_passages(tidied))
-    places = _places_in_threads(numbered.select("message_no"), materialized(_parents(numbered)))
-    own_text = F.btrim(F.regexp_replace("text", _QUOTED_BLOCK, ""), F.lit(" \t\n"))
-    texts = tidied.select("key", F.struct("message_id", "role", own_text.alias("text")).alias("message"))
-    distinct = texts.groupBy("key").agg(F.first("message").alias("message")).select("key", "message.*")
-    placed = distinct.join(numbered.select("key", "message_no").join(places, "message_no"), "key")
-    return placed.select(*places.columns, "message_id", "role", "text")
+    # Texts are parsed once. Each row's key is stored with it, so a repeated task cannot change it later.
+    parsed = materialized(_parsed(messages).withColumn("row", F.monotonically_increasing_id()))
+    numbers = _numbers(parsed)
+    parents = _parents(parsed.select("row", "passages").join(numbers, "row"), numbers.count())
+    places = _places_in_threads(numbers.select("message_no"), materialized(parents))
+    return parsed.join(numbers.join(places, "message_no"), "row").select(*places.columns, "message_id", "role", "text")
 
 
 def gather_conversations(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
@@ -69,24 +65,36 @@ def gather_conversations(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataF
     ).drop("part")
 
 
-def _with_passages(messages: DataFrame) -> DataFrame:
-    """Replace the text by its ``passages``, each as ``(depth, hash, weight)``.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """``message_id, sent, role``, the ``digest`` of role and text, the ``text`` without quotes, and ``passages``."""
+
+    def paragraph(passage: Column) -> Column:
+        letters = F.regexp_replace(F.replace(F.lower(passage), F.lit(" ")), r"[>\s\p{Z}]+", "")
+        return F.struct(F.length(F.regexp_extract(passage, "^>*", 0)).alias("depth"), letters.alias("letters"))
+
+    lines = F.replace(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    tidy = F.regexp_replace(F.regexp_replace(lines, _MARK_OR_REST, "$1$2"), _ATTRIBUTION, "$1")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("role", F.sha2(F.col("text").cast("string"), 256))), 256))
+    tidied = messages.select("message_id", "sent", "role", digest.alias("digest"), tidy.alias("text"))
+    cut = computed_once(tidied, paragraphs=F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), paragraph))
+    own_text = F.btrim(F.regexp_replace("text", _QUOTED_BLOCK, ""), F.lit(" \t\n"))
+    return cut.withColumns({"text": own_text, "passages": _passages(F.col("paragraphs"))}).drop("paragraphs")
+
+
+def _passages(paragraphs: Column) -> Column:
+    """The ``(depth, hash, weight)`` of a message's ``(depth, letters)`` paragraphs.
 
     A message's own text and its direct quotes get two more kinds of entry. Each longer sentence has one, so that a
     trimmed quote is traced. And one stands for the whole level with the level beneath it, which tells apart
     originals that say the same, such as "Yes", by what they answered.
     """
 
-    def parsed(passage: Column) -> Column:
-        letters = F.regexp_replace(F.lower(passage), r"[>\s\p{Z}]+", "")
-        return F.struct(F.length(F.regexp_extract(passage, "^>*", 0)).alias("depth"), letters.alias("letters"))
-
     def sentences(passage: Column) -> Column:
         found = F.regexp_extract_all(passage["letters"], F.lit(_TELLING_SENTENCE), 0)
         return F.transform(found, lambda sentence: passage.withField("letters", sentence))
 
     def level(depth: int) -> Column:
-        letters = F.filter("parsed", lambda passage: passage["depth"] == depth)["letters"]
+        letters = F.filter(paragraphs, lambda passage: passage["depth"] == depth)["letters"]
         return F.nullif(F.array_join(letters, ""), F.lit(""))
 
     def in_context(depth: int) -> Column:
@@ -97,45 +105,47 @@ def _with_passages(messages: DataFrame) -> DataFrame:
         depth, letters = passage["depth"], passage["letters"]
         return F.struct(depth.alias("depth"), F.xxhash64(letters).alias("hash"), F.length(letters).alias("weight"))
 
-    cut = computed_once(messages, parsed=F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), parsed))
-    trimmed = F.flatten(F.transform(F.filter("parsed", lambda passage: passage["depth"] <= 1), sentences))
-    entries = F.concat("parsed", trimmed, F.array(in_context(0), in_context(1)))
-    passages = F.filter(entries, lambda entry: entry["letters"] != "")
-    return cut.select("key", "message_id", "sent", F.transform(passages, hashed).alias("passages"))
+    trimmed = F.flatten(F.transform(F.filter(paragraphs, lambda passage: passage["depth"] <= 1), sentences))
+    entries = F.concat(paragraphs, trimmed, F.array(in_context(0), in_context(1)))
+    return F.transform(F.filter(entries, lambda entry: entry["letters"] != ""), hashed)
+
 
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """``(row, message_no)`` for one row of each distinct message.
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Number distinct messages in order: within each range of a distributed sort, plus the sizes of those before."""
-    distinct = materialized(messages.dropDuplicates(["key"]))
-    ordered = distinct.orderBy(F.asc_nulls_last("sent"), F.asc_nulls_last("message_id"), "key")
+    A number is the place within one range of a distributed sort, plus the sizes of the ranges before it.
+    """
+    distinct = parsed.groupBy("sent", "message_id", "digest").agg(F.min("row").alias("row"))
+    ordered = distinct.orderBy(F.asc_nulls_last("sent"), F.asc_nulls_last("message_id"), "digest")
     part, within = F.spark_partition_id(), F.monotonically_increasing_id() % 2**_ROWS_PER_PARTITION_BITS
-    stored = materialized(ordered.select("key", "passages", part.alias("part"), within.alias("within")))
+    stored = materialized(ordered.select("row", part.alias("part"), within.alias("within")))
     sizes = dict(sorted(stored.groupBy("part").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    ranges = literal_table(messages.sparkSession, starts, "part int, start bigint")
-    return stored.join(F.broadcast(ranges), "part").withColumn("message_no", F.col("start") + F.col("within"))
+    ranges = literal_table(parsed.sparkSession, starts, "part int, start bigint")
+    number = F.col("start") + F.col("within")
+    return stored.join(F.broadcast(ranges), "part").select("row", number.alias("message_no"))
 
 
-def _parents(numbered: DataFrame) -> DataFrame:
+def _parents(numbered: DataFrame, count: int) -> DataFrame:
     """``(message_no, parent_no)`` for each message with a quote that an earlier message wrote.
 
     A passage may be written or quoted by a third of all messages, so its history is cut into periods. Each period
-    is searched on its own, and starts with the last author of the periods before.
+    is searched on its own, and a quote that finds no author there gets the last one of the periods before.
     """
-    period = F.floor(F.col("message_no") / (math.isqrt(numbered.count()) + 1))
+    number, is_quote, keys = F.col("message_no"), F.col("depth") > 0, ["hash", "weight", "period"]
+    author, period = F.when(~is_quote, number), F.floor(number / (math.isqrt(count) + 1))
     passages = numbered.select("message_no", period.alias("period"), F.inline("passages"))
-    is_quote = F.col("depth") > 0
-    author = F.when(~is_quote, F.col("message_no"))
+    # Keys that cannot be null get no filter from the join below, so that both its sides share this one shuffle.
+    history = passages.fillna(0, keys).repartition(*keys)
 
-    by_period = passages.groupBy("hash", "weight", "period")
-    periods = by_period.agg(F.max(author).alias("last"), F.max(is_quote).alias("quoted"))
+    quoted_first = F.min_by(is_quote, 2 * number - is_quote.cast("int"))
+    periods = history.groupBy(keys).agg(F.max(author).alias("last"), quoted_first.alias("quoted_first"))
     periods_before = Window.partitionBy("hash", "weight").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    carried = periods.withColumns({"message_no": F.max("last").over(periods_before), "depth": F.lit(0)})
-    history = passages.unionByName(carried.where("quoted AND message_no IS NOT NULL").drop("last", "quoted"))
+    carried = periods.withColumn("carried", F.max("last").over(periods_before)).where("quoted_first")
 
-    same_period = Window.partitionBy("hash", "weight", "period").orderBy("message_no")
-    traced = history.withColumn("source", F.max(author).over(same_period.rangeBetween(Window.unboundedPreceding, -1)))
-    quotes = traced.where(is_quote & F.col("source").isNotNull())
+    same_period = Window.partitionBy(keys).orderBy("message_no").rangeBetween(Window.unboundedPreceding, -1)
+    traced = history.withColumn("near", F.max(author).over(same_period)).where(is_quote).join(carried, keys, "left")
+    quotes = traced.withColumn("source", F.coalesce("near", "carried")).where(F.col("source").isNotNull())
     strongest = F.max_by("source", F.struct(-F.col("depth"), "weight", "source"))
     return quotes.groupBy("message_no").agg(strongest.alias("parent_no"))
 
