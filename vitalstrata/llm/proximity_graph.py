@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from vitalstrata.llm.batches import offsets_of
+from vitalstrata.llm.batches import offsets_of, runs
 
 _BLOCK = 256
 _MEDOIDS = 16
@@ -62,9 +62,7 @@ class ProximityGraph:
         A greedy search leads from the medoids to the query. From there the range expands along edges in either
         direction for as long as it finds points above the floor, so a query's partners are not limited in number.
         """
-        adjacent = np.zeros((len(self.vectors),) * 2, bool)
-        points = np.arange(len(self.vectors))[:, None]
-        adjacent[points, self.neighbours] = adjacent[self.neighbours, points] = True
+        adjacent = self._adjacency_bits()
         for rows in blocks(np.arange(len(queries))):
             block = queries[rows].astype(np.float32)
             nearest, cosines, _ = self._greedy_search(block, beam)
@@ -72,31 +70,37 @@ class ProximityGraph:
             inside, tried = np.zeros((2, len(rows), len(self.vectors)), bool)
             while len(asking):
                 inside[asking, found] = tried[asking, found] = True
-                reached, columns = np.unique(found, return_inverse=True)
-                frontier = np.zeros((len(rows), len(reached)), np.float32)
-                frontier[asking, columns] = 1
-                asking, found = np.nonzero((frontier @ adjacent[reached].astype(np.float32) > 0) & ~tried)
+                frontier = np.zeros((len(rows), adjacent.shape[1]), np.uint8)
+                for own in runs(asking):
+                    frontier[asking[own.start]] = np.bitwise_or.reduce(adjacent[found[own]])
+                asking, found = _true_cells(np.unpackbits(frontier, axis=1, count=len(adjacent)).view(bool) & ~tried)
                 tried[asking, found] = True
                 close = pair_cosines(block, asking, self.vectors, found) >= floor
                 asking, found = asking[close], found[close]
-            asking, found = np.nonzero(inside)
+            asking, found = _true_cells(inside)
             yield rows[asking], found
 
+    def _adjacency_bits(self) -> np.ndarray:
+        """For each point, the packed bit set of the points that an edge in either direction joins it to."""
+        adjacent, points = np.zeros((len(self.vectors),) * 2, bool), np.arange(len(self.vectors))[:, None]
+        adjacent[points, self.neighbours] = adjacent[self.neighbours, points] = True
+        return np.packbits(adjacent, axis=1)
+
     def _greedy_search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expand the best unexpanded of the ``beam`` nearest points seen, until none is left.
 
         Gives those points, their cosines, and all the points that were expanded on the way.
         """
-        seen, active = np.zeros((len(queries), len(self.vectors)), bool), np.arange(len(queries))
+        seen, active = np.zeros(len(queries) * len(self.vectors), bool), np.arange(len(queries))
         offered, expanded = np.tile(self.medoids, (len(queries), 1)), []
         beams = np.zeros((len(queries), beam), np.int64)
         while len(active):
             cells = active[:, None] * len(self.vectors) + offered
             fresh = np.flatnonzero(~seen.take(cells))
-            seen.put(cells, True)
+            seen[cells.take(fresh)] = True
             points, entries = offered.take(fresh), np.zeros(offered.shape, np.int64)
             cosines = pair_cosines(queries, active.take(fresh // offered.shape[1]), self.vectors, points)
-            entries.put(fresh, ((cosines + 2) * _COSINE_SCALE).astype(np.int64) << 32 | _WAITING | points)
+            entries.ravel()[fresh] = ((cosines + 2) * _COSINE_SCALE).astype(np.int64) << 32 | _WAITING | points
             best = np.sort(np.hstack([beams[active], entries]), axis=1)[:, : -beam - 1 : -1]
             rows, slots = np.arange(len(active)), (best & _WAITING).argmax(axis=1)
             chosen = best[rows, slots]
@@ -157,5 +161,10 @@ def _in_portions(owners: np.ndarray, values: np.ndarray, size: int) -> Iterator[
         yield from zip(blocks(distinct), blocks(table), strict=True)
 
 
+def _true_cells(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.nonzero``, which is several times slower on a large table that is mostly false."""
+    return np.divmod(np.flatnonzero(table), table.shape[1])
+
+
 def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
     return np.arange(len(ordered)) - offsets_of(np.bincount(ordered))[ordered]
