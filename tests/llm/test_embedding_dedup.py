@@ -49,6 +49,19 @@ def test_planted_links_are_found_and_none_is_invented(spark, shard_rows):
     assert recall[0] == pytest.approx(links[::20].sum() / degrees[::20].sum(), abs=1e-3)
 
 
+def test_a_link_counts_once_for_both_ends_whichever_found_it(spark):
+    """In a chain of three, two neighbours share a component only if the link between them was found."""
+    middles, aside = map(unit, np.random.default_rng(5).normal(size=(2, 300, 32)))
+    aside = 0.15 * unit(aside - middles * np.vecdot(middles, aside)[:, None])
+    vectors = np.vstack([middles - aside, middles, middles + aside, middles[:40], (middles + aside)[20:80]])
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    one_sided = EmbeddingDedup(degree=3, beam=2, shard_rows=500, border_deviations=0, min_recall=0)
+    _, links, components, *_ = map(np.array, zip(*rows_in(one_sided.groups(table))))
+    close = (unit(vectors) @ unit(vectors).T >= 0.98) & ~np.eye(len(vectors), dtype=bool)
+    np.testing.assert_array_equal(links, (close & (components[:, None] == components)).sum(axis=1))
+    assert close.sum() / 2 < links.sum() < close.sum()
+
+
 def test_a_crippled_search_is_caught_by_the_audit(spark):
     vectors = unit(np.random.default_rng(0).normal(size=(1000, 32)))
     table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(np.vstack([vectors, vectors + 0.01]))])

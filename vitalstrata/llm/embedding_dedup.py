@@ -6,7 +6,8 @@
 3. Each shard builds a robust-pruned graph, and a node's adjacency lists from all its shards are united.
 4. Every node searches the united graph of each of its shards from the medoids, expanding its range for as long as
    it finds close points. Each find is verified in double precision.
-5. Links leave a task as counts and stars, never as pairs, and the stars are merged into components.
+5. Links leave a task as counts, bit sets and stars, never as pairs. The bit sets show which links both ends found,
+   so that each counts once, and the stars are merged into components.
 6. Some of the queries are repeated by brute force against all rows, to measure the recall.
 """
 
@@ -35,7 +36,7 @@ _RANGE_SLACK = 2.0
 _ROUNDING = 1e-5
 _TIE_BREAK = 1e-9
 _LISTS = "node bigint, neighbours array<bigint>, place struct<shard: bigint, role: int>"
-_FINDS = "node bigint, found bigint, found_by bigint, partner bigint"
+_FINDS = "node bigint, found bigint, found_by bigint, partner bigint, shard bigint, slot bigint, hits binary"
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,7 @@ class EmbeddingDedup:
         nodes = materialized(distinct.withColumns(numbers))
 
         finds = materialized(self._search_all(nodes))
-        # A link counts for a node whichever end found it. Both sums are lower bounds, so the greater is the better.
-        partners = finds.groupBy("node").agg(F.greatest(F.sum("found"), F.sum("found_by")).alias("partners"))
+        partners = _count_partners(nodes, finds)
         components = merge_groups(nodes, finds.select("node", "partner").toDF("left", "right"))
         linked = nodes.select("node", "digest", "copies").join(components, "node").join(partners, "node", "left")
         outcomes = materialized(linked.fillna({"partners": 0}))
@@ -117,7 +117,10 @@ class EmbeddingDedup:
         yield pa.record_batch({"node": nodes, "neighbours": lists, "place": places})
 
     def _search(self, rows: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only finds of nodes at home count, so a query that searches many shards counts no partner twice."""
+        """Only finds of nodes at home count, so a query that searches many shards counts no partner twice.
+
+        A node that was found reports its ``slot`` in the shard, and a query the slots it found as the bits ``hits``.
+        """
         indexed, lists = rows.filter(rows["neighbours"].is_null()), rows["neighbours"].drop_null().combine_chunks()
         vectors, nodes, copies = _unit_vectors(indexed), indexed["node"].to_numpy(), indexed["copies"].to_numpy()
         at_home, targets = indexed["role"].to_numpy() == HOME, pc.index_in(lists.flatten(), indexed["node"])
@@ -125,6 +128,7 @@ class EmbeddingDedup:
         graph = ProximityGraph.of_edges(vectors, sources.to_numpy(), targets.drop_null().to_numpy())
         floor = 1 - _RANGE_SLACK * (1 - self.threshold) - _ROUNDING
         groups, found_by = LocalGroups(len(nodes)), np.zeros(len(nodes), np.int64)
+        shard = indexed["shard"][0].as_py()
 
         for batch in chain([indexed], visitors):
             queries, askers, weights = _unit_vectors(batch), batch["node"].to_numpy(), batch["copies"].to_numpy()
@@ -136,9 +140,10 @@ class EmbeddingDedup:
                     np.add.at(found_by, found, weights[asking])
                     linked, firsts, owners = np.unique(asking, return_index=True, return_inverse=True)
                     groups.link(found, found[firsts][owners])
-                    yield _finds(askers[linked], np.add.reduceat(copies[found], firsts), 0, nodes[found[firsts]])
+                    totals, hits = np.add.reduceat(copies[found], firsts), _bit_sets(owners, found, len(nodes))
+                    yield _finds(askers[linked], totals, 0, nodes[found[firsts]], shard, hits=hits)
         reached = np.flatnonzero(found_by)
-        yield _finds(nodes[reached], 0, found_by[reached], nodes[groups.roots[reached]])
+        yield _finds(nodes[reached], 0, found_by[reached], nodes[groups.roots[reached]], shard, slots=reached)
 
     def _audit(self, nodes: DataFrame, outcomes: DataFrame) -> float:
         """The share of the audited nodes' partners, by brute force over all nodes, that the search found."""
@@ -208,6 +213,53 @@ def _by_shard(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndar
     }
 
 
-def _finds(*columns: np.ndarray | int) -> pa.RecordBatch:
+def _count_partners(nodes: DataFrame, finds: DataFrame) -> DataFrame:
+    """``(node, partners)``: the rows that a node found, plus those that found it, less those that are both."""
+    homes = finds.where(F.col("slot").isNotNull()).select("node", F.col("shard").alias("home"), "slot")
+    searches = finds.where(F.col("hits").isNotNull()).select("node", "shard", "hits")
+    placed = searches.join(homes.join(nodes.select("node", "copies"), "node"), "node")
+    paired = placed.withColumns({"low": F.least("home", "shard"), "high": F.greatest("home", "shard")})
+    mutual = paired.groupBy("low", "high").applyInArrow(_mutual_finds, "node bigint, mutual bigint")
+    either = finds.select("node", (F.col("found") + F.col("found_by")).alias("partners"))
+    terms = either.union(mutual.select("node", -F.col("mutual")))
+    return terms.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
+def _mutual_finds(searches: pa.Table) -> pa.Table:
+    """For the searches between two shards, or within one: how many rows each node both found and was found by.
+
+    A node has at most one search here, so there are never more of them than two shards have nodes.
+    """
+    counts = [pa.table({"node": np.zeros(0, np.int64), "mutual": np.zeros(0, np.int64)})]
+    for home in searches["home"].unique():
+        own, others = (searches.filter(pc.equal(searches[column], home)) for column in ("home", "shard"))
+        if others.num_rows:
+            forth, back, copies = _packed_hits(own), _packed_hits(others), others["copies"].to_numpy()
+            own_slots, other_slots = own["slot"].to_numpy(), others["slot"].to_numpy()
+            for rows in blocks(np.arange(own.num_rows)):
+                both = _bits_at(forth[rows], other_slots) & _bits_at(back, own_slots[rows]).T
+                counts.append(pa.table({"node": own["node"].take(rows), "mutual": both @ copies}))
+    return pa.concat_tables(counts)
+
+
+def _bit_sets(owners: np.ndarray, slots: np.ndarray, size: int) -> list[bytes]:
+    table = np.zeros((owners.max() + 1, size), bool)
+    table[owners, slots] = True
+    return [row.tobytes() for row in np.packbits(table, axis=1)]
+
+
+def _packed_hits(searches: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(searches["hits"].to_pylist()), np.uint8).reshape(searches.num_rows, -1)
+
+
+def _bits_at(packed: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return packed[:, slots // 8] & (128 >> slots % 8).astype(np.uint8) > 0
+
+
+def _finds(
+    *columns: np.ndarray | int, slots: np.ndarray | None = None, hits: list[bytes] | None = None
+) -> pa.RecordBatch:
     arrays = [pa.array(np.ascontiguousarray(column)) for column in np.broadcast_arrays(*columns)]
-    return pa.record_batch(arrays, names=["node", "found", "found_by", "partner"])
+    for values, kind in ((slots, pa.int64()), (hits, pa.binary())):
+        arrays.append(pa.nulls(len(arrays[0]), kind) if values is None else pa.array(values, kind))
+    return pa.record_batch(arrays, names=["node", "found", "found_by", "partner", "shard", "slot", "hits"])
