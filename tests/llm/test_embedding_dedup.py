@@ -41,7 +41,7 @@ def test_planted_links_are_found_and_none_is_invented(spark, shard_rows):
 
     table = embeddings(spark, zip(range(len(vectors)), vectors, labels))
     found = rows_in(EmbeddingDedup(shard_rows=shard_rows).groups(table))
-    ids, links, components, kept, recall = map(np.array, zip(*found))
+    ids, links, components, kept, recall, _ = map(np.array, zip(*found))
     degrees = linked.sum(axis=1)
     assert (links <= degrees).all() and (truth[components] == truth).all() and (kept == (ids == components)).all()
     assert links.sum() > 0.99 * degrees.sum() and np.mean(components == truth) > 0.99
@@ -69,6 +69,20 @@ def test_a_crippled_search_is_caught_by_the_audit(spark):
         assert EmbeddingDedup(degree=1, beam=1).groups(table).first().audit_recall < 0.9
 
 
+def test_the_audit_covers_every_block_and_a_dense_group_hides_no_missed_pairs(spark):
+    draw = np.random.default_rng(0)
+    scattered = unit(draw.normal(size=(600, 32)))
+    vectors = np.vstack([scattered, scattered + 0.01, scattered[1] + draw.normal(size=(200, 32)) * 0.005])
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    with pytest.warns(UserWarning, match="audited links"):
+        found = rows_in(EmbeddingDedup(degree=4, beam=2, audit_queries=32).groups(table))
+    _, links, _, _, pooled, mean = map(np.array, zip(*found))
+    degrees = (unit(vectors)[::20] @ unit(vectors).T >= 0.98).sum(axis=1) - 1
+    assert pooled[0] == pytest.approx(links[::20].sum() / degrees.sum())
+    assert mean[0] == pytest.approx(np.mean(links[::20] / degrees))
+    assert mean[0] < 0.9 < pooled[0]
+
+
 def test_odd_rows(spark):
     def turned(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]
@@ -78,7 +92,7 @@ def test_odd_rows(spark):
     rows += [(1, [1.0, 0.0], 1), (2, [1e300, 0.0], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0, 0.0], 1)]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, turned(0.98 - 1e-10), 1), (8, turned(0.98 + 1e-10), 2)]
     rows += [(9, [1.0] * 5000, 1), (9, [1.0] * 5000, 1), (None, [2.0] * 5000, 1), (None, [-1.0, 0.0], 1)]
-    assert rows_in(EmbeddingDedup().groups(embeddings(spark, rows)).drop("audit_recall")) == [
+    assert rows_in(EmbeddingDedup().groups(embeddings(spark, rows)).drop("audit_recall", "audit_mean_recall")) == [
         (1, 1, 1, True),
         (2, 1, 1, False),
         (3, 1, 3, True),

@@ -8,7 +8,7 @@
    it finds close points. Each find is verified in double precision.
 5. Links leave a task as counts, bit sets and stars, never as pairs. The bit sets show which links both ends found,
    so that each counts once, and the stars are merged into components.
-6. Some of the queries are repeated by brute force against all rows, to measure the recall.
+6. The query of every id divisible by 20 is repeated by brute force against all rows, to measure the recall.
 """
 
 import math
@@ -20,11 +20,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.llm.batches import offsets_of, runs, ship_library
-from vitalstrata.llm.columns import bounded_sample, look_up
+from vitalstrata.llm.columns import look_up
 from vitalstrata.llm.components import merge_groups
 from vitalstrata.llm.proximity_graph import ProximityGraph, blocks, cluster_centres, pair_cosines
 from vitalstrata.llm.shards import GUEST, HOME, VISITOR, LocalGroups, search_shards, split_shards
@@ -45,8 +46,8 @@ class EmbeddingDedup:
 
     ``degree``, ``beam`` and ``alpha`` shape the graph, and ``shard_rows`` bounds the nodes that a task indexes.
     A node searches a neighbouring cluster if a partner at the threshold would cross the border by moving
-    ``border_deviations`` standard deviations. The audit's queries are the rows whose id is divisible by 20, or a
-    sample of ``audit_queries`` of them if there are more. A recall below ``min_recall`` raises a warning.
+    ``border_deviations`` standard deviations. The audit's queries are the distinct vectors of all rows whose id is
+    divisible by 20, taken ``audit_queries`` at a time. A pooled or mean recall below ``min_recall`` raises a warning.
     """
 
     threshold: float = 0.98
@@ -59,13 +60,15 @@ class EmbeddingDedup:
     min_recall: float = 0.9
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
-        """For each row of ``(vec_id, embedding, label)``: ``vec_id, n_links, component_id, kept, audit_recall``.
+        """For each row of ``(vec_id, embedding, label)``: ``vec_id, n_links, component_id, kept`` and two recalls.
 
         ``n_links`` counts the other rows linked directly, repeats included, and is never too high. ``component_id``
         is the smallest id reachable, and a row that carries it is ``kept``; null ids come last. A row links with
         nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite component.
         Vectors of different lengths are not compared. Other columns are ignored, and an empty table gives an empty
-        result. ``audit_recall`` is the same on every row, and 1 if the audited rows have no partner to find.
+        result. ``audit_recall`` is the share found of all the audited queries' partners. ``audit_mean_recall`` is the
+        mean share over the queries that have a partner, so a dense group's many links don't hide missed pairs. Both
+        are the same on every row, and 1 if the audited rows have no partner to find.
         """
         ship_library(embeddings.sparkSession)
         digest = F.when(_is_usable(), F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
@@ -83,13 +86,15 @@ class EmbeddingDedup:
         components = merge_groups(nodes, finds.select("node", "partner").toDF("left", "right"))
         linked = nodes.select("node", "digest", "copies").join(components, "node").join(partners, "node", "left")
         outcomes = materialized(linked.fillna({"partners": 0}))
+        pooled_recall, mean_recall = self._audit(nodes, outcomes)
         component_id = F.coalesce("component_id", "vec_id")
         return look_up(materialized(rows.select("vec_id", "digest")), outcomes, "digest").select(
             "vec_id",
             F.coalesce(F.col("partners") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
             component_id.alias("component_id"),
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
-            F.lit(self._audit(nodes, outcomes)).alias("audit_recall"),
+            F.lit(pooled_recall).alias("audit_recall"),
+            F.lit(mean_recall).alias("audit_mean_recall"),
         )
 
     def _search_all(self, nodes: DataFrame) -> DataFrame:
@@ -145,28 +150,23 @@ class EmbeddingDedup:
         reached = np.flatnonzero(found_by)
         yield _finds(nodes[reached], 0, found_by[reached], nodes[groups.roots[reached]], shard, slots=reached)
 
-    def _audit(self, nodes: DataFrame, outcomes: DataFrame) -> float:
-        """The share of the audited nodes' partners, by brute force over all nodes, that the search found."""
-        points = nodes.select("shard", "node", "embedding", "copies", "audited")
-        sample = materialized(bounded_sample(points.where("audited"), "node", self.audit_queries))
-        queries, threshold = nodes.sparkSession.sparkContext.broadcast(_by_shard(sample.toArrow())), self.threshold
-
-        def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for batch in batches:
-                for shard, (members, vectors, copies) in _by_shard(pa.table(batch)).items():
-                    askers, asked, _ = queries.value.get(shard, ([], [], []))
-                    for block, names in zip(blocks(asked), blocks(askers), strict=True):
-                        close = (block @ vectors.T >= threshold) & (names[:, None] != members)
-                        total += int(close.sum(axis=0) @ copies)
-            yield pa.record_batch({"partners": [total]})
-
-        exact = points.mapInArrow(count_partners, "partners bigint").agg(F.sum("partners")).first()[0]
-        found = outcomes.join(F.broadcast(sample.select("node")), "node").agg(F.sum("partners")).first()[0]
-        recall = (found or 0) / exact if exact else 1.0
-        if recall < self.min_recall:
-            warnings.warn(f"only {recall:.1%} of the audited links were found; raise beam or border_deviations")
-        return recall
+    def _audit(self, nodes: DataFrame, outcomes: DataFrame) -> tuple[float, float]:
+        """The pooled and the mean share of the audited nodes' partners, by brute force, that the search found."""
+        points, partners = nodes.select("shard", "node", "embedding", "copies"), F.coalesce("partners", F.lit(0))
+        sums, totals = (F.sum(partners), F.sum("exact"), F.sum(partners / F.col("exact")), F.count("*")), np.zeros(4)
+        for block in _in_node_order(nodes.where("audited").select(points.columns), self.audit_queries):
+            queries = nodes.sparkSession.sparkContext.broadcast(_by_shard(block))
+            compared = _exact_partners(points, queries, self.threshold).join(outcomes, "node", "left")
+            totals += [total or 0 for total in compared.agg(*sums).first()]
+            queries.destroy()
+        found, exact, shares, with_partners = totals.tolist()
+        pooled, mean = (found / exact, shares / with_partners) if exact else (1.0, 1.0)
+        if min(pooled, mean) < self.min_recall:
+            warnings.warn(
+                f"only {pooled:.1%} of the audited links were found, and {mean:.1%} for the average query; "
+                "raise beam or border_deviations"
+            )
+        return pooled, mean
 
 
 @dataclass(frozen=True)
@@ -213,6 +213,28 @@ def _by_shard(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndar
     }
 
 
+def _in_node_order(rows: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All the rows, fetched ``size`` at a time."""
+    remaining = rows
+    while (block := remaining.orderBy("node").limit(size).toArrow()).num_rows:
+        yield block
+        remaining = rows.where(F.col("node") > pc.max(block["node"]).as_py())
+
+
+def _exact_partners(points: DataFrame, queries: Broadcast, threshold: float) -> DataFrame:
+    """``(node, exact)`` for each query that has partners: their number, from a comparison with all points."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, (members, vectors, copies) in _by_shard(pa.table(batch)).items():
+                askers, asked, _ = queries.value.get(shard, ([], [], []))
+                for block, names in zip(blocks(asked), blocks(askers), strict=True):
+                    exact = ((block @ vectors.T >= threshold) & (names[:, None] != members)) @ copies
+                    yield pa.record_batch({"node": names[exact > 0], "exact": exact[exact > 0]})
+
+    return points.mapInArrow(compare, "node bigint, exact bigint").groupBy("node").agg(F.sum("exact").alias("exact"))
+
+
 def _count_partners(nodes: DataFrame, finds: DataFrame) -> DataFrame:
     """``(node, partners)``: the rows that a node found, plus those that found it, less those that are both."""
     homes = finds.where(F.col("slot").isNotNull()).select("node", F.col("shard").alias("home"), "slot")
