@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitalstrata.fhir.bronze import BronzeSource
 from vitalstrata.functions.numbers import total
 from vitalstrata.omop.tables import EVENT_TABLES, PERIOD_ID, EventTable
-from vitalstrata.operators.frames import literal_table, stack
+from vitalstrata.operators.frames import literal_table, stack, union_all
+from vitalstrata.operators.sieve import sieved_join
 
 _TRACE_SCHEMA = (
     "source_id string, outcome string, old_row_id bigint, row_id bigint, person_id string, year_of_birth bigint, "
@@ -47,8 +48,11 @@ def check_integrity(tables: Mapping[EventTable, DataFrame], people: DataFrame, p
     )
 
 
-def trace_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Each row of the six OMOP tables ``after`` an update: its main fields, its ids, and what happened to it."""
+def trace_changes(before: Mapping[str, DataFrame], after: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Each row of the six OMOP tables ``after`` an update: its main fields, its ids, and what happened to it.
+
+    A table comes as the two sets of ``Table.read_since``. Its untouched rows need no comparison with those ``before``.
+    """
     main_fields = {
         "person": ["NULL AS row_id", "year_of_birth", "gender_source_value AS source_value"],
         "observation_period": [
@@ -71,10 +75,14 @@ def trace_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
         old = keyed(name, before[name]).selectExpr("source_id", "content AS old_content", "row_id AS old_row_id")
         is_new, is_same = F.isnull("old_content"), F.col("old_content") == F.col("content")
         outcome = F.when(is_new, "inserted").when(is_same, "unchanged").otherwise("updated")
-        rows = keyed(name, after[name]).join(old, "source_id", "left").withColumn("outcome", outcome)
-        return blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
+        untouched, written = (keyed(name, rows) for rows in after[name])
+        sets = (
+            untouched.withColumns({"outcome": F.lit("unchanged"), "old_row_id": F.col("row_id")}),
+            sieved_join(written, old, ["source_id"], "left").withColumn("outcome", outcome),
+        )
+        return union_all(blank.unionByName(rows, allowMissingColumns=True).select(blank.columns) for rows in sets)
 
-    blank = literal_table(after["person"].sparkSession, [], _TRACE_SCHEMA)
+    blank = literal_table(before["person"].sparkSession, [], _TRACE_SCHEMA)
     return stack({name: traced(name) for name in main_fields}, "table_name")
 
 
