@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import lines_frame, plan_of, resource, rows
 from vitalstrata.fhir.resources import scan_lines
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.operators import sieve
 from vitalstrata.operators.frames import literal_table
+from vitalstrata.sources import tables
 from vitalstrata.sources.landing import LandingFolder
 
 PATIENTS = [resource("Patient", f"p{number}", gender="male") for number in range(200)]
@@ -75,3 +77,13 @@ def test_rows_count_as_untouched_only_until_the_table_is_rewritten(spark, wareho
     assert list(map(rows, table.read_since(version))) == [[(1, "a")], [(2, "c")]]
     table.compact()
     assert list(map(rows, table.read_since(version))) == [[], [(1, "a"), (2, "c")]]
+
+
+def test_a_compaction_joins_only_the_rows_that_large_changes_may_replace(spark, warehouse, monkeypatch, written_plans):
+    monkeypatch.setattr(tables, "SMALL_CHANGES_BYTES", 0)
+    table = warehouse.raw.table("t")
+    table.replace(spark.range(100).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(90, 200).selectExpr("id", "'new' AS value"), ["id"], delete_where=F.col("id") == 95)
+    assert is_sieved_by(written_plans[table.compact()], "id")
+    expected = [(number, "old" if number < 90 else "new") for number in range(200) if number != 95]
+    assert sorted(map(tuple, table.read().collect())) == expected
