@@ -95,3 +95,11 @@ def test_upsert_outcomes_join_only_the_rows_that_may_have_existed(spark, tmp_pat
     outcomes = jobs.bronze_upsert(spark, folder)
     assert is_sieved_by(plan_of(outcomes), "resource_id")
     assert rows(outcomes, "resource_id", "outcome") == [("p0", "replaced"), ("p1", "inserted"), ("q", "kept")]
+
+
+def test_a_second_sender_does_not_make_the_whole_store_be_shaped_again(spark, tmp_path, written_plans):
+    folder = write_extract(spark, tmp_path, PATIENTS)
+    lines_frame(spark, [], [resource("Patient", "p0")]).write.parquet(f"{folder}/fhir_partner_ndjson.parquet")
+    jobs.full_bronze_after_import(spark, folder)
+    writes = sorted(path for path in written_plans if Path(path).parent.name == "Patient")
+    assert [spark.read.parquet(path).count() for path in writes] == [len(PATIENTS), 1, len(PATIENTS)]

@@ -52,6 +52,10 @@ class LandingFolder:
         lines = self._load(self.spark.read)
         return lines if first_batch is None else lines.where(F.col("batch_no") >= first_batch)
 
+    def first_batch(self) -> int | None:
+        """The lowest batch number that has lines."""
+        return self.lines().agg(F.min("batch_no")).first()[0]
+
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """The lines as a stream, each file once. ``options`` go to Spark's file source."""
         return self._load(self.spark.readStream.options(**(options or {})))
