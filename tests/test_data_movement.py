@@ -103,3 +103,12 @@ def test_a_second_sender_does_not_make_the_whole_store_be_shaped_again(spark, tm
     jobs.full_bronze_after_import(spark, folder)
     writes = sorted(path for path in written_plans if Path(path).parent.name == "Patient")
     assert [spark.read.parquet(path).count() for path in writes] == [len(PATIENTS), 1, len(PATIENTS)]
+
+
+def test_an_export_writes_each_type_compressed_and_unsorted(spark, tmp_path, written_plans):
+    exported = jobs.ndjson_bulk_export(spark, write_extract(spark, tmp_path, Patient=[{"id": "é"}]))
+    (folder,) = (path for path in written_plans if Path(path).name == "file_name=Patient.ndjson")
+    assert not re.search(r"\b(Sort|Exchange)\b", written_plans[folder])
+    (part,) = Path(folder).glob("part-*")
+    (line,) = gzip.decompress(part.read_bytes()).decode().splitlines()
+    assert rows(exported, "resource_id", "resource_json") == [("é", line)]
