@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import lines_frame, plan_of, resource, rows, write_extract
+from tests.support import lines_frame, observation, plan_of, resource, rows, wire_observation, write_extract
 from vitalstrata.fhir.resources import scan_lines
 from vitalstrata.fhir.store import ResourceStore
 from vitalstrata.operators import sieve
@@ -112,3 +112,12 @@ def test_an_export_writes_each_type_compressed_and_unsorted(spark, tmp_path, wri
     (part,) = Path(folder).glob("part-*")
     (line,) = gzip.decompress(part.read_bytes()).decode().splitlines()
     assert rows(exported, "resource_id", "resource_json") == [("é", line)]
+
+
+def test_a_study_update_joins_only_the_results_that_may_be_corrected(spark, tmp_path, written_plans):
+    child, result = {"id": "p", "birthdate": "2014-01-01"}, {"id": "o", **observation("p", "4548-4", 9.0)}
+    correction = wire_observation("o", "p", "4548-4", 5)
+    folder = write_extract(spark, tmp_path, [correction], Patient=[child], Observation=[result])
+    assert rows(jobs.study_features_after_import(spark, folder), "n_measurements", "label_diabetes") == [(1, 0)]
+    (plan,) = (plan for plan in written_plans.values() if "/raw/Observation/" in plan)
+    assert is_sieved_by(plan, "source_id")
