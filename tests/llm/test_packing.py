@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, in_order, prose, rows_in, with_clashing_columns
+from tests.support import plan_of
 from vitalstrata.llm import queries
 from vitalstrata.llm.batches import tokenizer_file
 from vitalstrata.llm.bin_completion import best_fit_decreasing, lower_bound, pack
@@ -89,6 +90,13 @@ def test_every_piece_can_be_read_back_from_the_assembled_sequences(spark):
     )
 
 
+def test_pieces_meet_their_places_without_a_sort_or_a_broadcast(spark):
+    packed = pack_pieces(spark.range(1, 8).selectExpr("id AS length", "repeat('x', 4 * id) AS ids"), 8)
+    plan = plan_of(packed)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    assert sorted(gapless_sequences(packed)) == [4, 8, 8, 8]
+
+
 def test_pooling_the_leftovers_makes_up_for_sharding(spark):
     lengths = random.Random(1).choices(range(1, 120), k=3000)
     pieces = with_clashing_columns(literal_table(spark, zip(sorted(lengths)), "length bigint"))

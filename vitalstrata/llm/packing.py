@@ -44,7 +44,9 @@ def pack_pieces(
     keyed = materialized(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_key")))
     leaves_room = F.col("row.length").between(1, sequence_length - 1).eqNullSafe(True)
     lengths = keyed.where(leaves_room).select("piece_key", "row.length")
-    shared = keyed.where(leaves_room).join(_place(lengths, sequence_length, shard_pieces, search_steps), "piece_key")
+    places = _place(lengths, sequence_length, shard_pieces, search_steps)
+    # The wide rows stream past each task's share of the places, so they are never sorted and cannot spill.
+    shared = keyed.where(leaves_room).join(places.hint("shuffle_hash"), "piece_key")
     alone = keyed.where(~leaves_room).withColumns({"sequence_id": F.col("piece_key"), "offset": F.lit(0)})
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return shared.unionByName(alone).select(placed.alias("row")).select("row.*")
