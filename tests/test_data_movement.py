@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import lines_frame, observation, plan_of, resource, rows, wire_observation, write_extract
 from vitalstrata.fhir.resources import scan_lines
 from vitalstrata.fhir.store import ResourceStore
-from vitalstrata.operators import sieve
+from vitalstrata.operators import sieve, sizing
 from vitalstrata.operators.frames import literal_table
+from vitalstrata.operators.numbering import number_rows
 from vitalstrata.plans import queries as jobs
 from vitalstrata.sources import tables
 from vitalstrata.sources.landing import LandingFolder
@@ -62,6 +63,32 @@ def test_delivered_files_are_compressed(spark, tmp_path):
     assert sorted(gzip.decompress(part.read_bytes()).decode().splitlines()) == sorted(PATIENTS)
 
 
+def test_a_delivered_file_is_split_by_its_size_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "SORT_BYTES", 4000)
+    LandingFolder(spark, str(tmp_path)).deliver(lines_frame(spark, PATIENTS))
+    parts = [gzip.decompress(part.read_bytes()).decode() for part in tmp_path.rglob("part-*")]
+    assert max(map(len, parts)) <= 4000 and sorted("".join(parts).splitlines()) == sorted(PATIENTS)
+
+
+def test_a_larger_table_is_numbered_alike_by_more_tasks(spark, monkeypatch):
+    events = spark.range(2000).selectExpr("id", "id % 500 AS person", "repeat('x', 100) AS note")
+    expected = rows(number_rows(events, "id", "n", cluster_by="person"))
+    monkeypatch.setattr(sizing, "SORT_BYTES", 20_000)
+    numbered = number_rows(events, "id", "n", cluster_by="person")
+    assert rows(numbered) == expected
+    assert max(count for _, count in numbered.where("n > 0").groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
+def test_a_type_with_many_lines_is_written_apart_however_small_its_share(spark, warehouse, monkeypatch, written_plans):
+    monkeypatch.setattr("vitalstrata.fhir.store.BULK_LINES", 5)
+    lines = [*PATIENTS, *(resource("Claim", f"c{number}") for number in range(5)), resource("Device", "d")]
+    store = ResourceStore(warehouse.store)
+    store.import_scanned(scan_lines(lines_frame(spark, lines)))
+    assert rows(store.resources(), "resource_json") == sorted((line,) for line in lines)
+    apart = {Path(path).name for path in written_plans if "type_folder=" in path}
+    assert apart == {"type_folder=Patient", "type_folder=Claim"}
+
+
 def test_an_import_compares_only_repeated_resources_and_writes_its_bulk_apart(spark, warehouse, written_plans):
     store, later = ResourceStore(warehouse.store), [resource("Patient", "p0"), resource("Claim", "p0")]
     store.import_scanned(scan_lines(lines_frame(spark, PATIENTS, later)))
